@@ -1,0 +1,195 @@
+"""Linear models and tree ensembles, fitted by Spark ML.
+
+Trees always have a depth limit, so that a model's size does not grow with the data.
+"""
+
+import math
+from dataclasses import asdict, dataclass, replace
+from typing import Self
+
+from pyspark.ml import Estimator, Model, classification, regression
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillworks.ml.base import ClassWeight, Examples, Learner, Predictor
+from tillworks.ml.layout import FEATURES, Layout
+from tillworks.operators.splitting import SEED
+from tillworks.runtime import collect_summary
+from tillworks.sources import files
+
+# The deepest tree that Spark grows.
+MAX_DEPTH = 30
+
+
+@dataclass(frozen=True)
+class SparkModel(Predictor):
+    """A Spark ML model with the layout of its feature vector."""
+
+    model: Model
+    layout: Layout
+
+    @classmethod
+    def fit(cls, estimator: Estimator, examples: Examples) -> Self:
+        estimator.setParams(featuresCol=FEATURES, weightCol="weight")
+        rows = examples.layout.with_vector(examples.rows).select(FEATURES, "label", "weight")
+        return cls(estimator.fit(rows), examples.layout)
+
+    def score(self, frame: DataFrame, output: str) -> DataFrame:
+        model = self.model.copy()
+        if model.hasParam("probabilityCol"):
+            model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol("_score")
+            score = vector_to_array(F.col("_score"))[1]
+        else:
+            model.setPredictionCol("_score")
+            score = F.col("_score")
+        scored = model.transform(self.layout.with_vector(frame))
+        return scored.withColumn(output, score).drop(FEATURES, "_score")
+
+    def slot_importances(self) -> dict[int, float]:
+        """For a tree model, each feature slot's share of the decrease in impurity."""
+        indicators = (slot for slots in self.layout.indicators.values() for slot in slots)
+        slots = [*range(len(self.layout.numbers)), *indicators]
+        return dict(zip(slots, self.model.featureImportances.toArray().tolist(), strict=True))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.model.write().session(spark).save(f"{folder}/model")
+        parameters = {"model": type(self.model).__name__, "layout": asdict(self.layout)}
+        files.write_json(spark, f"{folder}/parameters.json", parameters)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        parameters = files.read_json(spark, f"{folder}/parameters.json")
+        module = classification if hasattr(classification, parameters["model"]) else regression
+        reader = getattr(module, parameters["model"]).read().session(spark)
+        return cls(reader.load(f"{folder}/model"), Layout(**parameters["layout"]))
+
+
+@dataclass(frozen=True)
+class Logistic(Learner):
+    """Minimises ``c`` times the summed log loss plus half the squared coefficients."""
+
+    class_weight: ClassWeight = "none"
+    c: float = 1.0
+    max_iterations: int = 1000
+    tolerance: float = 1e-6
+
+    def _fit(self, examples: Examples) -> Predictor:
+        examples = examples.weighted(self.class_weight)
+        # Spark minimises the mean loss, so the penalty is divided by the total weight.
+        total_weight = examples.rows.agg(F.sum("weight")).first()[0]
+        estimator = classification.LogisticRegression(
+            regParam=1 / (self.c * total_weight),
+            standardization=False,
+            maxIter=self.max_iterations,
+            tol=self.tolerance,
+        )
+        return SparkModel.fit(estimator, examples)
+
+
+@dataclass(frozen=True)
+class LeastSquares(Learner):
+    """Linear regression by L-BFGS, which copes with thousands of collinear indicators."""
+
+    max_iterations: int = 300
+    tolerance: float = 1e-7
+
+    def _fit(self, examples: Examples) -> Predictor:
+        estimator = regression.LinearRegression(
+            solver="l-bfgs", maxIter=self.max_iterations, tol=self.tolerance
+        )
+        return SparkModel.fit(estimator, examples)
+
+
+@dataclass(frozen=True, kw_only=True)
+class _Trees(Learner):
+    """Settings of all tree models. A leaf holds ``leaf_rows`` and ``leaf_share`` of the rows."""
+
+    depth: int = 8
+    leaf_rows: int = 1
+    leaf_share: float = 0.0
+    class_weight: ClassWeight = "none"
+    seed: int = SEED
+
+    def _grow(self, estimator: Estimator, examples: Examples) -> SparkModel:
+        leaf_rows = max(self.leaf_rows, math.ceil(self.leaf_share * examples.count))
+        estimator.setParams(maxDepth=self.depth, minInstancesPerNode=leaf_rows, seed=self.seed)
+        examples = examples.seeing(_splittable(examples, leaf_rows))
+        return SparkModel.fit(estimator, examples.weighted(self.class_weight))
+
+
+@dataclass(frozen=True, kw_only=True)
+class DecisionTree(_Trees):
+    """One Gini tree."""
+
+    def _fit(self, examples: Examples) -> Predictor:
+        return self._grow(classification.DecisionTreeClassifier(), examples)
+
+
+@dataclass(frozen=True, kw_only=True)
+class Forest(_Trees):
+    """A random forest. Without ``bootstrap`` it stands in for extremely randomised trees."""
+
+    trees: int = 100
+    bootstrap: bool = True
+
+    def _fit(self, examples: Examples) -> Predictor:
+        estimator = classification.RandomForestClassifier(
+            numTrees=self.trees, featureSubsetStrategy="sqrt", bootstrap=self.bootstrap
+        )
+        return self._grow(estimator, examples)
+
+
+@dataclass(frozen=True, kw_only=True)
+class RegressionForest(_Trees):
+    """Bagged regression trees that may split on every feature."""
+
+    trees: int = 100
+
+    def _fit(self, examples: Examples) -> Predictor:
+        estimator = regression.RandomForestRegressor(
+            numTrees=self.trees, featureSubsetStrategy="all"
+        )
+        return self._grow(estimator, examples)
+
+
+@dataclass(frozen=True, kw_only=True)
+class Boosting(_Trees):
+    """Gradient-boosted trees on the log loss, each grown on ``row_share`` of the rows."""
+
+    trees: int = 100
+    depth: int = 3
+    rate: float = 0.1
+    row_share: float = 1.0
+
+    def _fit(self, examples: Examples) -> Predictor:
+        return self._grow(classification.GBTClassifier(**self._boosting_settings()), examples)
+
+    def _boosting_settings(self) -> dict:
+        return {"maxIter": self.trees, "stepSize": self.rate, "subsamplingRate": self.row_share}
+
+
+@dataclass(frozen=True, kw_only=True)
+class RegressionBoosting(Boosting):
+    """Gradient-boosted trees on the squared error."""
+
+    def _fit(self, examples: Examples) -> Predictor:
+        # Spark's gradient of the squared error is twice the residual.
+        settings = {**self._boosting_settings(), "stepSize": self.rate / 2}
+        return self._grow(regression.GBTRegressor(**settings), examples)
+
+
+def _splittable(examples: Examples, leaf_rows: int) -> Layout:
+    """Leave out the indicators that are set on too few rows to fill a leaf.
+
+    No tree could split on them, and Spark stores every feature of every row densely. With a
+    ``leaf_share`` of s, at most 1 / s indicators of each category remain.
+    """
+    layout = examples.layout
+    if not layout.indicators:
+        return layout
+    slots = examples.rows.select(F.explode(F.array(*layout.indicators)).alias("slot")).dropna()
+    counts = slots.groupBy("slot").count().where(F.col("count") >= leaf_rows)
+    usable = sorted(row.slot for row in collect_summary(counts))
+    kept = {name: [slot for slot in usable if slot in own] for name, own in layout.indicators.items()}
+    return replace(layout, indicators=kept)

@@ -1,0 +1,88 @@
+"""Streams of the declared tables: following a folder as files land, or replaying a stored table."""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from tillworks.errors import InputError
+from tillworks.sources import files, uploads
+from tillworks.sources.keyed_table import KeyedTable
+from tillworks.sources.output import Output
+from tillworks.sources.schemas import UPLOADS, Table
+from tillworks.sources.tables import parquet_path, read_table
+
+_FILES_PER_LIVE_BATCH = 1000
+
+
+@dataclass(frozen=True)
+class Feed:
+    """Where a streaming job reads, and where it keeps its progress.
+
+    What has already arrived is taken in about ``batches`` micro-batches. The job then stops, to be
+    run again later with the same output folder, unless it is told to ``follow`` the input.
+    """
+
+    data_dir: str
+    output: Output
+    batches: int = 3
+    follow: bool = False
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.output.spark
+
+    def rows(self, table: Table) -> DataFrame:
+        """The rows of a table in its declared schema.
+
+        A folder of Parquet files is read in place. A table that is one file, or is CSV, cannot grow
+        or be read in parts, so it is replayed from a copy that is cut into several files once.
+        """
+        stored = read_table(self.spark, self.data_dir, table)
+        folder = parquet_path(self.data_dir, table)
+        if not files.is_folder(self.spark, folder):
+            if self.follow:
+                raise InputError(f"{folder} must be a folder to be followed")
+            folder = self.output.path(f"replay/{table.name}")
+            if not files.exists(self.spark, f"{folder}/_complete.json"):
+                stored.repartition(self.batches).write.parquet(folder, "overwrite")
+                files.write_json(self.spark, f"{folder}/_complete.json", {"source": self.data_dir})
+        reader = self.spark.readStream.schema(table.schema)
+        waiting = self.spark.read.schema(table.schema).parquet(folder)
+        return reader.option("maxFilesPerTrigger", self._files_per_batch(waiting)).parquet(folder)
+
+    def uploads(self) -> DataFrame:
+        """Uploaded files, from the landing folder if there is one and else from their table."""
+        folder = uploads.upload_folder(self.spark, self.data_dir)
+        if folder is None:
+            return self.rows(UPLOADS)
+        waiting = self.spark.read.format("binaryFile").load(folder)
+        return uploads.as_uploads(
+            self.spark.readStream.format("binaryFile")
+            .schema(uploads.BINARY_FILE_SCHEMA)
+            .option("maxFilesPerTrigger", self._files_per_batch(waiting))
+            .load(folder)
+        )
+
+    def run(self, name: str, writer: DataStreamWriter) -> None:
+        """Run a stream from where its last run stopped."""
+        trigger = {"processingTime": "10 seconds"} if self.follow else {"availableNow": True}
+        progress = self.output.path(f"progress/{name}")
+        writer.option("checkpointLocation", progress).trigger(**trigger).start().awaitTermination()
+
+    def append(self, name: str, stream: DataFrame) -> DataFrame:
+        """Append a stream to a Parquet table exactly once, and return that table."""
+        path = self.output.path(f"{name}.parquet")
+        self.run(name, stream.writeStream.format("parquet").option("path", path))
+        return self.spark.read.schema(stream.schema).parquet(path)
+
+    def upsert(self, name: str, totals: DataFrame, key: list[str]) -> DataFrame:
+        """Keep a streaming aggregate's rows current in a keyed table, and return that table."""
+        table = KeyedTable(self.spark, self.output.path(name), key)
+        self.run(name, totals.writeStream.outputMode("update").foreachBatch(table.upsert))
+        return table.read() if table.exists() else self.spark.createDataFrame([], totals.schema)
+
+    def _files_per_batch(self, waiting: DataFrame) -> int:
+        backlog = math.ceil(len(waiting.inputFiles()) / self.batches)
+        return max(backlog, _FILES_PER_LIVE_BATCH if self.follow else 1)
