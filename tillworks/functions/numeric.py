@@ -1,5 +1,6 @@
 """Small numeric building blocks with explicit handling of missing values."""
 
+import json
 import math
 import operator
 from collections.abc import Iterable, Mapping, Sequence
@@ -54,6 +55,16 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def constant_array(values: Sequence, element_type: str = "double") -> Column:
+    """An array literal sent as one string. ``lit`` would make one JVM call for every element."""
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
+
+
+def lookup(values: Sequence[float], index: Column) -> Column:
+    """The constant at an index counted from 0; null for a null or outside index."""
+    return F.get(constant_array(values), index)
+
+
 def in_group(by: Sequence[str], group: tuple) -> Column:
     """Whether a row's ``by`` columns hold the values of ``group``; null matches null."""
     return all_of(F.col(name).eqNullSafe(value) for name, value in zip(by, group, strict=True))

@@ -1,20 +1,20 @@
 """What all learners share: training examples in, a predictor that adds a score column out."""
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 from typing import Literal, Self
 
+from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.ml import weights
-from tillworks.ml.layout import Layout
+from tillworks.ml.layout import FEATURES, Layout
 from tillworks.runtime import checkpoint, map_concurrently
 from tillworks.sources import files
 
-_FEWEST_ROWS_PER_TASK = 2_500
+_FEWEST_ROWS_PER_TASK = 1_500
 _MOST_ROWS_PER_TASK = 500_000
 
 ClassWeight = Literal["none", "balanced", "positives"]
@@ -78,6 +78,11 @@ class Examples:
         weight = F.col("weight") * scheme("label", self.class_sizes)
         return replace(self, rows=self.rows.withColumn("weight", weight))
 
+    def fit(self, estimator: Estimator) -> Model:
+        """Fit a Spark ML estimator on the examples' feature vectors."""
+        vectors = self.layout.with_vector(self.rows).select(FEATURES, "label", "weight")
+        return estimator.setFeaturesCol(FEATURES).setWeightCol("weight").fit(vectors)
+
 
 class Predictor(ABC):
     """A fitted model. By default it is a dataclass of plain values that is saved as JSON."""
@@ -119,7 +124,11 @@ class Learner(ABC):
         """The same learner with that share of its trees, if it is an ensemble."""
         if not hasattr(self, "trees"):
             return self
-        return replace(self, trees=math.ceil(round(self.trees * tree_share, 6)))
+        return replace(self, trees=share_of_trees(self.trees, tree_share))
+
+
+def share_of_trees(trees: int, share: float) -> int:
+    return max(round(trees * share), 1)
 
 
 def fit_all(learners: Mapping[str, Learner], examples: Examples) -> dict[str, Predictor]:

@@ -1,5 +1,6 @@
 """K-means segments and principal components of standardised features."""
 
+import operator
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -79,13 +80,15 @@ def elbow_curve(
             if not points.examples.count:
                 return k, 0.0, []
             model = _fit_kmeans(vectors, k, seed)
-            return k, model.summary.trainingCost, [list(centre) for centre in model.clusterCenters()]
+            return k, model.summary.trainingCost, list(map(list, model.clusterCenters()))
 
         rows = map_concurrently(spark, fitted, counts)
     return summary_frame(spark, rows, "k int, inertia double, centres array<array<double>>")
 
 
-def with_principal_components(frame: DataFrame, features: Sequence[str], count: int = 2) -> DataFrame:
+def with_principal_components(
+    frame: DataFrame, features: Sequence[str], count: int = 2
+) -> DataFrame:
     """Add the coordinates ``pc1``, ``pc2`` ... and each component's share of the variance.
 
     One aggregate gives the small covariance matrix. A component's largest loading is positive.
@@ -100,7 +103,7 @@ def with_principal_components(frame: DataFrame, features: Sequence[str], count:
     for number in range(1, count + 1):
         loadings = vectors[:, -number]
         loadings = loadings * np.sign(loadings[np.abs(loadings).round(12).argmax()])
-        coordinates[f"pc{number}"] = added(map(lambda v, w: v * w, values, loadings.tolist()))
+        coordinates[f"pc{number}"] = added(map(operator.mul, values, loadings.tolist()))
         shares[f"pc{number}_share"] = F.lit(float(variances[-number] / (variances.sum() or 1)))
     return rows.withColumns(coordinates | shares).drop(*encoder.layout.numbers)
 

@@ -1,8 +1,8 @@
-"""Filling gaps, standardising numbers and giving categories their indicator slots."""
+"""Filling gaps, standardising numbers and turning categories into codes or indicator slots."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from typing import Literal
+from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillworks.ml.layout import Layout
 from tillworks.operators.quantiles import quantiles
 from tillworks.operators.vocabulary import ColumnValues, Vocabulary
-from tillworks.runtime import collect_summary, run_concurrently
+from tillworks.runtime import collect_summary
 from tillworks.sources import files
 
 Fill = Literal["none", "zero", "median"]
@@ -24,15 +24,17 @@ class Scale:
     deviation: float
     fill: float | None = None
 
-    def standardised(self, name: str) -> Column:
-        return (_filled(name, self.fill) - self.mean) / self.deviation
+    def standardised(self, value: Column) -> Column:
+        return (_filled(value, self.fill) - self.mean) / self.deviation
 
 
 @dataclass(frozen=True)
 class FeatureEncoder:
     """Fitted values that turn each number into ``NAME_z`` and each category into ``NAME_slot``.
 
-    The numbers take the first slots; then come each category's values in sorted order.
+    The numbers take the first slots; then come each category's values in sorted order. A column
+    with both a scale and a vocabulary is ordinal: its number is its value's place in sorted order,
+    with null and unseen values last.
     """
 
     scales: dict[str, Scale]
@@ -44,18 +46,26 @@ class FeatureEncoder:
         frame: DataFrame,
         numbers: Sequence[str],
         categories: Sequence[str] = (),
+        ordinals: Sequence[str] = (),
         fill: Fill = "none",
-    ) -> "FeatureEncoder":
+    ) -> Self:
         """Fit means and population deviations, after filling the numbers' gaps as told."""
-        if not categories:
-            return cls(_fit_scales(frame, numbers, fill))
-        return cls(
-            *run_concurrently(
-                frame.sparkSession,
-                lambda: _fit_scales(frame, numbers, fill),
-                lambda: Vocabulary.fit(frame, categories),
-            )
-        )
+        texts = [*ordinals, *categories]
+        vocabulary = Vocabulary.fit(frame, texts) if texts else None
+        fills = dict.fromkeys([*numbers, *ordinals], 0.0 if fill == "zero" else None)
+        if fill == "median":
+            medians = quantiles(frame, numbers, [0.5])
+            fills |= {name: float(medians.get((name,), [0])[0]) for name in numbers}
+
+        unscaled = cls({name: Scale(0.0, 1.0, value) for name, value in fills.items()}, vocabulary)
+        filled = unscaled.layout.numbers
+        moments = (F.array(F.avg(name), F.stddev_pop(name), F.min(name)) for name in filled)
+        figures = unscaled._with_numbers(frame).agg(*moments).first()
+        scales = {
+            name: Scale(mean if deviation else lowest or 0.0, deviation or 1.0, fills[name])
+            for name, (mean, deviation, lowest) in zip(fills, figures, strict=True)
+        }
+        return cls(scales, vocabulary)
 
     @property
     def inputs(self) -> list[str]:
@@ -76,16 +86,17 @@ class FeatureEncoder:
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Add the encoded columns. A null category is the commonest; an unseen one has no slot."""
-        encoded = {f"{name}_z": scale.standardised(name) for name, scale in self.scales.items()}
+        frame = self._with_numbers(frame)
         for name, slots in self._slots().items():
-            frame = self.vocabulary.with_codes(frame, {name: f"{name}_slot"})
-            commonest = F.when(F.isnull(name), self.vocabulary.columns[name].commonest)
-            encoded[f"{name}_slot"] = commonest.otherwise(F.col(f"{name}_slot")) + slots.start
-        return frame.withColumns(encoded)
+            commonest = F.when(F.isnull(name), self._texts[name].commonest)
+            slot = commonest.otherwise(F.col("_code")) + slots.start
+            coded = self.vocabulary.with_code(frame, name, "_code")
+            frame = coded.withColumn(f"{name}_slot", slot).drop("_code")
+        return frame
 
-    def slot_names(self, slots: Iterable[int]) -> list[str]:
+    def slot_names(self, slots: Sequence[int]) -> list[str]:
         """Readable names, such as ``amount`` or ``city=Ankara``, for a few slots."""
-        slots, names = list(slots), dict(enumerate(self.scales))
+        names = dict(enumerate(self.scales))
         for column, own in self._slots().items():
             codes = [slot - own.start for slot in slots if slot in own]
             wanted = (F.col("column") == column) & F.col("code").isin(codes)
@@ -94,60 +105,46 @@ class FeatureEncoder:
         return [names[slot] for slot in slots]
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        columns = self.vocabulary.columns if self.vocabulary else {}
         if self.vocabulary:
             self.vocabulary.table.write.parquet(f"{folder}/vocabulary.parquet", "overwrite")
         fitted = {
-            "numbers": {name: asdict(scale) for name, scale in self.scales.items()},
-            "categories": {name: asdict(values) for name, values in columns.items()},
+            "scales": {name: asdict(scale) for name, scale in self.scales.items()},
+            "texts": {name: asdict(values) for name, values in self._texts.items()},
         }
         files.write_json(spark, f"{folder}/encoder.json", fitted)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "FeatureEncoder":
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         fitted = files.read_json(spark, f"{folder}/encoder.json")
-        scales = {name: Scale(**scale) for name, scale in fitted["numbers"].items()}
-        columns = {name: ColumnValues(**values) for name, values in fitted["categories"].items()}
-        if not columns:
+        scales = {name: Scale(**scale) for name, scale in fitted["scales"].items()}
+        texts = {name: ColumnValues(**values) for name, values in fitted["texts"].items()}
+        if not texts:
             return cls(scales)
-        return cls(scales, Vocabulary(spark.read.parquet(f"{folder}/vocabulary.parquet"), columns))
+        return cls(scales, Vocabulary(spark.read.parquet(f"{folder}/vocabulary.parquet"), texts))
+
+    @property
+    def _texts(self) -> dict[str, ColumnValues]:
+        return self.vocabulary.columns if self.vocabulary else {}
 
     def _slots(self) -> dict[str, range]:
         slots, start = {}, len(self.scales)
-        for name, values in self.vocabulary.columns.items() if self.vocabulary else ():
-            slots[name] = range(start, start + values.count)
-            start += values.count
+        for name, values in self._texts.items():
+            if name not in self.scales:
+                slots[name] = range(start, start + values.count)
+                start += values.count
         return slots
 
-
-def with_ordinal_codes(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace text columns by their values' places in sorted order. Null comes last."""
-    vocabulary = Vocabulary.fit(frame, columns)
-    coded = vocabulary.with_codes(frame, {name: f"_{name}_code" for name in columns})
-    codes = {
-        name: F.coalesce(f"_{name}_code", F.lit(values.count))
-        for name, values in vocabulary.columns.items()
-    }
-    return coded.withColumns(codes).select(frame.columns)
+    def _with_numbers(self, frame: DataFrame) -> DataFrame:
+        standardised = {}
+        for name, scale in self.scales.items():
+            value = F.col(name)
+            if name in self._texts:
+                frame = self.vocabulary.with_code(frame, name, f"{name}_z")
+                value = F.coalesce(f"{name}_z", F.lit(self._texts[name].count))
+            standardised[f"{name}_z"] = scale.standardised(value)
+        return frame.withColumns(standardised)
 
 
-def _filled(name: str, fill: float | None) -> Column:
-    value = F.col(name).cast("double")
+def _filled(value: Column, fill: float | None) -> Column:
+    value = value.cast("double")
     return value if fill is None else F.coalesce(value, F.lit(fill))
-
-
-def _fit_scales(frame: DataFrame, numbers: Sequence[str], fill: Fill) -> dict[str, Scale]:
-    fills = dict.fromkeys(numbers, 0.0 if fill == "zero" else None)
-    if fill == "median":
-        medians = quantiles(frame, numbers, [0.5])
-        fills = {name: float(medians.get((name,), [0])[0]) for name in numbers}
-
-    def moments(name: str) -> Column:
-        value = _filled(name, fills[name])
-        return F.array(F.avg(value), F.stddev_pop(value), F.min(value))
-
-    figures = frame.agg(*map(moments, numbers)).first()
-    return {
-        name: Scale(mean, deviation, fills[name]) if deviation else Scale(low or 0.0, 1.0, fills[name])
-        for name, (mean, deviation, low) in zip(numbers, figures, strict=True)
-    }

@@ -2,12 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.numeric import constant_array
+
 FEATURES = "_features"
 
 
@@ -22,33 +25,43 @@ class Layout:
     def columns(self) -> list[str]:
         return [*self.numbers, *self.indicators]
 
+    @property
+    def slots(self) -> list[int]:
+        """The feature slot behind each entry of the vector."""
+        return list(chain(range(len(self.numbers)), *self.indicators.values()))
+
     def with_vector(self, frame: DataFrame) -> DataFrame:
         """Add the feature vector: the numbers, then every indicator. It is sparse if that pays."""
         numbers = array_to_vector(F.array(*(F.col(name).cast("double") for name in self.numbers)))
-        size = {"ml_attr": {"num_attrs": len(self.numbers)}}
         indicators = {name: slots for name, slots in self.indicators.items() if slots}
         if not indicators:
-            return frame.select("*", numbers.alias(FEATURES, metadata=size))
+            return frame.select("*", _sized(numbers, FEATURES, len(self.numbers)))
 
         indexes, vectors = ([f"_{name}_{stage}" for name in indicators] for stage in ("at", "hot"))
-        indexed = frame.select(
-            "*",
-            numbers.alias("_numbers", metadata=size),
-            *map(_indicator_index, indicators, indicators.values(), indexes),
-        )
+        indexed = frame.select("*", *map(_index, indicators, indicators.values(), indexes))
         # The encoder takes its sizes from the metadata, so fitting it reads no data.
-        encoded = OneHotEncoder(inputCols=indexes, outputCols=vectors).fit(indexed).transform(indexed)
-        assembler = VectorAssembler(inputCols=["_numbers", *vectors], outputCol=FEATURES)
-        return assembler.transform(encoded).drop("_numbers", *indexes, *vectors)
+        encoder = OneHotEncoder(inputCols=indexes, outputCols=vectors).fit(indexed)
+        parts = encoder.transform(indexed).select(
+            *frame.columns,
+            _sized(numbers, "_numbers", len(self.numbers)),
+            *map(_sized, map(F.col, vectors), vectors, map(len, indicators.values())),
+        )
+        assembler = VectorAssembler(inputCols=["_numbers", *vectors], outputCol="_all")
+        vector = _sized(F.col("_all"), FEATURES, len(self.slots))
+        return assembler.transform(parts).select(*frame.columns, vector)
+
+
+def _sized(vector: Column, name: str, size: int) -> Column:
+    """Keep only the size as metadata. A name for every entry would travel with each plan."""
+    return vector.alias(name, metadata={"ml_attr": {"num_attrs": size}})
 
 
-def _indicator_index(column: str, slots: Sequence[int], name: str) -> Column:
+def _index(column: str, slots: Sequence[int], name: str) -> Column:
     """The slot's place among ascending ``slots``. Others get one more, which the encoder drops."""
     slot = F.col(column)
     if slots[-1] - slots[0] + 1 == len(slots):
         place = F.when(slot.between(slots[0], slots[-1]), slot - slots[0])
     else:
-        listed = F.expr(f"array({', '.join(map(str, slots))})")
-        place = F.nullif(F.array_position(listed, slot), F.lit(0)) - 1
+        place = F.nullif(F.array_position(constant_array(slots, "int"), slot), F.lit(0)) - 1
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(slots) + 1}}
     return F.coalesce(place, F.lit(len(slots))).alias(name, metadata=nominal)

@@ -1,39 +1,48 @@
 """Pooled forecasts of monthly revenue for every region and product."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.numeric import added, flag
 from tillworks.ml.base import Examples
 from tillworks.ml.encoding import FeatureEncoder
-from tillworks.ml.learners import LeastSquares
+from tillworks.ml.linear import LeastSquares
 from tillworks.operators.ranking import top_k
 from tillworks.operators.splitting import SEED, is_train, with_holdout
 from tillworks.operators.timeseries import indexed_panel
-from tillworks.runtime import checkpoint
+from tillworks.runtime import checkpoint, shuffle_width
 
 SERIES_KEYS = ("region", "itemcode")
 PANEL_COLUMNS = (*SERIES_KEYS, "time_index", "revenue", "split")
 
+# Two indicator vectors that differ are this far apart, squared.
+_MISMATCH = 2
+
 
-def forecast_panel(sales: DataFrame, horizon: int, test_share: float, seed: int = SEED) -> DataFrame:
+def forecast_panel(
+    sales: DataFrame, horizon: int, test_share: float = 0.2, seed: int = SEED
+) -> DataFrame:
     """The observed months, split into train and test, and ``horizon`` future months per series."""
     panel = indexed_panel(sales, SERIES_KEYS)
     observed = checkpoint(panel.withColumn("id", F.xxhash64(*SERIES_KEYS, "time_index")))
     last = observed.agg(F.max("time_index")).first()[0] or 0
-    months_ahead = F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon)))
-    future = observed.select(*SERIES_KEYS).distinct().withColumn("time_index", months_ahead)
-    return with_holdout(observed, "id", test_share, seed=seed).unionByName(
-        future.withColumn("split", F.lit("future")), allowMissingColumns=True
+    future = checkpoint(observed.select(*SERIES_KEYS).distinct()).select(
+        *SERIES_KEYS,
+        F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon))).alias("time_index"),
+        F.lit("future").alias("split"),
     )
+    split = with_holdout(observed, "id", test_share, seed=seed)
+    return split.unionByName(future, allowMissingColumns=True)
 
 
 def predict_by_effects(panel: DataFrame) -> DataFrame:
     """Add ``predicted``: a region effect, a product effect and one common trend."""
     encoder = FeatureEncoder.fit(panel.where(is_train()), ["time_index"], SERIES_KEYS)
-    encoded = checkpoint(encoder.transform(panel))
+    encoded = encoder.transform(panel)
     examples = Examples.of(encoded.where(is_train()), encoder.layout, "id", label="revenue")
-    return LeastSquares().fit(examples).score(encoded, "predicted").select(*PANEL_COLUMNS, "predicted")
+    model = LeastSquares().fit(examples)
+    return model.score(encoded, "predicted").select(*PANEL_COLUMNS, "predicted")
 
 
 def predict_by_neighbours(panel: DataFrame, k: int = 5) -> DataFrame:
@@ -43,26 +52,34 @@ def predict_by_neighbours(panel: DataFrame, k: int = 5) -> DataFrame:
     the nearest rows are among the ``k`` nearest in time within the same series, the same region,
     the same product or anywhere, and these four short lists make the search exact.
     """
-    train, asked = panel.where(is_train()), checkpoint(panel.where(~is_train()).select(*PANEL_COLUMNS))
+    train = panel.where(is_train())
     variance = train.agg(F.var_pop("time_index")).first()[0] or 1.0
-    scopes = {"series": SERIES_KEYS, "by_region": ("region",), "by_item": ("itemcode",), "any": ()}
+    asked = panel.where(~is_train()).select(*PANEL_COLUMNS)
+    listed = asked.repartition(shuffle_width(panel.sparkSession), *SERIES_KEYS, "time_index")
+    scopes = {"series": SERIES_KEYS, "place": ["region"], "product": ["itemcode"], "all": []}
     for name, keys in scopes.items():
         nearest = _nearest_in_time(train, asked, keys, k).withColumnRenamed("nearest", name)
-        asked = asked.join(nearest, [*keys, "time_index"], "left")
+        listed = listed.join(nearest, [*keys, "time_index"], "left")
 
-    def by_distance(row):
-        months_apart = row["time_index"] - F.col("time_index")
-        mismatches = added(flag(row[key] != F.col(key)) for key in SERIES_KEYS)
-        squared = 2 * mismatches + months_apart * months_apart / variance
-        return F.struct(squared.alias("squared"), row["id"].alias("id"), row["revenue"].alias("revenue"))
+    def at_distance(rows: Column, mismatches: int) -> Column:
+        def squared(row: Column) -> Column:
+            return _MISMATCH * mismatches + row["apart"] * row["apart"] / variance
 
-    candidates = F.transform(F.concat(*scopes), by_distance)
-    revenues = F.slice(F.sort_array(F.array_distinct(candidates)), 1, k)["revenue"]
+        return F.transform(rows, lambda row: row.withField("apart", squared(row)))
+
+    # All lists share one order, so a row that is on a wide list is on its narrower ones too.
+    half_matches = F.concat("place", "product")
+    candidates = F.concat(
+        at_distance(F.col("series"), 0),
+        at_distance(F.array_except(half_matches, "series"), 1),
+        at_distance(F.array_except("all", half_matches), 2),
+    )
     summed = F.aggregate("revenues", F.lit(0.0), lambda total, revenue: total + revenue)
-    predicted = asked.withColumn("revenues", revenues).select(
-        *PANEL_COLUMNS, F.try_divide(summed, F.array_size("revenues")).alias("predicted")
+    return (
+        listed.withColumn("revenues", F.slice(F.sort_array(candidates), 1, k)["revenue"])
+        .select(*PANEL_COLUMNS, F.try_divide(summed, F.array_size("revenues")).alias("predicted"))
+        .unionByName(train.select(*PANEL_COLUMNS), allowMissingColumns=True)
     )
-    return predicted.unionByName(train.select(*PANEL_COLUMNS), allowMissingColumns=True)
 
 
 def with_forecast(predicted: DataFrame) -> DataFrame:
@@ -73,34 +90,30 @@ def with_forecast(predicted: DataFrame) -> DataFrame:
 
 def horizon_totals(predicted: DataFrame) -> DataFrame:
     """Each series' predictions summed over the future months; the sum is floored at 0."""
-    future = predicted.where(F.col("split") == "future")
-    return future.groupBy(*SERIES_KEYS).agg(F.greatest(F.sum("predicted"), F.lit(0.0)).alias("total"))
+    series = predicted.where(F.col("split") == "future").groupBy(*SERIES_KEYS)
+    return series.agg(F.greatest(F.sum("predicted"), F.lit(0.0)).alias("total"))
 
 
-def _nearest_in_time(train: DataFrame, asked: DataFrame, keys: tuple[str, ...], k: int) -> DataFrame:
-    """For each asked ``(*keys, time_index)``, the ``k`` training rows of those keys nearest in time.
+def _nearest_in_time(train: DataFrame, asked: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    """Per asked ``(*keys, time_index)``, the ``k`` training rows of those keys nearest in time.
 
-    Only ``k`` rows of any one month can matter, so a window sees one short list per month.
+    Only ``k`` rows of any one month can matter, so no window holds more than ``k`` + 1 per month.
     """
-    slot = [*keys, "time_index"]
-    record = F.struct("id", *SERIES_KEYS, "time_index", F.col("revenue").cast("double").alias("revenue"))
-    months = (
-        top_k(train, k, [F.asc("id")], by=slot)
-        .select(*slot, record.alias("row"))
-        .unionByName(asked.select(*slot, F.lit(True).alias("is_asked")), allowMissingColumns=True)
-        .groupBy(slot)
-        .agg(F.collect_list("row").alias("rows"), F.max("is_asked").alias("is_asked"))
+    month = [*keys, "time_index"]
+    revenue = F.col("revenue").cast("double").alias("revenue")
+    known = top_k(train, k, [F.asc("id")], by=month).select(
+        *month, F.struct(F.col("time_index").alias("apart"), "id", revenue).alias("row")
     )
     in_time = Window.partitionBy(*keys).orderBy("time_index")
-    # Counting rows up to each month, the k nearest on either side lie within this range of counts.
-    around = Window.partitionBy(*keys).orderBy("rows_so_far").rangeBetween(-k, 2 * k)
-
-    def by_time(row):
-        return F.struct(F.abs(row["time_index"] - F.col("time_index")).alias("apart"), row.alias("row"))
-
+    # Counting the known rows up to each month, the k nearest on either side lie in this range.
+    around = Window.partitionBy(*keys).orderBy("known_so_far").rangeBetween(1 - k, 2 * k - 1)
+    by_time = F.transform(
+        "rows", lambda row: row.withField("apart", F.abs(row["apart"] - F.col("time_index")))
+    )
     return (
-        months.withColumn("rows_so_far", F.sum(F.array_size("rows")).over(in_time))
-        .withColumn("rows", F.flatten(F.collect_list("rows").over(around)))
-        .where("is_asked")
-        .select(*slot, F.slice(F.sort_array(F.transform("rows", by_time)), 1, k)["row"].alias("nearest"))
+        known.unionByName(asked.select(month).distinct(), allowMissingColumns=True)
+        .withColumn("known_so_far", F.count("row").over(in_time))
+        .withColumn("rows", F.collect_list("row").over(around))
+        .where(F.isnull("row"))
+        .select(*month, F.slice(F.sort_array(by_time), 1, k).alias("nearest"))
     )

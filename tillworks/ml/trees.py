@@ -1,4 +1,4 @@
-"""Linear models and tree ensembles, fitted by Spark ML.
+"""Decision trees, forests and boosted trees, grown by Spark ML.
 
 Trees always have a depth limit, so that a model's size does not grow with the data.
 """
@@ -23,34 +23,23 @@ MAX_DEPTH = 30
 
 
 @dataclass(frozen=True)
-class SparkModel(Predictor):
-    """A Spark ML model with the layout of its feature vector."""
+class TreeModel(Predictor):
+    """A Spark ML tree model with the layout of its feature vector."""
 
     model: Model
     layout: Layout
 
-    @classmethod
-    def fit(cls, estimator: Estimator, examples: Examples) -> Self:
-        estimator.setParams(featuresCol=FEATURES, weightCol="weight")
-        rows = examples.layout.with_vector(examples.rows).select(FEATURES, "label", "weight")
-        return cls(estimator.fit(rows), examples.layout)
-
     def score(self, frame: DataFrame, output: str) -> DataFrame:
-        model = self.model.copy()
-        if model.hasParam("probabilityCol"):
-            model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol("_score")
-            score = vector_to_array(F.col("_score"))[1]
-        else:
-            model.setPredictionCol("_score")
-            score = F.col("_score")
-        scored = model.transform(self.layout.with_vector(frame))
+        scored = self.model.transform(self.layout.with_vector(frame))
+        score = F.col("_score")
+        if self.model.hasParam("probabilityCol"):
+            score = vector_to_array(score)[1]
         return scored.withColumn(output, score).drop(FEATURES, "_score")
 
     def slot_importances(self) -> dict[int, float]:
-        """For a tree model, each feature slot's share of the decrease in impurity."""
-        indicators = (slot for slots in self.layout.indicators.values() for slot in slots)
-        slots = [*range(len(self.layout.numbers)), *indicators]
-        return dict(zip(slots, self.model.featureImportances.toArray().tolist(), strict=True))
+        """Each feature slot's share of the decrease in impurity."""
+        importances = self.model.featureImportances.toArray().tolist()
+        return dict(zip(self.layout.slots, importances, strict=True))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.model.write().session(spark).save(f"{folder}/model")
@@ -65,42 +54,6 @@ class SparkModel(Predictor):
         return cls(reader.load(f"{folder}/model"), Layout(**parameters["layout"]))
 
 
-@dataclass(frozen=True)
-class Logistic(Learner):
-    """Minimises ``c`` times the summed log loss plus half the squared coefficients."""
-
-    class_weight: ClassWeight = "none"
-    c: float = 1.0
-    max_iterations: int = 1000
-    tolerance: float = 1e-6
-
-    def _fit(self, examples: Examples) -> Predictor:
-        examples = examples.weighted(self.class_weight)
-        # Spark minimises the mean loss, so the penalty is divided by the total weight.
-        total_weight = examples.rows.agg(F.sum("weight")).first()[0]
-        estimator = classification.LogisticRegression(
-            regParam=1 / (self.c * total_weight),
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
-        )
-        return SparkModel.fit(estimator, examples)
-
-
-@dataclass(frozen=True)
-class LeastSquares(Learner):
-    """Linear regression by L-BFGS, which copes with thousands of collinear indicators."""
-
-    max_iterations: int = 300
-    tolerance: float = 1e-7
-
-    def _fit(self, examples: Examples) -> Predictor:
-        estimator = regression.LinearRegression(
-            solver="l-bfgs", maxIter=self.max_iterations, tol=self.tolerance
-        )
-        return SparkModel.fit(estimator, examples)
-
-
 @dataclass(frozen=True, kw_only=True)
 class _Trees(Learner):
     """Settings of all tree models. A leaf holds ``leaf_rows`` and ``leaf_share`` of the rows."""
@@ -111,11 +64,15 @@ class _Trees(Learner):
     class_weight: ClassWeight = "none"
     seed: int = SEED
 
-    def _grow(self, estimator: Estimator, examples: Examples) -> SparkModel:
+    def _grow(self, estimator: Estimator, examples: Examples) -> TreeModel:
         leaf_rows = max(self.leaf_rows, math.ceil(self.leaf_share * examples.count))
         estimator.setParams(maxDepth=self.depth, minInstancesPerNode=leaf_rows, seed=self.seed)
-        examples = examples.seeing(_splittable(examples, leaf_rows))
-        return SparkModel.fit(estimator, examples.weighted(self.class_weight))
+        if estimator.hasParam("probabilityCol"):
+            estimator.setRawPredictionCol("").setPredictionCol("").setProbabilityCol("_score")
+        else:
+            estimator.setPredictionCol("_score")
+        examples = examples.seeing(_splittable(examples, leaf_rows)).weighted(self.class_weight)
+        return TreeModel(examples.fit(estimator), examples.layout)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -163,10 +120,10 @@ class Boosting(_Trees):
     row_share: float = 1.0
 
     def _fit(self, examples: Examples) -> Predictor:
-        return self._grow(classification.GBTClassifier(**self._boosting_settings()), examples)
-
-    def _boosting_settings(self) -> dict:
-        return {"maxIter": self.trees, "stepSize": self.rate, "subsamplingRate": self.row_share}
+        estimator = classification.GBTClassifier(
+            maxIter=self.trees, stepSize=self.rate, subsamplingRate=self.row_share
+        )
+        return self._grow(estimator, examples)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -175,8 +132,10 @@ class RegressionBoosting(Boosting):
 
     def _fit(self, examples: Examples) -> Predictor:
         # Spark's gradient of the squared error is twice the residual.
-        settings = {**self._boosting_settings(), "stepSize": self.rate / 2}
-        return self._grow(regression.GBTRegressor(**settings), examples)
+        estimator = regression.GBTRegressor(
+            maxIter=self.trees, stepSize=self.rate / 2, subsamplingRate=self.row_share
+        )
+        return self._grow(estimator, examples)
 
 
 def _splittable(examples: Examples, leaf_rows: int) -> Layout:
@@ -185,11 +144,11 @@ def _splittable(examples: Examples, leaf_rows: int) -> Layout:
     No tree could split on them, and Spark stores every feature of every row densely. With a
     ``leaf_share`` of s, at most 1 / s indicators of each category remain.
     """
-    layout = examples.layout
-    if not layout.indicators:
-        return layout
-    slots = examples.rows.select(F.explode(F.array(*layout.indicators)).alias("slot")).dropna()
+    indicators = examples.layout.indicators
+    if not indicators:
+        return examples.layout
+    slots = examples.rows.select(F.explode(F.array(*indicators)).alias("slot")).dropna()
     counts = slots.groupBy("slot").count().where(F.col("count") >= leaf_rows)
     usable = sorted(row.slot for row in collect_summary(counts))
-    kept = {name: [slot for slot in usable if slot in own] for name, own in layout.indicators.items()}
-    return replace(layout, indicators=kept)
+    kept = {name: [slot for slot in usable if slot in own] for name, own in indicators.items()}
+    return replace(examples.layout, indicators=kept)

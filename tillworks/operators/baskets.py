@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.numeric import or_zero
 from tillworks.operators.ranking import top_k
-from tillworks.runtime import checkpoint, shuffle_width, summary_frame
+from tillworks.runtime import checkpoint, materialize, shuffle_width, summary_frame
 
 MIN_SUPPORT = 0.01
 MIN_LIFT = 1.2
@@ -46,7 +46,7 @@ def frequent_itemsets(sales: DataFrame, min_support: float = MIN_SUPPORT) -> Dat
     Rare products are dropped before baskets are gathered, which also bounds a huge order's basket.
     ``all_orders`` repeats the number of orders on every row.
     """
-    lines = checkpoint(sales.select("orderid", "itemcode").dropna(subset="orderid").distinct())
+    lines = materialize(sales.select("orderid", "itemcode").dropna(subset="orderid").distinct())
     all_orders = lines.select("orderid").distinct().count()
     min_count = max(math.ceil(Fraction(str(min_support)) * all_orders), 1)
     popular = _orders_per(lines, "itemcode").where(F.col("order_count") >= min_count)
@@ -54,7 +54,8 @@ def frequent_itemsets(sales: DataFrame, min_support: float = MIN_SUPPORT) -> Dat
     basket_count = trimmed.count()
     if basket_count:
         # Half an order below the threshold, so that floating point cannot move it.
-        mined = FPGrowth(minSupport=(min_count - 0.5) / basket_count).fit(trimmed).freqItemsets
+        miner = FPGrowth(minSupport=(min_count - 0.5) / basket_count)
+        mined = miner.setNumPartitions(shuffle_width(sales.sparkSession)).fit(trimmed).freqItemsets
     else:
         mined = summary_frame(sales.sparkSession, [], _ITEMSET_SCHEMA)
     return mined.select(
@@ -79,9 +80,8 @@ def association_rules(itemsets: DataFrame, min_lift: float = MIN_LIFT) -> DataFr
     def counts_as(name: str) -> DataFrame:
         return itemsets.selectExpr(f"itemset AS {name}", f"order_count AS {name}_count")
 
-    both, left, right, orders = (
-        F.col(name) for name in ("order_count", "antecedent_count", "consequent_count", "all_orders")
-    )
+    both, orders = F.col("order_count"), F.col("all_orders")
+    left, right = F.col("antecedent_count"), F.col("consequent_count")
     needed = Fraction(str(min_lift))
     is_lifted = (
         both.cast("decimal(20,0)") * orders * needed.denominator
@@ -115,7 +115,7 @@ def item_cooccurrence(
     In an ordinary order a product has a bounded number of partners, so counting them is linear in
     the lines. Bulk orders, which may hold the whole catalogue, are added by ``_with_bulk_orders``.
     """
-    items = checkpoint(order_items(sales))
+    items = materialize(order_items(sales))
     bulk_orders = checkpoint(
         items.groupBy("orderid").count().where(F.col("count") > bulk_order_items)
     )
@@ -152,7 +152,8 @@ def _with_bulk_orders(shared: DataFrame, bulk_items: DataFrame, k: int) -> DataF
         .withColumn("order_count", F.col("order_count") + or_zero("bulk"))
     )
     first_of_class = top_k(other_classes, k, [F.asc("other_itemcode")], by=["other_class"])
-    best_of_class = top_k(overlaps.join(first_of_class, "other_class"), k, _most_shared(), ["class"])
+    bulk_partners = overlaps.join(first_of_class, "other_class")
+    best_of_class = top_k(bulk_partners, k, _most_shared(), by=["class"])
     return (
         known_partners.select(shared.columns)
         .unionByName(classes.join(best_of_class, "class").select(shared.columns))

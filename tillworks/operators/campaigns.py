@@ -28,7 +28,9 @@ def retention_lists(scores: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def with_outcomes(scores: DataFrame, sales: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def with_outcomes(
+    scores: DataFrame, sales: DataFrame, horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
     """Add to each fully scored row what its customer bought in the following days, and the errors.
 
     Sales are summed per customer and day, and joined on the customer and a period as long as the

@@ -84,16 +84,14 @@ def class_report(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     # A class counts towards its own row and both averages; only the last weighs it by support.
     report_row = F.explode(F.array("class_name", F.lit("macro avg"), F.lit("weighted avg")))
     weight = F.when(F.col("class_name") == "weighted avg", F.col("support")).otherwise(1)
+    means = ((F.sum(weight * F.col(name)) / F.sum(weight)).alias(name) for name in _CLASS_MEASURES)
     return (
         confusion_matrix(predictions, by)
         .select(*by, F.inline(F.array(as_positive("0", tn, fn, fp), as_positive("1", tp, fp, fn))))
         .where("occurs")
         .withColumn("class_name", report_row)
         .groupBy(*by, "class_name")
-        .agg(
-            *((F.sum(weight * F.col(name)) / F.sum(weight)).alias(name) for name in _CLASS_MEASURES),
-            F.sum("support").alias("support"),
-        )
+        .agg(*means, F.sum("support").alias("support"))
     )
 
 
@@ -175,6 +173,6 @@ def _class_counts() -> list[Column]:
 
 
 def _thresholds(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per distinct score: its own class counts, and as ``tp`` and ``fp`` those from the top down."""
+    """Per distinct score: its class counts, and as ``tp`` and ``fp`` those from the top down."""
     counts = scores.groupBy(*by, "score").agg(*_class_counts())
     return running_totals(counts, [F.desc("score")], {"tp": "positives", "fp": "negatives"}, by)

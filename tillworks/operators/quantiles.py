@@ -2,7 +2,7 @@
 
 Spark's ``percentile`` gathers every distinct value of a group in one task. Here a coarse histogram
 shows which narrow range holds each wanted rank, and further scans look only inside those ranges.
-Every scan narrows a range about a thousandfold and shuffles nothing but bin counts, so two to four
+Every scan narrows a range some thousandfold and shuffles nothing but bin counts, so two to four
 scans settle a table of any size, and heavily repeated values make it faster rather than slower.
 """
 
@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.numeric import in_group, is_finite
+from tillworks.functions.numeric import constant_array, per_group
 from tillworks.runtime import collect_summary
 
 Group = tuple
@@ -23,7 +23,7 @@ Number = int | float | Decimal
 QUARTILES = (0.25, 0.5, 0.75)
 
 _BINS_PER_E_FOLD = 64
-_BINS_PER_RANGE = 1024
+_BINS_PER_SCAN = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -59,13 +59,14 @@ def order_statistics(
     by: Sequence[str],
     wanted_ranks: Callable[[dict[Group, int]], Mapping[Group, Iterable[int]]],
 ) -> OrderStatistics:
-    """Find the finite ``value`` at given ranks, counted from 0, in each of a handful of groups.
+    """Find the ``value`` at given ranks, counted from 0, in each of a handful of groups.
 
-    ``wanted_ranks`` gets the size of every group and names the ranks to look for.
+    ``wanted_ranks`` gets the size of every group and names the ranks to look for. Null and NaN are
+    ignored.
     """
-    value = F.col("value")
-    frame = frame.where(is_finite(value))
-    magnitude = F.signum(value) * F.ceil(F.log1p(F.abs(value.cast("double"))) * _BINS_PER_E_FOLD)
+    value = F.col("value").cast("double")
+    frame = frame.select(*by, "value").dropna(subset="value")
+    magnitude = F.signum(value) * F.ceil(F.log1p(F.abs(value)) * _BINS_PER_E_FOLD)
     ranges = [
         part
         for group, bins in _histograms(frame, by, magnitude).items()
@@ -145,18 +146,18 @@ def _as_ranges(group: Group, bins: list, below: int) -> Iterable[_Range]:
 
 def _refined(frame: DataFrame, by: Sequence[str], ranges: list[_Range]) -> list[_Range]:
     """Divide each range into narrower ones, all in one scan."""
-    value = F.col("value")
-    placed = F.when(F.lit(False), None)
+    value, bins = F.col("value"), max(_BINS_PER_SCAN // len(ranges), 16)
+    by_group = defaultdict(list)
     for index, part in enumerate(ranges):
-        inside = in_group(by, part.group) & value.between(F.lit(part.low), F.lit(part.high))
-        share = (value - F.lit(part.low)).cast("double") / float(part.high - part.low)
-        placed = placed.when(inside, F.struct(F.lit(index).alias("index"), share.alias("share")))
-    inside_any = frame.select("value", placed.alias("place")).where(F.col("place").isNotNull())
-    histograms = _histograms(
-        inside_any.select("value", "place.*"), ["index"], F.floor(F.col("share") * _BINS_PER_RANGE)
-    )
+        by_group[part.group].append({"index": index, "low": part.low, "high": part.high})
+    kind = dict(frame.dtypes)["value"]
+    layout = f"struct<index: int, low: {kind}, high: {kind}>"
+    own_ranges = {group: constant_array(parts, layout) for group, parts in by_group.items()}
+    placed = frame.select(value, F.inline(per_group(by, own_ranges)))
+    inside = placed.where(value.between(F.col("low"), F.col("high")))
+    position = F.expr(f"floor(double(value - low) / double(high - low) * {bins})")
     return [
         part
-        for (index,), bins in histograms.items()
-        for part in _as_ranges(ranges[index].group, bins, ranges[index].below)
+        for (index,), found in _histograms(inside, ["index"], position).items()
+        for part in _as_ranges(ranges[index].group, found, ranges[index].below)
     ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.numeric import or_zero, total
 from tillworks.operators.ranking import running_totals
 from tillworks.operators.splitting import SEED, is_sampled, random_order
-from tillworks.runtime import checkpoint
+from tillworks.runtime import checkpoint, materialize
 
 _DRAWS_PER_TASK = 2_000_000
 
@@ -46,13 +46,15 @@ def bootstrap(frame: DataFrame, key: str, size: int, seed: int = SEED) -> DataFr
     """
     spark, rows = frame.sparkSession, frame.count()
     tasks = max(size // _DRAWS_PER_TASK, spark.sparkContext.defaultParallelism)
-    draws = spark.range(1, size + 1, numPartitions=tasks).toDF("draw_no")
-    draws = draws.withColumn("position", F.pmod(random_order("draw_no", "draw", seed), rows or 1) + 1)
+    row_number = F.pmod(random_order("draw_no", "draw", seed), max(rows, 1)) + 1
+    draws = spark.range(1, size + 1, 1, tasks).toDF("draw_no").withColumn("position", row_number)
+    keys = frame.select(key)
     if rows > size:
-        frame = frame.where(is_sampled(frame, key, size, seed))
+        is_pooled = is_sampled(keys, key, size, seed)
+        frame, keys = frame.where(is_pooled), keys.where(is_pooled)
         draws = draws.withColumn("position", F.min("draw_no").over(Window.partitionBy("position")))
-    pool = running_totals(checkpoint(frame), [random_order(key, "pool", seed)])
-    return draws.join(pool, "position").select("draw_no", *frame.drop(key).columns)
+    pool = running_totals(keys, [random_order(key, "pool", seed)])
+    return draws.join(pool, "position").join(frame, key).drop(key, "position")
 
 
 def jitter(
@@ -63,7 +65,7 @@ def jitter(
     A measure that is never negative in ``source`` is floored at 0. The noise is a hash of the
     draw's number, so a retried task produces the same values.
     """
-    drawn = checkpoint(drawn.withColumns({name: F.col(name).cast("double") for name in measures}))
+    drawn = materialize(drawn.withColumns({name: F.col(name).cast("double") for name in measures}))
     deviations = drawn.agg(*(or_zero(F.stddev_samp(name)) for name in measures)).first()
     minima = source.agg(*(or_zero(F.min(name)) for name in measures)).first()
 
@@ -71,7 +73,8 @@ def jitter(
         value = F.col(name) + noise * deviation * _standard_normal("draw_no", name, seed)
         return value if minimum < 0 else F.when(F.isnotnull(name), F.greatest(value, F.lit(0.0)))
 
-    return drawn.withColumns(dict(zip(measures, map(noisy, measures, deviations, minima))))
+    values = map(noisy, measures, deviations, minima)
+    return drawn.withColumns(dict(zip(measures, values, strict=True)))
 
 
 def _standard_normal(key: str, purpose: str, seed: int) -> Column:

@@ -120,7 +120,7 @@ def with_ordered_folds(frame: DataFrame, key: str, stratify: str, folds: int) ->
 
 
 def with_group_split(
-    groups: DataFrame, key: str, size: str, test_share: float = 0.2, folds: int = 5, seed: int = SEED
+    groups: DataFrame, key: str, size: str, test_share: float, folds: int = 5, seed: int = SEED
 ) -> DataFrame:
     """Hold out whole groups and deal the others into folds of similar total ``size``.
 

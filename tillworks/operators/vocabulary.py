@@ -1,7 +1,8 @@
 """Numbering the values of text columns in sorted order."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ class Vocabulary:
     columns: dict[str, ColumnValues]
 
     @classmethod
-    def fit(cls, frame: DataFrame, columns: Sequence[str]) -> "Vocabulary":
+    def fit(cls, frame: DataFrame, columns: Sequence[str]) -> Self:
         counts = (
             frame.unpivot([], list(columns), "column", "value")
             .where(F.isnotnull("value"))
@@ -50,16 +51,14 @@ class Vocabulary:
         found = {name: ColumnValues(*figures) for name, *figures in collect_summary(summary)}
         return cls(table, {name: found.get(name, ColumnValues()) for name in columns})
 
-    def with_codes(self, frame: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
-        """For ``{column: output}``, add the value's code; null for a null or unseen value.
+    def with_code(self, frame: DataFrame, column: str, output: str) -> DataFrame:
+        """Add the code of the column's value; null for a null or unseen value.
 
-        A column's values are broadcast if they are known to be few, and shuffled otherwise.
+        The column's values are broadcast if they are known to be few, and shuffled otherwise.
         """
-        for column, output in outputs.items():
-            codes = self.table.where(F.col("column") == column).select(
-                F.col("value").alias(column), F.col("code").alias(output)
-            )
-            if self.columns[column].bytes <= MAX_BROADCAST_BYTES:
-                codes = F.broadcast(codes)
-            frame = frame.join(codes, column, "left").select(*frame.columns, output)
-        return frame
+        codes = self.table.where(F.col("column") == column).select(
+            F.col("value").alias(column), F.col("code").alias(output)
+        )
+        if self.columns[column].bytes <= MAX_BROADCAST_BYTES:
+            codes = F.broadcast(codes)
+        return frame.join(codes, column, "left").select(*frame.columns, output)

@@ -30,7 +30,7 @@ def date(text: str) -> str:
         return f"TRY_CAST(regexp_extract({trimmed(text)}, '^{pattern}([ T]|$)', {group}) AS INT)"
 
     def built(year: str, month: str, day: str) -> str:
-        return f"CASE WHEN {year} BETWEEN 1678 AND 2261 THEN try(make_date({year}, {month}, {day})) END"
+        return f"if({year} BETWEEN 1678 AND 2261, try(make_date({year}, {month}, {day})), NULL)"
 
     iso = r"(\d{4})-(\d\d)-(\d\d)"
     readings = [built(part(iso, 1), part(iso, 2), part(iso, 3))]
@@ -43,5 +43,5 @@ def date(text: str) -> str:
 
 
 def exact_quantile(value: str, probability: float) -> str:
-    """DuckDB interpolates in the value's own type, so a decimal first gets room for the fraction."""
+    """DuckDB interpolates in the value's own type, so a decimal first gets more places."""
     return f"quantile_cont(CAST({value} AS DECIMAL(38,8)), {probability})"

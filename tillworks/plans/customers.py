@@ -45,7 +45,8 @@ def rfm_forward_labels(
 ) -> DataFrame:
     """Build customer features at a past cutoff, with labels from the days that followed it."""
     sales = read_sales(spark, data_dir, *BUYING_INPUTS)
-    return customers.with_value_labels(customers.forward_outcomes(sales, lookback_days, horizon_days))
+    outcomes = customers.forward_outcomes(sales, lookback_days, horizon_days)
+    return customers.with_value_labels(outcomes)
 
 
 def training_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,8 @@ def rfm_kmeans_segments(
     rfm = customers.profit_examples(read_sales(spark, data_dir, *RFM_INPUTS)).drop("label")
     output = Output.open(spark, output_dir, data_dir)
     grouped = clustering.with_segments(rfm, "userid", RFM_FEATURES, segments, "monetary")
-    output.report("segments", customers.segment_means(grouped, "segment", RFM_FEATURES), ["segment"])
+    means = customers.segment_means(grouped, "segment", RFM_FEATURES)
+    output.report("segments", means, ["segment"])
     return grouped
 
 

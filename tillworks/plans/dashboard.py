@@ -114,7 +114,9 @@ _DASHBOARD_INPUTS = (
 )
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Compute every dashboard panel from one state of the sales table, then publish them as JSON.
 
     One scan feeds all charts, and a second counts distinct orders and customers. Nothing is written
@@ -174,8 +176,8 @@ def _headline_rows(facts: DataFrame) -> DataFrame:
     figures = F.map_from_arrays(
         F.lit(stats.columns), F.array(*(F.col(name).cast("double") for name in stats.columns))
     )
-    return stats.select(F.posexplode(figures)).selectExpr(
-        "'overall_stats' AS report", "'all' AS panel", "pos + 1 AS position", "key AS label", "value"
+    return stats.select(F.posexplode(figures).alias("index", "label", "value")).selectExpr(
+        "'overall_stats' AS report", "'all' AS panel", "index + 1 AS position", "label", "value"
     )
 
 

@@ -32,8 +32,8 @@ UNION ALL
 SELECT model_name, 'macro avg', avg("precision"), avg(recall), avg(f1), CAST(sum(support) AS BIGINT)
 FROM report GROUP BY model_name
 UNION ALL
-SELECT model_name, 'weighted avg', weighted_avg("precision", support), weighted_avg(recall, support),
-    weighted_avg(f1, support), CAST(sum(support) AS BIGINT)
+SELECT model_name, 'weighted avg', weighted_avg("precision", support),
+    weighted_avg(recall, support), weighted_avg(f1, support), CAST(sum(support) AS BIGINT)
 FROM report GROUP BY model_name
 """
 
@@ -44,12 +44,14 @@ SELECT DISTINCT model_name, dense_rank() OVER downwards AS "position", score AS
     tp / nullif(sum(label) OVER whole, 0) AS tpr, fp / nullif(sum(1 - label) OVER whole, 0) AS fpr,
     tp / (tp + fp) AS "precision"
 FROM ({_LOG})
-WINDOW whole AS (PARTITION BY model_name), downwards AS (PARTITION BY model_name ORDER BY score DESC)
+WINDOW whole AS (PARTITION BY model_name),
+    downwards AS (PARTITION BY model_name ORDER BY score DESC)
 """
 
 # The ROC area as the Mann-Whitney statistic, and average precision as a mean over the positives.
 RANKING_METRICS = f"""
-SELECT model_name, count(*) FILTER (label = 1) AS positives, count(*) FILTER (label = 0) AS negatives,
+SELECT model_name, count(*) FILTER (label = 1) AS positives,
+    count(*) FILTER (label = 0) AS negatives,
     (sum(label * mid_rank) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0)
         AS roc_auc,
     avg(hit_rate) FILTER (label = 1) AS average_precision

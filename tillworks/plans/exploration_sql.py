@@ -54,7 +54,9 @@ COMMONEST_VALUES = " UNION ALL ".join(
     SELECT '{name}' AS column_name,
         CAST(row_number() OVER (ORDER BY line_count DESC, value NULLS LAST) AS INT) AS "position",
         value, line_count, line_count / sum(line_count) OVER () AS share
-    FROM (SELECT CAST({value} AS TEXT) AS value, count(*) AS line_count FROM sales_history GROUP BY 1)
+    FROM (
+        SELECT CAST({value} AS TEXT) AS value, count(*) AS line_count FROM sales_history GROUP BY 1
+    )
     QUALIFY "position" <= 10
     """
     for name, value in {
@@ -120,7 +122,8 @@ curve AS (
     SELECT is_profit, CAST(n + 1 AS INT) AS point_no, x AS grid_age,
         sum(lines * exp(-0.5 * ((x - age) / h) ^ 2) / (h * sqrt(2 * pi()))) / sum(lines) AS density
     FROM (
-        SELECT *, (SELECT min(age) FROM ages) + n * (SELECT max(age) - min(age) FROM ages) / 199 AS x
+        SELECT *,
+            (SELECT min(age) FROM ages) + n * (SELECT max(age) - min(age) FROM ages) / 199 AS x
         FROM grid
     ) JOIN (SELECT *, count(*) AS lines FROM ages GROUP BY ALL) USING (is_profit)
     GROUP BY is_profit, n, x
@@ -142,7 +145,8 @@ CORRELATIONS = " UNION ALL ".join(
 BOX_STATS = " UNION ALL ".join(
     f"""(
     WITH line AS (
-        SELECT {_NUMBERS[name]} AS x, {IS_PROFIT} AS is_profit FROM sales_history WHERE x IS NOT NULL
+        SELECT {_NUMBERS[name]} AS x, {IS_PROFIT} AS is_profit
+        FROM sales_history WHERE x IS NOT NULL
     ), class AS (SELECT is_profit, {_fences("x")} AS fence FROM line GROUP BY 1)
     SELECT '{name}' AS feature, is_profit, count(*) AS value_count,
         quantile_cont(CAST(x AS DOUBLE), 0.25) AS q1, median(CAST(x AS DOUBLE)) AS median,

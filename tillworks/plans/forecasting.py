@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.ml import panel
 from tillworks.ml.base import Examples, score_all
 from tillworks.ml.layout import Layout
-from tillworks.ml.learners import RegressionForest
+from tillworks.ml.trees import RegressionForest
 from tillworks.operators import timeseries
 from tillworks.operators.metrics import regression_metrics
 from tillworks.operators.sales import build_sales
@@ -32,15 +32,17 @@ def refresh_regional_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     details, orders, customers = read_exports(spark, data_dir)
     incoming = build_sales(details, orders, customers).select(history.columns)
     kept = history.join(details.select("orderdetailid").distinct(), "orderdetailid", "left_anti")
-    current, previous = map_concurrently(
-        spark, lambda sales: timeseries.trend_forecast(sales, "region"), [kept.union(incoming), history]
+    current, previous = run_concurrently(
+        spark,
+        lambda: timeseries.trend_forecast(kept.union(incoming), "region"),
+        lambda: timeseries.trend_forecast(history, "region"),
     )
     previous = previous.selectExpr("region", "forecast_6m AS previous_6m")
     return current.drop("months").join(previous, "region", "left")
 
 
 def item_month_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build gap-free monthly revenue series, with lags and a rolling mean, per region and product."""
+    """Build each region's and product's gap-free monthly revenue, with lags and a rolling mean."""
     return timeseries.lag_features(read_sales(spark, data_dir, *_PANEL_INPUTS), panel.SERIES_KEYS)
 
 
@@ -104,7 +106,7 @@ def _panel_forecast(
 ) -> DataFrame:
     sales = read_sales(spark, data_dir, *_PANEL_INPUTS)
     output = Output.open(spark, output_dir, data_dir)
-    predicted = checkpoint(predict(panel.forecast_panel(sales, months, test_share=0.2, seed=seed)))
+    predicted = checkpoint(predict(panel.forecast_panel(sales, months, seed=seed)))
     errors = regression_metrics(predicted.where(is_test()), "revenue", "predicted")
     run_concurrently(
         spark,

@@ -13,7 +13,7 @@ from tillworks.sources.csv import read_clean_csv
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.output import Output
 from tillworks.sources.schemas import RAW_CUSTOMERS, RAW_DETAILS, RAW_ORDERS, SALES
-from tillworks.sources.tables import ROW_KEY, read_exports, read_sales, read_table, with_row_key
+from tillworks.sources.tables import ROW_KEY, read_exports, read_keyed_sales, read_sales, read_table
 
 
 def build_sales_table(
@@ -98,21 +98,23 @@ def bootstrap_sales_table(
     noise: float = 0.01,
     force: bool = False,
 ) -> DataFrame:
-    """Resample the sales table with replacement to ``size`` rows, with slight noise on its measures.
+    """Resample the sales table with replacement to ``size`` rows, adding noise to its measures.
 
     Stores the new table with all its columns; an existing one is replaced only with ``force``.
     """
-    history = read_sales(spark, data_dir)
+    history = read_keyed_sales(spark, data_dir)
     output = Output.open(spark, output_dir, data_dir)
     if not force and files.exists(spark, output.path(f"{SALES.name}.parquet")):
         raise OutputError(f"{output.folder} already holds a sales table; force replaces it")
     measures = (*sales.LINE_MEASURES, "totalbasket")
-    drawn = resampling.bootstrap(with_row_key(history), ROW_KEY, size, seed)
+    drawn = resampling.bootstrap(history, ROW_KEY, size, seed)
     stored = output.table(SALES.name, resampling.jitter(drawn, history, measures, noise, seed))
     return stored.select("draw_no", "orderdetailid", "orderid", "userid", "date_", *measures)
 
 
-def export_clean_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_clean_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the sanitised customers as semicolon CSV, and return them as read back."""
     customers = sales.sanitize_strings(read_table(spark, data_dir, RAW_CUSTOMERS))
     path = Output.open(spark, output_dir, data_dir).csv(RAW_CUSTOMERS.name, customers)

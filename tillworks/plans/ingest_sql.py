@@ -47,7 +47,8 @@ FROM raw_customers
 """
 
 CLEAN_NUMBERS = f"""
-SELECT * EXCLUDE (texts), CAST(texts - list_count([amount, unitprice, totalprice]) AS INT) unreadable
+SELECT * EXCLUDE (texts),
+    CAST(texts - list_count([amount, unitprice, totalprice]) AS INT) AS unreadable
 FROM (
     SELECT orderdetailid, {_MEASURES}, list_count([d.amount, d.unitprice, d.totalprice]) AS texts
     FROM raw_order_details d

@@ -10,8 +10,9 @@ from tillworks.functions.numeric import all_finite
 from tillworks.ml import knn
 from tillworks.ml.base import Examples, Learner, fit_all, score_all
 from tillworks.ml.encoding import FeatureEncoder
-from tillworks.ml.learners import Forest, Logistic
+from tillworks.ml.linear import Logistic
 from tillworks.ml.store import ModelStore, TrainedModel
+from tillworks.ml.trees import Forest
 from tillworks.operators import metrics
 from tillworks.operators.customers import RFM_FEATURES, RFM_INPUTS, profit_examples
 from tillworks.operators.splitting import SEED, is_test, is_train, with_holdout, with_ordered_folds
@@ -57,8 +58,9 @@ def customer_profit_training(
         return checkpoint(score_all(encoded, models).select(*customers.columns, *learners))
 
     scored, _ = run_concurrently(spark, train, lambda: write_exploration(sales, output))
-    tested = metrics.classifier_summary(metrics.by_model(scored.where(is_test()), learners), ["model"])
-    results = output.report("model_comparison", tested, ["model"])
+    tested = metrics.by_model(scored.where(is_test()), learners)
+    summary = metrics.classifier_summary(tested, ["model"])
+    results = output.report("model_comparison", summary, ["model"])
     output.document(
         "confusion_matrices",
         {row["model"]: [[row["tn"], row["fp"]], [row["fn"], row["tp"]]] for row in results},
@@ -78,9 +80,9 @@ def batch_score_requests(
     The model is taken by name from ``model_dir``. Without that folder, a logistic regression is
     first fitted on all customers and saved with the output.
     """
-    requests = read_requests(spark, data_dir)
+    requests = _read_requests(spark, data_dir)
     output = Output.open(spark, output_dir, data_dir)
-    scored = request_model(spark, data_dir, output, model_dir, model_name).score(requests)
+    scored = request_model(output, data_dir, model_dir, model_name).score(requests)
     answers = scored.withColumn("prediction", metrics.exceeds_threshold("probability"))
     return output.table("scored_requests", answers).drop(*RFM_FEATURES)
 
@@ -96,11 +98,11 @@ def upload_retrain_and_score(
 
     The saved model is replaced only after the files have loaded and the new one is fitted.
     """
-    requests = read_requests(spark, data_dir)
+    requests = _read_requests(spark, data_dir)
     output = Output.open(spark, output_dir, data_dir)
     store = ModelStore(spark, model_dir or output.path("models"))
     customers = profit_examples(load_uploaded_files(spark, data_dir, output.folder))
-    store.save(FOREST_MODEL, fit_on_all(customers, Forest(trees=trees, class_weight="balanced")))
+    store.save(FOREST_MODEL, _fit_on_all(customers, Forest(trees=trees, class_weight="balanced")))
 
     features = [F.col(name).cast("double") for name in RFM_FEATURES]
     rows = customers.select(
@@ -154,8 +156,8 @@ def knn_grid_search(
         mean_f1[fold.k, fold.weighting] += f1 / folds
     best = max(mean_f1, key=mean_f1.get)
 
-    standardised = encoder.layout.numbers
-    model = knn.NeighbourModel(encoder.transform(rows), standardised, [1.0] * len(standardised), *best)
+    columns = encoder.layout.numbers
+    model = knn.NeighbourModel(encoder.transform(rows), columns, [1.0] * len(columns), *best)
     ModelStore(spark, output.path("models")).save(NEIGHBOUR_MODEL, TrainedModel(encoder, model))
     return summary_frame(
         spark,
@@ -164,32 +166,31 @@ def knn_grid_search(
     )
 
 
-def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def _read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SCORING_REQUESTS, *SCORING_REQUESTS.columns)
 
 
-def fit_on_all(customers: DataFrame, learner: Learner) -> TrainedModel:
+def _fit_on_all(customers: DataFrame, learner: Learner) -> TrainedModel:
     encoder = FeatureEncoder.fit(customers, RFM_FEATURES)
     examples = Examples.of(encoder.transform(customers), encoder.layout, "userid")
     return TrainedModel(encoder, learner.fit(examples))
 
 
-def request_model(
-    spark: SparkSession, data_dir: str, output: Output, model_dir: str | None, name: str
-) -> TrainedModel:
+def request_model(output: Output, data_dir: str, model_dir: str | None, name: str) -> TrainedModel:
     """Load the model that answers requests; without a ``model_dir``, fit and save it first."""
-    store = ModelStore(spark, model_dir or output.path("models"))
+    store = ModelStore(output.spark, model_dir or output.path("models"))
     if model_dir is None:
-        customers = profit_examples(read_sales(spark, data_dir, *RFM_INPUTS))
-        store.save(name, fit_on_all(customers, REQUEST_LEARNER))
+        customers = profit_examples(read_sales(output.spark, data_dir, *RFM_INPUTS))
+        store.save(name, _fit_on_all(customers, REQUEST_LEARNER))
     return store.load(name)
 
 
 def _valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_requests(spark, data_dir).where(all_finite(RFM_FEATURES))
+    return _read_requests(spark, data_dir).where(all_finite(RFM_FEATURES))
 
 
 def _customer_neighbours(spark: SparkSession, data_dir: str, k: int) -> knn.NeighbourModel:
     customers = profit_examples(read_sales(spark, data_dir, *RFM_INPUTS))
     deviations = FeatureEncoder.fit(customers, RFM_FEATURES).deviations
-    return knn.NeighbourModel(customers.withColumnRenamed("userid", "id"), RFM_FEATURES, deviations, k)
+    rows = customers.withColumnRenamed("userid", "id")
+    return knn.NeighbourModel(rows, RFM_FEATURES, deviations, k)

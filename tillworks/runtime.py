@@ -55,6 +55,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: slower to start, and far smaller for line-level data."""
+    path = new_folder(frame.sparkSession, "scratch")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Partitions for a shuffle of few bytes but much work, which Spark would otherwise coalesce."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -40,17 +40,21 @@ def read_tolerant_csv(spark: SparkSession, path: str, multiline: bool = False) -
     delimiter, names = _read_header(lines, path)
     is_unicode = lines.where(~delimited.is_utf8(F.col("line"))).isEmpty()
     slots = [f"_{index}" for index in range(len(names))]
-    rows = spark.read.csv(
+    rows = spark.read.option("columnPruning", False).csv(
         path,
         schema=", ".join(f"{slot} string" for slot in [*slots, _RAGGED]),
         sep=delimiter,
         header=True,
         escape='"',
         multiLine=multiline,
+        columnNameOfCorruptRecord=_RAGGED,
         encoding="UTF-8" if is_unicode else "ISO-8859-1",
     )
     fields = {name.lower(): F.col(slots[names.index(name)]) for name in names}
-    return rows.where(F.col(_RAGGED).isNull()).select(
+    # Spark flags short and over-long rows alike, and only when it is not pruning columns.
+    width = F.array_size(delimited.split_quoted(F.col(_RAGGED), F.lit(delimiter)))
+    is_short = F.isnull(slots[-1]) & (width <= len(slots))
+    return rows.where(F.isnull(_RAGGED) | is_short).select(
         *(
             (field if is_unicode else delimited.from_latin1(field)).alias(name)
             for name, field in fields.items()

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField
@@ -10,7 +9,7 @@ from pyspark.sql.types import DataType, StringType, StructField
 from tillworks.errors import InputError
 from tillworks.functions.delimited import HEADER_ALIASES
 from tillworks.functions.parsing import parse_as
-from tillworks.runtime import checkpoint, map_concurrently
+from tillworks.runtime import map_concurrently, materialize
 from tillworks.sources import files
 from tillworks.sources.csv import read_tolerant_csv
 from tillworks.sources.schemas import RAW_CUSTOMERS, RAW_DETAILS, RAW_ORDERS, SALES, Table
@@ -77,24 +76,17 @@ def read_sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, SALES, *columns)
 
 
-def with_row_key(table: DataFrame) -> DataFrame:
-    """Add ``row_key``, which tells even identical rows apart and survives the loss of a task.
+def read_keyed_sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Sales with a ``row_key`` that tells even identical rows apart and survives a lost task.
 
-    Straight from Parquet it is a hash of the row's place in its file, the same in every run.
-    Any other frame is numbered and checkpointed.
+    For Parquet it is a hash of the row's place in the table, the same in every run. Other formats
+    have no such address, so their rows are numbered and stored.
     """
-    if "row_index" not in _metadata_fields(table):
-        return checkpoint(table.withColumn(ROW_KEY, F.monotonically_increasing_id()))
-    # A partitioned table repeats file names, so its partition folders count as part of the name.
-    file = F.regexp_extract("_metadata.file_path", r"(?:/[^/]*=[^/]*)*/[^/]*$", 0)
-    return table.withColumn(ROW_KEY, F.xxhash64(file, "_metadata.row_index"))
-
-
-def _metadata_fields(table: DataFrame) -> list[str]:
-    try:
-        return table.select(table.metadataColumn("_metadata")).schema[0].dataType.names
-    except AnalysisException:
-        return []
+    sales = read_sales(spark, data_dir, *columns)
+    if not files.exists(spark, parquet_path(data_dir, SALES)):
+        return materialize(sales.withColumn(ROW_KEY, F.monotonically_increasing_id()))
+    file = F.substring_index("_metadata.file_path", parquet_path("", SALES), -1)
+    return sales.withColumn(ROW_KEY, F.xxhash64(file, "_metadata.row_index"))
 
 
 def read_exports(spark: SparkSession, data_dir: str) -> list[DataFrame]:

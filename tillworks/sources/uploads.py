@@ -11,7 +11,7 @@ from tillworks.functions import delimited
 from tillworks.functions.numeric import money_total
 from tillworks.functions.parsing import parse_as
 from tillworks.functions.text import is_blank, null_if_empty
-from tillworks.runtime import summary_frame
+from tillworks.runtime import shuffle_width, summary_frame
 from tillworks.sources import files
 from tillworks.sources.schemas import SALES, UPLOADS
 from tillworks.sources.tables import read_table
@@ -148,7 +148,7 @@ def _chunks(uploads: DataFrame) -> DataFrame:
             "column_names",
             F.posexplode_outer(chunks).alias("chunk", "lines"),
         )
-        .repartition("file_id", "chunk")
+        .repartition(shuffle_width(uploads.sparkSession), "file_id", "chunk")
     )
 
 

@@ -74,7 +74,7 @@ def stream_monthly_revenue(
 ) -> DataFrame:
     """Keep each region's monthly revenue current as sales lines arrive, however late."""
     feed = Feed(data_dir, Output.open(spark, output_dir, data_dir), batches, follow)
-    totals = aggregates.regional_months(feed.rows(SALES))
+    totals = aggregates.regional_months(feed.rows(SALES, "region", "date_", "totalprice"))
     return feed.upsert("monthly_revenue", totals, ["region", "month_start"])
 
 
@@ -90,9 +90,9 @@ def stream_customer_rfm(
     Recency changes for everyone with each new day, so it is derived on reading and not stored.
     """
     feed = Feed(data_dir, Output.open(spark, output_dir, data_dir), batches, follow)
-    activity = aggregates.customer_activity(feed.rows(SALES))
-    stored = feed.upsert("customer_activity", activity, ["account"])
-    return customers.with_inactivity(checkpoint(stored.withColumn("userid", F.col("account.userid"))))
+    lines = feed.rows(SALES, "userid", "orderid", "date_", "totalprice")
+    stored = feed.upsert("customer_activity", aggregates.customer_activity(lines), ["account"])
+    return customers.with_inactivity(checkpoint(stored.select("account.userid", "*")))
 
 
 def stream_score_requests(
@@ -112,7 +112,7 @@ def stream_score_requests(
     own_models = ModelStore(spark, feed.output.path("models"))
     if model_dir is None and model_name in own_models.names():
         model_dir = own_models.folder
-    model = request_model(spark, data_dir, feed.output, model_dir, model_name)
+    model = request_model(feed.output, data_dir, model_dir, model_name)
     verdict = exceeds_threshold("probability")
     result = F.when(verdict == 1, "Profitable").when(verdict == 0, "Non-Profitable")
     answers = model.score(feed.rows(SCORING_REQUESTS)).select(

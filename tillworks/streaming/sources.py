@@ -14,6 +14,7 @@ from tillworks.sources.schemas import UPLOADS, Table
 from tillworks.sources.tables import parquet_path, read_table
 
 _FILES_PER_LIVE_BATCH = 1000
+_ROWS_PER_REPLAY_FILE = 100_000
 
 
 @dataclass(frozen=True)
@@ -33,24 +34,21 @@ class Feed:
     def spark(self) -> SparkSession:
         return self.output.spark
 
-    def rows(self, table: Table) -> DataFrame:
-        """The rows of a table in its declared schema.
+    def rows(self, table: Table, *columns: str) -> DataFrame:
+        """The rows of a table, or only some of its columns, in the declared schema.
 
-        A folder of Parquet files is read in place. A table that is one file, or is CSV, cannot grow
-        or be read in parts, so it is replayed from a copy that is cut into several files once.
+        A folder of Parquet files is read in place. A table that is one file, or is CSV, can neither
+        grow nor be read in parts, so it is replayed from a copy that is cut into files once.
         """
-        stored = read_table(self.spark, self.data_dir, table)
+        stored = read_table(self.spark, self.data_dir, table, *columns)
         folder = parquet_path(self.data_dir, table)
         if not files.is_folder(self.spark, folder):
             if self.follow:
                 raise InputError(f"{folder} must be a folder to be followed")
-            folder = self.output.path(f"replay/{table.name}")
-            if not files.exists(self.spark, f"{folder}/_complete.json"):
-                stored.repartition(self.batches).write.parquet(folder, "overwrite")
-                files.write_json(self.spark, f"{folder}/_complete.json", {"source": self.data_dir})
-        reader = self.spark.readStream.schema(table.schema)
-        waiting = self.spark.read.schema(table.schema).parquet(folder)
-        return reader.option("maxFilesPerTrigger", self._files_per_batch(waiting)).parquet(folder)
+            folder = self._copy_for_replay(stored, table)
+        waiting = self.spark.read.schema(stored.schema).parquet(folder)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", self._files_per_batch(waiting))
+        return reader.schema(stored.schema).parquet(folder).select(stored.columns)
 
     def uploads(self) -> DataFrame:
         """Uploaded files, from the landing folder if there is one and else from their table."""
@@ -83,6 +81,17 @@ class Feed:
         self.run(name, totals.writeStream.outputMode("update").foreachBatch(table.upsert))
         return table.read() if table.exists() else self.spark.createDataFrame([], totals.schema)
 
+    def _copy_for_replay(self, stored: DataFrame, table: Table) -> str:
+        folder = self.output.path(f"replay/{table.name}")
+        marker = f"{folder}/_complete.json"
+        if not files.exists(self.spark, marker):
+            rows = stored.count()
+            parts = self.batches * (rows // (self.batches * _ROWS_PER_REPLAY_FILE) + 1)
+            writer = stored.write.option("maxRecordsPerFile", math.ceil(rows / parts))
+            writer.parquet(folder, "overwrite")
+            files.write_json(self.spark, marker, {"rows": rows})
+        return folder
+
     def _files_per_batch(self, waiting: DataFrame) -> int:
         backlog = math.ceil(len(waiting.inputFiles()) / self.batches)
         return max(backlog, _FILES_PER_LIVE_BATCH if self.follow else 1)
