@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from decimal import Decimal
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType
@@ -18,8 +20,31 @@ from pyspark.sql.types import DecimalType
 from tillworks.sources.schemas import SALES, Table
 
 
+@dataclass(frozen=True)
+class JobRun:
+    """A finished job: where it read and wrote, and what it returned."""
+
+    data_dir: str
+    output: Path
+    result: DataFrame
+    table: pa.Table
+
+    @property
+    def rows(self) -> pd.DataFrame:
+        return _with_floats(self.table)
+
+    @property
+    def tuples(self) -> list[tuple]:
+        return [tuple(row.values()) for row in self.table.to_pylist()]
+
+
+def after_running(job: Callable, data: str, **options) -> pytest.MarkDecorator:
+    """Have the ``run`` fixture run a job on the folder of the fixture named ``data``."""
+    return pytest.mark.job.with_args(job, data, **options)
+
+
 def as_arrow(table: Table, rows: Iterable[dict]) -> pa.Table:
-    """Rows in a table's schema. Absent fields are null, and plain numbers may stand for decimals."""
+    """Rows in a table's schema. Absent fields are null; plain numbers may stand for decimals."""
 
     def typed(name: str, value):
         is_decimal = isinstance(table.columns[name], DecimalType) and value is not None
@@ -72,8 +97,7 @@ def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
 
 def to_pandas(frame: DataFrame) -> pd.DataFrame:
     """A frame's rows with decimals as floats."""
-    decimals = [field.name for field in frame.schema if isinstance(field.dataType, DecimalType)]
-    return frame.toArrow().to_pandas().astype(dict.fromkeys(decimals, float))
+    return _with_floats(frame.toArrow())
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
@@ -96,6 +120,11 @@ def roc_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     return (ranks[is_positive].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
+def _with_floats(table: pa.Table) -> pd.DataFrame:
+    decimals = [field.name for field in table.schema if pa.types.is_decimal(field.type)]
+    return table.to_pandas().astype(dict.fromkeys(decimals, float))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [_as_text(value) for value in row if not isinstance(value, float)]
     return exact, [float(f"{value:.9g}") for value in row if isinstance(value, float)]
