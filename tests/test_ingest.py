@@ -1,5 +1,6 @@
 """Building, exporting, sampling and updating the sales table."""
 
+import shutil
 from datetime import date
 from decimal import Decimal
 
@@ -21,6 +22,7 @@ from tests.support import (
 from tillworks.errors import InputError, OutputError
 from tillworks.plans import dashboard, ingest, ingest_sql
 from tillworks.sources.schemas import RAW_CUSTOMERS, RAW_DETAILS, RAW_ORDERS
+from tillworks.sources.tables import read_keyed_sales
 
 
 @pytest.fixture
@@ -77,9 +79,19 @@ def test_nothing_is_written_if_an_export_or_its_key_is_missing(spark, csv_export
     assert not output.exists()
 
 
-def test_an_output_folder_must_not_hold_the_input(spark, csv_exports):
-    with pytest.raises(OutputError):
+def test_an_output_folder_must_hold_neither_the_input_nor_foreign_files(spark, small, csv_exports):
+    with pytest.raises(OutputError, match="must not hold the input"):
         ingest.export_clean_csv(spark, str(csv_exports), str(csv_exports))
+    with pytest.raises(OutputError, match="files that no job wrote"):
+        ingest.export_clean_csv(spark, small, str(csv_exports))
+
+
+def test_a_sales_table_stored_as_csv_serves_as_input(spark, awkward, tmp_path):
+    built = ingest.build_sales_table(spark, awkward, str(tmp_path / "out"))
+    shutil.copytree(tmp_path / "out" / "sales_history.csv", tmp_path / "in" / "sales_history.csv")
+    reread = read_keyed_sales(spark, str(tmp_path / "in")).collect()
+    assert_same_rows([row[:-1] for row in reread], built.drop("year", "month", "age").collect())
+    assert len({row.row_key for row in reread}) == len(reread)
 
 
 def test_exported_customers_read_back_without_loss(spark, tmp_path):

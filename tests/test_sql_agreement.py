@@ -66,13 +66,16 @@ SQL_BY_JOB = {
     customers.rfm_forward_labels: customers_sql.FORWARD_LABELS,
     customers.training_weights: customers_sql.TRAINING_WEIGHTS,
     customers.clv_segments: customers_sql.VALUE_TIERS,
+    customers.value_tier_box_stats: customers_sql.TIER_BOX_STATS,
     customers.segment_profile: customers_sql.TIER_PROFILE,
+    baskets.order_baskets: baskets_sql.ORDER_BASKETS,
     baskets.item_frequency: baskets_sql.ITEM_FREQUENCY,
     baskets.item_cooccurrence: baskets_sql.ITEM_COOCCURRENCE,
     baskets.frequent_itemsets: baskets_sql.FREQUENT_ITEMSETS,
     baskets.association_rules: baskets_sql.ASSOCIATION_RULES,
     forecasting.regional_trend_forecast: forecasting_sql.REGIONAL_FORECAST,
     forecasting.refresh_regional_forecast: forecasting_sql.REFRESHED_FORECAST,
+    forecasting.monthly_revenue_series: forecasting_sql.MONTHLY_SERIES,
     forecasting.item_month_lag_features: forecasting_sql.ITEM_MONTH_LAGS,
     evaluation.classification_metrics: evaluation_sql.CLASSIFICATION_METRICS,
     evaluation.class_report: evaluation_sql.CLASS_REPORT,

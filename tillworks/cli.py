@@ -25,6 +25,7 @@ from tillworks.plans import (
     profitability,
     retention,
 )
+from tillworks.runtime import scratch_scope
 from tillworks.session import build_session
 from tillworks.streaming import jobs as streams
 
@@ -68,15 +69,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, result_path, rows = jobs()[options.pop("job")], options.pop("result"), options.pop("show")
     spark = build_session(options.pop("master"))
     try:
-        result = job(spark, **options)
+        with scratch_scope(spark):
+            result = job(spark, **options)
+            if result_path:
+                result.write.parquet(result_path)
+                result = spark.read.parquet(result_path)
+            if rows:
+                result.show(rows, truncate=False)
     except TillworksError as error:
         print(f"tillworks: {error}", file=sys.stderr)
         return 1
-    if result_path:
-        result.write.parquet(result_path)
-        result = spark.read.parquet(result_path)
-    if rows:
-        result.show(rows, truncate=False)
     return 0
 
 

@@ -13,6 +13,7 @@ FIRST_YEAR, LAST_YEAR = 1678, 2261
 CENTURY_PIVOT = 26
 
 _DIGITS = r"(?:\d++(?:\.\d*+)?|\.\d++)"
+_PLAIN_NUMBER = rf"\A-?{_DIGITS}\z"
 _NUMBER = rf"^[+-]?{_DIGITS}(?:[eE][+-]?0*\d{{1,4}})?\z"
 # Zero times any power of ten, or anything times a vanishing one. Spark's cast would expand these.
 _ROUNDS_TO_ZERO = rf"^[+-]?(?:(?:0++(?:\.0*+)?|\.0++)[eE][+-]?\d++|{_DIGITS}[eE]-0*+\d{{5,}})\z"
@@ -32,6 +33,8 @@ def parse_number(text: Column, decimal: DecimalType = MONEY) -> Column:
     pointed = F.when(text.contains(","), replaced(text, {".": "", ",": "."})).otherwise(text)
     compact = F.regexp_replace(pointed, r"\p{IsWhite_Space}", "")
     number = F.regexp_extract(F.regexp_replace(compact, _ROUNDS_TO_ZERO, "0"), _NUMBER, 0)
+    # Most values are plain by now and need none of the three patterns.
+    number = F.when(pointed.rlike(_PLAIN_NUMBER), pointed).otherwise(number)
     return null_if_empty(number).try_cast(decimal)
 
 
@@ -43,8 +46,11 @@ def parse_date(text: Column, century_pivot: int = CENTURY_PIVOT) -> Column:
     this_century = "|".join(f"{year:02d}" for year in range(century_pivot + 1))
     iso = F.regexp_replace(F.regexp_extract(trimmed(text), _DATE, 1), _DAY_FIRST, "$3-$2-$1")
     iso = F.regexp_replace(iso, f"^({this_century})-", "20$1-")
-    date = F.regexp_replace(iso, r"^(\d\d)-", "19$1-").try_cast("date")
-    return F.when(F.year(date).between(FIRST_YEAR, LAST_YEAR), date)
+    day = F.regexp_replace(iso, r"^(\d\d)-", "19$1-").try_cast("date")
+    # Clamping instead of testing the year evaluates the patterns once rather than twice.
+    too_early = F.lit(f"{FIRST_YEAR - 1}-12-31").cast("date")
+    too_late = F.lit(f"{LAST_YEAR + 1}-01-01").cast("date")
+    return F.nullif(F.nullif(F.least(F.greatest(day, too_early), too_late), too_early), too_late)
 
 
 def parse_id(text: Column) -> Column:

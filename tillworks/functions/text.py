@@ -34,7 +34,8 @@ def null_if_empty(text: Column) -> Column:
 def sanitized(text: Column) -> Column:
     """Text that fits on one CSV line: no breaks, tabs, NUL, quote runs or padding; else null."""
     one_line = replaced(text, {"\r": " ", "\n": " ", "\t": " ", "\0": ""})
-    return null_if_empty(trimmed(F.regexp_replace(one_line, '""+', '"')))
+    single_quotes = F.when(text.contains('"'), F.regexp_replace(one_line, '""+', '"'))
+    return null_if_empty(trimmed(single_quotes.otherwise(one_line)))
 
 
 def upper_case(text: Column) -> Column:

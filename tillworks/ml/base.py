@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
-from typing import Literal, Self
+from typing import ClassVar, Literal, Self
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +16,8 @@ from tillworks.sources import files
 
 _FEWEST_ROWS_PER_TASK = 1_500
 _MOST_ROWS_PER_TASK = 500_000
+# With fewer values than this to go through, a task costs more to start than to run.
+_FEWEST_VALUES_PER_TASK = 500_000
 
 ClassWeight = Literal["none", "balanced", "positives"]
 
@@ -53,10 +55,7 @@ class Examples:
         count, label_sum, *label_range = rows.agg(
             F.count("*"), F.sum("label"), F.min("label"), F.max("label")
         ).first()
-        cores = frame.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(count // _FEWEST_ROWS_PER_TASK, cores), count // _MOST_ROWS_PER_TASK, 1)
-        rows = checkpoint(rows.repartition(tasks, "id").sortWithinPartitions("id"))
-        return cls(rows, layout, count, label_sum or 0.0, tuple(label_range))
+        return cls(_pinned(rows, count), layout, count, label_sum or 0.0, tuple(label_range))
 
     @property
     def spark(self) -> SparkSession:
@@ -78,10 +77,33 @@ class Examples:
         weight = F.col("weight") * scheme("label", self.class_sizes)
         return replace(self, rows=self.rows.withColumn("weight", weight))
 
-    def fit(self, estimator: Estimator) -> Model:
-        """Fit a Spark ML estimator on the examples' feature vectors."""
-        vectors = self.layout.with_vector(self.rows).select(FEATURES, "label", "weight")
-        return estimator.setFeaturesCol(FEATURES).setWeightCol("weight").fit(vectors)
+    def combined(self) -> Self:
+        """The same examples with equal rows merged into one that has their total weight.
+
+        With a few coarse features, this leaves a number of rows that no longer grows with the data.
+        """
+        merged = checkpoint(
+            self.rows.groupBy("label", *self.layout.columns).agg(
+                F.min("id").alias("id"), F.sum("weight").alias("weight")
+            )
+        )
+        return replace(self, rows=_pinned(merged, merged.count()))
+
+    def for_passes(self, values_per_row: int) -> DataFrame:
+        """The rows in no more tasks than are worth starting again for every pass of a fit."""
+        return self.rows.coalesce(self.count * values_per_row // _FEWEST_VALUES_PER_TASK + 1)
+
+    def fit(self, estimator: Estimator, values_per_row: int) -> Model:
+        """Fit a Spark ML estimator that goes through that many values of each row in a pass."""
+        vectors = self.layout.with_vector(self.for_passes(values_per_row))
+        estimator.setFeaturesCol(FEATURES).setWeightCol("weight")
+        return estimator.fit(vectors.select(FEATURES, "label", "weight"))
+
+
+def _pinned(rows: DataFrame, count: int) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(count // _FEWEST_ROWS_PER_TASK, cores), count // _MOST_ROWS_PER_TASK, 1)
+    return checkpoint(rows.repartition(tasks, "id").sortWithinPartitions("id"))
 
 
 class Predictor(ABC):
@@ -112,6 +134,9 @@ class Constant(Predictor):
 class Learner(ABC):
     """A kind of model with its settings."""
 
+    # Whether it honours the examples' weights, and so can learn from combined ones.
+    uses_weights: ClassVar[bool] = True
+
     def fit(self, examples: Examples) -> Predictor:
         lowest, highest = examples.label_range
         return Constant(lowest) if lowest == highest else self._fit(examples)

@@ -1,7 +1,7 @@
 """K-means segments and principal components of standardised features."""
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -34,9 +34,10 @@ class _Points:
         rows = encoder.transform(frame)
         return cls(rows, Examples.of(rows.withColumn("label", F.lit(0)), encoder.layout, key))
 
-    @property
-    def vectors(self) -> DataFrame:
-        return self.examples.layout.with_vector(self.examples.rows).select(FEATURES)
+    def vectors(self, clusters: int) -> DataFrame:
+        layout = self.examples.layout
+        rows = self.examples.for_passes(values_per_row=clusters * len(layout.numbers))
+        return layout.with_vector(rows).select(FEATURES)
 
 
 def with_segments(
@@ -50,7 +51,7 @@ def with_segments(
     if not points.examples.count:
         return frame.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
     layout = points.examples.layout
-    with cached(points.vectors) as vectors:
+    with cached(points.vectors(k)) as vectors:
         model = _fit_kmeans(vectors, k, seed)
     assigned = model.transform(layout.with_vector(points.rows))
     means = collect_summary(assigned.groupBy("cluster").agg(F.array(*map(F.avg, layout.numbers))))
@@ -70,11 +71,11 @@ def with_segments(
 
 
 def elbow_curve(
-    frame: DataFrame, key: str, features: Sequence[str], counts: Iterable[int], seed: int = SEED
+    frame: DataFrame, key: str, features: Sequence[str], counts: Sequence[int], seed: int = SEED
 ) -> DataFrame:
     """For each number of clusters ``k``: the ``centres`` and the squared distances to them."""
     spark, points = frame.sparkSession, _Points.of(frame, key, features)
-    with cached(points.vectors) as vectors:
+    with cached(points.vectors(max(counts))) as vectors:
 
         def fitted(k: int) -> tuple:
             if not points.examples.count:
@@ -120,6 +121,8 @@ def _fit_kmeans(vectors: DataFrame, k: int, seed: int) -> KMeansModel:
             predictionCol="cluster",
             initSteps=3 * attempt,
             maxIter=MAX_ITERATIONS,
+            # The block solver fails when there are fewer distinct points than clusters.
+            solver="row",
             seed=seed + attempt - 1,
         ).fit(vectors)
         if np.count_nonzero(model.summary.clusterSizes) == k or model.summary.trainingCost < 1e-18:

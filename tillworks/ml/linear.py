@@ -26,7 +26,8 @@ class LinearModel(Predictor):
 
     @classmethod
     def fit(cls, estimator: Estimator, examples: Examples) -> Self:
-        layout, model = examples.layout, examples.fit(estimator)
+        layout = examples.layout
+        model = examples.fit(estimator, values_per_row=len(layout.columns))
         fitted = dict(zip(layout.slots, model.coefficients.toArray(), strict=True))
         coefficients = [float(fitted.get(slot, 0)) for slot in range(max(fitted) + 1)]
         slots, is_logistic = list(layout.indicators), isinstance(estimator, LogisticRegression)

@@ -64,7 +64,7 @@ class _Trees(Learner):
     class_weight: ClassWeight = "none"
     seed: int = SEED
 
-    def _grow(self, estimator: Estimator, examples: Examples) -> TreeModel:
+    def _grow(self, estimator: Estimator, examples: Examples, trees_per_pass: int = 1) -> TreeModel:
         leaf_rows = max(self.leaf_rows, math.ceil(self.leaf_share * examples.count))
         estimator.setParams(maxDepth=self.depth, minInstancesPerNode=leaf_rows, seed=self.seed)
         if estimator.hasParam("probabilityCol"):
@@ -72,7 +72,8 @@ class _Trees(Learner):
         else:
             estimator.setPredictionCol("_score")
         examples = examples.seeing(_splittable(examples, leaf_rows)).weighted(self.class_weight)
-        return TreeModel(examples.fit(estimator), examples.layout)
+        model = examples.fit(estimator, values_per_row=trees_per_pass * len(examples.layout.slots))
+        return TreeModel(model, examples.layout)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -94,7 +95,7 @@ class Forest(_Trees):
         estimator = classification.RandomForestClassifier(
             numTrees=self.trees, featureSubsetStrategy="sqrt", bootstrap=self.bootstrap
         )
-        return self._grow(estimator, examples)
+        return self._grow(estimator, examples, self.trees)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -107,7 +108,7 @@ class RegressionForest(_Trees):
         estimator = regression.RandomForestRegressor(
             numTrees=self.trees, featureSubsetStrategy="all"
         )
-        return self._grow(estimator, examples)
+        return self._grow(estimator, examples, self.trees)
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.numeric import or_zero
+from tillworks.operators.joins import filter_by_keys
 from tillworks.operators.ranking import top_k
 from tillworks.runtime import checkpoint, materialize, shuffle_width, summary_frame
 
@@ -29,7 +30,7 @@ def order_items(sales: DataFrame) -> DataFrame:
 
 
 def baskets(items: DataFrame) -> DataFrame:
-    """Each order's sorted product codes, from ``order_items``."""
+    """Each order's sorted product codes, from ``order_items``; the catalogue bounds a basket."""
     return items.groupBy("orderid").agg(F.sort_array(F.collect_list("itemcode")).alias("items"))
 
 
@@ -50,7 +51,8 @@ def frequent_itemsets(sales: DataFrame, min_support: float = MIN_SUPPORT) -> Dat
     all_orders = lines.select("orderid").distinct().count()
     min_count = max(math.ceil(Fraction(str(min_support)) * all_orders), 1)
     popular = _orders_per(lines, "itemcode").where(F.col("order_count") >= min_count)
-    trimmed = checkpoint(baskets(lines.join(popular, "itemcode", "left_semi")).select("items"))
+    popular_lines = filter_by_keys(lines, checkpoint(popular.select("itemcode")))
+    trimmed = checkpoint(baskets(popular_lines).select("items"))
     basket_count = trimmed.count()
     if basket_count:
         # Half an order below the threshold, so that floating point cannot move it.
@@ -116,16 +118,16 @@ def item_cooccurrence(
     the lines. Bulk orders, which may hold the whole catalogue, are added by ``_with_bulk_orders``.
     """
     items = materialize(order_items(sales))
-    bulk_orders = checkpoint(
-        items.groupBy("orderid").count().where(F.col("count") > bulk_order_items)
-    )
-    ordinary = baskets(items.join(bulk_orders, "orderid", "left_anti"))
+    sizes = items.groupBy("orderid").count()
+    bulk_orders = checkpoint(sizes.where(F.col("count") > bulk_order_items).select("orderid"))
+    has_bulk_orders = not bulk_orders.isEmpty()
+    ordinary = baskets(filter_by_keys(items, bulk_orders, keep=False) if has_bulk_orders else items)
     partners = ordinary.select(F.explode("items").alias("itemcode"), "items").select(
         "itemcode", F.explode("items").alias("other_itemcode")
     )
     shared = _orders_per(partners, "itemcode", "other_itemcode")
-    if not bulk_orders.isEmpty():
-        shared = _with_bulk_orders(shared, items.join(bulk_orders, "orderid", "left_semi"), k)
+    if has_bulk_orders:
+        shared = _with_bulk_orders(shared, filter_by_keys(items, bulk_orders), k)
     best = top_k(shared, k, _most_shared(), by=["itemcode"])
     return best.select("itemcode", "position", "other_itemcode", "order_count")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.numeric import all_finite, flag, is_finite, money_total, or_zero
 from tillworks.operators.customers import HORIZON_DAYS
+from tillworks.operators.joins import look_up
 from tillworks.operators.metrics import reaches_threshold, regression_measures
 from tillworks.operators.ranking import top_k
 
@@ -56,7 +57,7 @@ def with_outcomes(
         .agg(F.sum("order_lines").alias("order_lines"), money_total("revenue").alias("revenue"))
     )
     purchased, actual = flag(F.col("order_lines") > 0), or_zero("revenue")
-    return usable.join(outcomes, ["userid", "scored_on"], "left").select(
+    return look_up(usable, outcomes, ["userid", "scored_on"]).select(
         *scores.columns,
         F.expm1("log_clv").alias("predicted_clv"),
         purchased.alias("actual_purchase"),

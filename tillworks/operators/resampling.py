@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.numeric import or_zero, total
+from tillworks.operators.joins import look_up
 from tillworks.operators.ranking import running_totals
 from tillworks.operators.splitting import SEED, is_sampled, random_order
 from tillworks.runtime import checkpoint, materialize
@@ -21,9 +22,7 @@ def sample_orders(
     per_customer = customers.groupBy("userid").agg(F.count("*").alias("customer_rows"))
     per_order = details.groupBy("orderid").agg(F.count("*").alias("detail_rows"))
     census = checkpoint(
-        orders.groupBy("orderid", "userid")
-        .count()
-        .join(per_customer, "userid", "left")
+        look_up(orders.groupBy("orderid", "userid").count(), per_customer, ["userid"])
         .groupBy("orderid")
         .agg(F.sum("count").alias("order_rows"), total("customer_rows").alias("customer_rows"))
         .join(per_order, "orderid", "left")

@@ -11,7 +11,9 @@ from tillworks.functions.dates import day_name, month_name, month_serial, time_i
 from tillworks.functions.numeric import added, flag
 from tillworks.functions.parsing import parse_as, parse_date
 from tillworks.functions.text import sanitized
+from tillworks.operators.joins import filter_by_keys, join_evenly, look_up
 from tillworks.operators.quantiles import quantile
+from tillworks.runtime import checkpoint
 from tillworks.sources.schemas import SALES
 
 LINE_MEASURES = ("amount", "unitprice", "totalprice")
@@ -40,22 +42,19 @@ def order_headers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     keeps the long addresses out of one shuffle of the lines.
     """
     repeated = [name for name in customers.columns if name in orders.columns and name != "userid"]
-    return clean_export(orders).join(clean_export(customers.drop(*repeated)), "userid", "left")
+    people = clean_export(customers.drop(*repeated))
+    return join_evenly(clean_export(orders), people, ["userid"], "left")
 
 
 def enrich_lines(
     details: DataFrame, headers: DataFrame, reporting_year: int = retail.REPORTING_YEAR
 ) -> DataFrame:
     """Sales rows for a batch or stream of raw lines. Lines without an order stay, with nulls."""
-    return (
-        clean_export(details)
-        .join(headers, "orderid", "left")
-        .select(
-            *SALES.columns,
-            F.year("date_").alias("year"),
-            F.month("date_").alias("month"),
-            retail.age(reporting_year).alias("age"),
-        )
+    return join_evenly(clean_export(details), headers, ["orderid"], "left").select(
+        *SALES.columns,
+        F.year("date_").alias("year"),
+        F.month("date_").alias("month"),
+        retail.age(reporting_year).alias("age"),
     )
 
 
@@ -71,13 +70,10 @@ def build_sales(
 
 def with_change(incoming: DataFrame, history: DataFrame) -> DataFrame:
     """Add ``change``: replaced if the history has the row's line id, else inserted."""
-    corrected = (
-        history.select("orderdetailid")
-        .join(incoming.select("orderdetailid").distinct(), "orderdetailid", "left_semi")
-        .distinct()
-        .withColumn("change", F.lit("replaced"))
-    )
-    return incoming.join(corrected, "orderdetailid", "left").fillna({"change": "inserted"})
+    key = list(SALES.keys)
+    corrected = filter_by_keys(history.select(key), checkpoint(incoming.select(key).distinct()))
+    replaced = corrected.distinct().withColumn("change", F.lit("replaced"))
+    return look_up(incoming, replaced, key).fillna({"change": "inserted"})
 
 
 def clean_measures(details: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.joins import look_up
 from tillworks.operators.ranking import running_totals
 from tillworks.runtime import checkpoint, collect_summary
 
@@ -60,5 +61,7 @@ class Vocabulary:
             F.col("value").alias(column), F.col("code").alias(output)
         )
         if self.columns[column].bytes <= MAX_BROADCAST_BYTES:
-            codes = F.broadcast(codes)
-        return frame.join(codes, column, "left").select(*frame.columns, output)
+            coded = frame.join(F.broadcast(codes), column, "left")
+        else:
+            coded = look_up(frame, codes, [column])
+        return coded.select(*frame.columns, output)

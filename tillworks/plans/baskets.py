@@ -7,6 +7,11 @@ from tillworks.operators.baskets import MIN_LIFT, MIN_SUPPORT
 from tillworks.sources.tables import read_sales
 
 
+def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the distinct products of every order."""
+    return baskets.baskets(baskets.order_items(_lines(spark, data_dir)))
+
+
 def item_frequency(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """Rank the products that appear in the most orders."""
     return baskets.item_frequency(_lines(spark, data_dir), top)

@@ -6,6 +6,10 @@ WHERE orderid IS NOT NULL AND itemcode IS NOT NULL
 """
 _ORDERS = "(SELECT count(DISTINCT orderid) FROM sales_history)"
 
+ORDER_BASKETS = f"""
+SELECT orderid, list(itemcode ORDER BY itemcode) AS items FROM ({_ITEMS}) GROUP BY orderid
+"""
+
 ITEM_FREQUENCY = f"""
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, itemcode) AS INT) AS "position",
     itemcode, count(*) AS order_count

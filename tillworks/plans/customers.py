@@ -15,6 +15,7 @@ from tillworks.operators.customers import (
     RFM_FEATURES,
     RFM_INPUTS,
 )
+from tillworks.operators.distributions import box_stats
 from tillworks.runtime import checkpoint
 from tillworks.sources.output import Output
 from tillworks.sources.schemas import RAW_DETAILS, RAW_ORDERS
@@ -75,6 +76,12 @@ def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.segment_means(tiers, "clv_segment", BUYING_FEATURES, at_risk)
 
 
+def value_tier_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the box-plot statistics of estimated value for each value tier and churn risk."""
+    tiers = customers.with_value_tiers(_buying_features(spark, data_dir))
+    return box_stats(tiers, ["estimated_clv"], by=["clv_segment", "churn_risk"]).drop("measure")
+
+
 def rfm_kmeans_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 4
 ) -> DataFrame:

@@ -90,3 +90,16 @@ SELECT clv_segment, count(*) AS customers, avg(recency) AS mean_recency,
     count(*) FILTER (churn_risk = 'high') AS at_risk
 FROM ({_TIERS}) GROUP BY clv_segment
 """
+
+TIER_BOX_STATS = f"""
+SELECT clv_segment, churn_risk, count(*) AS value_count, q[1] AS q1, q[2] AS median, q[3] AS q3,
+    min(x) FILTER (inside) AS low_whisker, max(x) FILTER (inside) AS high_whisker,
+    count(*) FILTER (NOT inside) AS outlier_count
+FROM (
+    SELECT clv_segment, churn_risk, estimated_clv AS x,
+        quantile_cont(x, [0.25, 0.5, 0.75]) OVER (PARTITION BY clv_segment, churn_risk) AS q,
+        x BETWEEN q[1] - 1.5 * (q[3] - q[1]) AND q[3] + 1.5 * (q[3] - q[1]) AS inside
+    FROM ({_TIERS})
+)
+GROUP BY clv_segment, churn_risk, q
+"""

@@ -3,8 +3,6 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
-from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,17 +91,19 @@ class _Chart:
     report: Callable[[DataFrame], DataFrame]
     value: str
     grains: tuple[Grain, ...]
+    panels: tuple[str, ...] = ("all",)
 
 
 _DAY_AND_REGION, _PEOPLE, _CUSTOMERS = ("date_", "region"), ("age", "usergender"), ("userid",)
+_RANKED = tuple((column,) for column in reports.RANKINGS.values())
 _CHARTS = (
-    _Chart(reports.revenue_over_time, "revenue", (_DAY_AND_REGION,)),
+    _Chart(reports.revenue_over_time, "revenue", (_DAY_AND_REGION,), ("month", "year")),
     _Chart(reports.revenue_by_region, "revenue", (_DAY_AND_REGION,)),
-    _Chart(reports.top_revenue_rankings, "revenue", tuple(zip(reports.RANKINGS.values()))),
-    _Chart(reports.revenue_seasonality, "revenue", (_DAY_AND_REGION,)),
+    _Chart(reports.top_revenue_rankings, "revenue", _RANKED, tuple(reports.RANKINGS)),
+    _Chart(reports.revenue_seasonality, "revenue", (_DAY_AND_REGION,), ("weekday", "month")),
     _Chart(reports.revenue_by_age, "revenue", (_PEOPLE,)),
     _Chart(reports.profit_distribution, "line_count", (_PEOPLE,)),
-    _Chart(reports.demographics, "line_count", (_PEOPLE,)),
+    _Chart(reports.demographics, "line_count", (_PEOPLE,), ("gender", "age")),
     _Chart(reports.basket_distribution, "line_count", (("basket_size",),)),
     _Chart(reports.city_profit_rate, "profit_rate", (("city",),)),
 )
@@ -142,14 +142,11 @@ def dashboard_refresh(
     )
 
     documents = {
+        **_chart_documents(summary_records(charts, ["position"])),
         "age_pyramid": _parallel_lists(pyramid, labels="label", male="male", female="female"),
         "pareto_customers": _pareto_document(leaders),
         "regional_forecast": {record.pop("region"): record for record in forecast},
     }
-    points = summary_records(charts, ["report", "panel", "position"])
-    for (report, panel), records in groupby(points, itemgetter("report", "panel")):
-        name = report if panel == "all" else f"{report}_{panel}"
-        documents[name] = _parallel_lists(list(records), labels="label", values="value")
     for name, document in documents.items():
         output.document(f"panels/{name}", document)
     output.document("dashboard", documents)
@@ -181,6 +178,18 @@ def _headline_rows(facts: DataFrame) -> DataFrame:
     )
 
 
+def _chart_documents(points: list[dict]) -> dict[str, dict]:
+    """The labels and values of every panel. An empty one is listed too, to replace an old one."""
+    panels = {"overall_stats": ("all",)} | {one.report.__name__: one.panels for one in _CHARTS}
+    documents = {}
+    for report, names in panels.items():
+        for panel in names:
+            own = [row for row in points if (row["report"], row["panel"]) == (report, panel)]
+            name = report if panel == "all" else f"{report}_{panel}"
+            documents[name] = _parallel_lists(own, labels="label", values="value")
+    return documents
+
+
 def _parallel_lists(records: list[dict], **fields: str) -> dict[str, list]:
     return {name: [record[field] for record in records] for name, field in fields.items()}
 

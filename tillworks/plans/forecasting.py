@@ -10,6 +10,7 @@ from tillworks.ml.base import Examples, score_all
 from tillworks.ml.layout import Layout
 from tillworks.ml.trees import RegressionForest
 from tillworks.operators import timeseries
+from tillworks.operators.joins import filter_by_keys
 from tillworks.operators.metrics import regression_metrics
 from tillworks.operators.sales import build_sales
 from tillworks.operators.splitting import SEED, is_test, is_train
@@ -31,7 +32,7 @@ def refresh_regional_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_sales(spark, data_dir, "orderdetailid", *_REGIONAL_INPUTS)
     details, orders, customers = read_exports(spark, data_dir)
     incoming = build_sales(details, orders, customers).select(history.columns)
-    kept = history.join(details.select("orderdetailid").distinct(), "orderdetailid", "left_anti")
+    kept = filter_by_keys(history, details.select("orderdetailid").distinct(), keep=False)
     current, previous = run_concurrently(
         spark,
         lambda: timeseries.trend_forecast(kept.union(incoming), "region"),
@@ -41,6 +42,11 @@ def refresh_regional_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.drop("months").join(previous, "region", "left")
 
 
+def monthly_revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the chain's gap-free monthly revenue, with lags and a rolling mean."""
+    return timeseries.lag_features(read_sales(spark, data_dir, "date_", "totalprice"))
+
+
 def item_month_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each region's and product's gap-free monthly revenue, with lags and a rolling mean."""
     return timeseries.lag_features(read_sales(spark, data_dir, *_PANEL_INPUTS), panel.SERIES_KEYS)
@@ -82,8 +88,8 @@ def lag_revenue_forecast(
     The rolling mean behind ``predicted`` contains the month's own revenue. ``predicted_ahead`` uses
     the two lags alone, and is the one that could have been known in advance.
     """
-    series = timeseries.lag_features(read_sales(spark, data_dir, "date_", "totalprice"))
-    months = checkpoint(timeseries.with_time_split(series.dropna(), test_months))
+    series = monthly_revenue_series(spark, data_dir).dropna()
+    months = checkpoint(timeseries.with_time_split(series, test_months))
     layouts = {
         "predicted": Layout(["lag_1", "lag_2", "rolling_mean_3"]),
         "predicted_ahead": Layout(["lag_1", "lag_2"]),

@@ -47,3 +47,19 @@ SELECT *, lag(revenue, 1) OVER series AS lag_1, lag(revenue, 2) OVER series AS l
     CAST(revenue + lag_1 + lag_2 AS DOUBLE) / 3 AS rolling_mean_3
 FROM filled WINDOW series AS (PARTITION BY region, itemcode ORDER BY month_end)
 """
+
+MONTHLY_SERIES = f"""
+WITH calendar AS (
+    SELECT DISTINCT last_day(day) AS month_end
+    FROM (
+        SELECT unnest(generate_series(min(date_), max(date_), INTERVAL 1 DAY)) AS day
+        FROM sales_history
+    )
+), filled AS (
+    SELECT month_end, {REVENUE} AS revenue
+    FROM calendar LEFT JOIN sales_history ON last_day(date_) = month_end GROUP BY month_end
+)
+SELECT *, lag(revenue, 1) OVER series AS lag_1, lag(revenue, 2) OVER series AS lag_2,
+    CAST(revenue + lag_1 + lag_2 AS DOUBLE) / 3 AS rolling_mean_3
+FROM filled WINDOW series AS (ORDER BY month_end)
+"""

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillworks.errors import OutputError
 from tillworks.functions.retail import REPORTING_YEAR
 from tillworks.operators import resampling, sales
+from tillworks.operators.joins import filter_by_keys
 from tillworks.operators.splitting import SEED
-from tillworks.runtime import checkpoint, run_concurrently
+from tillworks.runtime import checkpoint, materialize, run_concurrently
 from tillworks.sources import files
 from tillworks.sources.csv import read_clean_csv
 from tillworks.sources.keyed_table import KeyedTable
@@ -56,7 +57,7 @@ def merge_export_into_history(
             stored.upsert(history.withColumn("change", F.lit("kept")))
 
     _, incoming = run_concurrently(
-        spark, copy_history, lambda: checkpoint(sales.build_sales(*exports).select(*SALES.columns))
+        spark, copy_history, lambda: materialize(sales.build_sales(*exports).select(*SALES.columns))
     )
     stored.upsert(sales.with_change(incoming, history))
     return stored.read()
@@ -77,15 +78,16 @@ def sample_whole_orders(
     output = Output.open(spark, output_dir, data_dir)
     census = resampling.sample_orders(details, orders, customers, size, seed)
     chosen = census.where("chosen").select("orderid")
-    chosen_orders = orders.join(chosen, "orderid", "left_semi")
-    buyers = chosen_orders.select("userid").distinct()
-    chosen_details = details.join(chosen, "orderid", "left_semi").select(details.columns)
-    run_concurrently(
-        spark,
-        lambda: output.table(RAW_ORDERS.name, chosen_orders),
-        lambda: output.table(RAW_DETAILS.name, chosen_details),
-        lambda: output.table(RAW_CUSTOMERS.name, customers.join(buyers, "userid", "left_semi")),
-    )
+
+    def write_orders_and_buyers() -> None:
+        kept = output.table(RAW_ORDERS.name, filter_by_keys(orders, chosen))
+        buyers = checkpoint(kept.select("userid").distinct())
+        output.table(RAW_CUSTOMERS.name, filter_by_keys(customers, buyers))
+
+    def write_details() -> None:
+        output.table(RAW_DETAILS.name, filter_by_keys(details, chosen))
+
+    run_concurrently(spark, write_orders_and_buyers, write_details)
     return census
 
 

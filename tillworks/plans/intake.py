@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.errors import InputError
 from tillworks.functions.numeric import total
 from tillworks.operators import repair
-from tillworks.runtime import cached, checkpoint, run_concurrently
+from tillworks.runtime import cached, checkpoint, materialize, run_concurrently
 from tillworks.sources import metric_reports, uploads
 from tillworks.sources.damaged import read_damaged_lines, read_field_names
 from tillworks.sources.output import Output, summary_records
@@ -26,8 +26,13 @@ def load_uploaded_files(
     A file without the required columns is refused whole, and over-long records are skipped. Stores
     a ledger of the files and a summary, then fails if no file loaded, or else stores the table.
     """
-    output = Output.open(spark, output_dir, data_dir)
-    with cached(uploads.parse_uploads(uploads.read_uploads(spark, data_dir))) as parsed:
+    received = uploads.read_uploads(spark, data_dir)
+    return store_uploads(received, Output.open(spark, output_dir, data_dir))
+
+
+def store_uploads(received: DataFrame, output: Output) -> DataFrame:
+    """Parse files once, store their ledger, summary and records, and return the records."""
+    with cached(uploads.parse_uploads(received)) as parsed:
         ledger = output.table("upload_ledger", uploads.upload_ledger(parsed))
         summary = ledger.agg(
             F.count_if(F.col("status") == "loaded").alias("loaded_files"),
@@ -51,7 +56,7 @@ def recover_ragged_rows(
     """
     lines = _nonempty(read_damaged_lines(spark, data_dir))
     output = Output.open(spark, output_dir, data_dir)
-    recovered = checkpoint(repair.recover_lines(lines))
+    recovered = materialize(repair.recover_lines(lines))
     _, summary = run_concurrently(
         spark,
         lambda: output.csv("recovered_sales", recovered.select(*FLAT_FILE_FIELDS)),
@@ -99,7 +104,7 @@ def repair_audit(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     lines = read_damaged_lines(spark, data_dir)
     output = Output.open(spark, output_dir, data_dir)
-    repaired = checkpoint(repair.repair_lines(lines))
+    repaired = materialize(repair.repair_lines(lines))
     _, audit = run_concurrently(
         spark,
         lambda: output.csv("repaired_sales", repaired.select(*FLAT_FILE_FIELDS)),

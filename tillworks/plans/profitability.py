@@ -17,11 +17,12 @@ from tillworks.operators import metrics
 from tillworks.operators.customers import RFM_FEATURES, RFM_INPUTS, profit_examples
 from tillworks.operators.splitting import SEED, is_test, is_train, with_holdout, with_ordered_folds
 from tillworks.plans.exploration import write_exploration
-from tillworks.plans.intake import load_uploaded_files
+from tillworks.plans.intake import store_uploads
 from tillworks.runtime import checkpoint, collect_summary, run_concurrently, summary_frame
 from tillworks.sources.output import Output
 from tillworks.sources.schemas import SCORING_REQUESTS
 from tillworks.sources.tables import read_sales, read_table
+from tillworks.sources.uploads import read_uploads
 
 LOGISTIC_MODEL = "customer_profit_logistic"
 FOREST_MODEL = "customer_profit_forest"
@@ -101,7 +102,7 @@ def upload_retrain_and_score(
     requests = _read_requests(spark, data_dir)
     output = Output.open(spark, output_dir, data_dir)
     store = ModelStore(spark, model_dir or output.path("models"))
-    customers = profit_examples(load_uploaded_files(spark, data_dir, output.folder))
+    customers = profit_examples(store_uploads(read_uploads(spark, data_dir), output))
     store.save(FOREST_MODEL, _fit_on_all(customers, Forest(trees=trees, class_weight="balanced")))
 
     features = [F.col(name).cast("double") for name in RFM_FEATURES]

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks.errors import OutputError, SummaryTooLargeError
+from tillworks.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_SUMMARY_ROWS = 200_000
@@ -25,6 +26,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _folder_lock = threading.Lock()
+_scratch_tables: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,9 +61,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: slower to start, and far smaller for line-level data."""
     path = new_folder(frame.sparkSession, "scratch")
     frame.write.parquet(path)
+    _scratch_tables.append(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that ``materialize`` wrote in the meantime.
+
+    Results that were not stored or collected inside the scope can then no longer be read.
+    """
+    earlier = len(_scratch_tables)
+    try:
+        yield
+    finally:
+        while len(_scratch_tables) > earlier:
+            files.remove_folder(spark, _scratch_tables.pop())
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Partitions for a shuffle of few bytes but much work, which Spark would otherwise coalesce."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

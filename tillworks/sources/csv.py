@@ -21,8 +21,8 @@ _CLEAN_DIALECT = {
 _RAGGED = "_ragged"
 
 
-def write_clean_csv(frame: DataFrame, path: str, mode: str = "overwrite") -> None:
-    frame.write.mode(mode).options(**_CLEAN_DIALECT, emptyValue="").csv(path)
+def write_clean_csv(frame: DataFrame, path: str) -> None:
+    frame.write.mode("overwrite").options(**_CLEAN_DIALECT, emptyValue="").csv(path)
 
 
 def read_clean_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

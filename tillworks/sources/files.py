@@ -1,11 +1,12 @@
 """Small files on any file system that Spark can reach, such as manifests and JSON reports."""
 
 import json
+import re
 from contextlib import closing
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -29,11 +30,24 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    system, location = _locate(spark, pattern)
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths below a folder that match a pattern. The folder is taken literally."""
+    literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
+    system, location = _locate(spark, f"{literal_folder}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def listed_files(scan: DataFrame) -> list[str]:
+    """What ``inputFiles`` gives, fetched from the JVM in one call rather than two per file."""
+    strings = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    return strings.join(" \n", scan._jdf.inputFiles()).split()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def write_json(spark: SparkSession, path: str, document: object) -> None:
     """Write a JSON document, replacing an earlier one."""
     text = json.dumps(document, ensure_ascii=False, indent=2, default=_as_json) + "\n"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.errors import InputError
+from tillworks.operators.joins import filter_by_keys
 from tillworks.sources import files
 
 _MARKER = "_committed.json"
@@ -57,8 +58,8 @@ class KeyedTable:
             changes = self.spark.read.schema(rows.schema).parquet(*live[1:])
             newest = changes.groupBy(key).agg(F.max(_VERSION).alias(_VERSION))
             if len(live) > 2:
-                changes = changes.join(newest, [*key, _VERSION], "left_semi")
-            rows = rows.join(newest, key, "left_anti").unionByName(changes).select(rows.columns)
+                changes = filter_by_keys(changes, newest)
+            rows = filter_by_keys(rows, newest.select(key), keep=False).union(changes)
         return rows.drop(_VERSION)
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
@@ -72,7 +73,7 @@ class KeyedTable:
 
     def _live_folders(self) -> list[str]:
         """The committed folders from the newest snapshot on, oldest first."""
-        markers = files.glob(self.spark, f"{self.path}/*/{_MARKER}")
+        markers = files.glob(self.spark, self.path, f"*/{_MARKER}")
         folders = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
         snapshots = [index for index, folder in enumerate(folders) if folder.endswith("snapshot")]
         return folders[max(snapshots, default=0) :]

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from tillworks.runtime import collect_summary, new_folder
 from tillworks.sources import files
 from tillworks.sources.csv import write_clean_csv
 
+_MARKER = "_job_output.json"
+
 
 @dataclass(frozen=True)
 class Output:
@@ -19,24 +22,30 @@ class Output:
     folder: str
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str | None, data_dir: str) -> "Output":
-        """Use ``folder``, or a new shared folder. A folder that holds the input is refused."""
+    def open(cls, spark: SparkSession, folder: str | None, data_dir: str) -> Self:
+        """Use ``folder``, or without one a new shared folder.
+
+        So that a job never replaces anything but earlier output, the folder must be new, empty or
+        marked by an earlier run, and must not hold the input.
+        """
         if folder is None:
             return cls(spark, new_folder(spark, "output"))
         folder = files.qualified(spark, str(folder))
         if f"{files.qualified(spark, str(data_dir))}/".startswith(f"{folder}/"):
             raise OutputError(f"the output folder {folder} must not hold the input {data_dir}")
+        if not files.exists(spark, f"{folder}/{_MARKER}"):
+            if files.glob(spark, folder, "*"):
+                raise OutputError(f"{folder} holds files that no job wrote; choose another folder")
+            files.write_json(spark, f"{folder}/{_MARKER}", {"written_by": "tillworks"})
         return cls(spark, folder)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def table(
-        self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), mode: str = "overwrite"
-    ) -> DataFrame:
+    def table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a frame of any size as Parquet and return it as read back."""
         path = self.path(f"{name}.parquet")
-        frame.write.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
+        frame.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
         return self.spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
     def csv(self, name: str, frame: DataFrame) -> str:

@@ -38,8 +38,13 @@ def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = upload_folder(spark, data_dir)
     if folder is None:
         return read_table(spark, data_dir, UPLOADS, *UPLOADS.columns)
-    listed = spark.read.format("binaryFile").load(folder)
-    return as_uploads(listed).unionByName(empty_uploads(spark, folder))
+    scan = scan_folder(spark, folder)
+    # Spark plans one task for every few dozen files, however small they are.
+    return as_uploads(scan).coalesce(4 * shuffle_width(spark)).unionByName(empty_uploads(scan))
+
+
+def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(folder)
 
 
 def as_uploads(listed: DataFrame) -> DataFrame:
@@ -51,13 +56,13 @@ def as_uploads(listed: DataFrame) -> DataFrame:
     )
 
 
-def empty_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's files of no bytes, which Spark lists but leaves out of every scan."""
-    scanned = spark.read.format("binaryFile").load(folder)
-    listed = summary_frame(spark, zip(scanned.inputFiles()), "uri string")
+def empty_uploads(scan: DataFrame) -> DataFrame:
+    """A folder's files of no bytes, which are in Spark's listing but left out of every scan."""
+    listed = summary_frame(scan.sparkSession, zip(files.listed_files(scan)), "uri string")
     path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     everything = as_uploads(listed.select(path.alias("path"), F.lit(b"").alias("content")))
-    return everything.join(as_uploads(scanned), "file_name", "left_anti").select(*UPLOADS.columns)
+    scanned = as_uploads(scan).coalesce(shuffle_width(scan.sparkSession))
+    return everything.join(scanned, "file_name", "left_anti").select(*UPLOADS.columns)
 
 
 def profile_dialects(uploads: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def stream_uploaded_files(
 
     feed.run("uploads", feed.uploads().writeStream.foreachBatch(load))
     if folder := uploads.upload_folder(spark, data_dir):
-        load(uploads.empty_uploads(spark, folder), batch=-1)
+        load(uploads.empty_uploads(uploads.scan_folder(spark, folder)), batch=-1)
     if not files.exists(spark, ledger):
         return spark.createDataFrame([], _LEDGER_SCHEMA)
     return spark.read.schema(_LEDGER_SCHEMA).parquet(ledger).drop("batch")

@@ -55,7 +55,7 @@ class Feed:
         folder = uploads.upload_folder(self.spark, self.data_dir)
         if folder is None:
             return self.rows(UPLOADS)
-        waiting = self.spark.read.format("binaryFile").load(folder)
+        waiting = uploads.scan_folder(self.spark, folder)
         return uploads.as_uploads(
             self.spark.readStream.format("binaryFile")
             .schema(uploads.BINARY_FILE_SCHEMA)
@@ -93,5 +93,5 @@ class Feed:
         return folder
 
     def _files_per_batch(self, waiting: DataFrame) -> int:
-        backlog = math.ceil(len(waiting.inputFiles()) / self.batches)
+        backlog = math.ceil(len(files.listed_files(waiting)) / self.batches)
         return max(backlog, _FILES_PER_LIVE_BATCH if self.follow else 1)
