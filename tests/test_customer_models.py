@@ -57,7 +57,7 @@ def test_segments_have_converged_and_rise_in_spend(run, features):
     assert sum(row["customers"] for row in read_json(run.output / "segments.json")) == len(grouped)
 
 
-@pytest.mark.parametrize("spends", [[1, 2, 3, 1e9], [1, 1e9]])
+@pytest.mark.parametrize("spends", [[1, 2, 3, 1e9], [1, 1e9], [1]])
 def test_no_segment_stays_empty_beside_a_huge_account(spark, tmp_path, spends):
     lines = [
         {"userid": n, "date_": date(2024, 1, 1), "totalprice": spend}

@@ -1,6 +1,8 @@
 """The command line, and the rules for shared folders and collected results."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -40,3 +42,14 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_summary_that_is_too_large_fails_instead_of_being_cut(spark):
     with pytest.raises(SummaryTooLargeError):
         runtime.collect_summary(spark.range(11), limit=10)
+
+
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    def folder_of(frame) -> Path:
+        return Path(urlparse(frame.inputFiles()[0]).path).parent
+
+    outer = folder_of(runtime.materialize(spark.range(1)))
+    with runtime.scratch_scope(spark):
+        inner = folder_of(runtime.materialize(spark.range(1)))
+        assert inner.exists()
+    assert outer.exists() and not inner.exists()

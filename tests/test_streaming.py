@@ -2,6 +2,9 @@
 
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -29,6 +32,13 @@ def arrivals(source: str, table: Table, data: Path, beside: tuple[str, ...] = ()
         yield str(data)
 
 
+def wait_until(condition, seconds: int = 180) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
@@ -72,6 +82,23 @@ def test_streamed_answers_are_those_of_the_batch_job(spark, awkward, tmp_path):
     assert len(list((output / "models" / profitability.LOGISTIC_MODEL).iterdir())) == 1
 
 
+def test_a_following_stream_takes_up_a_file_that_lands_later(spark, small, tmp_path):
+    folder, output = tmp_path / "in" / "sales_history.parquet", tmp_path / "out"
+    folder.mkdir(parents=True)
+    with ThreadPoolExecutor(1) as pool:
+        job = partial(jobs.stream_monthly_revenue, spark, str(folder.parent), str(output))
+        running = pool.submit(job, follow=True)
+        try:
+            wait_until(lambda: spark.streams.active)
+            (folder / "late.parquet").symlink_to(f"{small}/sales_history.parquet")
+            wait_until((output / "progress" / "monthly_revenue" / "commits" / "0").exists)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert_matches_sql(running.result(), jobs_sql.MONTHLY_REVENUE, small)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_each_uploaded_file_is_loaded_once(spark, tmp_path):
     folder, output = tmp_path / "in" / "upload_files", str(tmp_path / "out")
     folder.mkdir(parents=True)

@@ -15,7 +15,7 @@ from tillworks.runtime import checkpoint, map_concurrently
 from tillworks.sources import files
 
 _FEWEST_ROWS_PER_TASK = 1_500
-_MOST_ROWS_PER_TASK = 500_000
+_MOST_ROWS_PER_TASK = 2_000_000
 # With fewer values than this to go through, a task costs more to start than to run.
 _FEWEST_VALUES_PER_TASK = 500_000
 
@@ -77,15 +77,25 @@ class Examples:
         weight = F.col("weight") * scheme("label", self.class_sizes)
         return replace(self, rows=self.rows.withColumn("weight", weight))
 
-    def combined(self) -> Self:
-        """The same examples with equal rows merged into one that has their total weight.
+    def combined(self, fewest_rows: int = 200_000) -> Self:
+        """The same examples with equal rows merged into fewer that share their total weight.
 
         With a few coarse features, this leaves a number of rows that no longer grows with the data.
+        No merged row stands for more than one in ``fewest_rows`` examples: a forest bootstraps
+        whole rows, and would take the luck of a few heavy ones for a signal.
         """
+        if self.count <= fewest_rows:
+            return self
+        groups = self.rows.groupBy("label", *self.layout.columns).agg(
+            F.min("id").alias("id"),
+            F.sum("weight").alias("weight"),
+            F.ceil(F.count("*") / self.count * fewest_rows).alias("parts"),
+        )
         merged = checkpoint(
-            self.rows.groupBy("label", *self.layout.columns).agg(
-                F.min("id").alias("id"), F.sum("weight").alias("weight")
-            )
+            groups.withColumn("part", F.explode(F.sequence(F.lit(1), "parts")))
+            .withColumn("id", F.xxhash64("id", "part"))
+            .withColumn("weight", F.col("weight") / F.col("parts"))
+            .select(self.rows.columns)
         )
         return replace(self, rows=_pinned(merged, merged.count()))
 
@@ -147,8 +157,15 @@ class Learner(ABC):
 
     def scaled(self, tree_share: float) -> Self:
         """The same learner with that share of its trees, if it is an ensemble."""
-        if not hasattr(self, "trees"):
-            return self
+        return self
+
+
+class Ensemble(Learner):
+    """A learner whose size is its number of ``trees``."""
+
+    trees: int
+
+    def scaled(self, tree_share: float) -> Self:
         return replace(self, trees=share_of_trees(self.trees, tree_share))
 
 

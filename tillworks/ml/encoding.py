@@ -1,11 +1,12 @@
 """Filling gaps, standardising numbers and turning categories into codes or indicator slots."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from tillworks.ml.layout import Layout
 from tillworks.operators.quantiles import quantiles
@@ -94,6 +95,11 @@ class FeatureEncoder:
             frame = coded.withColumn(f"{name}_slot", slot).drop("_code")
         return frame
 
+    def filling_with_means(self) -> Self:
+        """The same encoder, but a missing number becomes 0 instead of staying null."""
+        scales = {name: replace(scale, fill=scale.mean) for name, scale in self.scales.items()}
+        return replace(self, scales=scales)
+
     def slot_names(self, slots: Sequence[int]) -> list[str]:
         """Readable names, such as ``amount`` or ``city=Ankara``, for a few slots."""
         names = dict(enumerate(self.scales))
@@ -145,6 +151,13 @@ class FeatureEncoder:
         return frame.withColumns(standardised)
 
 
+def columns_by_kind(frame: DataFrame, exclude: Sequence[str] = ()) -> tuple[list[str], list[str]]:
+    """A frame's numeric and its text columns, without the ids and labels in ``exclude``."""
+    fields = [field for field in frame.schema if field.name not in exclude]
+    numbers = [field.name for field in fields if isinstance(field.dataType, NumericType)]
+    return numbers, [field.name for field in fields if isinstance(field.dataType, StringType)]
+
+
 def _filled(value: Column, fill: float | None) -> Column:
     value = value.cast("double")
     return value if fill is None else F.coalesce(value, F.lit(fill))

@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.ml.base import ClassWeight, Examples, Learner, Predictor
+from tillworks.ml.base import ClassWeight, Ensemble, Examples, Learner, Predictor
 from tillworks.ml.layout import FEATURES, Layout
 from tillworks.operators.splitting import SEED
 from tillworks.runtime import collect_summary
@@ -85,7 +85,7 @@ class DecisionTree(_Trees):
 
 
 @dataclass(frozen=True, kw_only=True)
-class Forest(_Trees):
+class Forest(_Trees, Ensemble):
     """A random forest. Without ``bootstrap`` it stands in for extremely randomised trees."""
 
     trees: int = 100
@@ -99,7 +99,7 @@ class Forest(_Trees):
 
 
 @dataclass(frozen=True, kw_only=True)
-class RegressionForest(_Trees):
+class RegressionForest(_Trees, Ensemble):
     """Bagged regression trees that may split on every feature."""
 
     trees: int = 100
@@ -112,7 +112,7 @@ class RegressionForest(_Trees):
 
 
 @dataclass(frozen=True, kw_only=True)
-class Boosting(_Trees):
+class Boosting(_Trees, Ensemble):
     """Gradient-boosted trees on the log loss, each grown on ``row_share`` of the rows."""
 
     trees: int = 100

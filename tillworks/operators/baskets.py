@@ -122,16 +122,23 @@ def item_cooccurrence(
     bulk_orders = checkpoint(sizes.where(F.col("count") > bulk_order_items).select("orderid"))
     has_bulk_orders = not bulk_orders.isEmpty()
     ordinary = baskets(filter_by_keys(items, bulk_orders, keep=False) if has_bulk_orders else items)
-    partners = ordinary.select(F.explode("items").alias("itemcode"), "items").select(
-        "itemcode", F.explode("items").alias("other_itemcode")
-    )
-    shared = _orders_per(partners, "itemcode", "other_itemcode")
+    shared = _shared_baskets(ordinary)
     if has_bulk_orders:
         shared = _with_bulk_orders(shared, filter_by_keys(items, bulk_orders), k)
     best = top_k(shared, k, _most_shared(), by=["itemcode"])
     return best.select("itemcode", "position", "other_itemcode", "order_count")
 
 
+def _shared_baskets(ordinary: DataFrame) -> DataFrame:
+    """The baskets that two products share, counted in one direction and then mirrored."""
+    later_items = F.slice("items", F.col("index") + 1, F.array_size("items"))
+    partners = ordinary.select(F.posexplode("items").alias("index", "a"), "items").select(
+        "a", F.explode(later_items).alias("b")
+    )
+    both_ways = "stack(2, a, b, nullif(b, a), a) AS (itemcode, other_itemcode)"
+    return _orders_per(partners, "a", "b").selectExpr(both_ways, "order_count").dropna()
+
+
 def _with_bulk_orders(shared: DataFrame, bulk_items: DataFrame, k: int) -> DataFrame:
     """Add the bulk orders to the counts of every partner that can be among a product's best ``k``.
 

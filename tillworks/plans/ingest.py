@@ -40,13 +40,14 @@ def build_sales_table(
 
 
 def merge_export_into_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compact: bool = False
 ) -> DataFrame:
     """Upsert the newest exports into a stored copy of the sales table, by line id.
 
-    The first run copies the history; after that only the incoming lines are written. Each step is
-    committed whole, so a stopped or repeated run neither loses nor doubles rows. ``change`` tells
-    whether a row was kept from the history, replaced one of its lines, or was inserted.
+    The first run copies the history; after that only the incoming lines are written, unless the
+    whole table is to be rewritten in ``compact`` form. Each step is committed whole, so a stopped
+    or repeated run neither loses nor doubles rows. ``change`` tells whether a row was kept from the
+    history, replaced one of its lines, or was inserted.
     """
     exports, history = read_exports(spark, data_dir), read_sales(spark, data_dir)
     output = Output.open(spark, output_dir, data_dir)
@@ -60,6 +61,8 @@ def merge_export_into_history(
         spark, copy_history, lambda: materialize(sales.build_sales(*exports).select(*SALES.columns))
     )
     stored.upsert(sales.with_change(incoming, history))
+    if compact:
+        stored.compact()
     return stored.read()
 
 

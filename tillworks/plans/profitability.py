@@ -14,7 +14,7 @@ from tillworks.ml.linear import Logistic
 from tillworks.ml.store import ModelStore, TrainedModel
 from tillworks.ml.trees import Forest
 from tillworks.operators import metrics
-from tillworks.operators.customers import RFM_FEATURES, RFM_INPUTS, profit_examples
+from tillworks.operators.customers import RFM_FEATURES, RFM_INPUTS, profit_examples, rfm_by_lines
 from tillworks.operators.splitting import SEED, is_test, is_train, with_holdout, with_ordered_folds
 from tillworks.plans.exploration import write_exploration
 from tillworks.plans.intake import store_uploads
@@ -143,11 +143,16 @@ def approx_nearest_customers(
 def knn_grid_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = 3
 ) -> DataFrame:
-    """Choose the neighbour count and vote weighting by cross-validated F1, and save that model."""
-    customers = profit_examples(read_sales(spark, data_dir, *RFM_INPUTS))
+    """Choose the neighbour count and vote weighting by cross-validated F1, and save that model.
+
+    A customer without a dated purchase is taken to have the average recency.
+    """
+    rfm = rfm_by_lines(read_sales(spark, data_dir, *RFM_INPUTS))
     output = Output.open(spark, output_dir, data_dir)
-    encoder = FeatureEncoder.fit(customers, RFM_FEATURES)
-    rows = with_ordered_folds(customers, "userid", "label", folds).withColumnRenamed("userid", "id")
+    customers = checkpoint(rfm.withColumnsRenamed({"userid": "id", "is_profit": "label"}))
+    encoder = FeatureEncoder.fit(customers, RFM_FEATURES).filling_with_means()
+    recency = F.coalesce("recency", F.lit(encoder.scales["recency"].mean))
+    rows = with_ordered_folds(customers.withColumn("recency", recency), "id", "label", folds)
 
     # Exact fractions, so that equally good settings tie and the first of them wins.
     mean_f1 = {(k, weighting): 0 for k in knn.NEIGHBOUR_COUNTS for weighting in knn.WEIGHTINGS}

@@ -8,11 +8,16 @@ _DEVIATIONS = ", ".join(
     f"coalesce(nullif(stddev_pop({name}) OVER (), 0), 1) AS {name}_sd" for name in _FEATURES
 )
 _BUYERS = f"""
-SELECT *, {_DEVIATIONS},
-    3 * (row_number() OVER (PARTITION BY is_profit ORDER BY userid) - 1)
-        // count(*) OVER (PARTITION BY is_profit) AS fold
-FROM (SELECT userid, is_profit, {_FILLED} FROM ({RFM_BY_LINES}))
+SELECT *, {_DEVIATIONS} FROM (SELECT userid, is_profit, {_FILLED} FROM ({RFM_BY_LINES}))
 """
+_FOLDS = f"""
+SELECT *, 3 * (row_number() OVER (PARTITION BY is_profit ORDER BY userid) - 1)
+    // count(*) OVER (PARTITION BY is_profit) AS fold
+FROM ({RFM_BY_LINES})
+"""
+_SQUARED_Z_DISTANCE = " + ".join(
+    f"(coalesce(asker.{name}_z, 0) - coalesce(buyer.{name}_z, 0)) ^ 2" for name in _FEATURES
+)
 _SQUARED_DISTANCE = " + ".join(
     f"((asker.{name} - buyer.{name}) / buyer.{name}_sd) ^ 2" for name in _FEATURES
 )
@@ -33,9 +38,9 @@ FROM neighbour GROUP BY request_id
 """
 
 NEIGHBOUR_SETTINGS = f"""
-WITH buyer AS ({_BUYERS}), neighbour AS (
+WITH buyer AS ({_FOLDS}), neighbour AS (
     SELECT asker.userid, asker.fold, asker.is_profit AS label, buyer.is_profit AS vote,
-        sqrt({_SQUARED_DISTANCE}) AS distance,
+        sqrt({_SQUARED_Z_DISTANCE}) AS distance,
         row_number() OVER (PARTITION BY asker.userid ORDER BY distance, buyer.userid) AS place
     FROM buyer asker JOIN buyer ON asker.fold <> buyer.fold QUALIFY place <= 9
 ), verdict AS (

@@ -1,8 +1,6 @@
 """Running totals of a stream of sales lines.
 
-Lines may be booked months late and must still count, so there is no watermark. State is bounded by
-the calendar for monthly revenue, and by the number of orders for customer activity; use the RocksDB
-state store once that outgrows the executors' memory.
+Lines may be booked months late and must still count, so there is no watermark.
 """
 
 from collections.abc import Iterator
@@ -13,6 +11,16 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.numeric import money_total
 
+# The calendar bounds the monthly state, so it needs few partitions on any cluster.
+REGIONAL_MONTHS_STATE = {"spark.sql.shuffle.partitions": "4"}
+# The customers' state grows with the number of orders, so it is kept on disk and not on the heap.
+CUSTOMER_ACTIVITY_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def regional_months(lines: DataFrame) -> DataFrame:
     """Lines and revenue per region and calendar month."""

@@ -14,8 +14,14 @@ from tillworks.plans.profitability import LOGISTIC_MODEL, request_model
 from tillworks.runtime import cached, checkpoint
 from tillworks.sources import files, uploads
 from tillworks.sources.output import Output
-from tillworks.sources.schemas import RAW_DETAILS, SALES, SCORING_REQUESTS
-from tillworks.sources.tables import read_exports
+from tillworks.sources.schemas import (
+    RAW_CUSTOMERS,
+    RAW_DETAILS,
+    RAW_ORDERS,
+    SALES,
+    SCORING_REQUESTS,
+)
+from tillworks.sources.tables import read_table
 from tillworks.streaming import aggregates
 from tillworks.streaming.sources import Feed
 
@@ -33,7 +39,7 @@ def stream_sales_ingest(
     follow: bool = False,
 ) -> DataFrame:
     """Clean raw order lines as they arrive, add their order and customer, and append them."""
-    _, orders, people = read_exports(spark, data_dir)
+    orders, people = (read_table(spark, data_dir, table) for table in (RAW_ORDERS, RAW_CUSTOMERS))
     feed = Feed(data_dir, Output.open(spark, output_dir, data_dir), batches, follow)
     # Joined and cleaned once rather than in every batch. As a table, its size is known to Spark.
     headers = feed.output.table("order_headers", sales.order_headers(orders, people))
@@ -75,7 +81,8 @@ def stream_monthly_revenue(
     """Keep each region's monthly revenue current as sales lines arrive, however late."""
     feed = Feed(data_dir, Output.open(spark, output_dir, data_dir), batches, follow)
     totals = aggregates.regional_months(feed.rows(SALES, "region", "date_", "totalprice"))
-    return feed.upsert("monthly_revenue", totals, ["region", "month_start"])
+    key = ["region", "month_start"]
+    return feed.upsert("monthly_revenue", totals, key, aggregates.REGIONAL_MONTHS_STATE)
 
 
 def stream_customer_rfm(
@@ -91,7 +98,8 @@ def stream_customer_rfm(
     """
     feed = Feed(data_dir, Output.open(spark, output_dir, data_dir), batches, follow)
     lines = feed.rows(SALES, "userid", "orderid", "date_", "totalprice")
-    stored = feed.upsert("customer_activity", aggregates.customer_activity(lines), ["account"])
+    activity = aggregates.customer_activity(lines)
+    stored = feed.upsert("customer_rfm", activity, ["account"], aggregates.CUSTOMER_ACTIVITY_STATE)
     return customers.with_inactivity(checkpoint(stored.select("account.userid", "*")))
 
 
@@ -115,7 +123,7 @@ def stream_score_requests(
     model = request_model(feed.output, data_dir, model_dir, model_name)
     verdict = exceeds_threshold("probability")
     result = F.when(verdict == 1, "Profitable").when(verdict == 0, "Non-Profitable")
-    answers = model.score(feed.rows(SCORING_REQUESTS)).select(
+    answers = model.score(feed.rows(SCORING_REQUESTS, *SCORING_REQUESTS.columns)).select(
         "request_id", "probability", result.otherwise("Invalid").alias("result")
     )
     return feed.append("answers", answers)

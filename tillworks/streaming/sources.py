@@ -1,21 +1,29 @@
 """Streams of the declared tables: following a folder as files land, or replaying a stored table."""
 
 import math
+import threading
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tillworks.errors import InputError
 from tillworks.sources import files, uploads
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.output import Output
 from tillworks.sources.schemas import UPLOADS, Table
-from tillworks.sources.tables import parquet_path, read_table
+from tillworks.sources.tables import parquet_path, read_table, require_columns
 
 _FILES_PER_LIVE_BATCH = 1000
 _ROWS_PER_REPLAY_FILE = 100_000
 
+Settings = Mapping[str, str]
+
+_settings_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -40,15 +48,18 @@ class Feed:
         A folder of Parquet files is read in place. A table that is one file, or is CSV, can neither
         grow nor be read in parts, so it is replayed from a copy that is cut into files once.
         """
-        stored = read_table(self.spark, self.data_dir, table, *columns)
+        schema = StructType([table.schema[name] for name in columns or table.columns])
         folder = parquet_path(self.data_dir, table)
         if not files.is_folder(self.spark, folder):
             if self.follow:
                 raise InputError(f"{folder} must be a folder to be followed")
-            folder = self._copy_for_replay(stored, table)
-        waiting = self.spark.read.schema(stored.schema).parquet(folder)
+            folder = self._copy_for_replay(table, columns)
+        waiting = self.spark.read.schema(schema).parquet(folder)
+        if files.listed_files(waiting):
+            stored_columns = map(str.lower, self.spark.read.parquet(folder).columns)
+            require_columns(stored_columns, columns or table.keys, table.name)
         reader = self.spark.readStream.option("maxFilesPerTrigger", self._files_per_batch(waiting))
-        return reader.schema(stored.schema).parquet(folder).select(stored.columns)
+        return reader.schema(schema).parquet(folder).select(schema.names)
 
     def uploads(self) -> DataFrame:
         """Uploaded files, from the landing folder if there is one and else from their table."""
@@ -63,11 +74,14 @@ class Feed:
             .load(folder)
         )
 
-    def run(self, name: str, writer: DataStreamWriter) -> None:
-        """Run a stream from where its last run stopped."""
+    def run(self, name: str, writer: DataStreamWriter, settings: Settings | None = None) -> None:
+        """Run a stream from where its last run stopped, with Spark settings of its own."""
         trigger = {"processingTime": "10 seconds"} if self.follow else {"availableNow": True}
-        progress = self.output.path(f"progress/{name}")
-        writer.option("checkpointLocation", progress).trigger(**trigger).start().awaitTermination()
+        writer.option("checkpointLocation", self.output.path(f"progress/{name}")).trigger(**trigger)
+        # A stream copies the session's settings when it starts.
+        with _overridden(self.spark, settings or {}):
+            query = writer.start()
+        query.awaitTermination()
 
     def append(self, name: str, stream: DataFrame) -> DataFrame:
         """Append a stream to a Parquet table exactly once, and return that table."""
@@ -75,16 +89,17 @@ class Feed:
         self.run(name, stream.writeStream.format("parquet").option("path", path))
         return self.spark.read.schema(stream.schema).parquet(path)
 
-    def upsert(self, name: str, totals: DataFrame, key: list[str]) -> DataFrame:
+    def upsert(self, name: str, totals: DataFrame, key: list[str], settings: Settings) -> DataFrame:
         """Keep a streaming aggregate's rows current in a keyed table, and return that table."""
         table = KeyedTable(self.spark, self.output.path(name), key)
-        self.run(name, totals.writeStream.outputMode("update").foreachBatch(table.upsert))
+        self.run(name, totals.writeStream.outputMode("update").foreachBatch(table.upsert), settings)
         return table.read() if table.exists() else self.spark.createDataFrame([], totals.schema)
 
-    def _copy_for_replay(self, stored: DataFrame, table: Table) -> str:
+    def _copy_for_replay(self, table: Table, columns: Sequence[str]) -> str:
         folder = self.output.path(f"replay/{table.name}")
         marker = f"{folder}/_complete.json"
         if not files.exists(self.spark, marker):
+            stored = read_table(self.spark, self.data_dir, table, *columns)
             rows = stored.count()
             parts = self.batches * (rows // (self.batches * _ROWS_PER_REPLAY_FILE) + 1)
             writer = stored.write.option("maxRecordsPerFile", math.ceil(rows / parts))
@@ -95,3 +110,22 @@ class Feed:
     def _files_per_batch(self, waiting: DataFrame) -> int:
         backlog = math.ceil(len(files.listed_files(waiting)) / self.batches)
         return max(backlog, _FILES_PER_LIVE_BATCH if self.follow else 1)
+
+
+@contextmanager
+def _overridden(spark: SparkSession, settings: Settings) -> Iterator[None]:
+    with _settings_lock:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            _configure(spark, settings)
+            yield
+        finally:
+            _configure(spark, before)
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
