@@ -59,6 +59,8 @@ def test_running_totals_match_a_window(spark, many_partitions, by):
     expected = frame.select("*", F.row_number().over(window), F.sum("x").over(window))
     found = running_totals(frame, order, {"sum": "x"}, by)
     assert_same_rows(found.collect(), expected.collect())
+    per_task = found.groupBy(F.spark_partition_id()).agg(F.count("position")).collect()
+    assert max(count for _, count in per_task) < len(rows) / 5
 
 
 @pytest.fixture

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.numeric import or_zero
 from tillworks.operators.joins import filter_by_keys
 from tillworks.operators.ranking import top_k
-from tillworks.runtime import checkpoint, materialize, shuffle_width, summary_frame
+from tillworks.runtime import checkpoint, collect_summary, materialize, shuffle_width, summary_frame
 
 MIN_SUPPORT = 0.01
 MIN_LIFT = 1.2
@@ -47,17 +47,19 @@ def frequent_itemsets(sales: DataFrame, min_support: float = MIN_SUPPORT) -> Dat
     Rare products are dropped before baskets are gathered, which also bounds a huge order's basket.
     ``all_orders`` repeats the number of orders on every row.
     """
-    lines = materialize(sales.select("orderid", "itemcode").dropna(subset="orderid").distinct())
+    lines = sales.dropna(subset="orderid")
     all_orders = lines.select("orderid").distinct().count()
     min_count = max(math.ceil(Fraction(str(min_support)) * all_orders), 1)
-    popular = _orders_per(lines, "itemcode").where(F.col("order_count") >= min_count)
-    popular_lines = filter_by_keys(lines, checkpoint(popular.select("itemcode")))
-    trimmed = checkpoint(baskets(popular_lines).select("items"))
-    basket_count = trimmed.count()
-    if basket_count:
+    counts = _orders_per(order_items(lines), "itemcode").where(F.col("order_count") >= min_count)
+    # There are at most (mean basket size / min_support) of these, whatever the number of orders.
+    popular = [row.itemcode for row in collect_summary(counts)]
+    if popular:
+        kept = F.when(F.col("itemcode").isin(popular), F.col("itemcode"))
+        trimmed = lines.groupBy("orderid").agg(F.collect_set(kept).alias("items"))
         # Half an order below the threshold, so that floating point cannot move it.
-        miner = FPGrowth(minSupport=(min_count - 0.5) / basket_count)
-        mined = miner.setNumPartitions(shuffle_width(sales.sparkSession)).fit(trimmed).freqItemsets
+        miner = FPGrowth(minSupport=(min_count - 0.5) / all_orders)
+        miner.setNumPartitions(shuffle_width(sales.sparkSession))
+        mined = miner.fit(checkpoint(trimmed.select("items"))).freqItemsets
     else:
         mined = summary_frame(sales.sparkSession, [], _ITEMSET_SCHEMA)
     return mined.select(

@@ -21,14 +21,16 @@ _MAX_BUCKETS = 1 << 16
 
 
 def filter_by_keys(frame: DataFrame, keys: DataFrame, keep: bool = True) -> DataFrame:
-    """The rows whose key is among the distinct ``keys``, or with ``keep`` off, the other rows.
-
-    The keys are counted, so they should be cheap to read. A bounded number of them is broadcast.
-    """
+    """The rows whose key is among the distinct ``keys``, or with ``keep`` off, the other rows."""
     how = "left_semi" if keep else "left_anti"
-    if keys.count() <= MAX_BROADCAST_KEYS:
-        return frame.join(F.broadcast(keys), keys.columns, how).select(frame.columns)
-    return look_up(frame, keys, keys.columns, how).select(frame.columns)
+    return attach(frame, keys, keys.columns, how).select(frame.columns)
+
+
+def attach(frame: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """``look_up`` in a narrow table that is cheap to count, and is broadcast if it proves small."""
+    if table.count() <= MAX_BROADCAST_KEYS:
+        return frame.join(F.broadcast(table), list(on), how)
+    return look_up(frame, table, on, how)
 
 
 def look_up(frame: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

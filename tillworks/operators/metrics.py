@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.numeric import flag, is_finite, ratio_or_zero
+from tillworks.operators.joins import attach
 from tillworks.operators.ranking import running_totals
+from tillworks.runtime import checkpoint
 
 DECISION_THRESHOLD = 0.5
 # These keep the percentage errors defined where the actual value is 0.
@@ -97,9 +99,9 @@ def class_report(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def roc_pr_curves(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """One point of the ROC and precision-recall curves for every distinct score; none is binned."""
-    totals = scores.groupBy(*by).agg(*_class_counts())
-    points = _thresholds(scores, by).drop("positives", "negatives").join(totals, list(by))
-    return points.select(
+    totals = checkpoint(scores.groupBy(*by).agg(*_class_counts()))
+    points = _thresholds(scores, by).select("position", *by, "score", "tp", "fp")
+    return attach(points, totals, by).select(
         *by,
         "position",
         F.col("score").alias("threshold"),

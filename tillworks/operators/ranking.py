@@ -33,27 +33,28 @@ def running_totals(
     ranges before it. A checkpoint pins the ranges, whose bounds come from a sample.
     """
     terms = {"position": F.lit(1), **{name: F.col(column) for name, column in (sums or {}).items()}}
-    ranged = checkpoint(
-        frame.repartitionByRange(*by, *order).withColumn(
-            "_run", F.struct(*by, F.spark_partition_id().alias("range"))
-        )
-    )
-    so_far = Window.partitionBy("_run").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
-    if ranged.rdd.getNumPartitions() <= 1:
-        return local.drop("_run")
-
-    runs = ranged.groupBy("_run").agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-    earlier = (
-        Window.partitionBy(*(f"_run.{name}" for name in by))
-        .orderBy("_run.range")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    ranged = frame.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    ranged = checkpoint(ranged)
+    ranges = max(ranged.rdd.getNumPartitions(), 1)
+    run = Window.partitionBy("_range", *by).orderBy(*order)
+    so_far = run.rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.repartitionById(ranges, "_range").withColumns(
+        {name: F.sum(term).over(so_far) for name, term in terms.items()}
     )
+    if ranges == 1:
+        return local.drop("_range")
+
+    totals = (F.sum(term).alias(name) for name, term in terms.items())
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     before = F.struct(*(F.sum(name).over(earlier).alias(name) for name in terms))
+    # As a struct, the key of a run also matches where a group's column is null.
+    run_key = F.struct("_range", *by).alias("_run")
+    offsets = ranged.groupBy("_range", *by).agg(*totals).select(run_key, before.alias("_before"))
     # Only the group that straddles the start of a range has an offset: one row per range at most.
-    offsets = runs.select("_run", before.alias("_before")).where("_before.position IS NOT NULL")
+    offsets = F.broadcast(offsets.where(F.isnotnull("_before.position")))
     return (
-        local.join(F.broadcast(offsets), "_run", "left")
+        local.select("*", run_key)
+        .join(offsets, "_run", "left")
         .withColumns({name: F.col(name) + or_zero(f"_before.{name}") for name in terms})
-        .drop("_run", "_before")
+        .drop("_range", "_run", "_before")
     )
