@@ -11,7 +11,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import as_arrow, assert_matches_sql, assert_same_rows, read_rows, sql_frame
+from tests.support import (
+    as_arrow,
+    assert_matches_sql,
+    assert_same_rows,
+    read_rows,
+    sql_frame,
+    write_sales,
+)
+from tillworks.errors import InputError
 from tillworks.plans import ingest_sql, profitability
 from tillworks.runtime import summary_frame
 from tillworks.sources.keyed_table import KeyedTable
@@ -70,6 +78,22 @@ def test_ingest_appends_only_new_lines(spark, awkward, tmp_path):
         assert_matches_sql(table, ingest_sql.SALES_TABLE, data)
 
 
+def test_a_batch_that_was_written_but_not_committed_is_not_doubled(spark, small, tmp_path):
+    jobs.stream_sales_ingest(spark, small, str(tmp_path), batches=2)
+    for commit in (tmp_path / "progress" / SALES.name / "commits").glob("*1*"):
+        commit.unlink()
+    table = jobs.stream_sales_ingest(spark, small, str(tmp_path), batches=2)
+    assert_matches_sql(table, ingest_sql.SALES_TABLE, small)
+    assert len(list((tmp_path / "sales_history.parquet").glob("batch=*"))) == 2
+
+
+def test_a_replay_is_not_resumed_on_a_changed_table(spark, tmp_path):
+    output = str(tmp_path / "out")
+    jobs.stream_monthly_revenue(spark, write_sales(tmp_path / "my data", [{}]), output)
+    with pytest.raises(InputError, match="has changed"):
+        jobs.stream_monthly_revenue(spark, write_sales(tmp_path / "my data", [{}, {}]), output)
+
+
 def test_streamed_answers_are_those_of_the_batch_job(spark, awkward, tmp_path):
     output = tmp_path / "out"
     for data in arrivals(awkward, SCORING_REQUESTS, tmp_path / "in", (SALES.name,)):

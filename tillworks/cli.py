@@ -5,6 +5,7 @@ Each job's parameters become its options, and its docstring becomes its help.
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -67,6 +68,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     job, result_path, rows = jobs()[options.pop("job")], options.pop("result"), options.pop("show")
+    logging.basicConfig(format="tillworks: %(message)s")
+    logging.getLogger("tillworks").setLevel(logging.INFO)
     spark = build_session(options.pop("master"))
     try:
         with scratch_scope(spark):

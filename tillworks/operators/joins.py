@@ -42,9 +42,6 @@ def join_evenly(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: Literal["inner", "left"]
 ) -> DataFrame:
     """Join two frames of which either may repeat a key very often."""
-    if left.isStreaming:
-        # A stream cannot be counted in advance; adaptive execution splits its micro-batches.
-        return left.join(right, list(on), how)
     left_parts, right_parts = map_concurrently(
         left.sparkSession, lambda side: _parts_per_bucket(side, on), [left, right]
     )

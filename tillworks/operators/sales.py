@@ -17,6 +17,7 @@ from tillworks.runtime import checkpoint
 from tillworks.sources.schemas import SALES
 
 LINE_MEASURES = ("amount", "unitprice", "totalprice")
+SALES_SCHEMA = SALES.schema.add("year", "integer").add("month", "integer").add("age", "integer")
 
 
 def sanitize_strings(frame: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def order_headers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def enrich_lines(
     details: DataFrame, headers: DataFrame, reporting_year: int = retail.REPORTING_YEAR
 ) -> DataFrame:
-    """Sales rows for a batch or stream of raw lines. Lines without an order stay, with nulls."""
+    """Sales rows for raw lines. Lines without an order stay, with nulls."""
     return join_evenly(clean_export(details), headers, ["orderid"], "left").select(
         *SALES.columns,
         F.year("date_").alias("year"),

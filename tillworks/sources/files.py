@@ -5,6 +5,7 @@ import re
 from contextlib import closing
 from datetime import date
 from decimal import Decimal
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +44,13 @@ def listed_files(scan: DataFrame) -> list[str]:
     return strings.join(" \n", scan._jdf.inputFiles()).split()
 
 
+def signature(spark: SparkSession, uri: str) -> str:
+    """A listed file's location, size and time of change."""
+    system, location = _locate(spark, unquote(uri))
+    status = system.getFileStatus(location)
+    return f"{uri} {status.getLen()} {status.getModificationTime()}"
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.delete(location, True)

@@ -1,5 +1,6 @@
 """The folder in which a job stores its tables, reports and models."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -29,7 +30,9 @@ class Output:
         marked by an earlier run, and must not hold the input.
         """
         if folder is None:
-            return cls(spark, new_folder(spark, "output"))
+            folder = new_folder(spark, "output")
+            logging.getLogger(__name__).info("storing the results in %s", folder)
+            return cls(spark, folder)
         folder = files.qualified(spark, str(folder))
         if f"{files.qualified(spark, str(data_dir))}/".startswith(f"{folder}/"):
             raise OutputError(f"the output folder {folder} must not hold the input {data_dir}")

@@ -1,4 +1,4 @@
-"""Streams of the declared tables: following a folder as files land, or replaying a stored table."""
+"""Reading the declared tables as streams, and storing what the streams yield exactly once."""
 
 import math
 import threading
@@ -25,6 +25,27 @@ Settings = Mapping[str, str]
 _settings_lock = threading.Lock()
 
 
+@dataclass(frozen=True)
+class BatchTable:
+    """A Parquet table in which each micro-batch owns a partition, so a replay doubles no row."""
+
+    output: Output
+    name: str
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        rows.write.parquet(f"{self._path}/batch={batch}", "overwrite")
+
+    def read(self, schema: StructType) -> DataFrame:
+        spark = self.output.spark
+        if not files.exists(spark, self._path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(self._path).select(schema.names)
+
+    @property
+    def _path(self) -> str:
+        return self.output.path(f"{self.name}.parquet")
+
+
 @dataclass(frozen=True)
 class Feed:
     """Where a streaming job reads, and where it keeps its progress.
@@ -98,13 +119,16 @@ class Feed:
     def _copy_for_replay(self, table: Table, columns: Sequence[str]) -> str:
         folder = self.output.path(f"replay/{table.name}")
         marker = f"{folder}/_complete.json"
+        stored = read_table(self.spark, self.data_dir, table, *columns)
+        source = [files.signature(self.spark, uri) for uri in sorted(files.listed_files(stored))]
         if not files.exists(self.spark, marker):
-            stored = read_table(self.spark, self.data_dir, table, *columns)
             rows = stored.count()
             parts = self.batches * (rows // (self.batches * _ROWS_PER_REPLAY_FILE) + 1)
             writer = stored.write.option("maxRecordsPerFile", math.ceil(rows / parts))
             writer.parquet(folder, "overwrite")
-            files.write_json(self.spark, marker, {"rows": rows})
+            files.write_json(self.spark, marker, source)
+        elif files.read_json(self.spark, marker) != source:
+            raise InputError(f"{table.name} has changed since its replay; use a new output folder")
         return folder
 
     def _files_per_batch(self, waiting: DataFrame) -> int:

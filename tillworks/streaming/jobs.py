@@ -6,13 +6,14 @@ that have arrived since, and a stop at any moment neither loses nor doubles a ro
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillworks.ml.store import ModelStore
 from tillworks.operators import customers, sales
 from tillworks.operators.metrics import exceeds_threshold
 from tillworks.plans.profitability import LOGISTIC_MODEL, request_model
 from tillworks.runtime import cached, checkpoint
-from tillworks.sources import files, uploads
+from tillworks.sources import uploads
 from tillworks.sources.output import Output
 from tillworks.sources.schemas import (
     RAW_CUSTOMERS,
@@ -23,7 +24,7 @@ from tillworks.sources.schemas import (
 )
 from tillworks.sources.tables import read_table
 from tillworks.streaming import aggregates
-from tillworks.streaming.sources import Feed
+from tillworks.streaming.feed import BatchTable, Feed
 
 _LEDGER_SCHEMA = """
     file_id bigint, status string, loaded_records bigint, skipped_records bigint,
@@ -43,7 +44,14 @@ def stream_sales_ingest(
     feed = Feed(data_dir, Output.open(spark, output_dir, data_dir), batches, follow)
     # Joined and cleaned once rather than in every batch. As a table, its size is known to Spark.
     headers = feed.output.table("order_headers", sales.order_headers(orders, people))
-    return feed.append(SALES.name, sales.enrich_lines(feed.rows(RAW_DETAILS), headers))
+    table = BatchTable(feed.output, SALES.name)
+
+    def append(lines: DataFrame, batch: int) -> None:
+        # Unlike a stream, a batch can be counted, so that a huge order is spread over the join.
+        table.write(sales.enrich_lines(lines, headers), batch)
+
+    feed.run(SALES.name, feed.rows(RAW_DETAILS).writeStream.foreachBatch(append))
+    return table.read(sales.SALES_SCHEMA)
 
 
 def stream_uploaded_files(
@@ -55,20 +63,19 @@ def stream_uploaded_files(
 ) -> DataFrame:
     """Load each newly uploaded file once, and keep a ledger of what was accepted or refused."""
     feed = Feed(data_dir, Output.open(spark, output_dir, data_dir), batches, follow)
-    records, ledger = map(feed.output.path, ("uploaded_sales.parquet", "upload_ledger.parquet"))
+    records = BatchTable(feed.output, "uploaded_sales")
+    ledger = BatchTable(feed.output, "upload_ledger")
 
     def load(new_files: DataFrame, batch: int) -> None:
-        # Each batch owns one partition of both tables, so a replay overwrites its own rows.
         with cached(uploads.parse_uploads(new_files)) as parsed:
-            uploads.loaded_records(parsed).write.parquet(f"{records}/batch={batch}", "overwrite")
-            uploads.upload_ledger(parsed).write.parquet(f"{ledger}/batch={batch}", "overwrite")
+            records.write(uploads.loaded_records(parsed), batch)
+            ledger.write(uploads.upload_ledger(parsed), batch)
 
     feed.run("uploads", feed.uploads().writeStream.foreachBatch(load))
     if folder := uploads.upload_folder(spark, data_dir):
+        # A stream never sees files of no bytes, so they are entered from the folder's listing.
         load(uploads.empty_uploads(uploads.scan_folder(spark, folder)), batch=-1)
-    if not files.exists(spark, ledger):
-        return spark.createDataFrame([], _LEDGER_SCHEMA)
-    return spark.read.schema(_LEDGER_SCHEMA).parquet(ledger).drop("batch")
+    return ledger.read(StructType.fromDDL(_LEDGER_SCHEMA))
 
 
 def stream_monthly_revenue(
