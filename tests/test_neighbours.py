@@ -1,13 +1,15 @@
 """The neighbour join against brute force."""
 
+from datetime import date, timedelta
+
 import numpy as np
 import pytest
 
-from tests.support import sql_frame, to_pandas
+from tests.support import assert_matches_sql, sql_frame, to_pandas, write_sales
 from tillworks.operators import neighbours
 from tillworks.operators.cells import Cells, Metric, Router
 from tillworks.plans import profitability
-from tillworks.plans.profitability_sql import REQUEST_VOTES
+from tillworks.plans.profitability_sql import NEIGHBOUR_SETTINGS, REQUEST_VOTES
 from tillworks.runtime import summary_frame
 
 K = 5
@@ -79,3 +81,21 @@ def test_approximate_search_finds_nearly_all_true_neighbours(spark, large):
     assert found.groupby("request_id").userid.nunique().to_dict() == dict.fromkeys(exact.index, K)
     is_true_neighbour = found.distance <= found.request_id.map(exact) * (1 + 1e-9)
     assert is_true_neighbour.mean() == pytest.approx(1, abs=0.05)
+
+
+def test_grid_search_takes_an_unknown_recency_as_average(spark, tmp_path):
+    # Profitable customers are those of middling recency, and those without a date.
+    lines = [
+        {
+            "userid": number,
+            "date_": None if days is None else date(2024, 1, 1) + timedelta(days),
+            "amount": 1,
+            "unitprice": 1 if days is None or 30 < days < 70 else 100,
+            "totalprice": 10,
+        }
+        for number, days in enumerate([0, 100, 41, None, 7, 89, 58, None] * 5)
+    ]
+    data = write_sales(tmp_path, lines)
+    settings = profitability.knn_grid_search(spark, data)
+    assert_matches_sql(settings, NEIGHBOUR_SETTINGS, data)
+    assert settings.where("k = 3 AND weighting = 'uniform'").first().mean_f1 == 1

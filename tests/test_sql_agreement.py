@@ -100,6 +100,7 @@ ALWAYS_FILLED = (
     exploration.describe_numeric,
     exploration.duplicate_key_counts,
     exploration.profile_columns,
+    profitability.knn_grid_search,
 )
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 

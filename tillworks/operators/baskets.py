@@ -15,6 +15,7 @@ from tillworks.operators.joins import filter_by_keys
 from tillworks.operators.ranking import top_k
 from tillworks.runtime import checkpoint, collect_summary, materialize, shuffle_width, summary_frame
 
+# The least share of orders that makes a set frequent, and the least lift that makes a rule.
 MIN_SUPPORT = 0.01
 MIN_LIFT = 1.2
 # Orders with more products than this are counted by class of product rather than by product.

@@ -19,9 +19,12 @@ from tillworks.functions.parsing import parse_date, parse_number
 from tillworks.operators.quantiles import QUARTILES, quantile, quantiles
 from tillworks.runtime import checkpoint
 
+# A customer who has bought nothing for longer than this has churned.
 INACTIVE_DAYS = 180
+# Models look back this far for their cutoff, and predict this far past it.
 LOOKBACK_DAYS = 365
 HORIZON_DAYS = 90
+# Future revenue is capped at this quantile, so that a few huge accounts do not set the scale.
 VALUE_CAP_QUANTILE = 0.99
 VALUE_TIERS = ("low", "medium", "high", "very high")
 

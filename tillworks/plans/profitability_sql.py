@@ -49,10 +49,13 @@ WITH buyer AS ({_FOLDS}), neighbour AS (
     FROM neighbour JOIN (VALUES (3), (5), (7), (9)) counts(k) ON place <= k
     GROUP BY k, userid, fold, label
 ), scored AS (
-    SELECT k, weighting, sum(f1) / 3 AS mean_f1 FROM (
+    SELECT k, weighting, coalesce(sum(f1), 0) / 3 AS mean_f1 FROM (
         SELECT k, weighting, 2 * sum(label * predicted) / greatest(sum(label + predicted), 1) AS f1
         FROM verdict GROUP BY k, weighting, fold
-    ) GROUP BY ALL
+    ) RIGHT JOIN (
+        SELECT k, unnest(['uniform', 'distance']) AS weighting FROM unnest([3, 5, 7, 9]) counts(k)
+    ) USING (k, weighting)
+    GROUP BY ALL
 )
 SELECT *, row_number() OVER (ORDER BY round(mean_f1, 12) DESC, k, weighting DESC) = 1 AS is_best
 FROM scored

@@ -16,6 +16,7 @@ from tillworks.sources import files
 from tillworks.sources.schemas import SALES, UPLOADS
 from tillworks.sources.tables import read_table
 
+# A file that lacks any of these columns is refused.
 REQUIRED_HEADERS = ("ORDERID", "USERID", "DATE_", "AMOUNT", "UNITPRICE", "TOTALPRICE")
 LOADED_COLUMNS = tuple(
     """
