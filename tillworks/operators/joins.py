@@ -10,6 +10,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tillworks.functions.numeric import constant_array
 from tillworks.runtime import collect_summary, map_concurrently, shuffle_width
@@ -93,11 +94,14 @@ def _salted(
 ) -> tuple[DataFrame, DataFrame]:
     """Give one side's rows one of their bucket's parts each, and the other side's all of them.
 
-    A row's part follows from its first column and its partition. That spreads identical rows too,
-    and unlike a random number it comes out the same when a lost task is run again.
+    A row's part follows from its partition and its first plain columns outside the key. That
+    spreads identical rows too, and unlike a random number it comes out the same when a lost task
+    is run again.
     """
+    plain = (field.name for field in dealt.schema if isinstance(field.dataType, AtomicType))
+    spread = F.hash(F.spark_partition_id(), *[name for name in plain if name not in on][:3])
     count = constant_array(parts, "int")[_bucket(on, len(parts))]
     return (
-        dealt.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), dealt.columns[0]), count)),
+        dealt.withColumn(salt, F.pmod(spread, count)),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), count - 1))),
     )

@@ -1,8 +1,11 @@
 """How jobs use the cluster: shared storage, checkpoints, small results and concurrent actions."""
 
+import io
 import tempfile
 import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -24,15 +27,19 @@ MAX_CONCURRENT_ACTIONS = 8
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Store = Callable[[DataFrame], DataFrame]
 
 _folder_lock = threading.Lock()
+_shipping_lock = threading.Lock()
+_supplied_contexts = weakref.WeakSet()
 _scratch_tables: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a temporary folder, which goes
+    when the application ends.
     """
     context = spark.sparkContext
     with _folder_lock:
@@ -41,6 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise OutputError(f"set {SHARED_FOLDER_SETTING} to a folder shared by the cluster")
             folder = Path(tempfile.mkdtemp(prefix="tillworks-")).as_uri()
+            files.remove_at_exit(spark, folder)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -58,11 +66,31 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: slower to start, and far smaller for line-level data."""
-    path = new_folder(frame.sparkSession, "scratch")
+    """Like ``checkpoint``, but as Parquet: slower to start, and far smaller for line-level data.
+
+    The table goes with the enclosing ``scratch_scope``, or else when the application ends.
+    """
+    return _store(frame, _scratch_tables)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a ``materialize`` for the steps of one operator. Its tables are removed on leaving."""
+    paths: list[str] = []
+    try:
+        yield lambda frame: _store(frame, paths)
+    finally:
+        for path in paths:
+            files.remove_folder(spark, path)
+
+
+def _store(frame: DataFrame, paths: list[str]) -> DataFrame:
+    spark = frame.sparkSession
+    path = new_folder(spark, "scratch")
+    paths.append(path)
     frame.write.parquet(path)
-    _scratch_tables.append(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    files.remove_at_exit(spark, path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
@@ -79,6 +107,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files.remove_folder(spark, _scratch_tables.pop())
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this library on executors that do not have it installed."""
+    with _shipping_lock:
+        if spark.sparkContext in _supplied_contexts:
+            return
+        package, content = Path(__file__).parent, io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        path = files.qualified(spark, f"{new_folder(spark, package.name)}.zip")
+        files.write_bytes(spark, path, content.getvalue())
+        files.remove_at_exit(spark, path)
+        spark.sparkContext.addPyFile(path)
+        _supplied_contexts.add(spark.sparkContext)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Partitions for a shuffle of few bytes but much work, which Spark would otherwise coalesce."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -56,18 +56,33 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
-def write_json(spark: SparkSession, path: str, document: object) -> None:
-    """Write a JSON document, replacing an earlier one."""
-    text = json.dumps(document, ensure_ascii=False, indent=2, default=_as_json) + "\n"
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have an existing file or folder removed when the application ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a file, replacing an earlier one."""
     system, location = _locate(spark, path)
     with closing(system.create(location, True)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
-def read_json(spark: SparkSession, path: str):
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
+
+
+def write_json(spark: SparkSession, path: str, document: object) -> None:
+    """Write a JSON document, replacing an earlier one."""
+    text = json.dumps(document, ensure_ascii=False, indent=2, default=_as_json) + "\n"
+    write_bytes(spark, path, text.encode())
+
+
+def read_json(spark: SparkSession, path: str):
+    return json.loads(read_bytes(spark, path))
 
 
 def _as_json(value: object) -> object:
