@@ -29,6 +29,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 Store = Callable[[DataFrame], DataFrame]
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _folder_lock = threading.Lock()
 _shipping_lock = threading.Lock()
 _supplied_contexts = weakref.WeakSet()
@@ -75,11 +76,20 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Store]:
-    """Give a ``materialize`` for the steps of one operator. Its tables are removed on leaving."""
+    """Give a ``materialize`` for the steps of one operator. Its tables are removed on leaving.
+
+    A stored step has no more use for its shuffle files, so unless the session says otherwise, Spark
+    is meanwhile told to free them at once rather than at some later garbage collection.
+    """
     paths: list[str] = []
+    is_undecided = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
+    if is_undecided:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield lambda frame: _store(frame, paths)
     finally:
+        if is_undecided:
+            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
         for path in paths:
             files.remove_folder(spark, path)
 
