@@ -5,9 +5,10 @@ import re
 from contextlib import closing
 from datetime import date
 from decimal import Decimal
-from urllib.parse import unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -31,24 +32,64 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """A path in the form in which Python tasks can open it with ``pyarrow.fs``."""
+    return quote(re.sub("^s3a:", "s3:", qualified(spark, path)), safe=":/@")
+
+
+def literally(path: str) -> str:
+    """A path with the characters escaped that Spark would take for a pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below a folder that match a pattern. The folder is taken literally."""
-    literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    system, location = _locate(spark, f"{literal_folder}/{pattern}")
+    system, location = _locate(spark, f"{literally(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
-def listed_files(scan: DataFrame) -> list[str]:
-    """What ``inputFiles`` gives, fetched from the JVM in one call rather than two per file."""
-    strings = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils
-    return strings.join(" \n", scan._jdf.inputFiles()).split()
+def file_count(scan: DataFrame) -> int:
+    return len(scan._jdf.inputFiles())
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark has listed for a scan. The list never enters Python."""
+    spark = scan.sparkSession
+    uris = _string_frame(spark, _java_list(spark, scan._jdf.inputFiles()))
+    return uris.select(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("path"))
+
+
+def folder_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of everything directly in a folder, including what Spark's scans pass over."""
+    system, location = _locate(spark, folder)
+    hadoop = spark._jvm.org.apache.hadoop
+    paths = _java_list(spark, hadoop.fs.FileUtil.stat2Paths(system.listStatus(location)))
+    guava = hadoop.thirdparty.com.google.common
+    as_text = guava.base.Functions.toStringFunction()
+    return _string_frame(spark, guava.collect.Lists.transform(paths, as_text))
+
+
+def _java_list(spark: SparkSession, java_array):
+    scala = spark._jvm.scala
+    wrapped = scala.collection.immutable.ArraySeq.unsafeWrapArray(java_array)
+    items = scala.jdk.javaapi.CollectionConverters.asJavaCollection(wrapped)
+    return spark._jvm.java.util.ArrayList(items)
+
+
+def _string_frame(spark: SparkSession, java_strings) -> DataFrame:
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    strings = spark._jsparkSession.createDataset(java_strings, encoder)
+    return DataFrame(strings.toDF(), spark).toDF("path")
 
 
-def signature(spark: SparkSession, uri: str) -> str:
-    """A listed file's location, size and time of change."""
-    system, location = _locate(spark, unquote(uri))
-    status = system.getFileStatus(location)
-    return f"{uri} {status.getLen()} {status.getModificationTime()}"
+def signature(spark: SparkSession, path: str) -> list[int]:
+    """The number of files at a path, and a hash of their names, sizes and times of change."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return list(
+        listed.agg(
+            F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        ).first()
+    )
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
