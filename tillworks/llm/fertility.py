@@ -63,8 +63,8 @@ MEASURES = (
 class FertilityRules:
     """A band ends ``fence`` interquartile ranges beyond the quartiles of a language and script.
 
-    A text is rejected if one measure leaves its band, or if two go ``joint_share`` of the way there.
-    A group of fewer than ``min_group`` documents is held to the bands of its whole script.
+    A text is rejected if one measure leaves its band, or if two go ``joint_share`` of the way
+    there. A group of fewer than ``min_group`` documents is held to the bands of its whole script.
     """
 
     vocabularies: Sequence[str] = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
@@ -81,8 +81,8 @@ def judge_documents(docs: DataFrame, rules: FertilityRules = FertilityRules()) -
 
     ``base_failed`` marks texts that are too short, as null and empty ones are, or mostly repeat
     themselves; they do not shape the bands. Each measure has a value per vocabulary, ``outside``
-    names the measures that reject a text, and a value on a limit is within it. Where even the script
-    has too few documents for a band, only the base rules decide what is ``kept``.
+    names the measures that reject a text, and a value on a limit is within it. Where even the
+    script has too few documents for a band, only the base rules decide what is ``kept``.
     """
     names = (measure.name for measure in MEASURES)
     return _verdicts(docs, rules).select(
@@ -101,7 +101,9 @@ def _verdicts(docs: DataFrame, rules: FertilityRules) -> DataFrame:
     by_script = bands.where(F.isnull("lang")).select("script", F.col("bands").alias("script_bands"))
     banded = attach(attach(measured, bands, _GROUP), by_script, ["script"])
     limits, strays = F.coalesce("bands", "script_bands"), F.col("strays")
-    by_measure = (part for each in MEASURES for part in (F.lit(each.name), _stray(limits, each.name)))
+    by_measure = (
+        part for each in MEASURES for part in (F.lit(each.name), _stray(limits, each.name))
+    )
 
     def beyond(share: float) -> Column:
         return F.map_keys(F.map_filter(strays, lambda _, stray: stray > share))
@@ -121,7 +123,9 @@ def _stray(bands: Column, measure: str) -> Column:
         offset = F.col(measure)[band["vocabulary"]] - band["median"]
         return F.greatest(*(offset / (band[end] - band["median"]) for end in ("low", "high")))
 
-    return F.array_max(F.transform(F.filter(bands, lambda band: band["measure"] == measure), in_band))
+    return F.array_max(
+        F.transform(F.filter(bands, lambda band: band["measure"] == measure), in_band)
+    )
 
 
 def _measure(docs: DataFrame, rules: FertilityRules) -> DataFrame:
@@ -208,11 +212,12 @@ def _fertility(words: Words, characters: np.ndarray, vocabulary: Vocabulary) ->
 
 
 def _main_scripts(words: Words, points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The script whose words make up most of each text; ``Other`` also without any letter."""
+    """The script of most of each text's letters; ``Other`` also without any letter."""
     patterns = (*(rf"[\p{{{script}}}&&\p{{L}}]" for script in SCRIPTS), r"\p{L}")
-    names = np.array(["Other", *SCRIPTS, "Other"], object)
-    scripts = np.maximum.reduceat(character_classes(patterns)[points], bounds[:-1])
-    cells = owners_of(words.bounds) * len(names) + scripts[words.codes]
-    weights = np.where(scripts > 0, words.lengths, 0)[words.codes]
-    shares = np.bincount(cells, weights, len(words.counts) * len(names))
-    return names[shares.reshape(-1, len(names)).argmax(axis=1)]
+    names, scripts = np.array(
+        ["Other", *SCRIPTS, "Other"], object
+    ), character_classes(patterns)[points]
+    letters = np.zeros((len(names), len(words.counts)), np.int64)
+    for script in np.flatnonzero(np.bincount(scripts)[1:]) + 1:
+        letters[script] = words.total(sums(scripts == script, bounds))
+    return names[letters.argmax(axis=0)]
