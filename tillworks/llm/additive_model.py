@@ -38,7 +38,9 @@ class Term:
     def cells(self, rows: np.ndarray) -> np.ndarray:
         """Each row's place in the flattened table."""
         columns = (rows[:, feature] for feature in self.features)
-        return np.ravel_multi_index(list(map(np.searchsorted, self.edges, columns)), self.table.shape)
+        return np.ravel_multi_index(
+            list(map(np.searchsorted, self.edges, columns)), self.table.shape
+        )
 
 
 @dataclass(frozen=True)

@@ -103,7 +103,7 @@ def entropies(owners: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> np.
 
 
 def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Each list of numbers as one value of their bytes, which Spark moves far faster than arrays."""
+    """Each list of numbers as one value of their bytes, which Spark moves faster than arrays."""
     offsets = (bounds * values.itemsize).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

@@ -8,7 +8,7 @@ from tillworks.runtime import Store
 
 
 def connected_components(edges: DataFrame, store: Store) -> DataFrame:
-    """Each ``node`` of the ``left``-``right`` edges with the smallest in its component, as ``root``.
+    """Each ``node`` of the ``left``-``right`` edges with its component's smallest, as ``root``.
 
     The roots themselves have no row. No step adds edges or gathers a node's neighbours, every step
     is kept by ``store``, and the steps grow only with the logarithm of the longest path.
@@ -41,5 +41,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a root is in no other link."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("has_root", "end"))
-    roles = ends.groupBy("end").agg(F.max("has_root").alias("has_root"), F.count("*").alias("links"))
+    roles = ends.groupBy("end").agg(
+        F.max("has_root").alias("has_root"), F.count("*").alias("links")
+    )
     return not roles.where((F.col("has_root") == 1) & (F.col("links") > 1)).count()

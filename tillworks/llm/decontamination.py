@@ -73,13 +73,15 @@ def find_leaks(
 def flag_documents(
     docs: DataFrame, benchmark: DataFrame, settings: Decontamination = Decontamination()
 ) -> DataFrame:
-    """For each ``doc_id``: ``contaminated``, ``n_items``, and the best ``item_id`` and ``similarity``.
+    """Per ``doc_id``: ``contaminated``, ``n_items``, and the best ``item_id`` and ``similarity``.
 
     Of equally similar items the smallest id is named. A clean document has a null item and 0.
     """
     best = F.min(F.struct((-F.col("similarity")).alias("distance"), "item_id"))["item_id"]
     summary = find_leaks(docs, benchmark, settings).groupBy(*KEY).agg(
-        F.count("*").alias("n_items"), best.alias("item_id"), F.max("similarity").alias("similarity")
+        F.count("*").alias("n_items"),
+        best.alias("item_id"),
+        F.max("similarity").alias("similarity"),
     )
     return look_up(docs.select("doc_id", *document_key()), summary, KEY).select(
         "doc_id",
@@ -129,7 +131,9 @@ def _distinct_items(benchmark: DataFrame, settings: Decontamination) -> DataFram
 
 def _weighted_items(items: DataFrame, settings: Decontamination) -> DataFrame:
     """Add the ``shingles`` of each item, weighted by their inverse frequency among the items."""
-    shingles = items.select("item", F.explode(_shingles("words", settings.shingle_words)).alias("hash"))
+    shingles = items.select(
+        "item", F.explode(_shingles("words", settings.shingle_words)).alias("hash")
+    )
     weights = shingles.groupBy("hash").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
     weighted = F.sort_array(F.collect_list(F.struct("hash", "weight"))).alias("shingles")
     return items.join(look_up(shingles, weights, ["hash"]).groupBy("item").agg(weighted), "item")
@@ -149,8 +153,10 @@ def _item_windows(items: DataFrame) -> DataFrame:
     return simhash.with_simhash(windows, "window", max(STRIDE_BY_SIZE), described)
 
 
-def _candidates(docs: DataFrame, item_windows: DataFrame, sizes: list[int], radius: int) -> DataFrame:
-    """``KEY``, ``item`` and the ``span`` of words where the item would lie, with room for insertions."""
+def _candidates(
+    docs: DataFrame, item_windows: DataFrame, sizes: list[int], radius: int
+) -> DataFrame:
+    """``KEY``, ``item`` and the ``span`` of words where the item would lie, with a margin."""
     index = item_windows.select(
         F.explode(simhash.index_keys("fingerprint", "size", radius)).alias("block"),
         F.col("fingerprint").alias("item_fingerprint"),

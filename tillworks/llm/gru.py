@@ -45,7 +45,7 @@ class _Step(NamedTuple):
 
 @dataclass(frozen=True)
 class Network:
-    """The shape of a network. Class ``c`` holds the ids from ``class_bounds[c]`` to the next bound."""
+    """The shape of a network. Class ``c`` holds the ids from ``class_bounds[c]`` on."""
 
     class_bounds: np.ndarray
     embedding: int
@@ -53,7 +53,7 @@ class Network:
 
     @classmethod
     def for_counts(cls, counts: np.ndarray, classes: int, embedding: int, hidden: int) -> Self:
-        """Classes with equal sums of square roots of counts, so that common tokens have few rivals."""
+        """Classes with equal sums of root counts, so that common tokens have few rivals."""
         shares = np.cumsum(np.sqrt(counts))
         inner = np.searchsorted(shares, shares[-1] * np.arange(1, classes) / classes) + 1
         return cls(np.unique([0, *inner, len(counts)]), embedding, hidden)
@@ -91,7 +91,9 @@ class Network:
         weights.members[:, -1] = np.log(counts / in_class[self.class_of])
         return vector
 
-    def log_likelihoods(self, vector: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def log_likelihoods(
+        self, vector: np.ndarray, ids: np.ndarray, bounds: np.ndarray
+    ) -> np.ndarray:
         """The natural log of each document's probability.
 
         Documents advance side by side, longest first, and drop out as they end. Their states are
@@ -101,14 +103,14 @@ class Network:
         order = np.argsort(-lengths, kind="stable")
         alive = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
         windows = np.flatnonzero(np.diff(np.cumsum(alive) // _TOKENS_PER_SOFTMAX)) + 1
-        state, totals = np.zeros((self.hidden, len(order)), np.float32), np.zeros(len(order))
+        state, totals = np.zeros((self.hidden, len(order)), vector.dtype), np.zeros(len(order))
         for first, last in itertools.pairwise([0, *windows, len(alive)]):
             widths = alive[first:last]
             documents = order[ranges(np.zeros_like(widths), widths)]
             times = np.repeat(np.arange(first, last), widths)
             places = bounds[documents] + times
             embedded = _with_ones(weights.embeddings)[np.where(times > 0, ids[places - 1], END)]
-            states = np.ones((len(places), self.hidden + 1), np.float32)
+            states = np.ones((len(places), self.hidden + 1), vector.dtype)
             for start, end in itertools.pairwise(bounds_of(widths).tolist()):
                 state = self._step(weights, embedded[start:end], state[:, : end - start]).after
                 states[start:end, :-1] = state.T
@@ -133,7 +135,9 @@ class Network:
         from_output = self._output(weights, states.reshape(-1, size + 1), targets.ravel(), slopes)
         from_output = from_output.reshape(states.shape)
         to_embeddings = np.empty((self.embedding, *inputs.shape), vector.dtype)
-        to_state, to_gates = np.zeros_like(state), np.empty((3 * size, state.shape[1]), vector.dtype)
+        to_state, to_gates = np.zeros_like(state), np.empty(
+            (3 * size, state.shape[1]), vector.dtype
+        )
         for time, step in reversed(list(enumerate(steps))):
             reset, update = step.gates[:size], step.gates[size:]
             to_state += from_output[time, :, :-1].T
@@ -149,7 +153,9 @@ class Network:
             to_state = kept + weights.recurrent.T @ to_gates
             to_state[:, inputs[time] == END] = 0
         for column, values in enumerate(to_embeddings):
-            slopes.embeddings[:, column] = np.bincount(inputs.ravel(), values.ravel(), len(self.class_of))
+            slopes.embeddings[:, column] = np.bincount(
+                inputs.ravel(), values.ravel(), len(self.class_of)
+            )
         return slope, state
 
     def _step(self, weights: Weights, embedded: np.ndarray, before: np.ndarray) -> _Step:
@@ -169,7 +175,11 @@ class Network:
         return _Step(embedded, before, gates, recalled[2 * size :], candidate, after)
 
     def _output(
-        self, weights: Weights, states: np.ndarray, targets: np.ndarray, slopes: Weights | None = None
+        self,
+        weights: Weights,
+        states: np.ndarray,
+        targets: np.ndarray,
+        slopes: Weights | None = None,
     ) -> np.ndarray:
         """Each target's log-probability; or, adding to ``slopes``, the loss's slope by state."""
         classes = self.class_of[targets]
@@ -209,7 +219,9 @@ class Trainer:
     def learn(self, ids: np.ndarray) -> None:
         """Read documents that lie end to end once, cut into lanes that advance side by side."""
         weights, state = self.network.weights(self.vector), None
-        largest = np.append(np.full(self.network.hidden, _MAX_LOGIT / self.network.hidden), _MAX_BIAS)
+        largest = np.append(
+            np.full(self.network.hidden, _MAX_LOGIT / self.network.hidden), _MAX_BIAS
+        )
         largest = largest.astype(self.vector.dtype)
         for inputs, targets in self._windows(ids):
             if state is None:
@@ -221,14 +233,16 @@ class Trainer:
                 np.clip(matrix, -largest, largest, out=matrix)
 
     def _windows(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Little text gets fewer lanes, and so more updates. The last lane wraps round to the start."""
+        """Little text gets fewer lanes, and so more updates. The last lane wraps round."""
         lanes = int(np.clip(np.sqrt(2 * len(ids) / self.steps), 1, self.lanes))
         targets = np.resize(ids, (lanes, -(-len(ids) // lanes)))
         inputs = np.roll(targets, 1)
         inputs[0, 0] = END
         for start in range(0, targets.shape[1], self.steps):
             window = slice(start, start + self.steps)
-            yield tuple(np.ascontiguousarray(side[:, window].T, np.intp) for side in (inputs, targets))
+            yield tuple(
+                np.ascontiguousarray(side[:, window].T, np.intp) for side in (inputs, targets)
+            )
 
 
 def _with_ones(matrix: np.ndarray) -> np.ndarray:

@@ -7,8 +7,8 @@
    pass the length, positional and suffix filters. Two sets meet in one tile at most, and are
    verified once.
 
-To find components, a large group of near copies need not be compared pair by pair. Every block first
-meets one hub per n-gram; after that, only blocks with sets that are still apart have to meet.
+To find components, a large group of near copies need not be compared pair by pair. Every block
+first meets one hub per n-gram; after that, only blocks with sets that are still apart have to meet.
 """
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -41,9 +41,9 @@ def similarity_components(
 ) -> DataFrame:
     """``doc_id``, ``n_shingles``, and the smallest id that links lead to as ``component_id``.
 
-    ``class_id`` is the smallest id with the very same set, and ``component_size`` counts the rows of
-    the component. A null or empty text links to nothing. Rows are compared by text alone: a shared
-    id is no link, and a null id is never the smallest. ``block_shingles`` changes no result.
+    ``class_id`` is the smallest id with the very same set, and ``component_size`` counts the rows
+    of the component. A null or empty text links to nothing. Rows are compared by text alone: a
+    shared id is no link, and a null id is never the smallest. ``block_shingles`` changes no result.
     """
     return _grouped_rows(docs, similarity, block_shingles).select(
         "doc_id",
@@ -155,7 +155,7 @@ class _Join:
         )
 
     def _dealt_into_blocks(self, capacity: int) -> DataFrame:
-        """Similar sets mostly have the same least hash. Those that do are dealt into equal blocks."""
+        """Similar sets mostly share their least hash. Those are dealt into equal blocks."""
         weight = F.sum(F.col("shared") + _SHINGLES_PER_SET)
         blocks = self.sets.groupBy("anchor").agg(F.ceil(weight / capacity).alias("blocks"))
         prefix = F.slice("keys", 1, F.col("in_prefix").cast("int")).alias("prefix")
@@ -238,6 +238,6 @@ class _Join:
 
 
 def _holders(postings: DataFrame, *more: Column) -> DataFrame:
-    """For each prefix n-gram and block, its ``sets`` there, their least size and their most room."""
+    """For each prefix n-gram and block, its ``sets`` there, their least size and most room."""
     extremes = F.min("size").alias("size"), F.max("room").alias("room")
     return postings.groupBy("key", "block").agg(F.count("*").alias("sets"), *extremes, *more)

@@ -111,9 +111,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn ``lang`` from ``text``, on at most ``rows_per_language`` distinct texts of each.
 
-    The texts are chosen by their hash. Rows without a language or without a letter are ignored. More
-    than ``MAX_LANGUAGES`` languages are an error. Each gets an equal share of the ``landmarks``,
-    and four at least.
+    The texts are chosen by their hash. Rows without a language or without a letter are ignored.
+    More than ``MAX_LANGUAGES`` languages are an error. Each gets an equal share of the
+    ``landmarks``, and four at least.
     """
     spark = docs.sparkSession
     labelled = docs.select(F.col("lang").cast("string"), whole_text())

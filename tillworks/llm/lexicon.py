@@ -16,7 +16,10 @@ from tillworks.runtime import collect_summary, ship_library
 SHAPES = 512
 MAX_COMMON_WORDS = 1 << 19
 MAX_COMMON_WORD_BYTES = 48
-ENCODED = "ids binary, n_tokens bigint, n_known bigint, own_log double, shaped_log double, rare array<string>"
+ENCODED = """
+    ids binary, n_tokens bigint, n_known bigint,
+    own_log double, shaped_log double, rare array<string>
+"""
 
 # No word is empty, so the empty string can stand for the end of a document.
 _END_WORD = ""
@@ -32,7 +35,9 @@ def count_tokens(texts: DataFrame) -> DataFrame:
             words = Words.split(pc.ascii_lower(chunk["text"]))
             yield pa.record_batch(
                 {
-                    "word": pa.concat_arrays([words.distinct, pa.array([_END_WORD], words.distinct.type)]),
+                    "word": pa.concat_arrays(
+                        [words.distinct, pa.array([_END_WORD], words.distinct.type)]
+                    ),
                     "shape": np.append(_shapes(words.distinct), 0),
                     "count": np.append(np.bincount(words.codes), len(chunk)),
                 }
@@ -94,7 +99,9 @@ def build_lexicon(counts: DataFrame, vocabulary: int, max_words: int = MAX_COMMO
     is_short = ~is_end & (F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
     level = F.when(is_short, F.floor(_LEVELS_PER_DOUBLING * F.log2("count"))).otherwise(-1)
     cells = counts.groupBy(F.when(is_end, -1).otherwise(F.col("shape")), level)
-    cells = collect_summary(cells.agg(F.count("*"), F.sum("count")), 64 * _LEVELS_PER_DOUBLING * SHAPES)
+    cells = collect_summary(
+        cells.agg(F.count("*"), F.sum("count")), 64 * _LEVELS_PER_DOUBLING * SHAPES
+    )
     shapes, levels, words, tokens = np.array(cells, np.int64).reshape(-1, 4).T
     from_level = np.bincount(levels + 1, words)[:0:-1].cumsum()
     common = counts.where(level >= int((from_level > max_words).sum())).toArrow()

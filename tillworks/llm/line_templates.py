@@ -1,4 +1,4 @@
-"""Removing boilerplate lines by their templates, with a parse tree of fixed depth (He et al., 2017).
+"""Removing boilerplate lines by template, with a parse tree of fixed depth (He et al., 2017).
 
 The tree sends a line to a leaf by its number of tokens and then by its leading tokens. A log parser
 would compare the lines of a leaf one after another. Here a leaf counts how many of its lines have
@@ -27,8 +27,8 @@ _FIELD = r"(?<!\S)\S*?(?:[0-9@]|://)\S*+"
 class TemplateTree:
     """A template recurs if it is in ``min_documents`` documents; repeated rows count once.
 
-    Lines are generalised if the share ``similarity`` of their tokens after the ``leading_tokens`` is
-    also in other lines of their leaf. A line with less than the share ``min_literal`` of tokens
+    Lines are generalised if the share ``similarity`` of their tokens after the ``leading_tokens``
+    is also in other lines of their leaf. A line with less than the share ``min_literal`` of tokens
     that are not fields, such as a row of numbers, matches only itself. With ``keep_first``, the
     document of the smallest id keeps its lines, so that no passage vanishes from the corpus.
     """
@@ -43,13 +43,15 @@ class TemplateTree:
 def remove_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """``doc_id``, the ``text`` without lines of recurring templates, ``n_lines`` and ``n_dropped``.
 
-    Lines end at line feeds. Blank lines, and lines that recur only within one document, stay. A null
-    text stays null and has no lines.
+    Lines end at line feeds. Blank lines, and lines that recur only within one document, stay. A
+    null text stays null and has no lines.
     """
     return _with_dropped_lines(docs, tree).select(
         "row.doc_id",
         _remaining_text().alias("text"),
-        F.coalesce(F.array_size(F.split("row.text", "\n")), F.lit(0)).cast("bigint").alias("n_lines"),
+        F.coalesce(
+            F.array_size(F.split("row.text", "\n")), F.lit(0)
+        ).cast("bigint").alias("n_lines"),
         F.coalesce(F.array_size("line_numbers"), F.lit(0)).cast("bigint").alias("n_dropped"),
     )
 
@@ -58,7 +60,9 @@ def clean_documents(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     """The rows, with all their columns, after that removal; those left without a word by it go."""
     marked = _with_dropped_lines(docs, tree).withColumn("remaining", _remaining_text())
     kept = marked.where(F.isnull("line_numbers") | F.col("remaining").rlike(r"\S"))
-    return kept.select(F.col("row").withField("text", F.col("remaining")).alias("row")).select("row.*")
+    return kept.select(
+        F.col("row").withField("text", F.col("remaining")).alias("row")
+    ).select("row.*")
 
 
 def _with_dropped_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -81,7 +85,9 @@ def _with_dropped_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 
 def _by_document(lines: DataFrame) -> DataFrame:
     """Each document's ``line_numbers``. If they prove few, texts need no shuffle to meet them."""
-    gathered = lines.distinct().groupBy(*KEY).agg(F.collect_list("line_number").alias("line_numbers"))
+    gathered = lines.distinct().groupBy(*KEY).agg(
+        F.collect_list("line_number").alias("line_numbers")
+    )
     return F.broadcast(gathered) if lines.count() <= MAX_BROADCAST_KEYS else gathered
 
 
@@ -119,11 +125,13 @@ def _templates_of_lines(docs: DataFrame, tree: TemplateTree, store: Store) -> Da
     )
     shapes = store(_parse(fetched, tree).where("has_template").select("leaf", "shape", "tokens"))
     generalised = look_up(lines.drop("leaf"), _generalise(shapes, tree), ["shape"])
-    return generalised.select(*KEY, "line_number", F.coalesce("template", "shape").alias("template"))
+    return generalised.select(
+        *KEY, "line_number", F.coalesce("template", "shape").alias("template")
+    )
 
 
 def _parse(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Add each line's ``tokens``, with wildcards for fields, and hashes of its ``leaf`` and ``shape``."""
+    """Add ``tokens``, with wildcards for fields, and hashes of the ``leaf`` and ``shape``."""
     line, masked, tokens = F.col("line"), F.col("masked"), F.col("tokens")
     with_wildcards = F.when(line.rlike(_SIGN_OF_FIELD), F.regexp_replace(line, _FIELD, WILDCARD))
     has_template = F.size(F.array_remove(masked, WILDCARD)) >= tree.min_literal * F.size(masked)

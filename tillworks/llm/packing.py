@@ -32,10 +32,12 @@ _SLOTS = "length bigint, first_rank bigint, pieces bigint, per_sequence bigint,
 
 @dataclass(frozen=True)
 class Packing:
-    """Sequences of ``window`` ids, planned from combinations of ``depth`` lengths in ``bins`` steps.
+    """Sequences of ``window`` ids, planned by combining ``depth`` lengths in ``bins``
+    steps.
 
-    The pieces of planned sequences with more padding than the share ``max_padding`` are instead laid
-    end to end, and cut wherever a sequence ends. At 1, only documents beyond the window are cut.
+    The pieces of planned sequences with more padding than the share ``max_padding`` are instead
+    laid end to end, and cut wherever a sequence ends. At 1, only documents beyond the window are
+    cut.
     """
 
     tokenizer: str = "word_bpe_49k.json"
@@ -56,7 +58,9 @@ def pack_documents(docs: DataFrame, packing: Packing = Packing()) -> DataFrame:
     from 0 and filled from offset 0 without gaps; pieces of equal length are placed in order of id.
     """
     spark = docs.sparkSession
-    pieces = materialize(_tokenise(docs, packing).withColumn("piece", F.monotonically_increasing_id()))
+    pieces = materialize(
+        _tokenise(docs, packing).withColumn("piece", F.monotonically_increasing_id())
+    )
     histogram = dict(collect_summary(pieces.groupBy("length").count(), packing.window))
     patterns = plan_patterns(histogram, packing.window, packing.depth, packing.bins)
     slots = summary_frame(spark, _slots(patterns, packing), _SLOTS)
@@ -99,7 +103,9 @@ def _tokenise(docs: DataFrame, packing: Packing) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             ids, bounds = shared.value.encode_texts(chunk["text"])
-            ids, bounds = np.insert(ids, bounds[1:], packing.end_id), bounds + np.arange(len(bounds))
+            ids, bounds = np.insert(
+                ids, bounds[1:], packing.end_id
+            ), bounds + np.arange(len(bounds))
             totals = np.diff(bounds)
             counts = -(-totals // packing.window)
             rows = np.repeat(np.arange(len(chunk)), counts)

@@ -23,7 +23,9 @@ class Pattern:
         return sum(length * pieces for length, pieces in self.runs)
 
 
-def plan_patterns(histogram: Mapping[int, int], window: int, depth: int, bins: int) -> list[Pattern]:
+def plan_patterns(
+    histogram: Mapping[int, int], window: int, depth: int, bins: int
+) -> list[Pattern]:
     """Patterns that use up exactly the counted pieces, none of which exceeds the window.
 
     Lengths are rounded up to ``bins`` steps. Every combination of up to ``depth`` steps that fills
@@ -46,7 +48,7 @@ def plan_patterns(histogram: Mapping[int, int], window: int, depth: int, bins: i
 
 
 def solve_repeats(combinations: np.ndarray, counts: np.ndarray) -> dict[int, float]:
-    """The positive repeats, by row of ``combinations``, whose tokens per bin come closest to ``counts``.
+    """The repeats, by row of ``combinations``, whose tokens per bin come closest to ``counts``.
 
     This is the active-set method of Lawson and Hanson, whose solution has no more combinations than
     there are bins, so that rounding it changes little. Bin 0 stands for an unused place.
@@ -105,7 +107,7 @@ def _take_exact_lengths(choices: list[list[int]], repeats: int, left: Counter) -
 
 
 def _best_fit(patterns: list[Pattern], left: Counter, window: int) -> list[Pattern]:
-    """Put the pieces, longest first, into the smallest gaps that take them, or into new sequences."""
+    """Put the pieces, longest first, into the smallest gaps that fit, or into new sequences."""
 
     def gap(pattern: Pattern) -> int:
         return window - pattern.tokens

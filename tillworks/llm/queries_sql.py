@@ -23,6 +23,7 @@ _LOWER_CASE_WORDS = r"""
     FROM documents
 """
 
+# DuckDB has no CRC-32, so a table ``folds`` must give ``held_out`` for each ``doc_id``.
 UNIGRAM_SCORES = f"""
 WITH split AS ({_LOWER_CASE_WORDS}), tokens AS (
     SELECT doc_id, held_out, unnest(list_append(words, '')) AS token

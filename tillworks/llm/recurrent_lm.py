@@ -55,10 +55,13 @@ def score_documents(
     Tokens are the words, with A to Z in lower case, and one end, which is all that a null or empty
     text has. ``score`` is the log10 probability of a text, and ``base_score`` that under add-one
     unigram counts. ``n_known`` counts the tokens that were seen in the ``train_tokens``. Repeated
-    rows are learned from as often as they occur. Without training texts, all ids are equally likely.
+    rows are learned from as often as they occur. Without training texts, all ids are equally
+    likely.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), whole_text())
+    texts = docs.select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), whole_text()
+    )
     with working_tables(spark) as store:
         counts = store(count_tokens(texts.where(~F.col("held_out"))))
         lexicon = build_lexicon(counts, model.vocabulary, model.common_words)
@@ -97,8 +100,10 @@ def _rare_word_sums(encoded: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def _train(encoded: DataFrame, network: Network, lexicon: Lexicon, model: RecurrentModel) -> np.ndarray:
-    """The network's weights after all turns. They travel together with Adagrad's sums of squares."""
+def _train(
+    encoded: DataFrame, network: Network, lexicon: Lexicon, model: RecurrentModel
+) -> np.ndarray:
+    """The network's weights after all turns. They travel with Adagrad's sums of squares."""
     cores = encoded.sparkSession.sparkContext.defaultParallelism
     copies = min(max(lexicon.tokens // (model.turns * _FEWEST_TOKENS_PER_COPY), 1), cores)
     vector = network.initial_vector(lexicon.masses)
@@ -110,14 +115,18 @@ def _train(encoded: DataFrame, network: Network, lexicon: Lexicon, model: Recurr
     return state[: len(vector)]
 
 
-def _take_turn(ids: DataFrame, network: Network, state: np.ndarray, model: RecurrentModel) -> np.ndarray:
+def _take_turn(
+    ids: DataFrame, network: Network, state: np.ndarray, model: RecurrentModel
+) -> np.ndarray:
     """Train a copy on each partition, and average the copies slice by slice, weighted by tokens."""
     shared = ids.sparkSession.sparkContext.broadcast(state)
     slices = np.linspace(0, len(state), _SLICES + 1).astype(np.int64)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, tokens = shared.value.copy(), 0
-        trainer = Trainer(network, *np.split(own, 2), model.truncation, model.lanes, model.learning_rate)
+        trainer = Trainer(
+            network, *np.split(own, 2), model.truncation, model.lanes, model.learning_rate
+        )
         for chunk in chunks(batches, "ids"):
             stream, _ = from_binary(chunk["ids"], "<u2")
             trainer.learn(stream)

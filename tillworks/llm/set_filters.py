@@ -16,7 +16,7 @@ _SUFFIX_PARTS = 8
 
 
 class Tile:
-    """Sets that may link. Those marked ``probes`` look for partners among those marked ``indexed``."""
+    """Sets that may link. The ``probes`` look for partners among the ``indexed``."""
 
     def __init__(self, sets: pa.Table, similarity: Similarity):
         sets, self.similarity = sets.sort_by("set_id"), similarity
@@ -42,7 +42,7 @@ class Tile:
         return pa.table(list(np.hstack(found)), ["left", "right", "overlap"])
 
     def merges(self) -> pa.Table:
-        """Roots that links tie together, as ``left`` and ``right``. Tied sets are not compared again."""
+        """Roots that links tie, as ``left`` and ``right``. Tied sets are not compared again."""
         before = self.roots.copy()
         for probe, partners, _ in self._search():
             tied = self.roots[[probe, *partners]]
@@ -60,7 +60,9 @@ class Tile:
             fits_length = np.minimum(self.sizes[probe], self.sizes[partners]) >= needed
             remaining = np.minimum(self.bounds[probe + 1] - own, self.bounds[partners + 1] - other)
             passed = np.flatnonzero(fits_length & (remaining >= needed))
-            passed = passed[self._suffix_bounds(probe, own[passed], other[passed]) >= needed[passed]]
+            passed = passed[
+                self._suffix_bounds(probe, own[passed], other[passed]) >= needed[passed]
+            ]
             overlaps = self._overlaps(probe, partners[passed])
             if (linked := overlaps >= needed[passed]).any():
                 yield probe, partners[passed][linked], overlaps[linked]
@@ -80,11 +82,13 @@ class Tile:
         return own[first], other[first]
 
     def _suffix_bounds(self, probe: int, own: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """The most that sets can share: cut at the same n-grams, no part gives more than its smaller side."""
+        """The most that sets can share: cut at the same n-grams, the smaller side of each part."""
         partners, end = self.owners[other], self.bounds[probe + 1]
         suffix = self.bounds[probe] + self.prefixes[probe] - 1
         pivots = suffix + (end - suffix) * np.arange(_SUFFIX_PARTS) // _SUFFIX_PARTS
-        cuts = np.searchsorted(self.sorted_entries, partners[:, None] * self.width + self.tokens[pivots])
+        cuts = np.searchsorted(
+            self.sorted_entries, partners[:, None] * self.width + self.tokens[pivots]
+        )
         own_parts = np.diff(np.broadcast_to(pivots, cuts.shape), prepend=own[:, None], append=end)
         other_parts = np.diff(cuts, prepend=other[:, None], append=self.bounds[partners + 1, None])
         return np.minimum(own_parts, other_parts).sum(axis=1)
@@ -93,4 +97,6 @@ class Tile:
         is_in_probe = np.zeros(self.width, bool)
         is_in_probe[self.tokens[self.bounds[probe] : self.bounds[probe + 1]]] = True
         lengths = self.bounds[partners + 1] - self.bounds[partners]
-        return sums(is_in_probe[self.tokens[ranges(self.bounds[partners], lengths)]], bounds_of(lengths))
+        return sums(
+            is_in_probe[self.tokens[ranges(self.bounds[partners], lengths)]], bounds_of(lengths)
+        )

@@ -1,4 +1,4 @@
-"""Documents as sets of hashed word n-grams, and the corpus-wide count of n-grams that occur once."""
+"""Documents as sets of hashed word n-grams, and the count of n-grams that occur only once."""
 
 import math
 from collections.abc import Iterator
@@ -47,7 +47,9 @@ class Similarity:
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and self.shingle_words >= 1):
-            raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
+            raise ValueError(
+                "the threshold must be above 0 and at most 1, and a shingle needs a word"
+            )
 
     @cached_property
     def ratio(self) -> tuple[int, int]:
@@ -96,12 +98,14 @@ def with_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def sets_with_unique_prefix(texts: DataFrame, similarity: Similarity, shingles: int) -> DataFrame:
-    """The ``fingerprint`` of sets whose rare-first prefix holds only n-grams that no other text has.
+    """The ``fingerprint`` of sets whose rare-first prefix holds only n-grams that no other text
+    has.
 
     These are most sets, and none of them can link. To find them, all of the about ``shingles``
-    n-grams of the corpus are counted, at six bytes each: a chunk of texts asks each bucket about its
-    n-grams there, once each however many of its texts have it, and hears whose are unique. A clash
-    of short keys or a lost answer can only leave a set out, which then takes part in the join.
+    n-grams of the corpus are counted, at six bytes each: a chunk of texts asks each bucket about
+    its n-grams there, once each however many of its texts have it, and hears whose are unique. A
+    clash of short keys or a lost answer can only leave a set out, which then takes part in the
+    join.
     """
     ship_library(texts.sparkSession)
     buckets = max(math.ceil(shingles / _SHINGLES_PER_BUCKET), 1)
@@ -146,7 +150,9 @@ def _questions(sets: list[np.ndarray], similarity: Similarity, buckets: int) ->
             "chunk": np.full(len(asked), chunk),
             "keys": to_binary(keys, bounds),
             "holders": to_binary(holders, bounds),
-            "roster": to_binary(roster.view("u1"), bounds_of((asked == chunk % buckets) * roster.nbytes)),
+            "roster": to_binary(
+                roster.view("u1"), bounds_of((asked == chunk % buckets) * roster.nbytes)
+            ),
         }
     )
 

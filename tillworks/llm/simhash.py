@@ -55,8 +55,8 @@ def probe_keys(fingerprint: str, table: str, radius: int) -> Column:
 def index_keys(fingerprint: str, table: str, radius: int) -> Column:
     """The keys of its blocks, as they are and with any one bit flipped.
 
-    There are more than half as many blocks as ``radius``, so of two fingerprints within that radius,
-    some block differs by one bit at most: a probe key of one is an index key of the other.
+    There are more than half as many blocks as ``radius``, so of two fingerprints within that
+    radius, some block differs by one bit at most: a probe key of one is an index key of the other.
     """
     keys = (
         f"{key} ^ {flip}L"

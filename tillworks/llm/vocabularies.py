@@ -141,7 +141,9 @@ class ByteRanks(Vocabulary):
     @cached_property
     def is_fallback(self) -> np.ndarray:
         flags = np.zeros(self._encoding.n_vocab, bool)
-        flags[[self._encoding.encode_single_token(bytes([byte])) for byte in range(128, 256)]] = True
+        flags[
+            [self._encoding.encode_single_token(bytes([byte])) for byte in range(128, 256)]
+        ] = True
         return flags
 
 
@@ -176,7 +178,9 @@ class TokenizerFile(Vocabulary):
     @cached_property
     def is_fallback(self) -> np.ndarray:
         ids = [[number] for number in range(self._tokenizer.get_vocab_size())]
-        return np.array([text == "\N{REPLACEMENT CHARACTER}" for text in self._tokenizer.decode_batch(ids)])
+        return np.array(
+            [text == "\N{REPLACEMENT CHARACTER}" for text in self._tokenizer.decode_batch(ids)]
+        )
 
 
 _KINDS = {".json": TokenizerFile, ".model": SentencePieces, ".tiktoken": ByteRanks}

@@ -1,9 +1,10 @@
 """Writing pages as sharded WARC archives whose bytes depend on nothing but the pages.
 
-Pages are cut into ranges of ``page_id`` of about equal bytes and sorted. One task writes each range,
-beginning a new file when the compressed size would pass a limit. A file gets its name only once it
-is complete, and the archive exists only once the manifest of all its files has been committed. A
-task that runs twice writes the same bytes under the same names, so lost executors do no harm.
+Pages are cut into ranges of ``page_id`` of about equal bytes and sorted. One task writes each
+range, beginning a new file when the compressed size would pass a limit. A file gets its name only
+once it is complete, and the archive exists only once the manifest of all its files has been
+committed. A task that runs twice writes the same bytes under the same names, so lost executors do
+no harm.
 """
 
 import gzip
@@ -63,19 +64,21 @@ class ArchiveLayout:
     date: str = "1970-01-01T00:00:00Z"
 
 
-def write_archive(pages: DataFrame, folder: str, layout: ArchiveLayout = ArchiveLayout()) -> DataFrame:
+def write_archive(
+    pages: DataFrame, folder: str, layout: ArchiveLayout = ArchiveLayout()
+) -> DataFrame:
     """Write a record for each ``page_id``, ``url`` and ``html``, and return the manifest.
 
     Of equal payloads of at least ``min_revisit_bytes``, that of the smallest id is a response and
     the others, repeats of its row included, are revisits of it. A null html is an empty payload, a
-    null id sorts last, and white space in a url is percent-encoded. ``folder`` must be new or empty,
-    on a file system that both Spark and Arrow can open. No pages give an empty manifest.
+    null id sorts last, and white space in a url is percent-encoded. ``folder`` must be new or
+    empty, on a file system that both Spark and Arrow can open. No pages give an empty manifest.
     """
     spark = pages.sparkSession
     if files.glob(spark, folder, "*"):
         raise OutputError(f"{folder} is not empty; an archive needs a folder of its own")
     ship_library(spark)
-    uri = _arrow_uri(spark, folder)
+    uri = files.arrow_uri(spark, folder)
     records = pages.select(
         id_order("page_id").alias("page_order"),
         F.xxhash64("page_id", "url", F.isnull("url"), "html").alias("page_digest"),
@@ -99,7 +102,9 @@ def write_archive(pages: DataFrame, folder: str, layout: ArchiveLayout = Archive
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, rows in itertools.groupby(_as_rows(batches), itemgetter("shard")):
-                yield pa.RecordBatch.from_pylist(list(_write_shard(number, rows, uri, layout)), schema)
+                yield pa.RecordBatch.from_pylist(
+                    list(_write_shard(number, rows, uri, layout)), schema
+                )
 
         ordered.mapInArrow(write, _MANIFEST_ROW).write.json(f"{folder}/{MANIFEST}")
     return read_manifest(spark, folder)
@@ -119,7 +124,9 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     off, a null ``payload``.
     """
     ship_library(spark)
-    names, uri = read_manifest(spark, folder).select("file", "sha256"), _arrow_uri(spark, folder)
+    names, uri = read_manifest(spark, folder).select(
+        "file", "sha256"
+    ), files.arrow_uri(spark, folder)
     schema = to_arrow_schema(StructType.fromDDL(_RECORD_ROW))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,10 +153,6 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return look_up(held, responses, ["holder"]).select(*records.columns, refers_to)
 
 
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    return quote(re.sub("^s3a:", "s3:", files.qualified(spark, folder)), safe=":/@")
-
-
 def _as_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, len(batch), 256):
@@ -165,7 +168,9 @@ def _range_of_key(index: DataFrame, layout: ArchiveLayout) -> tuple[Column, int]
     total = index.agg(F.sum("bytes")).first()[0] or 0
     size = max(float(np.clip(total / layout.shards, *layout.shard_bytes)), total / _MAX_SHARDS)
     elected = index.where(hash_share(*_KEY) * (size / _SAMPLES_PER_SHARD) < F.col("bytes"))
-    samples = collect_summary(elected.select(*_KEY).distinct(), 2 * _SAMPLES_PER_SHARD * _MAX_SHARDS)
+    samples = collect_summary(
+        elected.select(*_KEY).distinct(), 2 * _SAMPLES_PER_SHARD * _MAX_SHARDS
+    )
     bounds = np.array(sorted(map(tuple, samples))[_SAMPLES_PER_SHARD::_SAMPLES_PER_SHARD], "i8,i8")
 
     @F.arrow_udf("int")
@@ -181,14 +186,18 @@ def _revisit_notes(index: DataFrame, min_bytes: int) -> DataFrame:
     large = index.where(F.col("bytes") >= min_bytes)
     originals = (
         large.groupBy("sha256")
-        .agg(F.min(F.struct(*_KEY, "page_id", "url")).alias("original"), F.count("*").alias("copies"))
+        .agg(
+            F.min(F.struct(*_KEY, "page_id", "url")).alias("original"), F.count("*").alias("copies")
+        )
         .where(F.col("copies") > 1)
     )
     noted = look_up(large.select(*_KEY, "sha256"), originals, ["sha256"], "inner")
     return noted.select(*_KEY, "original")
 
 
-def _write_shard(shard: int, rows: Iterable[dict], uri: str, layout: ArchiveLayout) -> Iterator[dict]:
+def _write_shard(
+    shard: int, rows: Iterable[dict], uri: str, layout: ArchiveLayout
+) -> Iterator[dict]:
     """Write one range as numbered files, and give their entries for the manifest."""
     system, folder = FileSystem.from_uri(uri)
     system.create_dir(folder)
@@ -207,7 +216,9 @@ def _write_shard(shard: int, rows: Iterable[dict], uri: str, layout: ArchiveLayo
         digest = hashlib.sha256(info)
         with system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as stream:
             stream.write(info)
-            while not entry["records"] or (member and entry["bytes"] + len(member) <= layout.file_bytes):
+            while not entry["records"] or (
+                member and entry["bytes"] + len(member) <= layout.file_bytes
+            ):
                 stream.write(member)
                 digest.update(member)
                 entry["records"] += 1
