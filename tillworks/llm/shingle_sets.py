@@ -98,8 +98,7 @@ def with_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def sets_with_unique_prefix(texts: DataFrame, similarity: Similarity, shingles: int) -> DataFrame:
-    """The ``fingerprint`` of sets whose rare-first prefix holds only n-grams that no other text
-    has.
+    """The ``fingerprint`` of sets whose rare-first prefix holds only unique n-grams.
 
     These are most sets, and none of them can link. To find them, all of the about ``shingles``
     n-grams of the corpus are counted, at six bytes each: a chunk of texts asks each bucket about
@@ -126,7 +125,7 @@ def sets_with_unique_prefix(texts: DataFrame, similarity: Similarity, shingles:
 
 
 def _questions(sets: list[np.ndarray], similarity: Similarity, buckets: int) -> pa.RecordBatch:
-    """A row for each bucket that a chunk has n-grams in. One row also carries the chunk's roster."""
+    """A row for each bucket that a chunk has n-grams in. One also carries its roster."""
     sizes = np.array(list(map(len, sets)))
     roster = np.zeros(len(sets), _ROSTER_ENTRY)
     fingerprints = b"".join(map(xxhash.xxh3_128_digest, sets))

@@ -1,4 +1,4 @@
-"""64-bit SimHash and its multi-index search (Norouzi, Punjani and Fleet, 2012) as Spark expressions."""
+"""64-bit SimHash and its multi-index search (Norouzi et al., 2012) as Spark expressions."""
 
 import itertools
 from collections.abc import Sequence

@@ -38,7 +38,9 @@ from tillworks.sources import files
 MANIFEST = "manifest"
 
 _KEY = ("page_order", "page_digest")
-_MANIFEST_ROW = "file string, records bigint, bytes bigint, sha256 string, first_id bigint, last_id bigint"
+_MANIFEST_ROW = """
+    file string, records bigint, bytes bigint, sha256 string, first_id bigint, last_id bigint
+"""
 _RECORD_ROW = """
     page_id bigint, url string, record_type string, record_id string, refers_to_record string,
     payload_digest string, payload_bytes bigint, payload binary, file string
