@@ -56,9 +56,8 @@ def test_with_every_text_as_a_landmark_it_is_full_kernel_ridge_regression(spark)
 def test_odd_rows_with_a_bounded_sample(spark):
     rows = two_languages(200) + [(0, prose(0, 15)), (202, None), (204, "12 + 3 😀")] + odd_rows()
     docs = labelled(spark, rows)
-    found = identify_languages(
-        docs, fit_language_model(docs, rows_per_language=40, landmarks=40)
-    ).collect()
+    model = fit_language_model(docs, rows_per_language=40, landmarks=40)
+    found = identify_languages(docs, model).collect()
     by_id = {row.doc_id: row for row in found}
     assert len(found) == len(rows) and all(0 <= row.score <= 1 for row in found)
     assert [by_id[n].lang_pred for n in range(200)] == ["on", "back"] * 100
@@ -69,9 +68,8 @@ def test_odd_rows_with_a_bounded_sample(spark):
 @pytest.mark.parametrize("rows", [[], [(950, "no label")]])
 def test_nothing_to_learn_from(spark, rows):
     docs = labelled(spark, rows)
-    assert identify_languages(
-        docs, fit_language_model(docs)
-    ).collect() == [(950, "und", 0)] * len(rows)
+    found = identify_languages(docs, fit_language_model(docs))
+    assert found.collect() == [(950, "und", 0)] * len(rows)
 
 
 def test_held_out_documents_of_a_whole_table(spark, medium):

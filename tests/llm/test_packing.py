@@ -84,9 +84,8 @@ def test_no_documents(spark):
 
 
 def test_a_whole_table(spark, medium):
-    docs, pieces = sql_frame(
-        "FROM documents", medium
-    ), queries.packed_pieces(spark, medium).collect()
+    docs = sql_frame("FROM documents", medium)
+    pieces = queries.packed_pieces(spark, medium).collect()
     ids, seen = dict(zip(docs.doc_id, token_ids(docs.text), strict=True)), Counter()
     for piece in sorted(pieces):
         own = np.array(ids[piece.doc_id], "<u4")

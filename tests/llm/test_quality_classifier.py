@@ -62,9 +62,8 @@ def test_odd_rows_and_labels(spark):
     model = fit_quality_model(features, labels(spark, marks), max_training_rows=40)
     scored = to_pandas(score_quality(features, model)).set_index("doc_id")
     assert len(scored) == len(rows) and scored.score.between(0, 1).all()
-    assert list(
-        scored.predicted[range(60)]
-    ) == [0, 1] * 30 and scored.score[900] == scored.score[901]
+    assert list(scored.predicted[range(60)]) == [0, 1] * 30
+    assert scored.score[900] == scored.score[901]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "some text")]])

@@ -96,9 +96,8 @@ def test_odd_rows_are_counted_exactly_whether_words_are_broadcast_or_joined(spar
 @pytest.mark.parametrize("rows", [[], [(1, "two words")]])
 def test_nothing_to_learn_from(spark, rows):
     scored = score_documents(documents(spark, rows), F.lit(True), RecurrentModel(turns=1))
-    assert scored.where("score < 0").select(BASE_COLUMNS).collect() == [
-        (1, 3, 0, 0, 0.0)
-    ] * len(rows)
+    found = scored.where("score < 0").select(BASE_COLUMNS).collect()
+    assert found == [(1, 3, 0, 0, 0.0)] * len(rows)
 
 
 def test_a_whole_table_matches_the_unigram_base_and_beats_it_on_held_out_texts(spark, medium):

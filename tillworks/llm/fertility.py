@@ -20,7 +20,6 @@ from tillworks.llm.batches import (
     code_points,
     entropies,
     map_texts,
-    owners_of,
     sums,
     tallies,
 )
@@ -214,9 +213,8 @@ def _fertility(words: Words, characters: np.ndarray, vocabulary: Vocabulary) ->
 def _main_scripts(words: Words, points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The script of most of each text's letters; ``Other`` also without any letter."""
     patterns = (*(rf"[\p{{{script}}}&&\p{{L}}]" for script in SCRIPTS), r"\p{L}")
-    names, scripts = np.array(
-        ["Other", *SCRIPTS, "Other"], object
-    ), character_classes(patterns)[points]
+    names = np.array(["Other", *SCRIPTS, "Other"], object)
+    scripts = character_classes(patterns)[points]
     letters = np.zeros((len(names), len(words.counts)), np.int64)
     for script in np.flatnonzero(np.bincount(scripts)[1:]) + 1:
         letters[script] = words.total(sums(scripts == script, bounds))

@@ -135,9 +135,8 @@ class Network:
         from_output = self._output(weights, states.reshape(-1, size + 1), targets.ravel(), slopes)
         from_output = from_output.reshape(states.shape)
         to_embeddings = np.empty((self.embedding, *inputs.shape), vector.dtype)
-        to_state, to_gates = np.zeros_like(state), np.empty(
-            (3 * size, state.shape[1]), vector.dtype
-        )
+        to_state = np.zeros_like(state)
+        to_gates = np.empty((3 * size, state.shape[1]), vector.dtype)
         for time, step in reversed(list(enumerate(steps))):
             reset, update = step.gates[:size], step.gates[size:]
             to_state += from_output[time, :, :-1].T

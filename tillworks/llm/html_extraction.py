@@ -219,8 +219,7 @@ def _style(node: Node) -> tuple[str, str | None]:
 def _marks(node: Node) -> frozenset[str]:
     marks = _FURNITURE_TAGS & {node.tag}
     if node.attributes:
-        # The id of a heading or section is usually made from its title, and says nothing of its
-        # role.
+        # The id of a heading or section is usually made from its title, not from its role.
         named = ("class",) if node.tag in HEADINGS or node.tag == "section" else ("class", "id")
         names = " ".join(node.attributes.get(attribute) or "" for attribute in named)
         words = {word.lower() for word in _NAME_WORD.findall(names)} | {node.attributes.get("id")}

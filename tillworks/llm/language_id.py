@@ -8,7 +8,6 @@ texts is scored by one matrix product.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

@@ -32,12 +32,10 @@ _SLOTS = "length bigint, first_rank bigint, pieces bigint, per_sequence bigint,
 
 @dataclass(frozen=True)
 class Packing:
-    """Sequences of ``window`` ids, planned by combining ``depth`` lengths in ``bins``
-    steps.
+    """Sequences of ``window`` ids, planned by combining ``depth`` lengths in ``bins`` steps.
 
     The pieces of planned sequences with more padding than the share ``max_padding`` are instead
-    laid end to end, and cut wherever a sequence ends. At 1, only documents beyond the window are
-    cut.
+    laid end to end, and cut wherever a sequence ends. At 1, only overlong documents are cut.
     """
 
     tokenizer: str = "word_bpe_49k.json"
@@ -103,9 +101,8 @@ def _tokenise(docs: DataFrame, packing: Packing) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             ids, bounds = shared.value.encode_texts(chunk["text"])
-            ids, bounds = np.insert(
-                ids, bounds[1:], packing.end_id
-            ), bounds + np.arange(len(bounds))
+            ids = np.insert(ids, bounds[1:], packing.end_id)
+            bounds = bounds + np.arange(len(bounds))
             totals = np.diff(bounds)
             counts = -(-totals // packing.window)
             rows = np.repeat(np.arange(len(chunk)), counts)

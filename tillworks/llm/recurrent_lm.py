@@ -55,8 +55,7 @@ def score_documents(
     Tokens are the words, with A to Z in lower case, and one end, which is all that a null or empty
     text has. ``score`` is the log10 probability of a text, and ``base_score`` that under add-one
     unigram counts. ``n_known`` counts the tokens that were seen in the ``train_tokens``. Repeated
-    rows are learned from as often as they occur. Without training texts, all ids are equally
-    likely.
+    rows are learned from as often as they occur. With no training text, all ids are alike.
     """
     spark = docs.sparkSession
     texts = docs.select(

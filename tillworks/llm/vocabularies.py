@@ -141,9 +141,8 @@ class ByteRanks(Vocabulary):
     @cached_property
     def is_fallback(self) -> np.ndarray:
         flags = np.zeros(self._encoding.n_vocab, bool)
-        flags[
-            [self._encoding.encode_single_token(bytes([byte])) for byte in range(128, 256)]
-        ] = True
+        for byte in range(128, 256):
+            flags[self._encoding.encode_single_token(bytes([byte]))] = True
         return flags
 
 

@@ -126,9 +126,8 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     off, a null ``payload``.
     """
     ship_library(spark)
-    names, uri = read_manifest(spark, folder).select(
-        "file", "sha256"
-    ), files.arrow_uri(spark, folder)
+    names = read_manifest(spark, folder).select("file", "sha256")
+    uri = files.arrow_uri(spark, folder)
     schema = to_arrow_schema(StructType.fromDDL(_RECORD_ROW))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
