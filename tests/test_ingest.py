@@ -20,9 +20,10 @@ from tests.support import (
     write_table,
 )
 from tillworks.errors import InputError, OutputError
-from tillworks.plans import dashboard, ingest, ingest_sql
+from tillworks.plans import dashboard, dashboard_sql, ingest, ingest_sql
+from tillworks.sources.csv import read_tolerant_csv
 from tillworks.sources.schemas import RAW_CUSTOMERS, RAW_DETAILS, RAW_ORDERS
-from tillworks.sources.tables import read_keyed_sales
+from tillworks.sources.tables import open_table, read_keyed_sales
 
 
 @pytest.fixture
@@ -50,8 +51,8 @@ def csv_exports(tmp_path):
 
 def test_sales_are_built_from_csv_exports_and_replaced_on_a_rerun(spark, csv_exports, tmp_path):
     output = tmp_path / "out"
-    ingest.build_sales_table(spark, str(csv_exports), str(output))
-    table = ingest.build_sales_table(spark, str(csv_exports), str(output))
+    ingest.build_sales_table(spark, str(csv_exports), str(output), multiline=True)
+    table = ingest.build_sales_table(spark, str(csv_exports), str(output), multiline=True)
     columns = "orderdetailid totalprice itemcode branch_id date_ addresstext age".split()
     assert_same_rows(
         table.select(*columns).collect(),
@@ -61,14 +62,52 @@ def test_sales_are_built_from_csv_exports_and_replaced_on_a_rerun(spark, csv_exp
         ],
     )
     assert read_json(output / "row_counts.json") == {
-        "raw_order_details": 2,
+        "raw_order_details": 4,
         "raw_orders": 2,
         "raw_customers": 1,
         "sales_history": 2,
     }
+    assert read_json(output / "input_faults.json")["raw_order_details"]["skipped_rows"] == 2
     assert dashboard.overall_stats(spark, str(output)).first().total_revenue == Decimal("1234.56")
 
 
+def order_lines(count: int) -> list[str]:
+    return ["ORDERID;USERID;NAMESURNAME", *(f"{n};{n % 7};Name {n}" for n in range(count))]
+
+
+def test_an_unclosed_quote_spoils_one_row_at_most(spark, tmp_path):
+    # A made-up export, damaged on purpose.
+    lines = order_lines(1000)
+    lines[11] = '10;3;"Ali'
+    (tmp_path / "raw_orders.csv").write_text("\n".join(lines))
+    rows, skipped, open_quotes = open_table(spark, str(tmp_path), RAW_ORDERS)
+    assert (rows.count(), skipped, open_quotes) == (1000, 0, 1)
+    assert rows.where("orderid = 10").first().namesurname == "Ali"
+    with pytest.raises(InputError, match="never closed"):
+        open_table(spark, str(tmp_path), RAW_ORDERS, multiline=True)
+
+
+def test_each_part_of_an_export_has_its_own_header_and_dialect(spark, tmp_path):
+    folder = tmp_path / "raw_order_details.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text("ORDERID;AMOUNT;TOTALPRICE\n1;2;500\n")
+    (folder / "b.csv").write_text("\nOrderId,TOTALPRICE,AMOUNT,ITEMCODE\n2,700,3,ş\n", "cp1254")
+    (folder / "c.csv").write_text("")
+    columns = ("orderid", "amount", "totalprice", "itemcode")
+    rows = open_table(spark, str(tmp_path), RAW_DETAILS, *columns).rows
+    assert_same_rows(rows.collect(), [(1, "2", "500", None), (2, "3", "700", "ş")])
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_large_export_is_read_by_several_tasks(spark, tmp_path, multiline):
+    (tmp_path / "raw_orders.csv").write_text("\n".join(order_lines(20_000)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    rows = read_tolerant_csv(session, str(tmp_path / "raw_orders.csv"), multiline)
+    tasks = to_pandas(rows.selectExpr("int(orderid)", "spark_partition_id() AS task"))
+    assert sorted(tasks.orderid) == list(range(20_000)) and tasks.task.nunique() > 3
+
+
 def test_nothing_is_written_if_an_export_or_its_key_is_missing(spark, csv_exports, tmp_path):
     output = tmp_path / "out"
     with pytest.raises(InputError, match="raw_order_details"):
@@ -171,3 +210,10 @@ def test_merging_again_after_a_stopped_run_changes_nothing(spark, awkward, tmp_p
     assert_matches_sql(merged, ingest_sql.MERGED_HISTORY, awkward)
     changes = set(sql_frame(ingest_sql.MERGED_HISTORY, awkward).change)
     assert changes == {"kept", "replaced", "inserted"}
+
+
+def test_the_dashboard_reads_what_a_merge_has_stored(spark, small, tmp_path):
+    merged = ingest.merge_export_into_history(spark, small, str(tmp_path / "merged"))
+    merged.drop("change").write.parquet(str(tmp_path / "plain" / "sales_history.parquet"))
+    refreshed = dashboard.dashboard_refresh(spark, str(tmp_path / "merged"))
+    assert_matches_sql(refreshed, dashboard_sql.DASHBOARD, str(tmp_path / "plain"))

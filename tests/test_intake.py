@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from tests import plain_text
-from tests.support import assert_same_rows, read_json, read_rows, write_table
+from tests.support import assert_same_rows, read_json, read_rows, sql_frame, write_table
 from tillworks.errors import InputError
 from tillworks.plans import intake
 from tillworks.sources.schemas import DAMAGED_LINES, FLAT_FILE_FIELDS, METRIC_REPORTS, UPLOADS
@@ -104,14 +104,16 @@ def test_dialect_profile(spark, uploaded, contents):
         short = sum(len(record) < len(names) for record in records)
         long = sum(len(record) > len(names) for record in records)
         expected.append((file_id, encoding, delimiter, names, len(records), short, long))
-    assert_same_rows(intake.profile_csv_dialects(spark, uploaded).collect(), expected)
+    assert_same_rows(
+        intake.profile_csv_dialects(spark, uploaded, numbered=True).collect(), expected
+    )
 
 
 def test_loading_uploads(spark, uploaded, contents, tmp_path):
     loads = {file_id: load(content) for file_id, content in contents.items()}
     accepted = {file_id: result for file_id, result in loads.items() if result}
     expected = [(file_id, *row.values()) for file_id, (rows, _) in accepted.items() for row in rows]
-    loaded = intake.load_uploaded_files(spark, uploaded, str(tmp_path / "out"))
+    loaded = intake.load_uploaded_files(spark, uploaded, str(tmp_path / "out"), numbered=True)
     assert_same_rows(loaded.collect(), expected)
     assert read_json(tmp_path / "out" / "upload_summary.json") == {
         "loaded_files": len(accepted),
@@ -128,7 +130,27 @@ def test_streamed_ledger_has_every_file_once(spark, uploaded, contents):
         revenue = sum((row["TOTALPRICE"] or 0 for row in rows), Decimal(0))
         status = "loaded" if load(content) else "refused"
         expected.append((file_id, status, len(rows), skipped, revenue))
-    assert_same_rows(stream_uploaded_files(spark, uploaded).collect(), expected)
+    assert_same_rows(stream_uploaded_files(spark, uploaded, numbered=True).collect(), expected)
+
+
+def test_every_file_has_its_own_identity_whatever_its_name(spark, tmp_path):
+    data, output = tmp_path / "my data", tmp_path / "out"
+    (data / "upload_files" / "archive").mkdir(parents=True)
+    for name in ("2024_jan.csv", "2024_feb.csv", "_march.csv", ".april.csv.part"):
+        (data / "upload_files" / name).write_text(f"{HEADER}\n1;2;1.1.24;1;5;5\n")
+    assert intake.load_uploaded_files(spark, str(data), str(output)).count() == 3
+    ledger = sql_frame("FROM upload_ledger", str(output))
+    assert dict(zip(ledger.file_name, ledger.status, strict=True)) == {
+        **dict.fromkeys(["2024_jan.csv", "2024_feb.csv", "_march.csv"], "loaded"),
+        **dict.fromkeys([".april.csv.part", "archive"], "ignored"),
+    }
+    expected = ledger[["file_id", "loaded_records"]].to_numpy().tolist()
+    profile = intake.profile_csv_dialects(spark, str(data))
+    assert_same_rows(profile.select("file_id", "record_count").collect(), expected)
+    streamed = stream_uploaded_files(spark, str(data))
+    assert_same_rows(streamed.select("file_id", "loaded_records").collect(), expected)
+    with pytest.raises(InputError, match="receipt number 2024"):
+        intake.load_uploaded_files(spark, str(data), numbered=True)
 
 
 def test_loading_fails_if_every_file_is_refused(spark, tmp_path):

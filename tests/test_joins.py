@@ -6,13 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows
 from tillworks.operators import joins
 
-
-@pytest.fixture(autouse=True)
-def shuffled_joins(spark, many_partitions, monkeypatch):
-    monkeypatch.setattr(joins, "_FEWEST_ROWS_PER_PART", 1)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+pytestmark = pytest.mark.usefixtures("shuffled_joins")
 
 
 @pytest.fixture
@@ -47,3 +41,9 @@ def test_filtering_by_keys_with_and_without_a_broadcast(
     filtered = joins.filter_by_keys(skewed, even.select("key").distinct(), keep)
     is_listed = F.coalesce(F.col("key") < 750, F.lit(False))
     assert_same_rows(filtered.collect(), skewed.where(is_listed == keep).collect())
+
+
+def test_a_hot_key_is_spread_even_as_the_first_column_of_one_partition(skewed, even):
+    hot = skewed.select("key", "line").where("key = 7").coalesce(1)
+    joined = joins.look_up(hot, even.dropDuplicates(["key"]), ["key"], "inner")
+    assert joined.select(F.spark_partition_id()).distinct().count() > 4

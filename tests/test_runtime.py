@@ -53,3 +53,11 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
         inner = folder_of(runtime.materialize(spark.range(1)))
         assert inner.exists()
     assert outer.exists() and not inner.exists()
+
+
+def test_working_tables_go_even_if_the_operator_fails(spark):
+    with pytest.raises(ZeroDivisionError), runtime.working_tables(spark) as store:
+        folder = Path(urlparse(store(spark.range(1)).inputFiles()[0]).path).parent
+        assert folder.exists()
+        raise ZeroDivisionError
+    assert not folder.exists()

@@ -25,6 +25,7 @@ from tillworks.runtime import summary_frame
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.schemas import RAW_DETAILS, SALES, SCORING_REQUESTS, Table
 from tillworks.streaming import jobs, jobs_sql
+from tillworks.streaming.feed import running_streams
 
 
 def arrivals(source: str, table: Table, data: Path, beside: tuple[str, ...] = ()):
@@ -113,11 +114,12 @@ def test_a_following_stream_takes_up_a_file_that_lands_later(spark, small, tmp_p
         job = partial(jobs.stream_monthly_revenue, spark, str(folder.parent), str(output))
         running = pool.submit(job, follow=True)
         try:
-            wait_until(lambda: spark.streams.active)
+            wait_until(running_streams)
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
             (folder / "late.parquet").symlink_to(f"{small}/sales_history.parquet")
             wait_until((output / "progress" / "monthly_revenue" / "commits" / "0").exists)
         finally:
-            for query in spark.streams.active:
+            for query in running_streams():
                 query.stop()
         assert_matches_sql(running.result(), jobs_sql.MONTHLY_REVENUE, small)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
@@ -142,3 +144,17 @@ def test_keyed_table_keeps_the_newest_rows_of_each_key_through_compaction(spark,
         current |= {key: [(key, step)] * keys.count(key) for key in keys}
         assert_same_rows(table.read().collect(), [row for rows in current.values() for row in rows])
     assert len(list(tmp_path.glob("*-snapshot"))) == 1
+
+
+def test_keyed_table_removes_its_own_expired_folders_and_only_lists_others(spark, tmp_path):
+    def upsert(table: KeyedTable, step: int) -> None:
+        table.upsert(summary_frame(spark, [(step % 2, step), (9, step)], "key int, step int"))
+
+    upsert(KeyedTable(spark, str(tmp_path), ["key"]), 0)
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_changed_rows=1)
+    for step in (1, 2, 3):
+        upsert(table, step)
+    kept = [folder.name.removeprefix("0" * 11) for folder in sorted(tmp_path.iterdir())]
+    assert kept == ["0-changes", "2-snapshot", "3-changes", "3-snapshot"]
+    assert [folder[-9:] for folder in table.expired_folders()] == ["0-changes"]
+    assert_same_rows(table.read().collect(), [(0, 2), (1, 3), (9, 3)])

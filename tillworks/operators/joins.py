@@ -6,6 +6,7 @@ side of an outer join, and not if the next step would then need a shuffle of its
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -39,13 +40,24 @@ def look_up(frame: DataFrame, table: DataFrame, on: Sequence[str], how: str = "l
     return _salted_join(frame, table, on, how, _parts_per_bucket(frame, on), None)
 
 
+@dataclass(frozen=True)
+class Counted:
+    """A frame whose hot keys are known, so that joining it many times counts it only once."""
+
+    frame: DataFrame
+    parts: list[int] | None
+
+    @classmethod
+    def by(cls, frame: "DataFrame | Counted", on: Sequence[str]) -> "Counted":
+        return frame if isinstance(frame, cls) else cls(frame, _parts_per_bucket(frame, on))
+
+
 def join_evenly(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: Literal["inner", "left"]
+    left: DataFrame, right: DataFrame | Counted, on: Sequence[str], how: Literal["inner", "left"]
 ) -> DataFrame:
     """Join two frames of which either may repeat a key very often."""
-    left_parts, right_parts = map_concurrently(
-        left.sparkSession, lambda side: _parts_per_bucket(side, on), [left, right]
-    )
+    sides = map_concurrently(left.sparkSession, lambda side: Counted.by(side, on), [left, right])
+    right, (left_parts, right_parts) = sides[1].frame, (side.parts for side in sides)
     if how == "inner" or right_parts is None:
         return _salted_join(left, right, on, how, left_parts, right_parts)
     # Left rows are copied to every part of the right, so those without a match are found apart.

@@ -11,9 +11,9 @@ from tillworks.functions.dates import day_name, month_name, month_serial, time_i
 from tillworks.functions.numeric import added, flag
 from tillworks.functions.parsing import parse_as, parse_date
 from tillworks.functions.text import sanitized
-from tillworks.operators.joins import filter_by_keys, join_evenly, look_up
+from tillworks.operators.joins import Counted, filter_by_keys, join_evenly, look_up
 from tillworks.operators.quantiles import quantile
-from tillworks.runtime import checkpoint
+from tillworks.runtime import checkpoint, materialize
 from tillworks.sources.schemas import SALES
 
 LINE_MEASURES = ("amount", "unitprice", "totalprice")
@@ -48,7 +48,7 @@ def order_headers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def enrich_lines(
-    details: DataFrame, headers: DataFrame, reporting_year: int = retail.REPORTING_YEAR
+    details: DataFrame, headers: DataFrame | Counted, reporting_year: int = retail.REPORTING_YEAR
 ) -> DataFrame:
     """Sales rows for raw lines. Lines without an order stay, with nulls."""
     return join_evenly(clean_export(details), headers, ["orderid"], "left").select(
@@ -66,7 +66,7 @@ def build_sales(
     reporting_year: int = retail.REPORTING_YEAR,
 ) -> DataFrame:
     """One typed row per line and matching order and customer row; repeated keys multiply."""
-    return enrich_lines(details, order_headers(orders, customers), reporting_year)
+    return enrich_lines(details, materialize(order_headers(orders, customers)), reporting_year)
 
 
 def with_change(incoming: DataFrame, history: DataFrame) -> DataFrame:

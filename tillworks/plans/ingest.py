@@ -14,7 +14,17 @@ from tillworks.sources.csv import read_clean_csv
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.output import Output
 from tillworks.sources.schemas import RAW_CUSTOMERS, RAW_DETAILS, RAW_ORDERS, SALES
-from tillworks.sources.tables import ROW_KEY, read_exports, read_keyed_sales, read_sales, read_table
+from tillworks.sources.tables import (
+    EXPORTS,
+    MERGED_SALES,
+    ROW_KEY,
+    open_exports,
+    open_table,
+    read_exports,
+    read_keyed_sales,
+    read_sales,
+    read_table,
+)
 
 
 def build_sales_table(
@@ -22,36 +32,48 @@ def build_sales_table(
     data_dir: str,
     output_dir: str | None = None,
     reporting_year: int = REPORTING_YEAR,
+    multiline: bool = False,
 ) -> DataFrame:
     """Join and clean the three raw exports into one typed, flat sales table.
 
     Stores it as Parquet partitioned by year and as semicolon CSV, with the row counts of inputs and
-    output. The output folder can serve as the data folder of every job that reads sales.
+    output and the faults of CSV input, in which only ``multiline`` lets quotes hold line breaks.
+    The output folder can serve as the data folder of every job that reads sales.
     """
-    exports = read_exports(spark, data_dir)
+    readings = open_exports(spark, data_dir, multiline)
+    exports = [reading.rows for reading in readings]
     output = Output.open(spark, output_dir, data_dir)
     table = output.table(SALES.name, sales.build_sales(*exports, reporting_year), ["year"])
     _, *counts = run_concurrently(
         spark, lambda: output.csv(SALES.name, table), *(frame.count for frame in [*exports, table])
     )
-    names = (RAW_DETAILS.name, RAW_ORDERS.name, RAW_CUSTOMERS.name, SALES.name)
-    output.document("row_counts", dict(zip(names, counts, strict=True)))
+    row_counts, faults = {SALES.name: counts.pop()}, {}
+    for export, reading, count in zip(EXPORTS, readings, counts, strict=True):
+        row_counts[export.name] = count + reading.skipped_rows
+        faults[export.name] = {name: getattr(reading, name) for name in reading._fields[1:]}
+    output.document("row_counts", row_counts)
+    output.document("input_faults", faults)
     return table
 
 
 def merge_export_into_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, compact: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    compact: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
     """Upsert the newest exports into a stored copy of the sales table, by line id.
 
     The first run copies the history; after that only the incoming lines are written, unless the
     whole table is to be rewritten in ``compact`` form. Each step is committed whole, so a stopped
     or repeated run neither loses nor doubles rows. ``change`` tells whether a row was kept from the
-    history, replaced one of its lines, or was inserted.
+    history, replaced one of its lines, or was inserted. The output folder can serve as the data
+    folder of every job that reads sales.
     """
-    exports, history = read_exports(spark, data_dir), read_sales(spark, data_dir)
+    exports, history = read_exports(spark, data_dir, multiline), read_sales(spark, data_dir)
     output = Output.open(spark, output_dir, data_dir)
-    stored = KeyedTable(spark, output.path("merged_sales"), SALES.keys)
+    stored = KeyedTable(spark, output.path(MERGED_SALES), SALES.keys)
 
     def copy_history() -> None:
         if not stored.exists():
@@ -72,12 +94,13 @@ def sample_whole_orders(
     output_dir: str | None = None,
     size: int = 12_000,
     seed: int = SEED,
+    multiline: bool = False,
 ) -> DataFrame:
     """Cut the raw exports down to ``size`` random orders, with all their lines and customers.
 
     Stores three smaller exports, and returns every order with whether it was chosen.
     """
-    details, orders, customers = read_exports(spark, data_dir)
+    details, orders, customers = read_exports(spark, data_dir, multiline)
     output = Output.open(spark, output_dir, data_dir)
     census = resampling.sample_orders(details, orders, customers, size, seed)
     chosen = census.where("chosen").select("orderid")
@@ -118,10 +141,11 @@ def bootstrap_sales_table(
 
 
 def export_clean_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, multiline: bool = False
 ) -> DataFrame:
     """Export the sanitised customers as semicolon CSV, and return them as read back."""
-    customers = sales.sanitize_strings(read_table(spark, data_dir, RAW_CUSTOMERS))
+    customers = open_table(spark, data_dir, RAW_CUSTOMERS, multiline=multiline).rows
+    customers = sales.sanitize_strings(customers)
     path = Output.open(spark, output_dir, data_dir).csv(RAW_CUSTOMERS.name, customers)
     return read_clean_csv(spark, path, RAW_CUSTOMERS.schema)
 

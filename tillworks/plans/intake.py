@@ -9,24 +9,26 @@ from tillworks.operators import repair
 from tillworks.runtime import cached, checkpoint, materialize, run_concurrently
 from tillworks.sources import metric_reports, uploads
 from tillworks.sources.damaged import read_damaged_lines, read_field_names
+from tillworks.sources.landing import read_uploads
 from tillworks.sources.output import Output, summary_records
 from tillworks.sources.schemas import FLAT_FILE_FIELDS
 
 
-def profile_csv_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_csv_dialects(spark: SparkSession, data_dir: str, numbered: bool = False) -> DataFrame:
     """Profile uploaded files: each one's encoding, delimiter, columns and ragged records."""
-    return uploads.profile_dialects(uploads.read_uploads(spark, data_dir))
+    return uploads.profile_dialects(read_uploads(spark, data_dir, numbered))
 
 
 def load_uploaded_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, numbered: bool = False
 ) -> DataFrame:
     """Load uploaded sales files of any delimiter, encoding and header into one typed table.
 
     A file without the required columns is refused whole, and over-long records are skipped. Stores
     a ledger of the files and a summary, then fails if no file loaded, or else stores the table.
+    ``numbered`` declares that file names begin with a unique receipt number, to be their id.
     """
-    received = uploads.read_uploads(spark, data_dir)
+    received = read_uploads(spark, data_dir, numbered)
     return store_uploads(received, Output.open(spark, output_dir, data_dir))
 
 

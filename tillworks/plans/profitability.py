@@ -19,10 +19,10 @@ from tillworks.operators.splitting import SEED, is_test, is_train, with_holdout,
 from tillworks.plans.exploration import write_exploration
 from tillworks.plans.intake import store_uploads
 from tillworks.runtime import checkpoint, collect_summary, run_concurrently, summary_frame
+from tillworks.sources.landing import read_uploads
 from tillworks.sources.output import Output
 from tillworks.sources.schemas import SCORING_REQUESTS
 from tillworks.sources.tables import read_sales, read_table
-from tillworks.sources.uploads import read_uploads
 
 LOGISTIC_MODEL = "customer_profit_logistic"
 FOREST_MODEL = "customer_profit_forest"

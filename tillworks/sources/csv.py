@@ -1,12 +1,22 @@
 """CSV exports: a tolerant reader for what others wrote, and our own lossless dialect."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.errors import InputError
 from tillworks.functions import delimited
-from tillworks.functions.text import is_blank
+from tillworks.functions.text import is_blank, null_if_empty
+from tillworks.operators.joins import attach
+from tillworks.runtime import checkpoint, collect_summary
+from tillworks.sources import files
+
+# Flags on the rows of ``read_tolerant_csv``.
+IS_TOO_LONG = "_is_too_long"
+HAS_OPEN_QUOTE = "_has_open_quote"
 
 # Semicolons, a header, and quotes only where needed, with inner quotes doubled.
 _CLEAN_DIALECT = {
@@ -30,53 +40,107 @@ def read_clean_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def read_tolerant_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read one export, a file or a folder of parts with the same dialect, as text columns.
+    """Read every record of an export, a file or a folder of parts, as text columns and two flags.
 
-    The delimiter and names come from the header, and the encoding is UTF-8 if every line is valid
-    and Windows-1254 otherwise. Short rows are padded and over-long rows skipped. Files are split
-    across tasks unless ``multiline`` allows line breaks inside quotes.
+    Each part has its own header, delimiter and encoding: UTF-8 if all its lines are valid, and else
+    Windows-1254. Columns are matched by name, and short rows are padded. A record is one line, so
+    files are split across tasks and an unclosed quote spoils no other record. With ``multiline``,
+    quotes may hold line breaks; a part that has such takes one task, and must close all its quotes.
     """
-    lines = spark.read.text(path).select(F.col("value").cast("binary").alias("line"))
-    delimiter, names = _read_header(lines, path)
-    is_unicode = lines.where(~delimited.is_utf8(F.col("line"))).isEmpty()
-    slots = [f"_{index}" for index in range(len(names))]
-    rows = spark.read.option("columnPruning", False).csv(
-        path,
-        schema=", ".join(f"{slot} string" for slot in [*slots, _RAGGED]),
-        sep=delimiter,
-        header=True,
-        escape='"',
-        multiLine=multiline,
-        columnNameOfCorruptRecord=_RAGGED,
-        encoding="UTF-8" if is_unicode else "ISO-8859-1",
-    )
-    fields = {name.lower(): F.col(slots[names.index(name)]) for name in names}
-    # Spark flags short and over-long rows alike, and only when it is not pruning columns.
-    width = F.array_size(delimited.split_quoted(F.col(_RAGGED), F.lit(delimiter)))
-    is_short = F.isnull(slots[-1]) & (width <= len(slots))
-    return rows.where(F.isnull(_RAGGED) | is_short).select(
-        *(
-            (field if is_unicode else delimited.from_latin1(field)).alias(name)
-            for name, field in fields.items()
-        )
+    lines = _lines(spark, path)
+    parts = checkpoint(_describe_parts(lines))
+    headers = collect_summary(parts.select("names").distinct().orderBy("names"))
+    names = list(dict.fromkeys(name for header in headers for name in header.names))
+    if not names:
+        raise InputError(f"{path} has no header")
+    spans_lines = F.lit(multiline) & (F.col("open_lines") > 0)
+    records = [_read_by_line(lines, parts.where(~spans_lines), names)]
+    if multiline:
+        if unclosed := parts.where(F.col("open_lines") % 2 == 1).first():
+            raise InputError(f"{unclosed.file} has a quote that is never closed")
+        dialects = parts.where(spans_lines).groupBy("delimiter", "names", "is_unicode")
+        dialects = collect_summary(dialects.agg(F.collect_list("file").alias("files")))
+        records += [_read_across_lines(spark, dialect, names) for dialect in dialects]
+    return reduce(DataFrame.union, records).toDF(
+        *map(str.lower, names), IS_TOO_LONG, HAS_OPEN_QUOTE
     )
 
 
 def read_header_names(spark: SparkSession, path: str) -> list[str]:
     """The conformed, lower-case column names on the first line of a delimited file."""
-    lines = spark.read.text(path).select(F.col("value").cast("binary").alias("line"))
-    return [name.lower() for name in _read_header(lines, path)[1]]
+    first = _describe_parts(_lines(spark, path).limit(1)).first()
+    if first is None:
+        raise InputError(f"{path} has no header")
+    return [name.lower() for name in first.names]
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").cast("binary").alias("line"),
+    )
+    return lines.where(~is_blank(delimited.decoded(F.col("line"))))
+
+
+def _has_odd_quotes(text: Column) -> Column:
+    return F.regexp_count(text, F.lit('"')) % 2 == 1
 
 
-def _read_header(lines: DataFrame, path: str) -> tuple[str, list[str]]:
-    header = F.col("header")
-    first = (
-        lines.select(delimited.decoded(F.col("line")).alias("header"))
-        .where(~is_blank(header))
+def _describe_parts(lines: DataFrame) -> DataFrame:
+    line, header = F.col("line"), delimited.decoded(F.col("header"))
+    return (
+        lines.withColumn("place", F.struct("block", F.monotonically_increasing_id()))
+        .groupBy("file")
+        .agg(
+            F.min_by(line, "place").alias("header"),
+            F.bool_and(delimited.is_utf8(line)).alias("is_unicode"),
+            F.count_if(_has_odd_quotes(line.cast("string"))).alias("open_lines"),
+        )
         .withColumn("delimiter", delimited.header_delimiter(header))
-        .select("delimiter", delimited.header_names(header, F.col("delimiter")))
-        .first()
+        .withColumn("names", delimited.header_names(header, F.col("delimiter")))
     )
-    if first is None:
-        raise InputError(f"{path} has no header")
-    return tuple(first)
+
+
+def _read_by_line(lines: DataFrame, parts: DataFrame, names: list[str]) -> DataFrame:
+    indexes = F.array(*((F.array_position("names", name) - 1).cast("int") for name in names))
+    layouts = parts.withColumns({"indexes": indexes, "width": F.array_size("names")}).drop("names")
+    legacy_text = delimited.from_latin1(F.decode("line", "ISO-8859-1"))
+    text = F.when(F.col("is_unicode"), F.col("line").cast("string")).otherwise(legacy_text)
+    return (
+        attach(lines, layouts, ["file"], "inner")
+        .where(F.col("line") != F.col("header"))
+        .withColumn("text", text)
+        .withColumn("fields", delimited.split_quoted(F.col("text"), F.col("delimiter")))
+        .select(
+            *(null_if_empty(F.get("fields", F.col("indexes")[n])) for n in range(len(names))),
+            F.array_size("fields") > F.col("width"),
+            _has_odd_quotes(F.col("text")),
+        )
+    )
+
+
+def _read_across_lines(spark: SparkSession, dialect: Row, names: list[str]) -> DataFrame:
+    slots = [f"_{index}" for index in range(len(dialect.names))]
+    rows = spark.read.option("columnPruning", False).csv(
+        [files.literally(unquote(uri)) for uri in dialect.files],
+        schema=", ".join(f"{slot} string" for slot in [*slots, _RAGGED]),
+        sep=dialect.delimiter,
+        header=True,
+        escape='"',
+        multiLine=True,
+        unescapedQuoteHandling="RAISE_ERROR",
+        columnNameOfCorruptRecord=_RAGGED,
+        encoding="UTF-8" if dialect.is_unicode else "ISO-8859-1",
+    )
+
+    def field(name: str) -> Column:
+        if name not in dialect.names:
+            return F.lit(None).cast("string")
+        text = F.col(slots[dialect.names.index(name)])
+        return text if dialect.is_unicode else delimited.from_latin1(text)
+
+    # Spark flags short and over-long rows alike, and only when it is not pruning columns.
+    width = F.array_size(delimited.split_quoted(F.col(_RAGGED), F.lit(dialect.delimiter)))
+    is_short = F.isnull(slots[-1]) & (width <= len(slots))
+    return rows.select(*map(field, names), F.isnotnull(_RAGGED) & ~is_short, F.lit(False))

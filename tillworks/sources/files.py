@@ -85,11 +85,8 @@ def _string_frame(spark: SparkSession, java_strings) -> DataFrame:
 def signature(spark: SparkSession, path: str) -> list[int]:
     """The number of files at a path, and a hash of their names, sizes and times of change."""
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return list(
-        listed.agg(
-            F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        ).first()
-    )
+    checksum = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return list(listed.agg(F.count("*"), checksum).first())
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:

@@ -1,13 +1,13 @@
 """A Parquet table that takes upserts without being rewritten."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.errors import InputError
-from tillworks.operators.joins import filter_by_keys
+from tillworks.operators.joins import MAX_BROADCAST_KEYS, filter_by_keys
 from tillworks.sources import files
 
 _MARKER = "_committed.json"
@@ -19,14 +19,20 @@ class KeyedTable:
     """Numbered folders of rows, of which the newest to mention a key holds that key's rows.
 
     An upsert writes only the changed rows, and counts once a marker file follows them. A run that
-    stops midway therefore leaves the table as it was. After ``max_change_sets`` upserts the table
-    is compacted into a snapshot; older folders are then no longer read, but never deleted here.
+    stops midway therefore leaves the table as it was. After ``max_change_sets`` upserts, or once
+    the changes are too many for a reader to broadcast, the table is compacted into a snapshot.
+
+    The folders that the newest snapshot replaces stay for readers that are still at work. Older
+    ones are removed if this object wrote them; those of earlier runs are only ever listed, by
+    ``expired_folders``.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
     max_change_sets: int = 16
+    max_changed_rows: int = MAX_BROADCAST_KEYS
+    _written: set[str] = field(default_factory=set, init=False, repr=False)
 
     def exists(self) -> bool:
         return bool(self._live_folders())
@@ -40,7 +46,7 @@ class KeyedTable:
         if version is None:
             version = _version_of(live[-1]) + 1 if live else 0
         self._commit(changes, version, "changes")
-        if len(live) >= self.max_change_sets:
+        if len(live) >= self.max_change_sets or self._changed_rows() > self.max_changed_rows:
             self.compact()
 
     def compact(self) -> None:
@@ -48,6 +54,13 @@ class KeyedTable:
         live = self._live_folders()
         if len(live) > 1:
             self._commit(self.read(), _version_of(live[-1]), "snapshot")
+        for folder in self._written.intersection(self.expired_folders()):
+            files.remove_folder(self.spark, folder)
+
+    def expired_folders(self) -> list[str]:
+        """The folders from before the last snapshot but one, which no reader needs any more."""
+        folders, snapshots = self._committed_folders()
+        return folders[: snapshots[-2]] if len(snapshots) > 1 else []
 
     def read(self) -> DataFrame:
         live = self._live_folders()
@@ -68,14 +81,24 @@ class KeyedTable:
             # A replayed batch must still be computed, or the stream's state would miss it.
             rows.write.format("noop").mode("append").save()
             return
-        rows.withColumn(_VERSION, F.lit(version).cast("bigint")).write.parquet(folder, "overwrite")
-        files.write_json(self.spark, f"{folder}/{_MARKER}", {"version": version})
-
-    def _live_folders(self) -> list[str]:
-        """The committed folders from the newest snapshot on, oldest first."""
+        counted = Observation()
+        versioned = rows.withColumn(_VERSION, F.lit(version).cast("bigint"))
+        versioned.observe(counted, F.count("*").alias("rows")).write.parquet(folder, "overwrite")
+        files.write_json(self.spark, f"{folder}/{_MARKER}", {"version": version, **counted.get})
+        self._written.add(files.qualified(self.spark, folder))
+
+    def _changed_rows(self) -> int:
+        markers = (f"{folder}/{_MARKER}" for folder in self._live_folders()[1:])
+        return sum(files.read_json(self.spark, marker).get("rows", 0) for marker in markers)
+
+    def _committed_folders(self) -> tuple[list[str], list[int]]:
+        """The committed folders, oldest first, and the places of the snapshots among them."""
         markers = files.glob(self.spark, self.path, f"*/{_MARKER}")
         folders = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
-        snapshots = [index for index, folder in enumerate(folders) if folder.endswith("snapshot")]
+        return folders, [n for n, folder in enumerate(folders) if folder.endswith("snapshot")]
+
+    def _live_folders(self) -> list[str]:
+        folders, snapshots = self._committed_folders()
         return folders[max(snapshots, default=0) :]
 
 

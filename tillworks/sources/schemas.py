@@ -21,7 +21,7 @@ ID, TEXT, DATE, DOUBLE = LongType(), StringType(), DateType(), DoubleType()
 
 @dataclass(frozen=True)
 class Table:
-    """An input table. ``multiline`` marks free text that may span lines in a CSV export."""
+    """An input table. ``multiline`` marks documents, which span lines in a CSV export."""
 
     name: str
     columns: dict[str, DataType]
@@ -84,7 +84,6 @@ RAW_ORDERS = Table(
         "totalbasket": TEXT,
     },
     keys=("orderid", "userid"),
-    multiline=True,
 )
 
 RAW_CUSTOMERS = Table(
@@ -99,7 +98,6 @@ RAW_CUSTOMERS = Table(
         **_ADDRESS,
     },
     keys=("userid",),
-    multiline=True,
 )
 
 UPLOADS = Table(

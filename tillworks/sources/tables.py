@@ -1,6 +1,9 @@
 """Reading the declared tables from a data folder, as Parquet or as CSV exports."""
 
+import logging
 from collections.abc import Iterable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +14,13 @@ from tillworks.functions.delimited import HEADER_ALIASES
 from tillworks.functions.parsing import parse_as
 from tillworks.runtime import map_concurrently, materialize
 from tillworks.sources import files
-from tillworks.sources.csv import read_tolerant_csv
+from tillworks.sources.csv import HAS_OPEN_QUOTE, IS_TOO_LONG, read_tolerant_csv
+from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.schemas import RAW_CUSTOMERS, RAW_DETAILS, RAW_ORDERS, SALES, Table
 
 ROW_KEY = "row_key"
+MERGED_SALES = "merged_sales"
+EXPORTS = (RAW_DETAILS, RAW_ORDERS, RAW_CUSTOMERS)
 
 
 def require_columns(present: Iterable[str], required: Iterable[str], source: str) -> None:
@@ -55,21 +61,54 @@ def parquet_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table, *columns: str) -> DataFrame:
+class Reading(NamedTuple):
+    """A table's ``rows``, and the faults met in reading it from CSV."""
+
+    rows: DataFrame
+    skipped_rows: int = 0
+    rows_with_open_quote: int = 0
+
+
+def open_table(
+    spark: SparkSession, data_dir: str, table: Table, *columns: str, multiline: bool = False
+) -> Reading:
     """Read ``NAME.parquet``, or else ``NAME.csv``, in the table's declared schema.
 
-    Named ``columns`` must be present and are all that is returned. Without any, the table's keys
-    must be present and every declared column is returned.
+    The sales table may also be the one that merging exports keeps. Named ``columns`` must be
+    present and are all that is returned. Without any, the table's keys must be present and every
+    declared column is returned. ``multiline`` lets quotes in CSV hold line breaks.
     """
-    parquet, csv = parquet_path(data_dir, table), f"{data_dir}/{table.name}.csv"
-    if files.exists(spark, parquet):
-        stored = spark.read.parquet(parquet)
-    elif files.exists(spark, csv):
-        stored = read_tolerant_csv(spark, csv, table.multiline)
+    path, faults = source_path(spark, data_dir, table), ()
+    if path.endswith(".csv"):
+        stored, *faults = _read_csv(spark, path, multiline or table.multiline)
+    elif path.endswith(MERGED_SALES):
+        stored = KeyedTable(spark, path, table.keys).read()
     else:
-        raise InputError(f"{data_dir} holds neither {table.name}.parquet nor {table.name}.csv")
+        stored = spark.read.parquet(path)
     conformed = conform(stored, table, columns or table.keys)
-    return conformed.select(*columns) if columns else conformed
+    return Reading(conformed.select(*columns) if columns else conformed, *faults)
+
+
+def source_path(spark: SparkSession, data_dir: str, table: Table) -> str:
+    merged = [MERGED_SALES] if table == SALES else []
+    for name in (f"{table.name}.parquet", f"{table.name}.csv", *merged):
+        if files.exists(spark, f"{data_dir}/{name}"):
+            return f"{data_dir}/{name}"
+    raise InputError(f"{data_dir} holds neither {table.name}.parquet nor {table.name}.csv")
+
+
+def _read_csv(spark: SparkSession, path: str, multiline: bool) -> Reading:
+    """Parse once, however often the job reads the table, and warn of what was wrong."""
+    parsed = materialize(read_tolerant_csv(spark, path, multiline))
+    faults = parsed.agg(F.count_if(IS_TOO_LONG), F.count_if(HAS_OPEN_QUOTE)).first()
+    if any(faults):
+        message = "%s: %d over-long rows were skipped, and %d rows have an unpaired quote"
+        logging.getLogger(__name__).warning(message, path, *faults)
+    return Reading(parsed.where(~F.col(IS_TOO_LONG)), *faults)
+
+
+def read_table(spark: SparkSession, data_dir: str, table: Table, *columns: str) -> DataFrame:
+    return open_table(spark, data_dir, table, *columns).rows
 
 
 def read_sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -89,7 +128,12 @@ def read_keyed_sales(spark: SparkSession, data_dir: str, *columns: str) -> DataF
     return sales.withColumn(ROW_KEY, F.xxhash64(file, "_metadata.row_index"))
 
 
-def read_exports(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def open_exports(spark: SparkSession, data_dir: str, multiline: bool = False) -> list[Reading]:
     """The raw order details, orders and customers; fails if one or any of its keys is missing."""
-    exports = (RAW_DETAILS, RAW_ORDERS, RAW_CUSTOMERS)
-    return map_concurrently(spark, lambda table: read_table(spark, data_dir, table), exports)
+    return map_concurrently(
+        spark, partial(open_table, spark, data_dir, multiline=multiline), EXPORTS
+    )
+
+
+def read_exports(spark: SparkSession, data_dir: str, multiline: bool = False) -> list[DataFrame]:
+    return [export.rows for export in open_exports(spark, data_dir, multiline)]

@@ -1,20 +1,18 @@
 """Uploaded sales files, each with its own encoding, delimiter and header.
 
 Spark's CSV reader takes one dialect per scan. Here the dialect is a column, so that one scan reads
-any mixture. The input is a frame of ``file_id``, ``file_name`` and ``content``.
+any mixture. The input is a frame of ``file_id``, ``file_name``, ``content`` and ``is_ignored``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions import delimited
 from tillworks.functions.numeric import money_total
 from tillworks.functions.parsing import parse_as
 from tillworks.functions.text import is_blank, null_if_empty
-from tillworks.runtime import shuffle_width, summary_frame
-from tillworks.sources import files
-from tillworks.sources.schemas import SALES, UPLOADS
-from tillworks.sources.tables import read_table
+from tillworks.runtime import shuffle_width
+from tillworks.sources.schemas import SALES
 
 # A file that lacks any of these columns is refused.
 REQUIRED_HEADERS = ("ORDERID", "USERID", "DATE_", "AMOUNT", "UNITPRICE", "TOTALPRICE")
@@ -24,46 +22,9 @@ LOADED_COLUMNS = tuple(
     itemcode branch_id usergender city addresstext
     """.split()
 )
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 LINES_PER_CHUNK = 2000
 
-
-def upload_folder(spark: SparkSession, data_dir: str) -> str | None:
-    """The data folder's landing folder of loose files, if it has one."""
-    folder = f"{data_dir}/{UPLOADS.name}"
-    return folder if files.exists(spark, folder) else None
-
-
-def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files in the landing folder ``upload_files``, or else the table of that name."""
-    folder = upload_folder(spark, data_dir)
-    if folder is None:
-        return read_table(spark, data_dir, UPLOADS, *UPLOADS.columns)
-    scan = scan_folder(spark, folder)
-    # Spark plans one task for every few dozen files, however small they are.
-    return as_uploads(scan).coalesce(4 * shuffle_width(spark)).unionByName(empty_uploads(scan))
-
-
-def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(folder)
-
-
-def as_uploads(listed: DataFrame) -> DataFrame:
-    """Identify files: ``17_march.csv`` has the receipt number 17, other names are hashed."""
-    name = F.substring_index("path", "/", -1)
-    receipt = F.regexp_extract(name, r"^(-?\d+)_", 1).try_cast("bigint")
-    return listed.select(
-        F.coalesce(receipt, F.xxhash64(name)).alias("file_id"), name.alias("file_name"), "content"
-    )
-
-
-def empty_uploads(scan: DataFrame) -> DataFrame:
-    """A folder's files of no bytes, which are in Spark's listing but left out of every scan."""
-    listed = summary_frame(scan.sparkSession, zip(files.listed_files(scan)), "uri string")
-    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    everything = as_uploads(listed.select(path.alias("path"), F.lit(b"").alias("content")))
-    scanned = as_uploads(scan).coalesce(shuffle_width(scan.sparkSession))
-    return everything.join(scanned, "file_name", "left_anti").select(*UPLOADS.columns)
+_FILE = ("file_id", "file_name", "is_ignored")
 
 
 def profile_dialects(uploads: DataFrame) -> DataFrame:
@@ -92,7 +53,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     names = F.col("column_names")
     missing = F.array_except(F.lit(list(REQUIRED_HEADERS)), names)
     chunks = _chunks(uploads).select(
-        "file_id",
+        *_FILE,
         "delimiter",
         F.array_join(missing, ", ").alias("missing_columns"),
         F.array_size(names).alias("width"),
@@ -105,7 +66,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     surplus = F.array_size("fields") - F.col("width")
     texts = (F.get("fields", F.col("indexes")[slot]) for slot in range(len(LOADED_COLUMNS)))
     return records.select(
-        "file_id",
+        *_FILE,
         "missing_columns",
         F.when(surplus > 0, "skipped").when(surplus <= 0, "loaded").alias("outcome"),
         *(
@@ -120,10 +81,11 @@ def loaded_records(parsed: DataFrame) -> DataFrame:
 
 
 def upload_ledger(parsed: DataFrame) -> DataFrame:
-    """Per file: whether it was loaded or refused and why, its record counts and its revenue."""
+    """Per file: whether it was loaded, ignored or refused and why, its counts and its revenue."""
     loaded = F.col("outcome") == "loaded"
-    status = F.when(F.col("missing_columns") == "", "loaded").otherwise("refused")
-    return parsed.groupBy("file_id", status.alias("status"), "missing_columns").agg(
+    status = F.when(F.col("is_ignored"), "ignored").when(F.col("missing_columns") == "", "loaded")
+    status = status.otherwise("refused").alias("status")
+    return parsed.groupBy("file_id", "file_name", status, "missing_columns").agg(
         F.count_if(loaded).alias("loaded_records"),
         F.count_if(F.col("outcome") == "skipped").alias("skipped_records"),
         money_total(F.when(loaded, F.col("totalprice"))).alias("revenue"),
@@ -141,14 +103,14 @@ def _chunks(uploads: DataFrame) -> DataFrame:
     encoding = F.when(delimited.is_utf8(F.col("content")), "utf-8")
     return (
         uploads.select(
-            "file_id",
+            *_FILE,
             encoding.otherwise(delimited.LEGACY_ENCODING).alias("encoding"),
             F.filter(lines, lambda line: ~is_blank(line)).alias("lines"),
         )
         .withColumn("delimiter", delimited.header_delimiter(header))
         .withColumn("column_names", F.coalesce(names, F.array().cast("array<string>")))
         .select(
-            "file_id",
+            *_FILE,
             "encoding",
             "delimiter",
             "column_names",

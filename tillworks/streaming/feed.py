@@ -1,28 +1,30 @@
 """Reading the declared tables as streams, and storing what the streams yield exactly once."""
 
 import math
-import threading
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillworks.errors import InputError
-from tillworks.sources import files, uploads
+from tillworks.sources import files, landing
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.output import Output
 from tillworks.sources.schemas import UPLOADS, Table
-from tillworks.sources.tables import parquet_path, read_table, require_columns
+from tillworks.sources.tables import parquet_path, read_table, require_columns, source_path
 
 _FILES_PER_LIVE_BATCH = 1000
 _ROWS_PER_REPLAY_FILE = 100_000
 
-Settings = Mapping[str, str]
+_running: list[StreamingQuery] = []
 
-_settings_lock = threading.Lock()
+
+def running_streams() -> list[StreamingQuery]:
+    """The active streams. They have their own sessions, so ``spark.streams`` lacks them."""
+    return list(_running)
 
 
 @dataclass(frozen=True)
@@ -51,18 +53,28 @@ class Feed:
     """Where a streaming job reads, and where it keeps its progress.
 
     What has already arrived is taken in about ``batches`` micro-batches. The job then stops, to be
-    run again later with the same output folder, unless it is told to ``follow`` the input.
+    run again later with the same output folder, unless it is told to ``follow`` the input. The
+    stream gets a session of its own, so that its ``settings`` reach no other job.
     """
 
     data_dir: str
     output: Output
     batches: int = 3
     follow: bool = False
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def spark(self) -> SparkSession:
         return self.output.spark
 
+    @cached_property
+    def _session(self) -> SparkSession:
+        session = self.spark.newSession()
+        for name, value in (self.spark.conf.getAll | dict(self.settings)).items():
+            if session.conf.get(name, None) != value:
+                session.conf.set(name, value)
+        return session
+
     def rows(self, table: Table, *columns: str) -> DataFrame:
         """The rows of a table, or only some of its columns, in the declared schema.
 
@@ -76,33 +88,27 @@ class Feed:
                 raise InputError(f"{folder} must be a folder to be followed")
             folder = self._copy_for_replay(table, columns)
         waiting = self.spark.read.schema(schema).parquet(folder)
-        if files.listed_files(waiting):
+        if files.file_count(waiting):
             stored_columns = map(str.lower, self.spark.read.parquet(folder).columns)
             require_columns(stored_columns, columns or table.keys, table.name)
-        reader = self.spark.readStream.option("maxFilesPerTrigger", self._files_per_batch(waiting))
-        return reader.schema(schema).parquet(folder).select(schema.names)
+        return self._reader(waiting).schema(schema).parquet(folder).select(schema.names)
 
-    def uploads(self) -> DataFrame:
+    def uploads(self, folder: landing.LandingFolder | None) -> DataFrame:
         """Uploaded files, from the landing folder if there is one and else from their table."""
-        folder = uploads.upload_folder(self.spark, self.data_dir)
         if folder is None:
-            return self.rows(UPLOADS)
-        waiting = uploads.scan_folder(self.spark, folder)
-        return uploads.as_uploads(
-            self.spark.readStream.format("binaryFile")
-            .schema(uploads.BINARY_FILE_SCHEMA)
-            .option("maxFilesPerTrigger", self._files_per_batch(waiting))
-            .load(folder)
-        )
-
-    def run(self, name: str, writer: DataStreamWriter, settings: Settings | None = None) -> None:
-        """Run a stream from where its last run stopped, with Spark settings of its own."""
+            return landing.from_table(self.rows(UPLOADS))
+        reader = self._reader(folder.scan()).format("binaryFile").schema(landing.BINARY_FILE_SCHEMA)
+        return folder.identified(reader.load(folder.path))
+
+    def run(self, name: str, writer: DataStreamWriter) -> None:
+        """Run a stream from where its last run stopped."""
         trigger = {"processingTime": "10 seconds"} if self.follow else {"availableNow": True}
         writer.option("checkpointLocation", self.output.path(f"progress/{name}")).trigger(**trigger)
-        # A stream copies the session's settings when it starts.
-        with _overridden(self.spark, settings or {}):
-            query = writer.start()
-        query.awaitTermination()
+        _running.append(query := writer.start())
+        try:
+            query.awaitTermination()
+        finally:
+            _running.remove(query)
 
     def append(self, name: str, stream: DataFrame) -> DataFrame:
         """Append a stream to a Parquet table exactly once, and return that table."""
@@ -110,18 +116,18 @@ class Feed:
         self.run(name, stream.writeStream.format("parquet").option("path", path))
         return self.spark.read.schema(stream.schema).parquet(path)
 
-    def upsert(self, name: str, totals: DataFrame, key: list[str], settings: Settings) -> DataFrame:
+    def upsert(self, name: str, totals: DataFrame, key: list[str]) -> DataFrame:
         """Keep a streaming aggregate's rows current in a keyed table, and return that table."""
         table = KeyedTable(self.spark, self.output.path(name), key)
-        self.run(name, totals.writeStream.outputMode("update").foreachBatch(table.upsert), settings)
+        self.run(name, totals.writeStream.outputMode("update").foreachBatch(table.upsert))
         return table.read() if table.exists() else self.spark.createDataFrame([], totals.schema)
 
     def _copy_for_replay(self, table: Table, columns: Sequence[str]) -> str:
         folder = self.output.path(f"replay/{table.name}")
         marker = f"{folder}/_complete.json"
-        stored = read_table(self.spark, self.data_dir, table, *columns)
-        source = [files.signature(self.spark, uri) for uri in sorted(files.listed_files(stored))]
+        source = files.signature(self.spark, source_path(self.spark, self.data_dir, table))
         if not files.exists(self.spark, marker):
+            stored = read_table(self.spark, self.data_dir, table, *columns)
             rows = stored.count()
             parts = self.batches * (rows // (self.batches * _ROWS_PER_REPLAY_FILE) + 1)
             writer = stored.write.option("maxRecordsPerFile", math.ceil(rows / parts))
@@ -131,25 +137,7 @@ class Feed:
             raise InputError(f"{table.name} has changed since its replay; use a new output folder")
         return folder
 
-    def _files_per_batch(self, waiting: DataFrame) -> int:
-        backlog = math.ceil(len(files.listed_files(waiting)) / self.batches)
-        return max(backlog, _FILES_PER_LIVE_BATCH if self.follow else 1)
-
-
-@contextmanager
-def _overridden(spark: SparkSession, settings: Settings) -> Iterator[None]:
-    with _settings_lock:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            _configure(spark, settings)
-            yield
-        finally:
-            _configure(spark, before)
-
-
-def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
-    for name, value in settings.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    def _reader(self, waiting: DataFrame) -> DataStreamReader:
+        backlog = math.ceil(files.file_count(waiting) / self.batches)
+        per_batch = max(backlog, _FILES_PER_LIVE_BATCH if self.follow else 1)
+        return self._session.readStream.option("maxFilesPerTrigger", per_batch)

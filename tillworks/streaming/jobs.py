@@ -10,10 +10,12 @@ from pyspark.sql.types import StructType
 
 from tillworks.ml.store import ModelStore
 from tillworks.operators import customers, sales
+from tillworks.operators.joins import Counted
 from tillworks.operators.metrics import exceeds_threshold
 from tillworks.plans.profitability import LOGISTIC_MODEL, request_model
 from tillworks.runtime import cached, checkpoint
 from tillworks.sources import uploads
+from tillworks.sources.landing import LandingFolder
 from tillworks.sources.output import Output
 from tillworks.sources.schemas import (
     RAW_CUSTOMERS,
@@ -22,7 +24,7 @@ from tillworks.sources.schemas import (
     SALES,
     SCORING_REQUESTS,
 )
-from tillworks.sources.tables import read_table
+from tillworks.sources.tables import open_table
 from tillworks.streaming import aggregates
 from tillworks.streaming.feed import BatchTable, Feed
 
@@ -38,12 +40,17 @@ def stream_sales_ingest(
     output_dir: str | None = None,
     batches: int = 3,
     follow: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
     """Clean raw order lines as they arrive, add their order and customer, and append them."""
-    orders, people = (read_table(spark, data_dir, table) for table in (RAW_ORDERS, RAW_CUSTOMERS))
+    orders, people = (
+        open_table(spark, data_dir, table, multiline=multiline).rows
+        for table in (RAW_ORDERS, RAW_CUSTOMERS)
+    )
     feed = Feed(data_dir, Output.open(spark, output_dir, data_dir), batches, follow)
-    # Joined and cleaned once rather than in every batch. As a table, its size is known to Spark.
-    headers = feed.output.table("order_headers", sales.order_headers(orders, people))
+    # Joined, cleaned and counted once rather than in every batch.
+    stored = feed.output.table("order_headers", sales.order_headers(orders, people))
+    headers = Counted.by(stored, ["orderid"])
     table = BatchTable(feed.output, SALES.name)
 
     def append(lines: DataFrame, batch: int) -> None:
@@ -60,9 +67,11 @@ def stream_uploaded_files(
     output_dir: str | None = None,
     batches: int = 3,
     follow: bool = False,
+    numbered: bool = False,
 ) -> DataFrame:
     """Load each newly uploaded file once, and keep a ledger of what was accepted or refused."""
     feed = Feed(data_dir, Output.open(spark, output_dir, data_dir), batches, follow)
+    folder = LandingFolder.of(spark, data_dir, numbered)
     records = BatchTable(feed.output, "uploaded_sales")
     ledger = BatchTable(feed.output, "upload_ledger")
 
@@ -71,10 +80,18 @@ def stream_uploaded_files(
             records.write(uploads.loaded_records(parsed), batch)
             ledger.write(uploads.upload_ledger(parsed), batch)
 
-    feed.run("uploads", feed.uploads().writeStream.foreachBatch(load))
-    if folder := uploads.upload_folder(spark, data_dir):
-        # A stream never sees files of no bytes, so they are entered from the folder's listing.
-        load(uploads.empty_uploads(uploads.scan_folder(spark, folder)), batch=-1)
+    def load_unscanned() -> None:
+        # A stream never sees empty or hidden files, so they are entered from the folder's listing.
+        if folder:
+            load(folder.unscanned(folder.scan()), batch=-1)
+
+    def take_up(new_files: DataFrame, batch: int) -> None:
+        load(new_files, batch)
+        if follow:
+            load_unscanned()
+
+    feed.run("uploads", feed.uploads(folder).writeStream.foreachBatch(take_up))
+    load_unscanned()
     return ledger.read(StructType.fromDDL(_LEDGER_SCHEMA))
 
 
@@ -86,10 +103,10 @@ def stream_monthly_revenue(
     follow: bool = False,
 ) -> DataFrame:
     """Keep each region's monthly revenue current as sales lines arrive, however late."""
-    feed = Feed(data_dir, Output.open(spark, output_dir, data_dir), batches, follow)
+    output = Output.open(spark, output_dir, data_dir)
+    feed = Feed(data_dir, output, batches, follow, aggregates.REGIONAL_MONTHS_STATE)
     totals = aggregates.regional_months(feed.rows(SALES, "region", "date_", "totalprice"))
-    key = ["region", "month_start"]
-    return feed.upsert("monthly_revenue", totals, key, aggregates.REGIONAL_MONTHS_STATE)
+    return feed.upsert("monthly_revenue", totals, ["region", "month_start"])
 
 
 def stream_customer_rfm(
@@ -103,10 +120,11 @@ def stream_customer_rfm(
 
     Recency changes for everyone with each new day, so it is derived on reading and not stored.
     """
-    feed = Feed(data_dir, Output.open(spark, output_dir, data_dir), batches, follow)
+    output = Output.open(spark, output_dir, data_dir)
+    feed = Feed(data_dir, output, batches, follow, aggregates.CUSTOMER_ACTIVITY_STATE)
     lines = feed.rows(SALES, "userid", "orderid", "date_", "totalprice")
     activity = aggregates.customer_activity(lines)
-    stored = feed.upsert("customer_rfm", activity, ["account"], aggregates.CUSTOMER_ACTIVITY_STATE)
+    stored = feed.upsert("customer_rfm", activity, ["account"])
     return customers.with_inactivity(checkpoint(stored.select("account.userid", "*")))
 
 
