@@ -1,10 +1,13 @@
 """Counting bulk orders by class of product gives exactly what counting every pair does."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, read_rows, write_sales
+from tillworks.operators import baskets, joins
 from tillworks.operators.baskets import item_cooccurrence
 from tillworks.plans.baskets_sql import ITEM_COOCCURRENCE
+from tillworks.sources.schemas import SALES
 from tillworks.sources.tables import read_sales
 
 
@@ -23,3 +26,25 @@ def test_an_order_of_a_whole_large_catalogue_is_not_paired(spark):
         (2, "29999", 2),
         (3, "00000", 1),
     ]
+
+
+def test_pairs_stay_spread_when_one_order_holds_the_whole_catalogue(
+    spark, small, tmp_path, shuffled_joins, monkeypatch
+):
+    lines = [
+        {name: row[name] for name in ("orderid", "itemcode")} for row in read_rows(small, SALES)
+    ]
+    catalogue = [{"orderid": -1, "itemcode": code} for code in {line["itemcode"] for line in lines}]
+    data, joined = write_sales(tmp_path, lines + catalogue), []
+
+    def watched_look_up(*arguments):
+        joined.append(joins.look_up(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(baskets, "look_up", watched_look_up)
+    assert_matches_sql(item_cooccurrence(read_sales(spark, data)), ITEM_COOCCURRENCE, data)
+    (pairs,) = joined
+    per_task = [
+        row[1] for row in pairs.groupBy(F.spark_partition_id()).agg(F.count("bulk")).collect()
+    ]
+    assert max(per_task) < sum(per_task) / 3

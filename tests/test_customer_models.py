@@ -174,7 +174,7 @@ def test_value_model_beats_a_constant(run):
     assert roc_auc(test.clv_capped > 0, test.predicted_log) >= 0.6
 
 
-@after_running(retention.customer_outlook_report, "large", tree_share=0.1)
+@after_running(retention.customer_outlook_report, "large")
 def test_outlook_ranks_every_customer_and_stores_its_reports(run):
     ranked = run.rows.sort_values(
         ["predicted_clv", "churn_prob", "userid"], ascending=[False, False, True]
@@ -196,3 +196,25 @@ def test_recency_gives_inactivity_away_but_spend_still_hints_at_it(run):
     test = held_out(scored, 0.2)
     for model, least_auc in {"logistic": 0.95, "forest": 0.95, "blind": 0.62}.items():
         assert roc_auc(test.churn, test[f"{model}_prob"]) >= least_auc
+
+
+@after_running(retention.predicted_value_by_risk, "medium")
+def test_customers_at_risk_are_expected_to_spend_less(run):
+    boxes = run.rows.set_index("churn_risk")
+    assert boxes.value_count["high"] / boxes.value_count.sum() == pytest.approx(0.25, abs=0.02)
+    assert boxes["median"]["high"] < boxes["median"]["stable"]
+
+
+@after_running(retention.segment_score_grid, "medium")
+def test_likely_buyers_are_unlikely_to_leave_in_the_score_grid(run):
+    grid = run.rows
+    assert grid.segment.nunique() == 4 and grid.mean_purchase_prob.corr(grid.mean_churn_prob) < -0.3
+    assert (grid.mean_churn_prob - grid.churn_from).between(-1e-9, 0.05 + 1e-9).all()
+
+
+@after_running(retention.score_density_curves, "medium")
+def test_each_score_has_a_density_over_its_own_range(run):
+    curves = dict(iter(run.rows.sort_values("point_no").groupby("score")))
+    assert curves.keys() == {"purchase_prob", "churn_prob", "predicted_clv"}
+    for curve in curves.values():
+        assert len(curve) == 200 and 0.5 < np.trapezoid(curve.density, curve.grid_value) < 1

@@ -7,12 +7,12 @@ import pandas as pd
 import pytest
 
 from tests.support import roc_auc, to_pandas
-from tillworks.errors import InputError, ModelNotFoundError
+from tillworks.errors import ConvergenceError, InputError, ModelNotFoundError
 from tillworks.ml import selection, tuning
 from tillworks.ml.adaboost import AdaBoost
 from tillworks.ml.base import Constant, Examples, Learner, Predictor
 from tillworks.ml.bayes import NaiveBayes
-from tillworks.ml.encoding import FeatureEncoder, Scale, columns_by_kind
+from tillworks.ml.encoding import FeatureEncoder, Scale
 from tillworks.ml.knn import Neighbours
 from tillworks.ml.layout import Layout
 from tillworks.ml.linear import Logistic
@@ -51,7 +51,7 @@ def rows(spark):
 @pytest.fixture(scope="module")
 def holdout(rows):
     def fit_encoder(train):
-        return FeatureEncoder.fit(train, *columns_by_kind(train, exclude=["id", "label"]))
+        return FeatureEncoder.fit(train, ["x", "y"], ["shop"])
 
     return selection.Holdout.of(rows.where("id < 900"), rows.where("id >= 900"), "id", fit_encoder)
 
@@ -62,7 +62,7 @@ def holdout(rows):
         (Logistic("balanced"), 0.8),
         (NaiveBayes(), 0.8),
         (AdaBoost(trees=10), 0.85),
-        (Forest(trees=10, depth=6, leaf_share=0.01, class_weight="balanced"), 0.93),
+        (Forest(trees=10, depth=6, class_weight="balanced"), 0.93),
         (Boosting(trees=4, depth=4, class_weight="positives"), 0.93),
         (Neighbours(weighting="distance"), 0.95),
         (KernelSvm(), 0.97),
@@ -88,13 +88,9 @@ def test_one_class_gives_that_class(rows):
     assert Forest().fit(examples) == Logistic().fit(examples) == Constant(1.0)
 
 
-def test_combined_examples_keep_each_weight_but_no_heavy_row(spark):
-    rows = spark.range(9000).selectExpr("id", "if(id < 6000, 0, id % 7) AS x", "id % 2 AS label")
-    examples = Examples.of(rows, Layout(["x"]), "id")
-    before, after = (to_pandas(one.rows) for one in (examples, examples.combined(fewest_rows=100)))
-    totals = [frame.groupby(["x", "label"]).weight.sum().to_dict() for frame in (before, after)]
-    assert totals[1] == pytest.approx(totals[0])
-    assert len(after) <= 114 and after.weight.max() <= 90 and after.id.is_unique
+def test_an_svm_that_does_not_settle_is_an_error(holdout):
+    with pytest.raises(ConvergenceError):
+        KernelSvm(max_iterations=3).fit(holdout.examples)
 
 
 def test_boosting_stumps_ends_after_a_perfect_one_or_before_a_useless_one(spark):

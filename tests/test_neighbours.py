@@ -6,11 +6,14 @@ import numpy as np
 import pytest
 
 from tests.support import assert_matches_sql, sql_frame, to_pandas, write_sales
+from tillworks.ml.base import Examples
+from tillworks.ml.encoding import FeatureEncoder
+from tillworks.ml.layout import Layout
 from tillworks.operators import neighbours
-from tillworks.operators.cells import Cells, Metric, Router
-from tillworks.plans import profitability
+from tillworks.operators.cells import Metric
+from tillworks.plans import line_models, order_models, profitability
 from tillworks.plans.profitability_sql import NEIGHBOUR_SETTINGS, REQUEST_VOTES
-from tillworks.runtime import summary_frame
+from tillworks.runtime import checkpoint, summary_frame
 
 K = 5
 
@@ -39,8 +42,8 @@ def brute_force(queries, known, scales) -> dict[tuple, list[int]]:
 
 
 def test_search_is_exact_with_ties_copies_outliers_and_split_cells(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "_QUERIES_PER_TILE", 40)
-    monkeypatch.setattr(neighbours, "_POINTS_PER_TILE", 60)
+    monkeypatch.setattr(neighbours, "_QUERIES_PER_COPY", 10)
+    monkeypatch.setattr(neighbours, "_MAX_BROADCAST_CELLS", 1)
     chance = np.random.default_rng(2)
     known = np.vstack([np.ones((1500, 3)), chance.lognormal(2, 1, (3000, 3)).round()])
     chance.shuffle(known)
@@ -53,7 +56,7 @@ def test_search_is_exact_with_ties_copies_outliers_and_split_cells(spark, monkey
 def test_search_is_exact_with_categories(spark):
     chance = np.random.default_rng(4)
     points = np.hstack([chance.normal(0, 3, (900, 2)), chance.integers(0, 4, (900, 2))])
-    found = search(spark, points[:100], points[100:], Metric((1.0, 1.0)), points_per_cell=64)
+    found = search(spark, points[:100], points[100:], Metric((1.0, 1.0), 2), points_per_cell=64)
     assert found == brute_force(points[:100], points[100:], (1.0, 1.0))
 
 
@@ -62,17 +65,57 @@ def test_fewer_known_points_than_neighbours(spark):
     assert found == {(0.0,): [1, 0]}
 
 
-def test_cells_visited_per_query_do_not_grow_with_the_data():
-    chance, metric = np.random.default_rng(6), Metric((1.0, 1.0, 1.0))
-    queries = np.vstack([chance.lognormal(size=(1000, 3)), 1e6 * np.eye(3)])
-    for depth in (6, 11):
-        sample = chance.lognormal(size=(32 * 2**depth, 3))
-        cells = Cells.fit(sample, metric, depth)
-        homes = cells.home(sample)
-        members = (sample[homes == cell] for cell in range(cells.count))
-        extents = {n: (len(rows), rows.min(0), rows.max(0)) for n, rows in enumerate(members)}
-        rows, _ = Router(cells, metric, sample, extents, K).visits(queries, neighbours.EXACT)
-        assert np.bincount(rows).mean() < 4 and np.bincount(rows).max() < 16
+@pytest.mark.parametrize("points", [2_000, 64_000])
+def test_cells_and_visits_per_query_do_not_grow_with_the_data(spark, points):
+    cube = spark.range(points).selectExpr(
+        "id", "0D AS label", "array(rand(1), rand(2), rand(3)) point"
+    )
+    index = neighbours.CellIndex(cube, Metric((1.0, 1.0, 1.0)), K, points_per_cell=64)
+    sizes = to_pandas(index.known.groupBy("cell").count())["count"]
+    assert sizes.sum() == points and sizes.max() <= 128
+    holds_k_points = (K / points * 3 / 4 / np.pi) ** (2 / 3)
+    asking = cube.where("id < 500").selectExpr(
+        "point", "xxhash64(0) cell", f"{holds_k_points}D radius"
+    )
+    visits = to_pandas(index.route(asking).groupBy("point").count())["count"]
+    assert visits.mean() < 4 and visits.max() < 16
+
+
+@pytest.mark.parametrize("data", ["medium", "large"])
+@pytest.mark.parametrize("grain", ["lines", "orders"])
+def test_the_models_of_lines_and_orders_get_their_true_neighbours(spark, request, data, grain):
+    data_dir = request.getfixturevalue(data)
+    if grain == "lines":
+        rows = line_models.encode_line_features(spark, data_dir)
+        learner = line_models.DETAILED_LEARNERS["knn"]
+    else:
+        orders, learner = order_models.order_features(spark, data_dir), order_models.NEIGHBOURS
+        encoder = FeatureEncoder.fit(orders, order_models.ORDER_FEATURES, fill="zero")
+        rows = encoder.transform(orders)
+    numbers, slots = (
+        [name for name in rows.columns if name.endswith(end)] for end in ("_z", "_slot")
+    )
+    rows = checkpoint(
+        rows.selectExpr(
+            *numbers,
+            *slots,
+            "monotonically_increasing_id() id",
+            "pmod(monotonically_increasing_id(), 2) label",
+        )
+    )
+    asked, known = rows.where("id < 100"), rows.where("id >= 100")
+    model = learner.fit(Examples.of(known, Layout(numbers, dict.fromkeys(slots, ())), "id"))
+    found, others = to_pandas(model.with_neighbours(asked)), to_pandas(known)
+    other_numbers, other_slots = others[numbers].to_numpy(), others[slots].to_numpy()
+    for own_numbers, own_slots, nearest in zip(
+        found[numbers].to_numpy(), found[slots].to_numpy(), found.neighbours, strict=True
+    ):
+        squared = np.square(other_numbers - own_numbers).sum(1)
+        squared += 2 * (other_slots != own_slots).sum(1)
+        assert [one["distance"] ** 2 for one in nearest] == pytest.approx(
+            np.sort(squared)[: learner.k]
+        )
+    assert len(found) == 100
 
 
 def test_approximate_search_finds_nearly_all_true_neighbours(spark, large):

@@ -1,9 +1,9 @@
 """What all learners share: training examples in, a predictor that adds a score column out."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from typing import ClassVar, Literal, Self
+from typing import Literal, Self
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,8 +43,7 @@ class Examples:
     ) -> Self:
         """Checkpoint the rows in a fixed order and in partitions sized for iterative fitting.
 
-        Spark ML draws its bootstrap samples by position, so this makes a fit repeatable and lets
-        it survive a lost executor with the same samples.
+        Sums then add up in the same order in every run, and a lost executor loses no rows.
         """
         rows = frame.select(
             (F.col(key) if isinstance(key, str) else key).alias("id"),
@@ -69,36 +68,25 @@ class Examples:
         """The same examples with only some of their features."""
         return replace(self, layout=layout)
 
+    @property
+    def constant(self) -> "Constant | None":
+        """All that there is to learn if the examples do not have two different labels."""
+        lowest, highest = self.label_range
+        return Constant(lowest) if lowest == highest else None
+
+    def class_weights(self, class_weight: ClassWeight) -> tuple[float, float]:
+        """The weights of label 0 and label 1, which both occur."""
+        negatives, positives = self.class_sizes.values()
+        if class_weight == "balanced":
+            return self.count / (2 * negatives), self.count / (2 * positives)
+        return 1.0, negatives / positives if class_weight == "positives" else 1.0
+
     def weighted(self, class_weight: ClassWeight) -> Self:
         """The same examples with their weights multiplied by class weights."""
-        if class_weight == "none":
-            return self
-        scheme = weights.balanced_weight if class_weight == "balanced" else weights.positive_weight
-        weight = F.col("weight") * scheme("label", self.class_sizes)
+        negative, positive = self.class_weights(class_weight)
+        weight = F.col("weight") * F.when(F.col("label") == 1, positive).otherwise(negative)
         return replace(self, rows=self.rows.withColumn("weight", weight))
 
-    def combined(self, fewest_rows: int = 200_000) -> Self:
-        """The same examples with equal rows merged into fewer that share their total weight.
-
-        With a few coarse features, this leaves a number of rows that no longer grows with the data.
-        No merged row stands for more than one in ``fewest_rows`` examples: a forest bootstraps
-        whole rows, and would take the luck of a few heavy ones for a signal.
-        """
-        if self.count <= fewest_rows:
-            return self
-        groups = self.rows.groupBy("label", *self.layout.columns).agg(
-            F.min("id").alias("id"),
-            F.sum("weight").alias("weight"),
-            F.ceil(F.count("*") / self.count * fewest_rows).alias("parts"),
-        )
-        merged = checkpoint(
-            groups.withColumn("part", F.explode(F.sequence(F.lit(1), "parts")))
-            .withColumn("id", F.xxhash64("id", "part"))
-            .withColumn("weight", F.col("weight") / F.col("parts"))
-            .select(self.rows.columns)
-        )
-        return replace(self, rows=_pinned(merged, merged.count()))
-
     def for_passes(self, values_per_row: int) -> DataFrame:
         """The rows in no more tasks than are worth starting again for every pass of a fit."""
         return self.rows.coalesce(self.count * values_per_row // _FEWEST_VALUES_PER_TASK + 1)
@@ -144,34 +132,17 @@ class Constant(Predictor):
 class Learner(ABC):
     """A kind of model with its settings."""
 
-    # Whether it honours the examples' weights, and so can learn from combined ones.
-    uses_weights: ClassVar[bool] = True
-
     def fit(self, examples: Examples) -> Predictor:
-        lowest, highest = examples.label_range
-        return Constant(lowest) if lowest == highest else self._fit(examples)
+        return examples.constant or self._fit(examples)
+
+    def fit_each(self, data: Sequence[Examples]) -> list[Predictor]:
+        """A model of each set of examples, fitted side by side."""
+        return map_concurrently(data[0].spark, self.fit, data)
 
     @abstractmethod
     def _fit(self, examples: Examples) -> Predictor:
         """Fit on examples that have at least two different labels."""
 
-    def scaled(self, tree_share: float) -> Self:
-        """The same learner with that share of its trees, if it is an ensemble."""
-        return self
-
-
-class Ensemble(Learner):
-    """A learner whose size is its number of ``trees``."""
-
-    trees: int
-
-    def scaled(self, tree_share: float) -> Self:
-        return replace(self, trees=share_of_trees(self.trees, tree_share))
-
-
-def share_of_trees(trees: int, share: float) -> int:
-    return max(round(trees * share), 1)
-
 
 def fit_all(learners: Mapping[str, Learner], examples: Examples) -> dict[str, Predictor]:
     """Fit several learners on the same examples, side by side."""

@@ -6,7 +6,6 @@ from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
 
 from tillworks.ml.layout import Layout
 from tillworks.operators.quantiles import quantiles
@@ -151,13 +150,6 @@ class FeatureEncoder:
         return frame.withColumns(standardised)
 
 
-def columns_by_kind(frame: DataFrame, exclude: Sequence[str] = ()) -> tuple[list[str], list[str]]:
-    """A frame's numeric and its text columns, without the ids and labels in ``exclude``."""
-    fields = [field for field in frame.schema if field.name not in exclude]
-    numbers = [field.name for field in fields if isinstance(field.dataType, NumericType)]
-    return numbers, [field.name for field in fields if isinstance(field.dataType, StringType)]
-
-
 def _filled(value: Column, fill: float | None) -> Column:
     value = value.cast("double")
     return value if fill is None else F.coalesce(value, F.lit(fill))

@@ -9,14 +9,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.numeric import constant_array
-
 FEATURES = "_features"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Numeric columns without gaps, and slot columns with the slots that get an indicator."""
+    """Numeric columns without gaps, and slot columns with their ranges of indicator slots."""
 
     numbers: Sequence[str]
     indicators: Mapping[str, Sequence[int]] = field(default_factory=dict)
@@ -57,11 +55,8 @@ def _sized(vector: Column, name: str, size: int) -> Column:
 
 
 def _index(column: str, slots: Sequence[int], name: str) -> Column:
-    """The slot's place among ascending ``slots``. Others get one more, which the encoder drops."""
+    """The slot's place in a range of ``slots``. Others get one more, which the encoder drops."""
     slot = F.col(column)
-    if slots[-1] - slots[0] + 1 == len(slots):
-        place = F.when(slot.between(slots[0], slots[-1]), slot - slots[0])
-    else:
-        place = F.nullif(F.array_position(constant_array(slots, "int"), slot), F.lit(0)) - 1
+    place = F.when(slot.between(slots[0], slots[-1]), slot - slots[0])
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(slots) + 1}}
     return F.coalesce(place, F.lit(len(slots))).alias(name, metadata=nominal)

@@ -1,155 +1,233 @@
-"""Decision trees, forests and boosted trees, grown by Spark ML.
+"""Decision trees, forests and boosted trees.
 
-Trees always have a depth limit, so that a model's size does not grow with the data.
+They see every indicator, however rare, and grow to any depth. ``tree_growth`` says how.
 """
 
+import io
 import math
+from abc import abstractmethod
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from typing import Self
+from typing import ClassVar, Self
 
-from pyspark.ml import Estimator, Model, classification, regression
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.ml.base import ClassWeight, Ensemble, Examples, Learner, Predictor
-from tillworks.ml.layout import FEATURES, Layout
+from tillworks.ml.base import ClassWeight, Examples, Learner, Predictor
+from tillworks.ml.tree_growth import Recipe, grow
+from tillworks.ml.tree_nodes import Cells, sides
 from tillworks.operators.splitting import SEED
-from tillworks.runtime import collect_summary
+from tillworks.runtime import map_concurrently, ship_library
 from tillworks.sources import files
 
-# The deepest tree that Spark grows.
-MAX_DEPTH = 30
+_VISITS_AT_ONCE = 200_000
+_NODES_PER_FILE = 250_000
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TreeModel(Predictor):
-    """A Spark ML tree model with the layout of its feature vector."""
+    """Trees whose values are averaged, or if they are boosted, added to ``start``."""
 
-    model: Model
-    layout: Layout
+    cells: Cells
+    nodes: np.ndarray
+    is_boosted: bool
+    is_classifier: bool
+    start: float
+
+    @property
+    def trees(self) -> int:
+        return int((self.nodes["depth"] == 0).sum())
 
     def score(self, frame: DataFrame, output: str) -> DataFrame:
-        scored = self.model.transform(self.layout.with_vector(frame))
-        score = F.col("_score")
-        if self.model.hasParam("probabilityCol"):
-            score = vector_to_array(score)[1]
-        return scored.withColumn(output, score).drop(FEATURES, "_score")
+        ship_library(frame.sparkSession)
+        shared = frame.sparkSession.sparkContext.broadcast(self)
+
+        @F.arrow_udf("double")
+        def tree_score(*columns: pa.Array) -> pa.Array:
+            return pa.array(shared.value.predict(shared.value.cells.of(columns)))
+
+        return frame.withColumn(output, tree_score(*self.cells.columns))
+
+    def predict(self, cells: np.ndarray) -> np.ndarray:
+        """The scores of rows, given their cells. A tree that drew no row has no say."""
+        nodes, count = self.nodes, cells.shape[1]
+        roots, totals = np.flatnonzero((nodes["depth"] == 0) & (nodes["rows"] > 0)), np.zeros(count)
+        for some in np.array_split(roots, len(roots) * count // _VISITS_AT_ONCE + 1):
+            at, rows = np.repeat(some, count), np.tile(np.arange(count), len(some))
+            while len(at):
+                side = sides(nodes, at, cells, rows)
+                following = nodes["next"][at, side]
+                ends, goes_on = np.flatnonzero(following < 0), following >= 0
+                totals += np.bincount(rows[ends], nodes["value"][at[ends], side[ends]], count)
+                at, rows = following[goes_on].astype(np.intp), rows[goes_on]
+        if self.is_boosted:
+            margins = self.start + totals
+            return 0.5 + 0.5 * np.tanh(margins / 2) if self.is_classifier else margins
+        means = totals / max(len(roots), 1)
+        return means.clip(0, 1).round(7) if self.is_classifier else means
+
+    def cut_back(self, trees: int, depth: int | None = None, split_rows: int = 0) -> Self:
+        """The first trees, without the splits that a depth or a least size would have prevented."""
+        is_kept = self.nodes["tree"] < trees
+        nodes = self.nodes[is_kept]
+        nodes["next"] = np.where(nodes["next"] < 0, -1, (is_kept.cumsum() - 1)[nodes["next"]])
+        is_leaf = (nodes["depth"] >= (depth or math.inf)) | (nodes["rows"] < split_rows)
+        nodes["next"][is_leaf], nodes["gain"][is_leaf] = -1, 0
+        nodes["value"][is_leaf] = nodes["own"][is_leaf, None]
+        return replace(self, nodes=nodes)
 
     def slot_importances(self) -> dict[int, float]:
-        """Each feature slot's share of the decrease in impurity."""
-        importances = self.model.featureImportances.toArray().tolist()
-        return dict(zip(self.layout.slots, importances, strict=True))
+        """Each feature slot's share of the decrease in impurity; all 0 if no tree splits."""
+        splits, slots = self.nodes[self.nodes["gain"] > 0], self.cells.slot_of
+        gains = np.bincount(slots[splits["high"]], splits["gain"], slots.max() + 1)
+        return dict(enumerate((gains / (gains.sum() or 1)).tolist()))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.model.write().session(spark).save(f"{folder}/model")
-        parameters = {"model": type(self.model).__name__, "layout": asdict(self.layout)}
-        files.write_json(spark, f"{folder}/parameters.json", parameters)
+        for number, start in enumerate(range(0, len(self.nodes), _NODES_PER_FILE)):
+            np.save(content := io.BytesIO(), self.nodes[start : start + _NODES_PER_FILE])
+            files.write_bytes(spark, f"{folder}/nodes-{number:05d}.npy", content.getvalue())
+        parameters = {
+            name: getattr(self, name) for name in ("is_boosted", "is_classifier", "start")
+        }
+        files.write_json(spark, f"{folder}/parameters.json", parameters | asdict(self.cells))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         parameters = files.read_json(spark, f"{folder}/parameters.json")
-        module = classification if hasattr(classification, parameters["model"]) else regression
-        reader = getattr(module, parameters["model"]).read().session(spark)
-        return cls(reader.load(f"{folder}/model"), Layout(**parameters["layout"]))
+        parts = (files.read_bytes(spark, path) for path in files.glob(spark, folder, "nodes-*.npy"))
+        nodes = np.concatenate([np.load(io.BytesIO(part)) for part in parts])
+        return cls(Cells(parameters.pop("edges"), parameters.pop("slots")), nodes, **parameters)
 
 
 @dataclass(frozen=True, kw_only=True)
-class _Trees(Learner):
-    """Settings of all tree models. A leaf holds ``leaf_rows`` and ``leaf_share`` of the rows."""
+class Trees(Learner):
+    """Settings of all tree models. A ``depth`` of None or 0 is unlimited.
+
+    A leaf holds at least ``leaf_rows`` different rows.
+    """
 
-    depth: int = 8
+    trees: int = 100
+    depth: int | None = None
     leaf_rows: int = 1
-    leaf_share: float = 0.0
     class_weight: ClassWeight = "none"
     seed: int = SEED
 
-    def _grow(self, estimator: Estimator, examples: Examples, trees_per_pass: int = 1) -> TreeModel:
-        leaf_rows = max(self.leaf_rows, math.ceil(self.leaf_share * examples.count))
-        estimator.setParams(maxDepth=self.depth, minInstancesPerNode=leaf_rows, seed=self.seed)
-        if estimator.hasParam("probabilityCol"):
-            estimator.setRawPredictionCol("").setPredictionCol("").setProbabilityCol("_score")
-        else:
-            estimator.setPredictionCol("_score")
-        examples = examples.seeing(_splittable(examples, leaf_rows)).weighted(self.class_weight)
-        model = examples.fit(estimator, values_per_row=trees_per_pass * len(examples.layout.slots))
-        return TreeModel(model, examples.layout)
-
-
-@dataclass(frozen=True, kw_only=True)
-class DecisionTree(_Trees):
-    """One Gini tree."""
+    is_classifier: ClassVar[bool] = True
 
     def _fit(self, examples: Examples) -> Predictor:
-        return self._grow(classification.DecisionTreeClassifier(), examples)
+        return self.fit_each([examples])[0]
+
+    def fit_each(self, data: Sequence[Examples]) -> list[Predictor]:
+        return fit_together([self], data)[self]
+
+    def covering(self, trees: int) -> Self:
+        """A learner of that many trees from whose model ``within`` gets this learner's."""
+        return replace(self, trees=trees)
+
+    def within(self, covering: TreeModel) -> TreeModel:
+        return covering.cut_back(self.trees)
+
+    def recipe(self, examples: Examples, data: int, cells: Cells) -> Recipe:
+        sizes = {"trees": self.trees, "depth": self.depth, "leaf_rows": self.leaf_rows}
+        return Recipe(
+            data=data,
+            cells=cells,
+            seed=self.seed,
+            is_classifier=self.is_classifier,
+            class_weights=examples.class_weights(self.class_weight),
+            **sizes | self._method(examples),
+        )
+
+    @abstractmethod
+    def _method(self, examples: Examples) -> dict:
+        """The parts of the recipe that set this kind of model apart."""
 
 
 @dataclass(frozen=True, kw_only=True)
-class Forest(_Trees, Ensemble):
-    """A random forest. Without ``bootstrap`` it stands in for extremely randomised trees."""
+class Forest(Trees):
+    """A random forest that splits nodes of at least ``split_rows`` different rows.
 
-    trees: int = 100
+    Without ``bootstrap`` it stands in for extremely randomised trees.
+    """
+
+    split_rows: int = 2
     bootstrap: bool = True
+    draws_features: bool = True
+
+    def covering(self, trees: int) -> Self:
+        return replace(self, trees=trees, depth=None, split_rows=2)
+
+    def within(self, covering: TreeModel) -> TreeModel:
+        return covering.cut_back(self.trees, self.depth, self.split_rows)
+
+    def _method(self, examples: Examples) -> dict:
+        return {name: getattr(self, name) for name in ("split_rows", "bootstrap", "draws_features")}
 
-    def _fit(self, examples: Examples) -> Predictor:
-        estimator = classification.RandomForestClassifier(
-            numTrees=self.trees, featureSubsetStrategy="sqrt", bootstrap=self.bootstrap
-        )
-        return self._grow(estimator, examples, self.trees)
+
+@dataclass(frozen=True, kw_only=True)
+class DecisionTree(Forest):
+    """One Gini tree on all rows and features."""
+
+    trees: int = 1
+    bootstrap: bool = False
+    draws_features: bool = False
 
 
 @dataclass(frozen=True, kw_only=True)
-class RegressionForest(_Trees, Ensemble):
+class RegressionForest(Forest):
     """Bagged regression trees that may split on every feature."""
 
-    trees: int = 100
+    draws_features: bool = False
 
-    def _fit(self, examples: Examples) -> Predictor:
-        estimator = regression.RandomForestRegressor(
-            numTrees=self.trees, featureSubsetStrategy="all"
-        )
-        return self._grow(estimator, examples, self.trees)
+    is_classifier: ClassVar[bool] = False
 
 
 @dataclass(frozen=True, kw_only=True)
-class Boosting(_Trees, Ensemble):
-    """Gradient-boosted trees on the log loss, each grown on ``row_share`` of the rows."""
+class Boosting(Trees):
+    """Newton-boosted trees on the log loss, each grown on ``row_share`` of the rows."""
 
-    trees: int = 100
     depth: int = 3
     rate: float = 0.1
     row_share: float = 1.0
 
-    def _fit(self, examples: Examples) -> Predictor:
-        estimator = classification.GBTClassifier(
-            maxIter=self.trees, stepSize=self.rate, subsamplingRate=self.row_share
-        )
-        return self._grow(estimator, examples)
+    def __post_init__(self):
+        if not (self.depth and self.rate > 0):
+            raise ValueError("boosted trees need a depth and a positive rate")
+
+    def _method(self, examples: Examples) -> dict:
+        return {"rate": self.rate, "row_share": self.row_share, "start": self._start(examples)}
+
+    def _start(self, examples: Examples) -> float:
+        weights, sizes = examples.class_weights(self.class_weight), examples.class_sizes
+        return math.log(weights[1] * sizes[1] / (weights[0] * sizes[0]))
 
 
 @dataclass(frozen=True, kw_only=True)
 class RegressionBoosting(Boosting):
     """Gradient-boosted trees on the squared error."""
 
-    def _fit(self, examples: Examples) -> Predictor:
-        # Spark's gradient of the squared error is twice the residual.
-        estimator = regression.GBTRegressor(
-            maxIter=self.trees, stepSize=self.rate / 2, subsamplingRate=self.row_share
-        )
-        return self._grow(estimator, examples)
-
-
-def _splittable(examples: Examples, leaf_rows: int) -> Layout:
-    """Leave out the indicators that are set on too few rows to fill a leaf.
-
-    No tree could split on them, and Spark stores every feature of every row densely. With a
-    ``leaf_share`` of s, at most 1 / s indicators of each category remain.
-    """
-    indicators = examples.layout.indicators
-    if not indicators:
-        return examples.layout
-    slots = examples.rows.select(F.explode(F.array(*indicators)).alias("slot")).dropna()
-    counts = slots.groupBy("slot").count().where(F.col("count") >= leaf_rows)
-    usable = sorted(row.slot for row in collect_summary(counts))
-    kept = {name: [slot for slot in usable if slot in own] for name, own in indicators.items()}
-    return replace(examples.layout, indicators=kept)
+    is_classifier: ClassVar[bool] = False
+
+    def _start(self, examples: Examples) -> float:
+        return examples.label_sum / examples.count
+
+
+def fit_together(
+    learners: Sequence[Trees], data: Sequence[Examples]
+) -> dict[Trees, list[Predictor]]:
+    """Each learner's model of each set of examples, all grown in the same passes."""
+    varied = [number for number, examples in enumerate(data) if not examples.constant]
+    cells = map_concurrently(data[0].spark, lambda number: Cells.fit(data[number]), varied)
+    fits = [
+        (learner, learner.recipe(data[number], number, own_cells))
+        for learner in learners
+        for number, own_cells in zip(varied, cells, strict=True)
+    ]
+    grown = grow(data, [recipe for _, recipe in fits]) if fits else []
+    models = {learner: [examples.constant for examples in data] for learner in learners}
+    for (learner, recipe), nodes in zip(fits, grown, strict=True):
+        kind = bool(recipe.rate), recipe.is_classifier
+        models[learner][recipe.data] = TreeModel(recipe.cells, nodes, *kind, recipe.start)
+    return models

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.numeric import or_zero
-from tillworks.operators.joins import filter_by_keys
+from tillworks.operators.joins import attach, filter_by_keys, join_evenly, look_up
 from tillworks.operators.ranking import top_k
 from tillworks.runtime import checkpoint, collect_summary, materialize, shuffle_width, summary_frame
 
@@ -154,21 +154,23 @@ def _with_bulk_orders(shared: DataFrame, bulk_items: DataFrame, k: int) -> DataF
     checksums = (F.bit_xor(F.xxhash64(F.lit(seed), "orderid")) for seed in (1, 2))
     classes = checkpoint(bulk_items.groupBy("itemcode").agg(F.array(*checksums).alias("class")))
     other_classes = classes.toDF("other_itemcode", "other_class")
-    memberships = bulk_items.join(classes, "itemcode").select("orderid", "class").distinct()
-    overlaps = checkpoint(_class_overlaps(memberships))
-
-    known_partners = (
-        shared.join(classes, "itemcode", "left")
-        .join(other_classes, "other_itemcode", "left")
-        .join(overlaps.withColumnRenamed("order_count", "bulk"), ["class", "other_class"], "left")
-        .withColumn("order_count", F.col("order_count") + or_zero("bulk"))
+    memberships = attach(bulk_items, classes, ["itemcode"], "inner")
+    overlaps = checkpoint(_class_overlaps(memberships.select("orderid", "class").distinct()))
+
+    # One order of the whole catalogue gives nearly every pair the same two classes.
+    classed = attach(
+        attach(materialize(shared), classes, ["itemcode"]), other_classes, ["other_itemcode"]
+    )
+    bulk_counts = overlaps.withColumnRenamed("order_count", "bulk")
+    known_partners = look_up(classed, bulk_counts, ["class", "other_class"]).withColumn(
+        "order_count", F.col("order_count") + or_zero("bulk")
     )
     first_of_class = top_k(other_classes, k, [F.asc("other_itemcode")], by=["other_class"])
     bulk_partners = overlaps.join(first_of_class, "other_class")
-    best_of_class = top_k(bulk_partners, k, _most_shared(), by=["class"])
+    best_of_class = checkpoint(top_k(bulk_partners, k, _most_shared(), by=["class"]))
     return (
         known_partners.select(shared.columns)
-        .unionByName(classes.join(best_of_class, "class").select(shared.columns))
+        .unionByName(join_evenly(classes, best_of_class, ["class"], "inner").select(shared.columns))
         .groupBy("itemcode", "other_itemcode")
         .agg(F.max("order_count").alias("order_count"))
     )

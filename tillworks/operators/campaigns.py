@@ -29,6 +29,18 @@ def retention_lists(scores: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def score_grid(scores: DataFrame, by: str, steps: int) -> DataFrame:
+    """A scatter plot of any size: customers per group and square of the two probabilities."""
+
+    def lower_edge(probability: str) -> Column:
+        return F.least(F.floor(F.col(probability) * steps), F.lit(steps - 1)) / steps
+
+    events = ("purchase", "churn")
+    square = (lower_edge(f"{event}_prob").alias(f"{event}_from") for event in events)
+    means = (F.avg(f"{event}_prob").alias(f"mean_{event}_prob") for event in events)
+    return scores.groupBy(by, *square).agg(F.count("*").alias("customers"), *means)
+
+
 def with_outcomes(
     scores: DataFrame, sales: DataFrame, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
@@ -47,7 +59,10 @@ def with_outcomes(
         .distinct()
         .withColumn("period", F.explode(F.array(period("scored_on"), period("scored_on") + 1)))
     )
-    days = sales.groupBy("userid", "date_").agg(
+    # As constants, the limits reach the scan.
+    first, last = usable.agg(F.min("scored_on") + 1, F.max("scored_on") + horizon_days).first()
+    within = sales.where(F.col("date_").between(F.lit(first), F.lit(last)))
+    days = within.groupBy("userid", "date_").agg(
         F.count("orderid").alias("order_lines"), F.sum("totalprice").alias("revenue")
     )
     outcomes = (

@@ -16,6 +16,7 @@ from tillworks.functions import retail
 from tillworks.functions.bands import Bands
 from tillworks.functions.numeric import exact_mean, flag, money_total, or_zero
 from tillworks.functions.parsing import parse_date, parse_number
+from tillworks.operators.joins import look_up
 from tillworks.operators.quantiles import QUARTILES, quantile, quantiles
 from tillworks.runtime import checkpoint
 
@@ -82,7 +83,8 @@ def raw_purchases(details: DataFrame, orders: DataFrame) -> DataFrame:
     """Each raw order row that has lines, with their total. Summing first keeps the join small."""
     line_total = parse_number(F.col("totalprice"))
     totals = details.groupBy("orderid").agg(F.sum(line_total).alias("totalprice"))
-    return orders.withColumn("date_", parse_date(F.col("date_"))).join(totals, "orderid")
+    dated = orders.withColumn("date_", parse_date(F.col("date_")))
+    return look_up(dated, totals, ["orderid"], "inner")
 
 
 def cutoff_date(sales: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> date | None:

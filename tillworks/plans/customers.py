@@ -82,6 +82,12 @@ def value_tier_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_stats(tiers, ["estimated_clv"], by=["clv_segment", "churn_risk"]).drop("measure")
 
 
+def estimated_value_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the box-plot statistics of estimated value for each value tier."""
+    tiers = customers.with_value_tiers(_buying_features(spark, data_dir))
+    return box_stats(tiers, ["estimated_clv"], by=["clv_segment"]).drop("measure")
+
+
 def rfm_kmeans_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 4
 ) -> DataFrame:

@@ -81,12 +81,13 @@ def item_revenue_knn_forecast(
 
 
 def lag_revenue_forecast(
-    spark: SparkSession, data_dir: str, test_months: int = 6, trees: int = 100
+    spark: SparkSession, data_dir: str, test_months: int = 6, trees: int = 100, depth: int = 0
 ) -> DataFrame:
     """Predict the chain's monthly revenue one step ahead with regression forests.
 
     The rolling mean behind ``predicted`` contains the month's own revenue. ``predicted_ahead`` uses
-    the two lags alone, and is the one that could have been known in advance.
+    the two lags alone, and is the one that could have been known in advance. A ``depth`` of 0 is
+    unlimited.
     """
     series = monthly_revenue_series(spark, data_dir).dropna()
     months = checkpoint(timeseries.with_time_split(series, test_months))
@@ -97,7 +98,7 @@ def lag_revenue_forecast(
     examples = Examples.of(
         months.where(is_train()), layouts["predicted"], F.unix_date("month_end"), label="revenue"
     )
-    forest = RegressionForest(trees=trees)
+    forest = RegressionForest(trees=trees, depth=depth)
     models = map_concurrently(spark, lambda one: forest.fit(examples.seeing(one)), layouts.values())
     return score_all(months, dict(zip(layouts, models, strict=True)))
 

@@ -1,7 +1,6 @@
 """Jobs that learn which customers are profitable, and that answer prediction requests."""
 
 from dataclasses import replace
-from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from tillworks.operators.customers import RFM_FEATURES, RFM_INPUTS, profit_examp
 from tillworks.operators.splitting import SEED, is_test, is_train, with_holdout, with_ordered_folds
 from tillworks.plans.exploration import write_exploration
 from tillworks.plans.intake import store_uploads
-from tillworks.runtime import checkpoint, collect_summary, run_concurrently, summary_frame
+from tillworks.runtime import checkpoint, materialize, run_concurrently
 from tillworks.sources.landing import read_uploads
 from tillworks.sources.output import Output
 from tillworks.sources.schemas import SCORING_REQUESTS
@@ -37,18 +36,20 @@ def customer_profit_training(
     data_dir: str,
     output_dir: str | None = None,
     trees: int = 100,
+    depth: int = 0,
     seed: int = SEED,
 ) -> DataFrame:
     """Run the main training: explore the lines, build customer features, fit and compare models.
 
     A logistic regression and a forest learn from 80% of the customers whether any of a customer's
     lines made a profit. Stores the exploration reports and both models' results on the other 20%.
+    A ``depth`` of 0 is unlimited.
     """
-    sales = read_sales(spark, data_dir, *RFM_INPUTS, "userbirthdate")
+    sales = materialize(read_sales(spark, data_dir, *RFM_INPUTS, "userbirthdate"))
     output = Output.open(spark, output_dir, data_dir)
     learners = {
         "logistic_prob": Logistic("balanced"),
-        "forest_prob": Forest(trees=trees, class_weight="balanced", seed=seed),
+        "forest_prob": Forest(trees=trees, depth=depth, class_weight="balanced", seed=seed),
     }
 
     def train() -> DataFrame:
@@ -94,16 +95,19 @@ def upload_retrain_and_score(
     output_dir: str | None = None,
     model_dir: str | None = None,
     trees: int = 100,
+    depth: int = 0,
 ) -> DataFrame:
     """Retrain the profitability forest on uploaded files, and score customers and requests with it.
 
-    The saved model is replaced only after the files have loaded and the new one is fitted.
+    The saved model is replaced only after the files have loaded and the new one is fitted. A
+    ``depth`` of 0 is unlimited.
     """
     requests = _read_requests(spark, data_dir)
     output = Output.open(spark, output_dir, data_dir)
     store = ModelStore(spark, model_dir or output.path("models"))
     customers = profit_examples(store_uploads(read_uploads(spark, data_dir), output))
-    store.save(FOREST_MODEL, _fit_on_all(customers, Forest(trees=trees, class_weight="balanced")))
+    forest = Forest(trees=trees, depth=depth, class_weight="balanced")
+    store.save(FOREST_MODEL, _fit_on_all(customers, forest))
 
     features = [F.col(name).cast("double") for name in RFM_FEATURES]
     rows = customers.select(
@@ -127,7 +131,7 @@ def knn_classify_requests(spark: SparkSession, data_dir: str, neighbours: int =
 
 
 def approx_nearest_customers(
-    spark: SparkSession, data_dir: str, neighbours: int = 5, reach: float = 0.3
+    spark: SparkSession, data_dir: str, neighbours: int = 5, reach: float = 0.6
 ) -> DataFrame:
     """Find nearly the most similar customers of each uploaded feature row, at less cost.
 
@@ -154,22 +158,13 @@ def knn_grid_search(
     recency = F.coalesce("recency", F.lit(encoder.scales["recency"].mean))
     rows = with_ordered_folds(customers.withColumn("recency", recency), "id", "label", folds)
 
-    # Exact fractions, so that equally good settings tie and the first of them wins.
-    mean_f1 = {(k, weighting): 0 for k in knn.NEIGHBOUR_COUNTS for weighting in knn.WEIGHTINGS}
     tested = knn.cross_validate_settings(rows, RFM_FEATURES, encoder.deviations, folds)
-    for fold in collect_summary(tested.where("tp > 0")):
-        f1 = Fraction(2 * fold.tp, 2 * fold.tp + fold.fp + fold.fn)
-        mean_f1[fold.k, fold.weighting] += f1 / folds
-    best = max(mean_f1, key=mean_f1.get)
+    best, results = knn.choose_setting(tested, folds)
 
     columns = encoder.layout.numbers
     model = knn.NeighbourModel(encoder.transform(rows), columns, [1.0] * len(columns), *best)
     ModelStore(spark, output.path("models")).save(NEIGHBOUR_MODEL, TrainedModel(encoder, model))
-    return summary_frame(
-        spark,
-        [(*setting, float(f1), setting == best) for setting, f1 in mean_f1.items()],
-        "k int, weighting string, mean_f1 double, is_best boolean",
-    )
+    return results
 
 
 def _read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
