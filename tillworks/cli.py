@@ -8,6 +8,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -30,17 +31,19 @@ from tillworks.runtime import scratch_scope
 from tillworks.session import build_session
 from tillworks.streaming import jobs as streams
 
+Modules = Sequence[ModuleType]
+
 _JOB_MODULES = (
     *(ingest, intake, dashboard, exploration, customers, baskets, forecasting, evaluation),
     *(profitability, retention, line_models, order_models, streams),
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Modules = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes ``(spark, data_dir)``, by name."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -49,10 +52,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillworks", description="Retail analytics on Spark.")
+def build_parser(modules: Modules = _JOB_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillworks", description="Run a data job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -65,9 +68,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = vars(build_parser().parse_args(arguments))
-    job, result_path, rows = jobs()[options.pop("job")], options.pop("result"), options.pop("show")
+def main(arguments: Sequence[str] | None = None, modules: Modules = _JOB_MODULES) -> int:
+    options = vars(build_parser(modules).parse_args(arguments))
+    job = jobs(modules)[options.pop("job")]
+    result_path, rows = options.pop("result"), options.pop("show")
     logging.basicConfig(format="tillworks: %(message)s")
     logging.getLogger("tillworks").setLevel(logging.INFO)
     spark = build_session(options.pop("master"))
