@@ -19,3 +19,7 @@ class ModelNotFoundError(TillworksError):
 
 class SummaryTooLargeError(TillworksError):
     """A result that has to be small to be collected is not."""
+
+
+class ConvergenceError(TillworksError):
+    """An iterative fit did not reach its tolerance."""
