@@ -33,6 +33,7 @@ LAYOUTS = {
     "nameless comments": f"""{LINKS}<div>{TITLE}{STORY}</div>
         <div>{f'<div><a href=/u>ada</a><p>{OTHER}</p><a href=/r>Reply</a></div>' * 5}</div>""",
     "wrapped": f'<form><div class="has-sidebar">{LINKS}<div>{TITLE}{STORY}</div></div></form>',
+    "one teaser": f"<div>{TITLE}{STORY}</div><div><article>Read this next</article>{LINKS}</div>",
     "line breaks": f"{LINKS}<div>{TITLE}{A}<br><br>{B}<br> <br/>{C}</div><div>Imprint</div>",
     "unclosed": f"<title>Site</title><article>{TITLE}<p><b>{A}<br><p>{B}</i></p><p>{C}<a href='/",
     "unseen": f"""<article>{TITLE}<script>var t="</p>";</script><style>p{{}}</style><!-- <p>no -->
@@ -47,6 +48,11 @@ def test_just_the_article_is_extracted(layout):
     assert main_text(LAYOUTS[layout]) == f"The title\n\n{A}\n\n{B}\n\n{C}"
 
 
+def test_an_article_in_two_bare_halves_is_joined_without_the_notice_beside_them():
+    html = f"{LINKS}<div><p>We use cookies.<p>Accept.</div><div>{STORY}</div><div>{STORY}</div>"
+    assert main_text(html) == "\n\n".join([A, B, C] * 2)
+
+
 def test_references_white_space_inline_tags_and_short_blocks():
     html = "<article><p> Fish &amp;amp;\n\tch<b>ip</b>s&#33;&nbsp;<a href=/>See</a><br>it"
     html += "<ul><li>1<li>2</ul>&lt;p&gt;"

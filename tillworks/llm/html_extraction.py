@@ -115,14 +115,18 @@ class _Page:
             declared = [
                 node
                 for node in self.nodes
-                if name in (node.tag, node.attributes.get("role"))
-                and _is_mostly_text(node)
-                and (self._has_title(node) or not any(map(_is_marked, _path_to_body(node))))
+                if name in (node.tag, node.attributes.get("role")) and self._may_be_main(node)
             ]
             if len(declared) == 1:
                 return declared[0]
         return self.nodes[0]
 
+    def _may_be_main(self, block: Node) -> bool:
+        """Teasers and comments are declared as articles too, but are small or within furniture."""
+        is_large = 5 * _plain(block) >= _plain(self.nodes[0])
+        is_free = is_large and not any(map(_is_marked, _path_to_body(block)))
+        return _is_mostly_text(block) and (is_free or self._has_title(block))
+
     def _has_title(self, block: Node) -> bool:
         return any(node.tag == "h1" for node in self.nodes[block.index : block.end])
 
@@ -169,13 +173,22 @@ class _Page:
         def belongs(node: Node) -> bool:
             if node.index < core.index and node.tag in HEADINGS | {"header"}:
                 return True
-            is_like_core = _style(node) == _style(core) and _style(core) != ("div", None)
             is_text = node.tag in _TEXT_PARTS and core.parent.tag != "body"
-            return (is_like_core or is_text) and self.density[node] >= threshold
+            return self.density[node] >= threshold and (is_text or self._continues(node, core))
+
+        return [node for node in self._children(core.parent) if node is core or belongs(node)]
+
+    def _children(self, parent: Node) -> list[Node]:
+        return [node for node in self.nodes[parent.index : parent.end] if node.parent is parent]
 
-        around = self.nodes[core.parent.index : core.parent.end]
-        siblings = (node for node in around if node.parent is core.parent)
-        return [node for node in siblings if node is core or belongs(node)]
+    def _continues(self, sibling: Node, core: Node) -> bool:
+        """Whether a sibling is styled like the core; a bare div must also read like it."""
+        if _style(sibling) != _style(core):
+            return False
+        return _style(core) != ("div", None) or (
+            sum(child.tag == "p" for child in self._children(sibling)) > 1
+            and 2 * self.density[sibling] >= self.density[core]
+        )
 
     def _shown(self, part: Node, core: Node, threshold: float) -> Iterator[Node]:
         """A subtree's nodes, without furniture and without blocks of links below the threshold."""
