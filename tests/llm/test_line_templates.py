@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 from tests.llm.support import as_pairs, documents, edited, odd_rows, prose, words_of
 from tests.support import assert_same_rows
+from tillworks.llm import line_templates
 from tillworks.llm.line_templates import TemplateTree, clean_documents, remove_template_lines
 
 NAMES = ("ada", "bora", "cem", "defne", "ege")
@@ -55,7 +56,8 @@ def test_templates_go_whatever_stands_in_their_fields(spark):
     assert_same_rows(cleaned.collect(), [(n, body, 6, 2) for n, body in enumerate(bodies)])
 
 
-def test_overlapping_templates_in_one_crowded_leaf(spark, shuffled_joins):
+def test_overlapping_templates_in_one_crowded_leaf(spark, shuffled_joins, monkeypatch):
+    monkeypatch.setattr(line_templates, "_TOKENS_IN_ONE_TASK", 200)
     chance, stems = random.Random(5), [prose(n, 8) for n in range(25)]
 
     def line() -> str:

@@ -2,18 +2,18 @@
 
 The tree sends a line to a leaf by its number of tokens and then by its leading tokens. A log parser
 would compare the lines of a leaf one after another. Here a leaf counts how many of its lines have
-each token in each place, which needs no order and no task to hold the leaf. Tokens that enough
+each token in each place, which needs no order and no task to hold a large leaf. Tokens that enough
 lines agree on are a line's template, and the others are its variable fields. Only built-in Spark
 functions are used.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.corpus import KEY, document_key, keyed_rows
-from tillworks.operators.joins import MAX_BROADCAST_KEYS, look_up
+from tillworks.operators.joins import MAX_BROADCAST_KEYS, filter_by_keys, look_up
 from tillworks.runtime import Store, materialize, working_tables
 
 WILDCARD = "<*>"
@@ -21,6 +21,7 @@ WILDCARD = "<*>"
 # Tokens that are variable wherever they stand: those with a digit, addresses and links.
 _SIGN_OF_FIELD = r"[0-9@:]"
 _FIELD = r"(?<!\S)\S*?(?:[0-9@]|://)\S*+"
+_TOKENS_IN_ONE_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -124,7 +125,7 @@ def _templates_of_lines(docs: DataFrame, tree: TemplateTree, store: Store) -> Da
         .select(F.explode(F.transform("line_numbers", lambda n: F.col("lines")[n])).alias("line"))
     )
     shapes = store(_parse(fetched, tree).where("has_template").select("leaf", "shape", "tokens"))
-    generalised = look_up(lines.drop("leaf"), _generalise(shapes, tree), ["shape"])
+    generalised = look_up(lines.drop("leaf"), _generalise(shapes, tree, store), ["shape"])
     return generalised.select(
         *KEY, "line_number", F.coalesce("template", "shape").alias("template")
     )
@@ -148,28 +149,41 @@ def _tokens(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(r"\S+"), 0)
 
 
-def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+def _generalise(shapes: DataFrame, tree: TemplateTree, store: Store) -> DataFrame:
     """The ``template`` of each ``shape`` that is similar enough to others in its leaf.
 
     A slot is one token in one place of one leaf, and its support is the number of shapes that have
     it. A shape's own support is that which the required share of its slots reach. Its slots with
     more than half of that are constant.
     """
+    tokens = shapes.groupBy("leaf").agg(F.sum(F.size("tokens")).alias("leaf_tokens"))
+    large = store(tokens.where(F.col("leaf_tokens") > _TOKENS_IN_ONE_TASK).select("leaf"))
+    # A small leaf is counted where it lies, which spares three shuffles of all its tokens.
+    gathered = _slots(filter_by_keys(shapes, large, keep=False).repartition("leaf"), tree)
+    gathered = gathered.withColumn("support", F.count("*").over(Window.partitionBy("leaf", "slot")))
+    spread = _slots(filter_by_keys(shapes, large), tree)
+    spread = look_up(spread, spread.groupBy("slot").agg(F.count("*").alias("support")), ["slot"])
+    return _constant_slots(gathered).union(_constant_slots(spread))
+
+
+def _slots(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     compared = F.size("tokens") - tree.leading_tokens
     required = F.greatest(F.ceil(F.round(compared * tree.similarity, 9)), F.lit(1)).cast("int")
-    slots = (
+    return (
         shapes.withColumn("required", required)
         .select("shape", "leaf", "required", F.posexplode("tokens").alias("place", "token"))
         .where(F.col("place") >= tree.leading_tokens)
-        .select("shape", "required", F.xxhash64("leaf", "place", "token").alias("slot"))
+        .select("shape", "leaf", "required", F.xxhash64("leaf", "place", "token").alias("slot"))
     )
-    shared = slots.groupBy("slot").agg(F.count("*").alias("support")).where(F.col("support") > 1)
+
+
+def _constant_slots(slots: DataFrame) -> DataFrame:
     by_support = F.sort_array(F.collect_list(F.struct("support", "slot")), asc=False)
     own_support = F.element_at("slots", F.col("required"))["support"]
     constant = F.filter("slots", lambda slot: 2 * slot["support"] > own_support)
     return (
-        look_up(slots, shared, ["slot"], "inner")
-        .groupBy("shape", "required")
+        slots.where(F.col("support") > 1)
+        .groupBy("leaf", "shape", "required")
         .agg(by_support.alias("slots"))
         .where(F.size("slots") >= F.col("required"))
         .select("shape", F.xxhash64(constant).alias("template"))
