@@ -33,25 +33,32 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 _folder_lock = threading.Lock()
 _shipping_lock = threading.Lock()
 _supplied_contexts = weakref.WeakSet()
+_temporary_folders = weakref.WeakKeyDictionary()
 _scratch_tables: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder, which goes
-    when the application ends.
+    Only a single-machine session may leave it unset; it then gets a temporary folder. The
+    application's checkpoints there are removed when it ends.
     """
     context = spark.sparkContext
     with _folder_lock:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        folder = (
+            spark.conf.get(SHARED_FOLDER_SETTING, None)
+            or _temporary_folders.get(context)
+            or context.getCheckpointDir()
+        )
         if not folder:
             if not context.master.startswith("local"):
                 raise OutputError(f"set {SHARED_FOLDER_SETTING} to a folder shared by the cluster")
             folder = Path(tempfile.mkdtemp(prefix="tillworks-")).as_uri()
-            files.remove_at_exit(spark, folder)
+            _temporary_folders[context] = folder
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
+            # Spark has just made a new subfolder for them.
+            files.remove_at_exit(spark, context.getCheckpointDir())
     return folder.rstrip("/")
 
 
