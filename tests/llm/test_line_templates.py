@@ -58,6 +58,7 @@ def test_templates_go_whatever_stands_in_their_fields(spark):
 
 def test_overlapping_templates_in_one_crowded_leaf(spark, shuffled_joins, monkeypatch):
     monkeypatch.setattr(line_templates, "_TOKENS_IN_ONE_TASK", 200)
+    monkeypatch.setattr(line_templates, "MAX_BROADCAST_KEYS", 0)
     chance, stems = random.Random(5), [prose(n, 8) for n in range(25)]
 
     def line() -> str:
@@ -67,8 +68,9 @@ def test_overlapping_templates_in_one_crowded_leaf(spark, shuffled_joins, monkey
         )
 
     rows = [(n, "\n".join(line() for _ in range(5))) for n in range(120)]
+    rows += rows[:20]
     expected = plainly_removed(rows, TemplateTree())
-    assert 20 < sum(before != after for before, after in zip(rows, expected, strict=True)) < 120
+    assert 20 < sum(before != after for before, after in zip(rows, expected, strict=True)) < 140
     cleaned = remove_template_lines(documents(spark, rows)).select("doc_id", "text")
     assert_same_rows(cleaned.collect(), expected)
 

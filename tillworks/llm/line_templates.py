@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.numeric import or_zero
 from tillworks.llm.corpus import KEY, document_key, keyed_rows
 from tillworks.operators.joins import MAX_BROADCAST_KEYS, filter_by_keys, look_up
 from tillworks.runtime import Store, materialize, working_tables
@@ -47,13 +48,11 @@ def remove_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree())
     Lines end at line feeds. Blank lines, and lines that recur only within one document, stay. A
     null text stays null and has no lines.
     """
+    counted = {"n_lines": F.split("row.text", "\n"), "n_dropped": F.col("line_numbers")}
     return _with_dropped_lines(docs, tree).select(
         "row.doc_id",
         _remaining_text().alias("text"),
-        F.coalesce(
-            F.array_size(F.split("row.text", "\n")), F.lit(0)
-        ).cast("bigint").alias("n_lines"),
-        F.coalesce(F.array_size("line_numbers"), F.lit(0)).cast("bigint").alias("n_dropped"),
+        *(or_zero(F.array_size(some)).cast("bigint").alias(name) for name, some in counted.items()),
     )
 
 
@@ -61,9 +60,8 @@ def clean_documents(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     """The rows, with all their columns, after that removal; those left without a word by it go."""
     marked = _with_dropped_lines(docs, tree).withColumn("remaining", _remaining_text())
     kept = marked.where(F.isnull("line_numbers") | F.col("remaining").rlike(r"\S"))
-    return kept.select(
-        F.col("row").withField("text", F.col("remaining")).alias("row")
-    ).select("row.*")
+    rewritten = F.col("row").withField("text", F.col("remaining"))
+    return kept.select(rewritten.alias("row")).select("row.*")
 
 
 def _with_dropped_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -81,15 +79,15 @@ def _with_dropped_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         if tree.keep_first:
             dropped = dropped.where(document != F.col("first"))
         dropped = materialize(dropped.select(*KEY, "line_number"))
-    return keyed_rows(docs).join(_by_document(dropped), list(KEY), "left")
+    return _with_line_numbers(keyed_rows(docs), dropped, "left")
 
 
-def _by_document(lines: DataFrame) -> DataFrame:
-    """Each document's ``line_numbers``. If they prove few, texts need no shuffle to meet them."""
-    gathered = lines.distinct().groupBy(*KEY).agg(
-        F.collect_list("line_number").alias("line_numbers")
-    )
-    return F.broadcast(gathered) if lines.count() <= MAX_BROADCAST_KEYS else gathered
+def _with_line_numbers(docs: DataFrame, lines: DataFrame, how: str) -> DataFrame:
+    """Add each document's ``line_numbers``. If they prove few, the texts need no shuffle."""
+    gathered = lines.groupBy(*KEY).agg(F.collect_set("line_number").alias("line_numbers"))
+    if lines.count() <= MAX_BROADCAST_KEYS:
+        return docs.join(F.broadcast(gathered), list(KEY), how)
+    return look_up(docs, gathered, KEY, how)
 
 
 def _remaining_text() -> Column:
@@ -120,7 +118,7 @@ def _templates_of_lines(docs: DataFrame, tree: TemplateTree, store: Store) -> Da
         .select("example.*")
     )
     fetched = (
-        texts.join(_by_document(examples), list(KEY))
+        _with_line_numbers(texts, examples, "inner")
         .select(F.split("text", "\n").alias("lines"), "line_numbers")
         .select(F.explode(F.transform("line_numbers", lambda n: F.col("lines")[n])).alias("line"))
     )
@@ -170,7 +168,8 @@ def _slots(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     compared = F.size("tokens") - tree.leading_tokens
     required = F.greatest(F.ceil(F.round(compared * tree.similarity, 9)), F.lit(1)).cast("int")
     return (
-        shapes.withColumn("required", required)
+        shapes.distinct()
+        .withColumn("required", required)
         .select("shape", "leaf", "required", F.posexplode("tokens").alias("place", "token"))
         .where(F.col("place") >= tree.leading_tokens)
         .select("shape", "leaf", "required", F.xxhash64("leaf", "place", "token").alias("slot"))
