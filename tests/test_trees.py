@@ -59,10 +59,11 @@ def test_a_tree_is_the_one_that_trying_every_split_gives(examples, noisy):
     assert scores(tree, examples) == pytest.approx(expected, abs=1e-6)
 
 
-def test_models_do_not_depend_on_how_the_rows_are_divided(examples, monkeypatch):
+def test_models_do_not_depend_on_how_the_work_is_divided(examples, monkeypatch):
     learners = [Forest(trees=5, depth=7), Boosting(trees=6, depth=3, row_share=0.7)]
     whole = fit_together(learners, [examples])
     monkeypatch.setattr(tree_growth, "ROWS_PER_BLOCK", 700)
+    monkeypatch.setattr(tree_growth, "_CELLS_WORTH_A_PASS", 0)
     divided = fit_together(learners, [examples])
     for learner in learners:
         expected = scores(whole[learner][0], examples)

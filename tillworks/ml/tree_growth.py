@@ -46,6 +46,8 @@ ROWS_PER_BLOCK = 20_000
 
 _PASSES_PER_CHECKPOINT = 5
 _MOST_ROWS_PER_TASK = 1_000_000
+_FEATURE_ORDERS = 32
+_CELLS_WORTH_A_PASS = 4_000_000
 _POISSON_SHARES = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(12)])
 
 
@@ -90,12 +92,12 @@ class Recipe:
             return np.searchsorted(_POISSON_SHARES, shares).astype(np.uint8)
         return (shares <= self.row_share).astype(np.uint8)
 
-    def feature_draw(self, step: int, lots: np.ndarray) -> FeatureDraw | None:
+    def feature_draw(self, lots: np.ndarray) -> FeatureDraw | None:
         if not self.draws_features:
             return None
-        slots = int(self.cells.slot_of.max()) + 1
-        order = np.random.default_rng([self.seed % 2**64, step]).permutation(slots)
-        return FeatureDraw(math.isqrt(slots), order, (lots % slots).astype(np.int64))
+        slots = np.tile(np.arange(self.cells.slot_of.max() + 1), (_FEATURE_ORDERS, 1))
+        orders = np.random.default_rng(self.seed % 2**64).permuted(slots, axis=1)
+        return FeatureDraw(math.isqrt(slots.shape[1]), orders, (lots >> 2).astype(np.int64))
 
 
 def _scrambled(bits: np.ndarray) -> np.ndarray:
@@ -123,6 +125,18 @@ class _Level(NamedTuple):
     open_nodes: int
 
 
+class _Frontier(NamedTuple):
+    """The ``lots`` of a fit's open nodes, and which ``are_full``, that is, summed by every feature.
+
+    A node's lot is a hash of its path, so its features do not depend on which other nodes exist.
+    Many nodes are summed by their drawn features only; the few that these cannot split pass all
+    their rows on to a full copy of themselves.
+    """
+
+    lots: np.ndarray
+    are_full: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Block:
     """Some rows of one set of examples, with their ``progress`` in each fit on that set."""
@@ -151,7 +165,7 @@ class _Block:
             draws = np.concatenate([draws[stays], drawn[trees, new_rows]])
         return _Progress(rows, nodes, draws, margins)
 
-    def histogram(self, recipe: Recipe, progress: _Progress, open_nodes: int) -> Histogram:
+    def histogram(self, recipe: Recipe, progress: _Progress, frontier: _Frontier) -> Histogram:
         slope, curvature = self.labels - progress.margins, 1.0
         if recipe.rate and recipe.is_classifier:
             probability = 0.5 + 0.5 * np.tanh(progress.margins / 2)
@@ -162,9 +176,20 @@ class _Block:
             np.ones(len(rows)), *((weights * each)[rows] * draws for each in (slope, curvature))
         ]
         bounds, keys, sums = recipe.cells.bounds.tolist(), [], []
-        for cells, (first, end) in zip(self.cells, itertools.pairwise(bounds), strict=True):
-            width = end - first
-            part = Histogram.of(nodes * width + (cells - first)[rows], values, open_nodes * width)
+        draw = None if frontier.are_full.all() else recipe.feature_draw(frontier.lots)
+        for column, (first, end) in enumerate(itertools.pairwise(bounds)):
+            cells, width, needed = self.cells[column], end - first, slice(None)
+            if draw and column < len(recipe.cells.edges):
+                is_drawn = draw.turns(slice(None), column) == 0
+                needed = np.flatnonzero((is_drawn | frontier.are_full)[nodes])
+            elif draw and column < len(recipe.cells.columns):
+                is_drawn = draw.turns(nodes, recipe.cells.slot_of[cells][rows]) == 0
+                needed = np.flatnonzero(is_drawn | frontier.are_full[nodes])
+            part = Histogram.of(
+                nodes[needed] * width + (cells - first)[rows[needed]],
+                [each[needed] for each in values],
+                len(frontier.lots) * width,
+            )
             keys.append(part.keys + first + part.keys // width * (bounds[-1] - width))
             sums.append(part.sums)
         order = np.argsort(keys := np.concatenate(keys), kind="stable")
@@ -173,15 +198,14 @@ class _Block:
 
 @dataclass
 class _Fit:
-    """An ensemble so far: its finished ``levels``, and the tree and depth of its ``open`` nodes.
-
-    A node's lot is a hash of its path, so its features do not depend on which other nodes exist.
-    """
+    """An ensemble so far: its finished ``levels``, and the tree and depth of its ``open`` nodes."""
 
     recipe: Recipe
     levels: list[_Level] = field(default_factory=list)
     open: np.ndarray = field(default_factory=lambda: np.zeros(0, NODE))
-    lots: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
+    frontier: _Frontier = field(
+        default_factory=lambda: _Frontier(np.zeros(0, np.uint64), np.zeros(0, bool))
+    )
 
     def split(self, found: Iterable[Splits]) -> None:
         """Finish the open nodes, and open their children and the roots of the next trees."""
@@ -201,13 +225,18 @@ class _Fit:
             is_pure = recipe.is_classifier & (np.abs(nodes["value"] - 0.5) > 0.5 - 1e-7)
             is_large = sums[ROWS] >= max(recipe.split_rows, 2 * recipe.leaf_rows)
             goes_on &= is_split[:, None] & is_large & ~is_pure
+        is_retried = ~(is_split | self.frontier.are_full)
+        goes_on[is_retried, 0] = True
         nodes["next"] = np.where(goes_on, goes_on.cumsum().reshape(-1, 2) - 1, -1)
         (parents, taken), trees = np.nonzero(goes_on), recipe.trees_starting(len(self.levels))
-        child_lots = _scrambled(self.lots[parents] + taken.astype(np.uint64))
-        self.lots = np.concatenate([child_lots, recipe.root_lots(trees)])
         self.open = np.zeros(len(parents) + len(trees), NODE)
         self.open["tree"] = np.append(nodes["tree"][parents], trees)
-        self.open["depth"][: len(parents)] = nodes["depth"][parents] + 1
+        self.open["depth"][: len(parents)] = (nodes["depth"] + ~is_retried)[parents]
+        lots, are_full = self.frontier.lots[parents], np.ones(len(self.open), bool)
+        lots = np.where(is_retried[parents], lots, _scrambled(lots + taken.astype(np.uint64)))
+        if recipe.draws_features and len(parents) * recipe.cells.bounds[-1] > _CELLS_WORTH_A_PASS:
+            are_full = is_retried[parents]
+        self.frontier = _Frontier(np.concatenate([lots, recipe.root_lots(trees)]), are_full)
         self.levels.append(_Level(nodes, trees, len(self.open)))
 
     def _values(self, sums: np.ndarray) -> np.ndarray:
@@ -226,10 +255,9 @@ class _Fit:
 class _Pass:
     """What the tasks need of the unfinished fits: recipes, and levels since the checkpoint."""
 
-    step: int
     recipes: dict[int, Recipe]
     levels: dict[int, list[_Level]]
-    lots: dict[int, np.ndarray]
+    frontiers: dict[int, _Frontier]
     reducers: int
 
     def caught_up(self, block: _Block) -> _Block:
@@ -238,9 +266,9 @@ class _Pass:
     def histograms(self, block: _Block) -> Iterator[tuple[tuple[int, int], Histogram]]:
         """A block's sums, keyed by fit and range of nodes."""
         for fit, progress in self._advance(block):
-            recipe, nodes = self.recipes[fit], len(self.lots[fit])
-            keys, sums = block.histogram(recipe, progress, nodes)
-            firsts = np.arange(self.reducers + 1) * nodes // self.reducers
+            recipe, frontier = self.recipes[fit], self.frontiers[fit]
+            keys, sums = block.histogram(recipe, progress, frontier)
+            firsts = np.arange(self.reducers + 1) * len(frontier.lots) // self.reducers
             cuts = np.searchsorted(keys, firsts * recipe.cells.bounds[-1])
             for part in np.flatnonzero(np.diff(cuts)).tolist():
                 within = slice(cuts[part], cuts[part + 1])
@@ -249,7 +277,7 @@ class _Pass:
     def splits(self, merged: tuple[tuple[int, int], Histogram]) -> tuple[int, Splits]:
         (fit, _), histogram = merged
         recipe = self.recipes[fit]
-        draw = recipe.feature_draw(self.step, self.lots[fit])
+        draw = recipe.feature_draw(self.frontiers[fit].lots)
         return fit, best_splits(histogram, recipe.cells, recipe.leaf_rows, recipe.ridge, draw)
 
     def _advance(self, block: _Block) -> Iterator[tuple[int, _Progress]]:
@@ -278,10 +306,9 @@ def grow(data: Sequence[Examples], recipes: Sequence[Recipe]) -> list[np.ndarray
             if (nodes := nodes + sum(len(fit.open) for fit in fits)) > MAX_NODES:
                 raise SummaryTooLargeError(f"the trees exceed {MAX_NODES} nodes; limit their depth")
             work = _Pass(
-                step,
                 {number: fit.recipe for number, fit in growing.items()},
                 {number: fit.levels[since:] for number, fit in growing.items()},
-                {number: fit.lots for number, fit in growing.items()},
+                {number: fit.frontier for number, fit in growing.items()},
                 reducers,
             )
             if step % _PASSES_PER_CHECKPOINT == 0:
@@ -293,8 +320,10 @@ def grow(data: Sequence[Examples], recipes: Sequence[Recipe]) -> list[np.ndarray
             if is_spread:
                 sums = sums.reduceByKey(Histogram.plus, blocks.getNumPartitions())
             found = {number: [] for number in growing}
-            for number, splits in sums.map(work.splits).collect():
+            chosen = sums.map(work.splits)
+            for number, splits in chosen.collect():
                 found[number].append(splits)
+            chosen.cleanShuffleDependencies()
             for number, fit in growing.items():
                 fit.split(found[number])
             while len(kept) > 1:

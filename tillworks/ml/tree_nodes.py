@@ -31,7 +31,7 @@ class Cells:
     """Numbers every bin of a number and every indicator, so that a row has one cell per column.
 
     However many indicators a category has, it stays one column. Its last cell is for rows that set
-    none of them.
+    none of them. After all columns comes one more, whose only cell holds every row.
     """
 
     edges: dict[str, Sequence[float]]
@@ -56,17 +56,17 @@ class Cells:
         sizes = [
             *map(len, self.edges.values()), *(end - first for first, end in self.slots.values())
         ]
-        return np.cumsum([0, *(size + 1 for size in sizes)])
+        return np.cumsum([0, *(size + 1 for size in sizes), 1])
 
     @cached_property
     def column_of(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.columns)), np.diff(self.bounds))
+        return np.repeat(np.arange(len(self.columns) + 1), np.diff(self.bounds))
 
     @cached_property
     def slot_of(self) -> np.ndarray:
-        """The feature slot behind each cell; -1 for the cell of no indicator."""
+        """The feature slot behind each cell; -1 for those that cannot be split at."""
         indicators = ([*range(*slots), -1] for slots in self.slots.values())
-        return np.concatenate([self.column_of[: self.bounds[len(self.edges)]], *indicators])
+        return np.concatenate([self.column_of[: self.bounds[len(self.edges)]], *indicators, [-1]])
 
     def of(self, columns: Sequence[pa.Array]) -> np.ndarray:
         """The cells of some rows, by column and row."""
@@ -75,7 +75,9 @@ class Cells:
         for (first, end), column in zip(self.slots.values(), categories, strict=True):
             slots = np.asarray(column.fill_null(end))
             cells.append(np.where((first <= slots) & (slots < end), slots, end) - first)
-        return (np.array(cells) + self.bounds[:-1, None]).astype(np.int32)
+        return (
+            np.array([*cells, np.zeros_like(cells[0])]) + self.bounds[:-1, None]
+        ).astype(np.int32)
 
 
 def bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
@@ -126,15 +128,17 @@ class Splits(NamedTuple):
 
 
 class FeatureDraw(NamedTuple):
-    """A node may split on the ``size`` slots from its ``shift`` on in a shuffled ``order``."""
+    """A node may split on ``size`` slots: its lot picks one of the ``orders`` and a place in it."""
 
     size: int
-    order: np.ndarray
-    shifts: np.ndarray
+    orders: np.ndarray
+    lots: np.ndarray
 
-    def turns(self, nodes: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        """Equal for the drawn slots, and higher for each one tried if they cannot split."""
-        return np.maximum((self.order[slots] + self.shifts[nodes]) % len(self.order), self.size - 1)
+    def turns(self, nodes: np.ndarray | slice, slots: np.ndarray | int) -> np.ndarray:
+        """0 for the drawn slots, and higher for each one tried if they cannot split."""
+        shifts, orders = np.divmod(self.lots[nodes], len(self.orders))
+        places = (self.orders[orders, slots] + shifts) % self.orders.shape[1]
+        return np.maximum(places - self.size + 1, 0)
 
 
 def best_splits(
@@ -145,12 +149,11 @@ def best_splits(
     For labels as slopes and weights as curvature, that is the fall in variance or Gini impurity.
     """
     node, cell = np.divmod(histogram.keys, cells.bounds[-1])
-    column, columns = cells.column_of[cell], len(cells.columns)
-    starts = np.flatnonzero(np.diff(node * columns + column, prepend=-1))
-    # Every node has a run of cells in every column.
-    run = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(node)))
-    place, firsts = run // columns, starts[::columns]
-    whole = np.add.reduceat(histogram.sums, starts, axis=1)[:, ::columns]
+    column, is_first = cells.column_of[cell], np.diff(node, prepend=-1) > 0
+    begins_run = is_first | (np.diff(column, prepend=-1) != 0)
+    starts, firsts = np.flatnonzero(begins_run), np.flatnonzero(is_first)
+    run, place = begins_run.cumsum() - 1, is_first.cumsum() - 1
+    whole = histogram.sums[:, cell == cells.bounds[-1] - 1]
     left = histogram.sums.cumsum(axis=1)
     left -= (left[:, starts] - histogram.sums[:, starts]).take(run, axis=1)
     if cells.slots:
@@ -166,7 +169,7 @@ def best_splits(
     slot, has_rows = cells.slot_of[cell], np.minimum(left[ROWS], right[ROWS]) >= leaf_rows
     is_open = has_rows & (slot >= 0) & (gain > 1e-9 * (unsplit + 1))
     if draw:
-        turns = np.where(is_open, draw.turns(node, slot), len(draw.order))
+        turns = np.where(is_open, draw.turns(node, slot), draw.orders.size)
         is_open &= turns == np.minimum.reduceat(turns, firsts)[place]
     gain[~is_open] = 0
     is_best = gain == np.maximum.reduceat(gain, firsts)[place]
