@@ -131,7 +131,7 @@ def test_each_uploaded_file_is_loaded_once(spark, tmp_path):
     content = "ORDERID;USERID;DATE_;AMOUNT;UNITPRICE;TOTALPRICE\n1;2;1.1.24;1;5;5\n"
     for receipt in (1, 2):
         (folder / f"{receipt}_same.csv").write_text(content)
-        ledger = jobs.stream_uploaded_files(spark, str(folder.parent), output)
+        ledger = jobs.stream_uploaded_files(spark, str(folder.parent), output, numbered=True)
     assert_same_rows(ledger.collect(), [(1, "loaded", 1, 0, 5), (2, "loaded", 1, 0, 5)])
     assert sorted(sql_frame("SELECT file_id FROM uploaded_sales", output).file_id) == [1, 2]
 

@@ -33,7 +33,7 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 _folder_lock = threading.Lock()
 _shipping_lock = threading.Lock()
 _supplied_contexts = weakref.WeakSet()
-_temporary_folders = weakref.WeakKeyDictionary()
+_parents: dict[str, str] = {}
 _scratch_tables: list[str] = []
 
 
@@ -45,20 +45,17 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _folder_lock:
-        folder = (
-            spark.conf.get(SHARED_FOLDER_SETTING, None)
-            or _temporary_folders.get(context)
-            or context.getCheckpointDir()
-        )
+        checkpoints = context.getCheckpointDir()
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, _parents.get(checkpoints, checkpoints))
         if not folder:
             if not context.master.startswith("local"):
                 raise OutputError(f"set {SHARED_FOLDER_SETTING} to a folder shared by the cluster")
             folder = Path(tempfile.mkdtemp(prefix="tillworks-")).as_uri()
-            _temporary_folders[context] = folder
-        if context.getCheckpointDir() is None:
+        if checkpoints is None:
             context.setCheckpointDir(folder)
             # Spark has just made a new subfolder for them.
             files.remove_at_exit(spark, context.getCheckpointDir())
+            _parents[context.getCheckpointDir()] = folder
     return folder.rstrip("/")
 
 
