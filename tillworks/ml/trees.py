@@ -35,6 +35,7 @@ class TreeModel(Predictor):
     is_boosted: bool
     is_classifier: bool
     start: float
+    label_range: Sequence[float]
 
     @property
     def trees(self) -> int:
@@ -65,8 +66,8 @@ class TreeModel(Predictor):
         if self.is_boosted:
             margins = self.start + totals
             return 0.5 + 0.5 * np.tanh(margins / 2) if self.is_classifier else margins
-        means = totals / max(len(roots), 1)
-        return means.clip(0, 1).round(7) if self.is_classifier else means
+        means = np.clip(totals / max(len(roots), 1), *self.label_range)
+        return means.round(7) if self.is_classifier else means
 
     def cut_back(self, trees: int, depth: int | None = None, split_rows: int = 0) -> Self:
         """The first trees, without the splits that a depth or a least size would have prevented."""
@@ -88,9 +89,8 @@ class TreeModel(Predictor):
         for number, start in enumerate(range(0, len(self.nodes), _NODES_PER_FILE)):
             np.save(content := io.BytesIO(), self.nodes[start : start + _NODES_PER_FILE])
             files.write_bytes(spark, f"{folder}/nodes-{number:05d}.npy", content.getvalue())
-        parameters = {
-            name: getattr(self, name) for name in ("is_boosted", "is_classifier", "start")
-        }
+        plain = ("is_boosted", "is_classifier", "start", "label_range")
+        parameters = {name: getattr(self, name) for name in plain}
         files.write_json(spark, f"{folder}/parameters.json", parameters | asdict(self.cells))
 
     @classmethod
@@ -211,7 +211,8 @@ class RegressionBoosting(Boosting):
     is_classifier: ClassVar[bool] = False
 
     def _start(self, examples: Examples) -> float:
-        return examples.label_sum / examples.count
+        weighted = F.sum(F.col("weight") * F.col("label")) / F.sum("weight")
+        return examples.rows.agg(weighted).first()[0]
 
 
 def fit_together(
@@ -228,6 +229,6 @@ def fit_together(
     grown = grow(data, [recipe for _, recipe in fits]) if fits else []
     models = {learner: [examples.constant for examples in data] for learner in learners}
     for (learner, recipe), nodes in zip(fits, grown, strict=True):
-        kind = bool(recipe.rate), recipe.is_classifier
-        models[learner][recipe.data] = TreeModel(recipe.cells, nodes, *kind, recipe.start)
+        kind = bool(recipe.rate), recipe.is_classifier, recipe.start, data[recipe.data].label_range
+        models[learner][recipe.data] = TreeModel(recipe.cells, nodes, *kind)
     return models
