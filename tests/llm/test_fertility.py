@@ -62,6 +62,13 @@ def test_each_script_is_held_to_its_own_bands(spark):
     assert dict(judged.groupBy("script").count().collect()) == {"Latin": 65, "Greek": 40}
 
 
+def test_a_flood_of_copies_does_not_set_the_bands(spark):
+    junk = " ".join(f"{word}###" for word in prose("junk", 100).split())
+    rows = [(n, prose(n, 120)) for n in range(40)] + [(n, junk) for n in range(40, 200)]
+    kept = judge_documents(documents(spark, rows)).where("kept")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(40))
+
+
 def test_odd_rows_and_the_limits_of_the_base_rules(spark):
     half_repeated = f"{prose('a', 25)} {prose('b', 50)} {prose('a', 25)}"
     stay = [(1, prose(1, 50)), (2, half_repeated)]

@@ -63,7 +63,8 @@ class FertilityRules:
     """A band ends ``fence`` interquartile ranges beyond the quartiles of a language and script.
 
     A text is rejected if one measure leaves its band, or if two go ``joint_share`` of the way
-    there. A group of fewer than ``min_group`` documents is held to the bands of its whole script.
+    there. A group of fewer than ``min_group`` distinct texts is held to the bands of its whole
+    script.
     """
 
     vocabularies: Sequence[str] = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
@@ -149,12 +150,16 @@ def _measure(docs: DataFrame, rules: FertilityRules) -> DataFrame:
 def _learn_bands(measured: DataFrame, rules: FertilityRules) -> DataFrame:
     """The ``bands`` of each large enough group; those of a whole script have a null ``lang``.
 
-    Quartiles are read from histograms, so a group is never gathered, however large it is.
+    Quartiles are read from histograms, so a group is never gathered, however large it is. Copies
+    count once, or a flood of one piece of junk would become its language's normal.
     """
     band = [*_GROUP, "measure", "vocabulary"]
     own_and_any = F.array_distinct(F.array("lang", F.lit(None)))
+    names = [measure.name for measure in MEASURES]
     histogram = (
-        measured.unpivot(list(_GROUP), [measure.name for measure in MEASURES], "measure", "values")
+        measured.select(*_GROUP, *names)
+        .distinct()
+        .unpivot(list(_GROUP), names, "measure", "values")
         .select(*_GROUP, "measure", F.posexplode("values").alias("vocabulary", "value"))
         .withColumn("lang", F.explode(own_and_any))
         .groupBy(*band, (F.rint(F.col("value") * _BINS_PER_UNIT) / _BINS_PER_UNIT).alias("value"))
