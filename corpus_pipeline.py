@@ -5,6 +5,8 @@ works on all that the stage before it kept. All but the last return the columns
 without rows passes through as one.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,10 +57,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet for the next to read."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each result is stored as Parquet until the next one is."""
+    docs, previous = read_corpus_table(spark, sf_dir, "documents"), ExitStack()
     *filters, (_, last) = STAGES
-    with working_tables(spark) as store:
-        for _, stage in filters:
+    for _, stage in filters:
+        with previous, ExitStack() as current:
+            store = current.enter_context(working_tables(spark))
             docs = store(stage(spark, docs, sf_dir))
+            previous = current.pop_all()
+    with previous:
         return materialize(last(spark, docs, sf_dir))
