@@ -40,7 +40,11 @@ def chunks(
 
 
 def map_texts(
-    frame: DataFrame, describe: Callable[[pa.Array], dict], schema: str, column: str = "text"
+    frame: DataFrame,
+    describe: Callable[[pa.Array], dict],
+    schema: str,
+    column: str = "text",
+    max_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Replace a column without nulls by the columns that ``describe`` computes from its chunks."""
     ship_library(frame.sparkSession)
@@ -49,7 +53,7 @@ def map_texts(
     arrow_schema = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, column):
+        for chunk in chunks(batches, column, max_bytes):
             columns = {name: chunk[name] for name in others.names} | describe(chunk[column])
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 

@@ -24,7 +24,9 @@ from tillworks.llm.lexicon import ENCODED, MAX_COMMON_WORDS, Lexicon, build_lexi
 from tillworks.operators.joins import look_up
 from tillworks.runtime import materialize, working_tables
 
-_FEWEST_TOKENS_PER_COPY = 500_000
+_TOKENS_PER_COPY = 1_000_000
+_MAX_COPIES = 4096
+_BYTES_SCORED_TOGETHER = 32 << 20
 _SLICES = 64
 
 
@@ -74,6 +76,7 @@ def score_documents(
             lambda ids: {"nats": network.log_likelihoods(vector, *from_binary(ids, "<u2"))},
             "nats double",
             column="ids",
+            max_bytes=_BYTES_SCORED_TOGETHER,
         )
         rare_log = or_zero("rare_log")
         denominator = math.log10(lexicon.tokens + lexicon.distinct + 1)
@@ -103,8 +106,7 @@ def _train(
     encoded: DataFrame, network: Network, lexicon: Lexicon, model: RecurrentModel
 ) -> np.ndarray:
     """The network's weights after all turns. They travel with Adagrad's sums of squares."""
-    cores = encoded.sparkSession.sparkContext.defaultParallelism
-    copies = min(max(lexicon.tokens // (model.turns * _FEWEST_TOKENS_PER_COPY), 1), cores)
+    copies = min(lexicon.tokens // (model.turns * _TOKENS_PER_COPY) + 1, _MAX_COPIES)
     vector = network.initial_vector(lexicon.masses)
     state = np.concatenate([vector, np.ones_like(vector)])
     turn_of_row = F.pmod(F.xxhash64("doc_id", "n_tokens"), model.turns)
