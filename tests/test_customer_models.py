@@ -198,11 +198,22 @@ def test_recency_gives_inactivity_away_but_spend_still_hints_at_it(run):
         assert roc_auc(test.churn, test[f"{model}_prob"]) >= least_auc
 
 
-@after_running(retention.predicted_value_by_risk, "medium")
-def test_customers_at_risk_are_expected_to_spend_less(run):
-    boxes = run.rows.set_index("churn_risk")
-    assert boxes.value_count["high"] / boxes.value_count.sum() == pytest.approx(0.25, abs=0.02)
-    assert boxes["median"]["high"] < boxes["median"]["stable"]
+@after_running(retention.segment_outlook_report, "large")
+def test_each_customer_is_shown_beside_their_segment_and_risk_group(run):
+    outlook = run.rows
+    assert outlook.userid.is_unique and not outlook.isna().any(axis=None)
+    for score in ("purchase_prob", "churn_prob"):
+        means = outlook.groupby("segment")[score].transform("mean")
+        assert list(outlook[f"segment_{score}"]) == pytest.approx(list(means))
+    for _, group in outlook.groupby("churn_risk"):
+        values = group.predicted_clv
+        q1, median, q3 = values.quantile([0.25, 0.5, 0.75])
+        inside = values[values.between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))]
+        (box,) = group.filter(like="risk_").drop_duplicates().to_numpy()
+        assert list(box) == pytest.approx([q1, median, q3, inside.min(), inside.max()])
+    churn = outlook.groupby("churn_risk").churn_prob.mean()
+    assert churn["high"] > churn["stable"]
+    assert len(read_json(run.output / "score_densities.json")) == 600
 
 
 @after_running(retention.segment_score_grid, "medium")
@@ -212,9 +223,18 @@ def test_likely_buyers_are_unlikely_to_leave_in_the_score_grid(run):
     assert (grid.mean_churn_prob - grid.churn_from).between(-1e-9, 0.05 + 1e-9).all()
 
 
-@after_running(retention.score_density_curves, "medium")
-def test_each_score_has_a_density_over_its_own_range(run):
-    curves = dict(iter(run.rows.sort_values("point_no").groupby("score")))
-    assert curves.keys() == {"purchase_prob", "churn_prob", "predicted_clv"}
-    for curve in curves.values():
-        assert len(curve) == 200 and 0.5 < np.trapezoid(curve.density, curve.grid_value) < 1
+@after_running(retention.score_density_curves, "awkward")
+def test_each_campaign_score_has_the_exact_density_on_its_own_grid(run):
+    scores = sql_frame("FROM campaign_scores", run.data_dir)
+    scores["predicted_clv"] = np.expm1(scores.log_clv)
+    curves = run.rows.sort_values("point_no").groupby(["scored_on", "score"])
+    assert len(curves) == 3 * scores.scored_on.nunique()
+    for (day, score), curve in curves:
+        values = scores[scores.scored_on.dt.date == day][score].dropna().to_numpy()
+        width = values.std(ddof=1) * len(values) ** -0.2
+        grid = np.linspace(min(values), max(values), 200)
+        kernels = np.exp(-np.square((grid[:, None] - values) / width) / 2) / width
+        assert list(curve.grid_value) == pytest.approx(grid) and set(
+            curve.value_count
+        ) == {len(values)}
+        assert list(curve.density) == pytest.approx(kernels.mean(axis=1) / math.sqrt(2 * math.pi))

@@ -73,6 +73,7 @@ SQL_BY_JOB = {
     baskets.item_cooccurrence: baskets_sql.ITEM_COOCCURRENCE,
     baskets.frequent_itemsets: baskets_sql.FREQUENT_ITEMSETS,
     baskets.association_rules: baskets_sql.ASSOCIATION_RULES,
+    baskets.basket_recommendations: baskets_sql.BASKET_RECOMMENDATIONS,
     forecasting.regional_trend_forecast: forecasting_sql.REGIONAL_FORECAST,
     forecasting.refresh_regional_forecast: forecasting_sql.REFRESHED_FORECAST,
     forecasting.monthly_revenue_series: forecasting_sql.MONTHLY_SERIES,

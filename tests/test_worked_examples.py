@@ -3,11 +3,10 @@
 import math
 from datetime import date, timedelta
 
-import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, to_pandas, write_sales, write_table
-from tillworks.operators import campaigns, distributions
+from tests.support import assert_same_rows, write_sales, write_table
+from tillworks.operators import baskets, campaigns, distributions
 from tillworks.operators.customers import VALUE_TIERS
 from tillworks.plans import customers, evaluation, forecasting, order_models, retention
 from tillworks.runtime import summary_frame
@@ -190,11 +189,30 @@ def test_score_grid_counts_customers_by_square(spark):
     )
 
 
-def test_pooled_density_is_the_sum_of_kernels(spark):
-    values = np.random.default_rng(0).lognormal(size=5000)
-    frame = summary_frame(spark, zip(values), "score double")
-    curve = to_pandas(distributions.density_curve(frame, "score", continuous=True))
-    width = values.std(ddof=1) * len(values) ** -0.2
-    offsets = (curve.grid_value.to_numpy()[:, None] - values) / width
-    expected = np.exp(-(offsets**2) / 2).mean(axis=1) / width / math.sqrt(2 * math.pi)
-    assert len(curve) == 200 and np.abs(curve.density - expected).max() < 1e-4 * expected.max()
+def test_densities_skip_constant_groups_and_survive_huge_values(spark):
+    values = [
+        ("a", 0.0), ("a", 2.0), ("a", math.inf), ("b", 5.0), ("b", 5.0), ("c", 0.0), ("c", 1e300)
+    ]
+    frame = summary_frame(spark, values, "name string, value double")
+    width = math.sqrt(2) * 2**-0.2
+    at_end = (1 + math.exp(-2 / width**2)) / 2 / width / math.sqrt(2 * math.pi)
+    assert_same_rows(
+        distributions.density_curves(frame, ["name"], points=2).collect(),
+        [
+            *(("a", n + 1, 2.0 * n, 2, width, at_end) for n in (0, 1)),
+            *(("c", n + 1, 1e300 * n, 2, width * 5e299, 0.0) for n in (0, 1)),
+        ],
+    )
+
+
+def test_a_product_is_recommended_by_its_surest_and_then_shortest_rule(spark):
+    rules = [(["a", "b"], ["x"], 0.5, 3.0), (["b"], ["x"], 0.5, 2.0), (["a"], ["y"], 0.6, 4.0)]
+    rules += [
+        (["a"], ["b"], 0.9, 5.0), (["a"], ["x", "y"], 0.9, 6.0), (["a", "c"], ["z"], 0.9, 7.0)
+    ]
+    schema = "antecedent array<string>, consequent array<string>, confidence double, lift double"
+    items = summary_frame(spark, [(1, "a"), (1, "b"), (2, "c")], "orderid int, itemcode string")
+    assert_same_rows(
+        baskets.recommendations(summary_frame(spark, rules, schema), items).collect(),
+        [(1, "y", 1, ["a"], 0.6, 4.0), (1, "x", 2, ["b"], 0.5, 2.0)],
+    )

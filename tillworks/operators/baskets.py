@@ -7,7 +7,7 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.numeric import or_zero
@@ -112,6 +112,39 @@ def association_rules(itemsets: DataFrame, min_lift: float = MIN_LIFT) -> DataFr
     )
 
 
+def recommendations(rules: DataFrame, items: DataFrame) -> DataFrame:
+    """For each order of ``items``, the products that its rules suggest, each by its surest rule.
+
+    A rule applies if the order holds all of its antecedent and not its one consequent. Baskets keep
+    only the products that occur in rules, which bounds even an order of the whole catalogue, and a
+    basket meets only the rules whose antecedent begins with one of its products.
+    """
+    single = rules.where(F.array_size("consequent") == 1)
+    rules = checkpoint(
+        single.selectExpr("antecedent", "consequent[0] itemcode", "confidence", "lift")
+    )
+    in_rules = rules.select(
+        F.explode(F.array_append("antecedent", F.col("itemcode"))).alias("itemcode")
+    )
+    held = materialize(baskets(filter_by_keys(items, in_rules.distinct())))
+    by_first = rules.groupBy(F.col("antecedent")[0].alias("first"))
+    by_first = by_first.agg(F.collect_list(F.struct(*rules.columns)).alias("rules"))
+    applies = F.array_size(F.array_except("antecedent", "items")) == 0
+    preference = (-F.col("confidence")).alias("doubt"), F.array_size("antecedent"), "antecedent"
+    position = F.row_number().over(Window.partitionBy("orderid").orderBy("rule.doubt", "itemcode"))
+    return (
+        look_up(held.withColumn("first", F.explode("items")), by_first, ["first"], "inner")
+        .select("orderid", "items", F.inline("rules"))
+        .where(applies & ~F.array_contains("items", F.col("itemcode")))
+        .groupBy("orderid", "itemcode")
+        .agg(F.min(F.struct(*preference, "confidence", "lift")).alias("rule"))
+        .withColumn("position", position)
+        .select(
+            "orderid", "itemcode", "position", "rule.antecedent", "rule.confidence", "rule.lift"
+        )
+    )
+
+
 def item_cooccurrence(
     sales: DataFrame, k: int = 6, bulk_order_items: int = BULK_ORDER_ITEMS
 ) -> DataFrame:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import baskets
 from tillworks.operators.baskets import MIN_LIFT, MIN_SUPPORT
-from tillworks.sources.tables import read_sales
+from tillworks.operators.sales import sanitize_strings
+from tillworks.sources.schemas import RAW_DETAILS
+from tillworks.sources.tables import read_sales, read_table
 
 
 def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,5 +39,14 @@ def association_rules(
     return baskets.association_rules(itemsets, min_lift)
 
 
+def basket_recommendations(
+    spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_lift: float = MIN_LIFT
+) -> DataFrame:
+    """Recommend further products for each order of the newest export, by the history's rules."""
+    exported = read_table(spark, data_dir, RAW_DETAILS, "orderid", "itemcode")
+    rules = association_rules(spark, data_dir, min_support, min_lift)
+    return baskets.recommendations(rules, baskets.order_items(sanitize_strings(exported)))
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sales(spark, data_dir, "orderid", "itemcode")

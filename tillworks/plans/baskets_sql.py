@@ -1,5 +1,7 @@
 """Basket statistics in DuckDB SQL, by brute force."""
 
+from tillworks.plans.common_sql import sanitized
+
 _ITEMS = """
 SELECT DISTINCT orderid, itemcode FROM sales_history
 WHERE orderid IS NOT NULL AND itemcode IS NOT NULL
@@ -51,3 +53,22 @@ JOIN frequent a ON list_has_all(whole.itemset, a.itemset)
 JOIN frequent c ON list_sort(a.itemset || c.itemset) = whole.itemset
 WHERE 5 * whole.order_count * {_ORDERS} >= 6 * a.order_count * c.order_count
 """
+
+BASKET_RECOMMENDATIONS = f"""
+WITH basket AS (
+    SELECT orderid, list(DISTINCT itemcode) AS items
+    FROM (SELECT orderid, {sanitized("itemcode")} AS itemcode FROM raw_order_details)
+    WHERE orderid IS NOT NULL AND itemcode IS NOT NULL GROUP BY orderid
+), best AS (
+    SELECT orderid, consequent[1] AS itemcode, antecedent, confidence, lift
+    FROM basket JOIN ({ASSOCIATION_RULES}) ON list_has_all(items, antecedent)
+    WHERE len(consequent) = 1 AND NOT list_has_any(items, consequent)
+    QUALIFY row_number() OVER (
+        PARTITION BY orderid, consequent ORDER BY confidence DESC, len(antecedent), antecedent) = 1
+)
+SELECT orderid, itemcode,
+    CAST(row_number() OVER (PARTITION BY orderid ORDER BY confidence DESC, itemcode) AS INT)
+        AS "position",
+    antecedent, confidence, lift
+FROM best
+"""
