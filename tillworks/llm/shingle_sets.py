@@ -28,6 +28,7 @@ from tillworks.runtime import ship_library
 
 _FINGERPRINT_BYTES = 16
 _SHINGLES_PER_BUCKET = 2_000_000
+_MAX_TASKS = 100_000
 # A chunk has fewer texts than this, so that no text has it as its number.
 _SEVERAL_TEXTS = CHUNK_ROWS
 _QUESTIONS = "bucket int, chunk bigint, keys binary, holders binary, roster binary"
@@ -116,7 +117,7 @@ def sets_with_unique_prefix(texts: DataFrame, similarity: Similarity, shingles:
     return (
         texts.select("text")
         .mapInArrow(ask, _QUESTIONS)
-        .repartitionById(buckets, "bucket")
+        .repartitionById(min(buckets, _MAX_TASKS), "bucket")
         .groupBy("bucket")
         .applyInArrow(_answers, "chunk bigint, holders binary, roster binary")
         .groupBy("chunk")
