@@ -83,9 +83,8 @@ def test_no_documents(spark):
     assert judge_documents(documents(spark, [])).collect() == []
 
 
-def test_a_full_memory_of_words_changes_no_id(spark, pieces, monkeypatch):
-    monkeypatch.setattr(vocabularies, "_MAX_REMEMBERED_BYTES", 3000)
-    vocabulary = vocabularies.broadcast_vocabulary(spark, "piece_bpe_32k.model").value
+def test_a_full_memory_of_words_changes_no_id(spark, pieces):
+    vocabulary = vocabularies.broadcast_vocabulary(spark, "piece_bpe_32k.model", None, 3000).value
     for text in (prose(n % 3, 200) for n in range(7)):
         assert vocabulary.encode_words(
             Words.split(pa.array([text]))

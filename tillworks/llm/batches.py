@@ -29,7 +29,10 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 def chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a column holds at most ``max_bytes``. A longer value stands alone."""
+    """Cut batches so that a column holds at most ``max_bytes``. A longer value stands alone.
+
+    A Python worker outlives its task and would keep its largest heap, so freed memory is returned.
+    """
     for batch in batches:
         bounds, start = bounds_of(pc.binary_length(batch[column]).to_numpy()), 0
         while start < len(batch):
@@ -37,6 +40,8 @@ def chunks(
             rows = min(max(int(fitting), 1), CHUNK_ROWS)
             yield batch.slice(start, rows)
             start += rows
+            pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_texts(

@@ -25,7 +25,7 @@ from tillworks.llm.batches import (
 )
 from tillworks.llm.corpus import document_key, whole_text, without_documents
 from tillworks.llm.repetition import line_counts, repeated_words
-from tillworks.llm.vocabularies import Vocabulary, broadcast_vocabulary
+from tillworks.llm.vocabularies import TEXT_BYTES_AT_ONCE, Vocabulary, broadcast_vocabulary
 from tillworks.operators.joins import attach
 from tillworks.runtime import materialize
 
@@ -36,6 +36,7 @@ SCRIPTS = (
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _SYMBOLS = r"[#*$%&|<>]"
+_MEMORY_BYTES = 12 << 20
 _BINS_PER_UNIT = 1000
 # The entropy of a text grows with its length up to about this many tokens, and then levels off.
 _TOKENS_AT_FULL_ENTROPY = 256
@@ -130,7 +131,9 @@ def _stray(bands: Column, measure: str) -> Column:
 
 def _measure(docs: DataFrame, rules: FertilityRules) -> DataFrame:
     spark, folder = docs.sparkSession, rules.vocabulary_folder
-    shared = [broadcast_vocabulary(spark, name, folder) for name in rules.vocabularies]
+    shared = [
+        broadcast_vocabulary(spark, name, folder, _MEMORY_BYTES) for name in rules.vocabularies
+    ]
     lang = (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
     columns = [
         *(f"{name} bigint" for name in COUNTS),
@@ -141,6 +144,7 @@ def _measure(docs: DataFrame, rules: FertilityRules) -> DataFrame:
         docs.select("doc_id", *document_key(), lang.alias("lang"), whole_text()),
         lambda texts: _describe(texts, [vocabulary.value for vocabulary in shared]),
         ", ".join(columns),
+        max_bytes=TEXT_BYTES_AT_ONCE,
     )
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     repeats_itself = 100 * repeated > rules.max_repeated_percent * words

@@ -17,7 +17,7 @@ from tillworks.errors import InputError
 from tillworks.llm.batches import chunks, ranges, to_binary
 from tillworks.llm.corpus import KEY, document_key, whole_text
 from tillworks.llm.packing_plan import Pattern, plan_patterns
-from tillworks.llm.vocabularies import TokenizerFile, broadcast_vocabulary
+from tillworks.llm.vocabularies import TEXT_BYTES_AT_ONCE, TokenizerFile, broadcast_vocabulary
 from tillworks.operators.joins import attach
 from tillworks.operators.ranking import running_totals
 from tillworks.runtime import collect_summary, materialize, summary_frame
@@ -99,7 +99,7 @@ def _tokenise(docs: DataFrame, packing: Packing) -> DataFrame:
         raise InputError(f"packing needs a .json tokenizer, not {packing.tokenizer}")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, max_bytes=TEXT_BYTES_AT_ONCE):
             ids, bounds = shared.value.encode_texts(chunk["text"])
             ids = np.insert(ids, bounds[1:], packing.end_id)
             bounds = bounds + np.arange(len(bounds))

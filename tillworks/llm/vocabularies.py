@@ -22,8 +22,9 @@ from tillworks.sources import files
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_FILE_BYTES = 64 << 20
+# Tokens take far more memory than their text, so texts are encoded in smaller chunks than usual.
+TEXT_BYTES_AT_ONCE = 2 << 20
 
-_MAX_REMEMBERED_BYTES = 64 << 20
 _ENCODED_AT_ONCE = 256
 # The split pattern published with byte-level BPE rank files.
 _BYTE_BPE_PATTERN = (
@@ -31,7 +32,9 @@ _BYTE_BPE_PATTERN = (
 )
 
 
-def broadcast_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -> Broadcast:
+def broadcast_vocabulary(
+    spark: SparkSession, name: str, folder: str | None = None, memory_bytes: int = 32 << 20
+) -> Broadcast:
     """Send a vocabulary file to the executors. ``folder`` defaults to ``$TOKENIZER_DIR``."""
     if folder is None:
         if FOLDER_VARIABLE not in os.environ:
@@ -45,16 +48,16 @@ def broadcast_vocabulary(spark: SparkSession, name: str, folder: str | None = No
     if len(content) > MAX_FILE_BYTES:
         raise InputError(f"{path} is too large for a vocabulary")
     ship_library(spark)
-    return spark.sparkContext.broadcast(kind(content))
+    return spark.sparkContext.broadcast(kind(content, memory_bytes))
 
 
 class Vocabulary:
     """A tokenizer with a bounded memory of the words that it has encoded in this process."""
 
-    def __init__(self, content: bytes):
-        self.content = content
+    def __init__(self, content: bytes, memory_bytes: int):
+        self.content, self.memory_bytes = content, memory_bytes
         self._words = pa.array([], pa.string())
-        self._ids, self._bounds = np.empty(0, "<u4"), np.zeros(1, np.int64)
+        self._ids, self._bounds = np.empty(0, np.uint16), np.zeros(1, np.int32)
 
     def encode_each(self, texts: Sequence[str]) -> list[list[int]]:
         raise NotImplementedError
@@ -70,11 +73,11 @@ class Vocabulary:
         starts = self._bounds[places]
         lengths = self._bounds[places + 1] - starts
         ids = self._ids[ranges(starts[words.codes], lengths[words.codes])]
-        return ids, bounds_of(words.total(lengths))
+        return ids.astype("<u4"), bounds_of(words.total(lengths))
 
     def _remember(self, distinct: pa.Array) -> np.ndarray:
         """Each word's place in the memory. A full memory keeps its older, commoner half."""
-        if self._words.nbytes + self._ids.nbytes + self._bounds.nbytes > _MAX_REMEMBERED_BYTES:
+        if self._words.nbytes + self._ids.nbytes + self._bounds.nbytes > self.memory_bytes:
             half = len(self._words) // 2
             self._words, self._bounds = self._words[:half], self._bounds[: half + 1]
             self._ids = self._ids[: self._bounds[-1]]
@@ -86,8 +89,8 @@ class Vocabulary:
         new_words = distinct.take(new).cast(pa.string())
         ids, bounds = self._encode_all(new_words)
         self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = np.concatenate([self._ids, ids])
-        self._bounds = np.concatenate([self._bounds, self._bounds[-1] + bounds[1:]])
+        self._ids = np.concatenate([self._ids, ids.astype(np.min_scalar_type(ids.max(initial=0)))])
+        self._bounds = np.concatenate([self._bounds, self._bounds[-1] + bounds[1:]], dtype=np.int32)
         return places
 
     def _encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
