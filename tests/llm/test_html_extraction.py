@@ -32,6 +32,7 @@ LAYOUTS = {
         {f'<article><p>{OTHER}</p><p>{OTHER * 5}</p></article>' * 4}</section></main>""",
     "nameless comments": f"""{LINKS}<div>{TITLE}{STORY}</div>
         <div>{f'<div><a href=/u>ada</a><p>{OTHER}</p><a href=/r>Reply</a></div>' * 5}</div>""",
+    "long thread": f"{LINKS}<div>{TITLE}{STORY}</div><div>{f'<div>{OTHER}</div>' * 20}</div>",
     "wrapped": f'<form><div class="has-sidebar">{LINKS}<div>{TITLE}{STORY}</div></div></form>',
     "one teaser": f"<div>{TITLE}{STORY}</div><div><article>Read this next</article>{LINKS}</div>",
     "line breaks": f"{LINKS}<div>{TITLE}{A}<br><br>{B}<br> <br/>{C}</div><div>Imprint</div>",

@@ -33,6 +33,9 @@ _FURNITURE_WORDS = frozenset(
 )
 # Blocks that are parts of running text rather than containers of a whole article.
 _TEXT_PARTS = PARAGRAPHS | frozenset("blockquote dl figure ol table ul".split())
+_CONTAINERS = BLOCKS - PARAGRAPHS
+# More text than this under a title is an article rather than its lead and byline.
+_LONGEST_LEAD = 500
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -110,7 +113,7 @@ class _Page:
             parent.link_tags += node.link_tags + (is_tag and (node.in_link or node in noise))
 
     def _landmark(self) -> Node:
-        """The page's only article, or else its only main part, or else its body."""
+        """The page's only article or main part, or the text under its only title, or its body."""
         for name in ("article", "main"):
             declared = [
                 node
@@ -119,7 +122,14 @@ class _Page:
             ]
             if len(declared) == 1:
                 return declared[0]
-        return self.nodes[0]
+        titles = [node for node in self.nodes if node.tag == "h1"]
+        body = self.nodes[0]
+        enough = min(_LONGEST_LEAD, max(self._in_paragraphs(body) / 2, _plain(body) / 5))
+        around_title = _path_to_body(titles[0] if len(titles) == 1 else None)
+        return next((node for node in around_title if self._in_paragraphs(node) > enough), body)
+
+    def _in_paragraphs(self, block: Node) -> int:
+        return sum(_plain(node) for node in self.nodes[block.index : block.end] if node.tag == "p")
 
     def _may_be_main(self, block: Node) -> bool:
         """Teasers and comments are declared as articles too, but are small or within furniture."""
@@ -155,7 +165,7 @@ class _Page:
 
     def _core(self) -> Node:
         inside = self.nodes[self.landmark.index : self.landmark.end]
-        containers = (node for node in inside if node.tag in BLOCKS - PARAGRAPHS)
+        containers = (node for node in inside if node.tag in _CONTAINERS)
         return max(containers, key=self.density_sum.get, default=self.landmark)
 
     def _article(self, core: Node, threshold: float) -> list[Node]:
@@ -196,7 +206,7 @@ class _Page:
         while index < part.end:
             node = self.nodes[index]
             is_link_list = (
-                node.tag in BLOCKS - PARAGRAPHS
+                node.tag in _CONTAINERS
                 and not node.index <= core.index < node.end
                 and self.density[node] < threshold
                 and not _is_mostly_text(node)

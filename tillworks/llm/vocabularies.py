@@ -3,6 +3,7 @@
 import base64
 import itertools
 import os
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -51,7 +52,7 @@ def broadcast_vocabulary(
     return spark.sparkContext.broadcast(kind(content, memory_bytes))
 
 
-class Vocabulary:
+class Vocabulary(ABC):
     """A tokenizer with a bounded memory of the words that it has encoded in this process."""
 
     def __init__(self, content: bytes, memory_bytes: int):
@@ -59,13 +60,14 @@ class Vocabulary:
         self._words = pa.array([], pa.string())
         self._ids, self._bounds = np.empty(0, np.uint16), np.zeros(1, np.int32)
 
+    @abstractmethod
     def encode_each(self, texts: Sequence[str]) -> list[list[int]]:
-        raise NotImplementedError
+        """The ids of each text, without special tokens around them."""
 
-    @cached_property
+    @property
+    @abstractmethod
     def is_fallback(self) -> np.ndarray:
         """For each id, whether it stands for a bare byte because no entry fitted."""
-        raise NotImplementedError
 
     def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text's words, one word after another, and their bounds by text."""
