@@ -89,12 +89,9 @@ class LandingFolder:
 
 def read_uploads(spark: SparkSession, data_dir: str, numbered: bool = False) -> DataFrame:
     """The files in the landing folder ``upload_files``, or else the table of that name."""
-    folder = LandingFolder.of(spark, data_dir, numbered)
-    return (
-        folder.uploads()
-        if folder
-        else from_table(read_table(spark, data_dir, UPLOADS, *UPLOADS.columns))
-    )
+    if folder := LandingFolder.of(spark, data_dir, numbered):
+        return folder.uploads()
+    return from_table(read_table(spark, data_dir, UPLOADS, *UPLOADS.columns))
 
 
 def from_table(rows: DataFrame) -> DataFrame:
