@@ -17,6 +17,7 @@ from tillworks.llm.batches import bounds_of, owners_of, ranges
 END = 0
 
 _TOKENS_PER_SOFTMAX = 16_384
+_TOKENS_IN_CACHE = 768
 # States lie within -1 and 1, so output weights whose sizes add up to this cannot overflow ``exp``.
 _MAX_LOGIT = 50
 _MAX_BIAS = 25
@@ -181,27 +182,21 @@ class Network:
         slopes: Weights | None = None,
     ) -> np.ndarray:
         """Each target's log-probability; or, adding to ``slopes``, the loss's slope by state."""
+        order = np.argsort(self.class_of[targets], kind="stable")
+        states, targets = states.take(order, axis=0), targets[order]
         classes = self.class_of[targets]
-        order = np.argsort(classes, kind="stable")
+        places = targets - self.class_bounds[classes]
         cuts = bounds_of(np.bincount(classes, minlength=len(weights.classes))).tolist()
         result = np.empty(len(targets) if slopes is None else states.shape, states.dtype)
-        for number, (low, high) in enumerate(itertools.pairwise(self.class_bounds.tolist())):
-            rows = order[cuts[number] : cuts[number + 1]]
-            if not len(rows):
-                continue
-            seen, members = states.take(rows, axis=0), weights.members[low:high]
-            by_class, by_member = _softmax(weights.classes @ seen.T), _softmax(members @ seen.T)
-            chosen = targets[rows] - low, np.arange(len(rows))
-            if slopes is None:
-                tiny = np.finfo(states.dtype).tiny
-                result[rows] = np.log(by_class[number] + tiny) + np.log(by_member[chosen] + tiny)
-                continue
-            by_class[number] -= 1
-            by_member[chosen] -= 1
-            slopes.classes[:] += by_class @ seen
-            slopes.members[low:high] += by_member @ seen
-            result[rows] = by_class.T @ weights.classes + by_member.T @ members
-        return result
+        for members, rows in zip(_slices(self.class_bounds.tolist()), _slices(cuts), strict=True):
+            slope = slopes and slopes.members[members]
+            result[rows] = _softmax(weights.members[members], states[rows], places[rows], slope)
+        for rows in _slices([*range(0, len(order), _TOKENS_IN_CACHE), len(order)]):
+            slope = slopes and slopes.classes
+            result[rows] += _softmax(weights.classes, states[rows], classes[rows], slope)
+        unsorted = np.empty_like(order)
+        unsorted[order] = np.arange(len(order))
+        return result.take(unsorted, axis=0)
 
 
 @dataclass
@@ -217,19 +212,17 @@ class Trainer:
 
     def learn(self, ids: np.ndarray) -> None:
         """Read documents that lie end to end once, cut into lanes that advance side by side."""
-        weights, state = self.network.weights(self.vector), None
-        largest = np.append(
-            np.full(self.network.hidden, _MAX_LOGIT / self.network.hidden), _MAX_BIAS
-        )
-        largest = largest.astype(self.vector.dtype)
+        largest, state = np.full_like(self.vector, np.inf), None
+        for limits in self.network.weights(largest)[-2:]:
+            limits[:, :-1], limits[:, -1] = _MAX_LOGIT / self.network.hidden, _MAX_BIAS
+        least = -largest
         for inputs, targets in self._windows(ids):
             if state is None:
                 state = np.zeros((self.network.hidden, inputs.shape[1]), self.vector.dtype)
             slope, state = self.network.gradient(self.vector, inputs, targets, state)
             self.squares += slope * slope
             self.vector -= self.learning_rate * slope / np.sqrt(self.squares)
-            for matrix in (weights.classes, weights.members):
-                np.clip(matrix, -largest, largest, out=matrix)
+            np.maximum(np.minimum(self.vector, largest), least, out=self.vector)
 
     def _windows(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Little text gets fewer lanes, and so more updates. The last lane wraps round."""
@@ -248,8 +241,21 @@ def _with_ones(matrix: np.ndarray) -> np.ndarray:
     return np.hstack([matrix, np.ones((len(matrix), 1), matrix.dtype)])
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    """Turn each column into probabilities, in place."""
+def _slices(bounds: list[int]) -> Iterator[slice]:
+    return map(slice, bounds, bounds[1:])
+
+
+def _softmax(
+    matrix: np.ndarray, states: np.ndarray, choices: np.ndarray, slope: np.ndarray | None
+) -> np.ndarray:
+    """Each choice's log-probability; or, adding to the matrix's ``slope``, the slope by state."""
+    logits, chosen = matrix @ states.T, choices * np.intp(len(states)) + np.arange(len(states))
+    own = logits.take(chosen)
     np.exp(logits, out=logits)
-    logits *= 1 / logits.sum(axis=0)
-    return logits
+    totals = np.ones(len(matrix), matrix.dtype) @ logits
+    if slope is None:
+        return own - np.log(totals)
+    logits /= totals
+    logits.ravel()[chosen] -= 1
+    slope += logits @ states
+    return logits.T @ matrix

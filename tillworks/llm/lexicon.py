@@ -69,8 +69,10 @@ class Lexicon:
         the words that share an id, their part of its mass, with the rare ones counted as unseen.
         """
         words = Words.split(pc.ascii_lower(texts))
-        places = pc.index_in(words.distinct, value_set=self.words).fill_null(len(self.words))
-        places = places.to_numpy()
+        # Arrow builds a hash table of the value set for every call, so that is the smaller side.
+        asked = pc.index_in(self.words, value_set=words.distinct).fill_null(-1).to_numpy()
+        places, known = np.full(len(words.distinct), len(self.words)), np.flatnonzero(asked >= 0)
+        places[asked[known]] = known
         counts, is_rare = np.append(self.counts, 0)[places], places == len(self.words)
         ids = 1 + np.where(places < self.own, places, self.own + _shapes(words.distinct))
         owners, logs = owners_of(words.bounds), np.log10(counts + 1)
