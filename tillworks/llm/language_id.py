@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.batches import as_list, from_binary, map_texts, to_binary
 from tillworks.llm.corpus import hash_share, whole_text
-from tillworks.operators.ranking import top_k
 from tillworks.runtime import collect_summary, summary_frame, working_tables
 
 UNDETERMINED = "und"
@@ -119,14 +118,22 @@ def fit_language_model(
     labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.withColumn("lot", hash_share("text"))
     with working_tables(spark) as store:
-        languages, chosen = _choose_examples(
-            store(labelled.select("lang", "lot").distinct()), rows_per_language
-        )
-        if not languages:
+        lots = _lowest_lots(store(labelled.select("lang", "lot").distinct()), rows_per_language)
+        if not (languages := tuple(lots)):
             return LanguageModel(kernel, (), np.zeros((kernel.width, 0), np.float32))
-        texts = labelled.join(F.broadcast(chosen), ["lang", "lot"]).select("label", "lot", "text")
-        examples = store(_with_signatures(texts, kernel).distinct())
-        first = top_k(examples, max(landmarks // len(languages), 4), [F.asc("lot")], ["label"])
+        share = max(landmarks // len(languages), 4)
+        limits = [(lang, n, own[-1], own[:share][-1]) for n, (lang, own) in enumerate(lots.items())]
+        limits = summary_frame(
+            spark, limits, "lang string, label int, last double, landmark double"
+        )
+        texts = (
+            labelled.join(F.broadcast(limits), "lang")
+            .where(F.col("lot") <= F.col("last"))
+            .select("label", "lot", "landmark", "text")
+            .distinct()
+        )
+        examples = store(_with_signatures(texts, kernel))
+        first = examples.where(F.col("lot") <= F.col("landmark"))
         first = first.toArrow().sort_by([("label", "ascending"), ("lot", "ascending")])
         basis = spark.sparkContext.broadcast(_signature_matrix(first))
         gram, targets = _normal_equations(examples, basis, kernel, len(languages))
@@ -153,17 +160,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _choose_examples(lots: DataFrame, per_language: int) -> tuple[tuple[str, ...], DataFrame]:
-    """The sorted languages, and the lowest lots of each with its number as ``label``."""
+def _lowest_lots(lots: DataFrame, per_language: int) -> dict[str, np.ndarray]:
+    """For each language in sorted order, its lowest lots. Little more than those is collected."""
     counts = sorted(collect_summary(lots.groupBy("lang").count(), MAX_LANGUAGES))
     sizes = [(lang, label, count) for label, (lang, count) in enumerate(counts)]
     sizes = summary_frame(lots.sparkSession, sizes, "lang string, label int, texts bigint")
-    # Thinning first keeps the rows that are ranked in one task near the bound as well.
-    thinned = lots.join(F.broadcast(sizes), "lang").where(
-        F.col("lot") * F.col("texts") < 1.25 * per_language + 32
-    )
-    chosen = top_k(thinned, per_language, [F.asc("lot")], ["label"])
-    return tuple(lang for lang, _ in counts), chosen.select("lang", "lot", "label")
+    is_low = F.col("lot") * F.col("texts") < 1.25 * per_language + 32
+    low = lots.join(F.broadcast(sizes), "lang").where(is_low).select("label", "lot").toArrow()
+    labels, values = (column.to_numpy() for column in low.sort_by("lot").columns)
+    return {lang: values[labels == label][:per_language] for label, (lang, _) in enumerate(counts)}
 
 
 def _with_signatures(texts: DataFrame, kernel: SpectrumKernel) -> DataFrame:
