@@ -18,7 +18,7 @@ from tillworks.runtime import collect_summary, map_concurrently, shuffle_width
 
 MAX_BROADCAST_KEYS = 1_000_000
 
-_FEWEST_ROWS_PER_PART = 5_000
+_FEWEST_ROWS_PER_PART = 200
 _MAX_BUCKETS = 1 << 16
 
 
