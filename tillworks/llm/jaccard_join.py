@@ -11,7 +11,7 @@ To find components, a large group of near copies need not be compared pair by pa
 first meets one hub per n-gram; after that, only blocks with sets that are still apart have to meet.
 """
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillworks.functions.numeric import total
@@ -183,8 +183,10 @@ class _Join:
             .agg(F.max(F.struct("count", "root")).alias("major"), F.count("*").alias("roots"))
             .where(F.col("roots") > 1)
         )
-        is_apart = F.max(F.col("root") != F.col("major.root")).alias("is_apart")
-        contested = self.store(_holders(look_up(postings, majorities, ["key"], "inner"), is_apart))
+        holders = self.store(_holders(postings))
+        is_apart = F.size(F.array_remove("extreme_roots", F.col("major.root"))) > 0
+        contested = look_up(holders, majorities, ["key"], "inner").withColumn("is_apart", is_apart)
+        contested = self.store(contested)
         far = self.store(self.tiles_between(contested, contested.where("is_apart")).subtract(near))
         return (members if far.isEmpty() else self._merged(members, far)).select("set_id", "root")
 
@@ -237,7 +239,11 @@ class _Join:
         )
 
 
-def _holders(postings: DataFrame, *more: Column) -> DataFrame:
+def _holders(postings: DataFrame) -> DataFrame:
     """For each prefix n-gram and block, its ``sets`` there, their least size and most room."""
-    extremes = F.min("size").alias("size"), F.max("room").alias("room")
-    return postings.groupBy("key", "block").agg(F.count("*").alias("sets"), *extremes, *more)
+    return postings.groupBy("key", "block").agg(
+        F.count("*").alias("sets"),
+        F.min("size").alias("size"),
+        F.max("room").alias("room"),
+        F.array(F.min("root"), F.max("root")).alias("extreme_roots"),
+    )
