@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +84,37 @@ def test_similarity_is_the_weighted_share_of_an_items_shingles(spark):
     assert found.contaminated[range(10, 50)].mean() >= 0.95
 
 
+def test_edited_copies_are_found_as_by_comparing_every_document_with_every_item(spark):
+    # The items and their copies with inserted, replaced or deleted phrases are made up.
+    items = {length: prose(f"item {length}", length) for length in range(15, 90, 3)}
+    edits = [(0, 3), (3, 3), (0, 5), (5, 5), (0, 8), (4, 0), (0, 200)]
+    rows = []
+    for length, item in items.items():
+        for place in (2, length // 3, length // 2):
+            for removed, added in edits:
+                n, words = len(rows), item.split()
+                words[place : place + removed] = prose(f"phrase {n}", added).split()
+                rows.append((n, " ".join([prose(n, n % 9), *words, prose(-n, n % 4)])))
+
+    def shingles(text: str) -> set[tuple]:
+        return set(zip(*(text.split()[start:] for start in range(5)), strict=False))
+
+    wanted = [shingles(item) for item in items.values()]
+    holders = Counter(shingle for item in wanted for shingle in item)
+
+    def weight(some: set[tuple]) -> float:
+        return sum(math.log1p(len(items) / holders[shingle]) for shingle in some)
+
+    def best_share(held: set[tuple]) -> float:
+        return round(max(weight(item & held) / weight(item) for item in wanted), 12)
+
+    expected = {n: share for n, text in rows if (share := best_share(shingles(text))) >= 0.8}
+    assert len(rows) / 2 < len(expected) < len(rows)
+    flagged = flag_documents(documents(spark, rows), benchmark(spark, items.items()))
+    found = {row.doc_id: row.similarity for row in flagged.where("contaminated").collect()}
+    assert found == pytest.approx(expected)
+
+
 def test_odd_documents_and_items(spark):
     leak = prose("leak", 20)
     items = benchmark(

@@ -3,23 +3,25 @@
 Each item takes the largest window of a fixed ladder that fits into it at every alignment. Documents
 are read in windows of those sizes a few words apart, and items at every offset, so a copy of an
 item always yields two identical windows, wherever it stands. A multi-index finds every pair of
-windows within the Hamming radius, which also brings up most edited copies. A candidate counts only
-if the exact weighted share of the item's shingles in that part of the document is high enough.
-Texts are never shuffled, and only built-in Spark functions are used.
+windows within the Hamming radius. An edit can push all such windows beyond it, so the index also
+holds anchors: so many of an item's shingles that the others cannot reach the threshold. They are
+looked for at every word, so no leak fails to become a candidate. A candidate counts only if the
+exact weighted share of the item's shingles in the document is high enough, however far insertions
+have moved them apart. Only built-in Spark functions are used.
 """
 
 import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.numeric import or_zero
 from tillworks.llm import simhash
 from tillworks.llm.corpus import KEY, document_key, without_documents
-from tillworks.operators.joins import look_up
-from tillworks.runtime import collect_summary, materialize, working_tables
+from tillworks.operators.joins import filter_by_keys, look_up
+from tillworks.runtime import Store, collect_summary, materialize, working_tables
 
 # The words of a window, which are odd so that no bit ties, and the words between two windows.
 STRIDE_BY_SIZE = {1: 1, 3: 1, 5: 1, 7: 2, 11: 4, 15: 4, 21: 4, 27: 6, 35: 6, 43: 8, 53: 8, 63: 8}
@@ -27,6 +29,8 @@ STRIDE_BY_SIZE = {1: 1, 3: 1, 5: 1, 7: 2, 11: 4, 15: 4, 21: 4, 27: 6, 35: 6, 43:
 # Chinese and Japanese characters are words of their own; elsewhere, runs of letters and digits are.
 _WORD = r"[\x{3040}-\x{9FFF}]|[\p{L}\p{N}\p{M}&&[^\x{3040}-\x{9FFF}]]+"
 _SHORT_WORD_BYTES = 3
+# The size under which anchors stand among the windows. Their fingerprint is the shingle's hash.
+_ANCHOR = 0
 
 
 @dataclass(frozen=True)
@@ -58,16 +62,19 @@ def find_leaks(
     """
     with working_tables(docs.sparkSession) as store:
         items = store(_weighted_items(store(_distinct_items(benchmark, settings)), settings))
-        windows = store(_item_windows(items))
+        windows = store(_item_windows(items).unionByName(_anchors(items, settings)))
         per_size = dict(collect_summary(windows.groupBy("size").count()))
-        index_rows = sum(per_size.values()) * simhash.keys_per_fingerprint(settings.radius)
-        parts = max(math.ceil(index_rows / settings.index_rows), 1)
-        part_of_window, sizes = F.pmod(F.hash("item", "offset"), parts), sorted(per_size) or [1]
-        found = (
-            store(_candidates(docs, windows.where(part_of_window == part), sizes, settings.radius))
+        index_rows = per_size.pop(_ANCHOR, 0)
+        index_rows += sum(per_size.values()) * simhash.keys_per_fingerprint(settings.radius)
+        parts, sizes = max(math.ceil(index_rows / settings.index_rows), 1), sorted(per_size) or [1]
+        part_of_window = F.pmod(F.hash("item", "fingerprint"), parts)
+        found = [
+            store(_candidates(docs, windows.where(part_of_window == part), sizes, settings))
             for part in range(parts)
-        )
-        return materialize(_verified(reduce(DataFrame.union, found), items, settings))
+        ]
+        candidates = reduce(DataFrame.union, found).distinct()
+        held = store(_held_shingles(docs, candidates, items, settings, store))
+        return materialize(_verified(candidates, held, items, settings))
 
 
 def flag_documents(
@@ -149,24 +156,42 @@ def _item_windows(items: DataFrame) -> DataFrame:
         .withColumn("offset", F.explode(F.sequence(F.lit(0), room - F.col("size"))))
         .withColumn("window", F.slice("features", F.col("offset") + 1, F.col("size")))
     )
-    described = ["item", "length", "size", "offset"]
-    return simhash.with_simhash(windows, "window", max(STRIDE_BY_SIZE), described)
+    return simhash.with_simhash(windows, "window", max(STRIDE_BY_SIZE), ["item", "size"])
+
+
+def _anchors(items: DataFrame, settings: Decontamination) -> DataFrame:
+    """Each item's rarest shingles, so many that a document without any of them is no leak."""
+    item = Window.partitionBy("item")
+    lighter = F.sum("weight").over(item.orderBy("weight", "hash")) / F.sum("weight").over(item)
+    return (
+        items.select("item", F.inline("shingles"))
+        .withColumn("share", lighter)
+        .where(F.col("share") >= settings.min_similarity - 1e-9)
+        .select("item", F.lit(_ANCHOR).alias("size"), F.col("hash").alias("fingerprint"))
+    )
 
 
 def _candidates(
-    docs: DataFrame, item_windows: DataFrame, sizes: list[int], radius: int
+    docs: DataFrame, item_windows: DataFrame, sizes: list[int], settings: Decontamination
 ) -> DataFrame:
-    """``KEY``, ``item`` and the ``span`` of words where the item would lie, with a margin."""
+    """``KEY`` and ``item`` where a document has one of its anchors or a window near its own."""
+    radius, is_anchor = settings.radius, F.col("size") == _ANCHOR
+
+    def blocks(keys: Column) -> Column:
+        return F.explode(F.when(is_anchor, F.array("fingerprint")).otherwise(keys))
+
     index = item_windows.select(
-        F.explode(simhash.index_keys("fingerprint", "size", radius)).alias("block"),
+        blocks(simhash.index_keys("fingerprint", "size", radius)).alias("block"),
         F.col("fingerprint").alias("item_fingerprint"),
-        *("item", "length", "offset"),
+        "item",
     )
+    strides = {_ANCHOR: 1} | {size: STRIDE_BY_SIZE[size] for size in sizes}
     ladder = (
-        F.struct(F.lit(size).alias("size"), F.lit(STRIDE_BY_SIZE[size]).alias("stride"))
-        for size in sizes
+        F.struct(F.lit(size).alias("size"), F.lit(stride).alias("stride"))
+        for size, stride in strides.items()
     )
-    last_start = F.size("words") - F.col("size")
+    width = F.when(is_anchor, settings.shingle_words).otherwise(F.col("size"))
+    last_start = F.size("words") - width
     starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start, F.col("stride")))
     windows = (
         docs.select(*document_key(), _words())
@@ -175,34 +200,48 @@ def _candidates(
         .withColumn("start", F.explode(starts))
         .withColumn("window", F.slice("features", F.col("start") + 1, F.col("size")))
     )
-    origin, margin = F.col("start") - F.col("offset"), F.shiftright("length", 2)
-    first = F.greatest(origin - margin, F.lit(0))
-    span = F.slice("words", first + 1, origin + F.col("length") + margin - first)
+    shingle = F.xxhash64(F.slice("words", F.col("start") + 1, settings.shingle_words))
     return (
         simhash.with_simhash(windows, "window", max(sizes), [*KEY, "words", "size", "start"])
-        .withColumn("block", F.explode(simhash.probe_keys("fingerprint", "size", radius)))
+        .withColumn("fingerprint", F.when(is_anchor, shingle).otherwise(F.col("fingerprint")))
+        .withColumn("block", blocks(simhash.probe_keys("fingerprint", "size", radius)))
         .join(F.broadcast(index), "block")
         .where(simhash.hamming_distance("fingerprint", "item_fingerprint") <= radius)
-        .select(*KEY, "item", span.alias("span"))
+        .select(*KEY, "item")
         .distinct()
     )
 
 
-def _verified(candidates: DataFrame, items: DataFrame, settings: Decontamination) -> DataFrame:
+def _held_shingles(
+    docs: DataFrame,
+    candidates: DataFrame,
+    items: DataFrame,
+    settings: Decontamination,
+    store: Store,
+) -> DataFrame:
+    """``KEY`` and the benchmark's shingles that are ``held`` by each document with a candidate."""
+    suspects = store(candidates.select(*KEY).distinct())
+    known = store(items.select(F.explode("shingles.hash").alias("hash")).distinct())
+    n = settings.shingle_words
+    shingles = (
+        filter_by_keys(docs.select(*document_key(), "text"), suspects)
+        .select(*KEY, _words())
+        .select(*KEY, F.explode(F.when(F.size("words") >= n, _shingles("words", n))).alias("hash"))
+    )
+    return filter_by_keys(shingles, known).groupBy(*KEY).agg(F.collect_set("hash").alias("held"))
+
+
+def _verified(
+    candidates: DataFrame, held: DataFrame, items: DataFrame, settings: Decontamination
+) -> DataFrame:
     def weight_of(shingles: Column) -> Column:
         return F.aggregate(shingles, F.lit(0.0), lambda total, shingle: total + shingle["weight"])
 
-    def share_among(present: Column) -> Column:
-        found = F.filter("shingles", lambda shingle: F.array_contains(present, shingle["hash"]))
-        return weight_of(found) / weight_of(F.col("shingles"))
-
-    # As the argument of a function, the span is cut into shingles once rather than for every one.
-    similarity = F.transform(F.array(_shingles("span", settings.shingle_words)), share_among)[0]
-    candidates = candidates.where(F.size("span") >= settings.shingle_words)
+    found = F.filter("shingles", lambda shingle: F.array_contains("held", shingle["hash"]))
+    similarity = F.round(weight_of(found) / weight_of(F.col("shingles")), 12)
+    pairs = look_up(candidates, items.select("item", "item_id", "shingles"), ["item"], "inner")
     return (
-        look_up(candidates, items.select("item", "item_id", "shingles"), ["item"], "inner")
-        .groupBy(*KEY, "item", "item_id")
-        .agg(F.round(F.max(similarity), 12).alias("similarity"))
+        look_up(pairs, held, KEY, "inner")
+        .select(*KEY, "item_id", similarity.alias("similarity"))
         .where(F.col("similarity") >= settings.min_similarity)
-        .drop("item")
     )
