@@ -15,6 +15,7 @@ from tillworks.runtime import summary_frame
 A, B, C, OTHER = (prose(name, 60) for name in "abcd")
 TITLE, STORY = "<h1>The title</h1>", f"<p>{A}</p><p>{B}</p><p>{C}</p>"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
+TEASER = f"<article><h2>Read next</h2><p>{OTHER}</p></article>"
 LAYOUTS = {
     "declared": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><div class="ad">{OTHER}</div>
         <article><header>{TITLE}</header>{STORY}<footer>Filed under</footer></article>
@@ -35,6 +36,11 @@ LAYOUTS = {
     "long thread": f"{LINKS}<div>{TITLE}{STORY}</div><div>{f'<div>{OTHER}</div>' * 20}</div>",
     "wrapped": f'<form><div class="has-sidebar">{LINKS}<div>{TITLE}{STORY}</div></div></form>',
     "one teaser": f"<div>{TITLE}{STORY}</div><div><article>Read this next</article>{LINKS}</div>",
+    "long teaser": f"{LINKS}<div>{TITLE}{STORY}</div><div>{TEASER}</div>",
+    "long teaser first": f"{LINKS}{TEASER}<div><header>{TITLE}</header>{STORY}</div>",
+    "long teaser beside a wrapper": f"""<div class="has-sidebar">{LINKS}<div>{TITLE}{STORY}</div>
+        </div>{TEASER}""",
+    "misplaced main": f"{LINKS}<main><p>{OTHER}</p></main><div>{TITLE}{STORY}</div>",
     "line breaks": f"{LINKS}<div>{TITLE}{A}<br><br>{B}<br> <br/>{C}</div><div>Imprint</div>",
     "unclosed": f"<title>Site</title><article>{TITLE}<p><b>{A}<br><p>{B}</i></p><p>{C}<a href='/",
     "unseen": f"""<article>{TITLE}<script>var t="</p>";</script><style>p{{}}</style><!-- <p>no -->
@@ -54,6 +60,17 @@ def test_an_article_in_two_bare_halves_is_joined_without_the_notice_beside_them(
     assert main_text(html) == "\n\n".join([A, B, C] * 2)
 
 
+@pytest.mark.parametrize("rival", [TEASER, f"<div><h1>Site</h1><p>{OTHER}<p>{OTHER}</div>"])
+def test_the_densest_block_is_the_core_wherever_article_and_title_stand(rival):
+    html = f"{LINKS}{rival}<div class=text>{STORY * 2}</div>"
+    assert main_text(html) == "\n\n".join([A, B, C] * 2)
+
+
+def test_a_declared_article_breaks_a_tie():
+    html = f"{LINKS}<div>{STORY.upper()}</div><article>{STORY}</article>"
+    assert main_text(html) == "\n\n".join([A, B, C])
+
+
 def test_references_white_space_inline_tags_and_short_blocks():
     html = "<article><p> Fish &amp;amp;\n\tch<b>ip</b>s&#33;&nbsp;<a href=/>See</a><br>it"
     html += "<ul><li>1<li>2</ul>&lt;p&gt;"

@@ -4,7 +4,10 @@ Articles have many characters per tag and few links; menus and teasers are the o
 gets a density, and the block whose children's densities have the greatest sum is the core of the
 article. The lowest density on the path from there to the body is the threshold that further parts
 of the article must reach. Density cannot tell a long notice or comment from an article, so what the
-markup itself declares to be furniture counts as link text and is never returned.
+markup itself declares to be furniture counts as link text and is never returned; so does a thread
+of posts after a complete text under the page's title. The core is sought in the whole body: a
+declared article only breaks ties, widens a core that lies in it, and keeps its own wrappers and
+header from being furniture.
 """
 
 import math
@@ -36,6 +39,8 @@ _TEXT_PARTS = PARAGRAPHS | frozenset("blockquote dl figure ol table ul".split())
 _CONTAINERS = BLOCKS - PARAGRAPHS
 # More text than this under a title is an article rather than its lead and byline.
 _LONGEST_LEAD = 500
+_POST_TAGS = frozenset("article div li".split())
+_FEWEST_POSTS = 3
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -43,7 +48,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` of each ``html`` and its code points as ``n_chars``.
 
     A null or empty page, and one that holds only furniture, gives an empty text. Unclosed and
-    misnested tags are repaired, and of blocks with equal sums the first is the core.
+    misnested tags are repaired. Of blocks with equal sums, one in the declared article or under the
+    title is the core, or else the first.
     """
     extracted = map_texts(
         pages.select("page_id", "url", whole_text("html")),
@@ -78,7 +84,8 @@ class _Page:
     def __init__(self, nodes: list[Node]):
         self.nodes = nodes
         self._count(noise=set())
-        self.landmark = self._landmark()
+        self.titled = self._titled()
+        self.landmarks = {self._declared(), self.titled} - {nodes[0]}
         self.furniture = self._furniture()
         self._count(noise=self.furniture)
         self.density = {node: composite_density(node, nodes[0]) for node in nodes}
@@ -112,8 +119,8 @@ class _Page:
             parent.tags += node.tags + is_tag
             parent.link_tags += node.link_tags + (is_tag and (node.in_link or node in noise))
 
-    def _landmark(self) -> Node:
-        """The page's only article or main part, or the text under its only title, or its body."""
+    def _declared(self) -> Node:
+        """The page's only article or main part, or else its body."""
         for name in ("article", "main"):
             declared = [
                 node
@@ -122,7 +129,13 @@ class _Page:
             ]
             if len(declared) == 1:
                 return declared[0]
+        return self.nodes[0]
+
+    def _titled(self) -> Node:
+        """The text under the page's only title, or its only unmarked one, or else its body."""
         titles = [node for node in self.nodes if node.tag == "h1"]
+        if len(titles) > 1:
+            titles = [node for node in titles if not any(map(_is_marked, _path_to_body(node)))]
         body = self.nodes[0]
         enough = min(_LONGEST_LEAD, max(self._in_paragraphs(body) / 2, _plain(body) / 5))
         around_title = _path_to_body(titles[0] if len(titles) == 1 else None)
@@ -141,21 +154,35 @@ class _Page:
         return any(node.tag == "h1" for node in self.nodes[block.index : block.end])
 
     def _furniture(self) -> set[Node]:
-        """The nodes in marked subtrees, except for marks on wrappers and on the article's title."""
-        wrappers, furniture = set(_path_to_body(self.landmark)), set()
+        """The nodes in threads and marked subtrees, but for marks on wrappers and on the title."""
+        wrappers = {node for landmark in self.landmarks for node in _path_to_body(landmark)}
+        furniture = set()
         for node in self.nodes[1:]:
             if node.parent in furniture or (
-                node not in wrappers and _is_marked(node) and not self._holds_article(node)
+                node not in wrappers
+                and (self._is_thread(node) or (_is_marked(node) and not self._holds_article(node)))
             ):
                 furniture.add(node)
         return furniture
 
+    def _is_thread(self, block: Node) -> bool:
+        """Whether a block follows the titled text and holds several like posts but no paragraph."""
+        if block.index < self.titled.end or block.tag not in _CONTAINERS:
+            return False
+        shown = (node for node in self._children(block) if node.characters)
+        posts = [node for node in shown if node.tag not in HEADINGS]
+        is_uniform = len(set(map(_style, posts))) == 1
+        return is_uniform and len(posts) >= _FEWEST_POSTS and posts[0].tag in _POST_TAGS
+
+    def _in_landmark(self, node: Node) -> bool:
+        return any(landmark.index <= node.index < landmark.end for landmark in self.landmarks)
+
     def _holds_article(self, marked: Node) -> bool:
         """Whether a marked node is an article's own heading, or a layout around the whole page."""
         inside = self.nodes[marked.index : marked.end]
-        if _marks(marked) == {"header"} and self.landmark in _path_to_body(marked):
-            return self.landmark.tag != "body" and any(node.tag in HEADINGS for node in inside)
-        if self.landmark.tag != "body" or 2 * _plain(marked) < _plain(self.nodes[0]):
+        if _marks(marked) == {"header"} and (self._in_landmark(marked) or not self.landmarks):
+            return bool(self.landmarks) and any(node.tag in HEADINGS for node in inside)
+        if 2 * _plain(marked) < _plain(self.nodes[0]) or any(map(self._has_title, self.landmarks)):
             return False
         return self._has_title(marked) or (
             marked.tag == "form"
@@ -164,9 +191,9 @@ class _Page:
         )
 
     def _core(self) -> Node:
-        inside = self.nodes[self.landmark.index : self.landmark.end]
-        containers = (node for node in inside if node.tag in _CONTAINERS)
-        return max(containers, key=self.density_sum.get, default=self.landmark)
+        """The block of the greatest density sum in the whole body."""
+        containers = (node for node in self.nodes if node.tag in _CONTAINERS)
+        return max(containers, key=lambda node: (self.density_sum[node], self._in_landmark(node)))
 
     def _article(self, core: Node, threshold: float) -> list[Node]:
         """The declared article around the core, or else the core and its like siblings."""
