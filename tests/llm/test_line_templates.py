@@ -82,5 +82,12 @@ def test_odd_rows_stay_as_they_are_and_emptied_documents_go(spark):
     assert_same_rows(as_pairs(cleaned), [rows[0], (2, pair), (None, "x"), *odd_rows()])
 
 
+def test_a_long_line_in_two_documents_stays_only_in_the_first(spark):
+    long, short, own = prose("long", 51), prose("short", 50), prose("own", 70)
+    rows = [(1, f"{long}\n{short}"), (2, f"{own}\n{short}\n{long}\n{own}")]
+    cleaned = remove_template_lines(documents(spark, rows))
+    assert_same_rows(cleaned.collect(), [(*rows[0], 2, 0), (2, f"{own}\n{short}\n{own}", 4, 1)])
+
+
 def test_no_documents(spark):
     assert remove_template_lines(documents(spark, [])).collect() == []

@@ -32,7 +32,8 @@ class TemplateTree:
     Lines are generalised if the share ``similarity`` of their tokens after the ``leading_tokens``
     is also in other lines of their leaf. A line with less than the share ``min_literal`` of tokens
     that are not fields, such as a row of numbers, matches only itself. With ``keep_first``, the
-    document of the smallest id keeps its lines, so that no passage vanishes from the corpus.
+    document of the smallest id keeps its lines, so that no passage vanishes from the corpus; lines
+    of more than ``long_line_tokens`` then recur from two documents on.
     """
 
     leading_tokens: int = 2
@@ -40,6 +41,7 @@ class TemplateTree:
     min_literal: float = 0.3
     min_documents: int = 3
     keep_first: bool = True
+    long_line_tokens: int = 50
 
 
 def remove_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -68,12 +70,14 @@ def _with_dropped_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     with working_tables(docs.sparkSession) as store:
         lines = store(_templates_of_lines(docs, tree, store))
         document = F.struct(*KEY)
+        is_copied = F.col("is_long") & F.lit(tree.keep_first) & (F.col("documents") > 1)
         recurring = (
-            lines.select("template", *KEY)
+            lines.select("template", "is_long", *KEY)
             .distinct()
-            .groupBy("template")
+            .groupBy("template", "is_long")
             .agg(F.count("*").alias("documents"), F.min(document).alias("first"))
-            .where(F.col("documents") >= tree.min_documents)
+            .where((F.col("documents") >= tree.min_documents) | is_copied)
+            .select("template", "first")
         )
         dropped = look_up(lines, recurring, ["template"], "inner")
         if tree.keep_first:
@@ -101,7 +105,7 @@ def _remaining_text() -> Column:
 
 
 def _templates_of_lines(docs: DataFrame, tree: TemplateTree, store: Store) -> DataFrame:
-    """``KEY``, ``line_number`` and a hash of the ``template`` for each line that has a token.
+    """``KEY``, ``line_number``, ``is_long`` and a hashed ``template`` for each line with a token.
 
     Lines with the same tokens have the same shape. Only one line of each shape is read again, and
     only if its leaf holds another shape.
@@ -109,7 +113,8 @@ def _templates_of_lines(docs: DataFrame, tree: TemplateTree, store: Store) -> Da
     texts = docs.select(*document_key(), "text")
     split = F.posexplode(F.split("text", "\n")).alias("line_number", "line")
     parsed = _parse(texts.select(*KEY, split).where(F.col("line").rlike(r"\S")), tree)
-    lines = store(parsed.select(*KEY, "line_number", "leaf", "shape"))
+    is_long = (F.size("tokens") > tree.long_line_tokens).alias("is_long")
+    lines = store(parsed.select(*KEY, "line_number", is_long, "leaf", "shape"))
     crowded = lines.groupBy("leaf").agg((F.min("shape") < F.max("shape")).alias("is_crowded"))
     examples = store(
         look_up(lines, crowded.where("is_crowded"), ["leaf"], "left_semi")
@@ -125,7 +130,7 @@ def _templates_of_lines(docs: DataFrame, tree: TemplateTree, store: Store) -> Da
     shapes = store(_parse(fetched, tree).where("has_template").select("leaf", "shape", "tokens"))
     generalised = look_up(lines.drop("leaf"), _generalise(shapes, tree, store), ["shape"])
     return generalised.select(
-        *KEY, "line_number", F.coalesce("template", "shape").alias("template")
+        *KEY, "line_number", "is_long", F.coalesce("template", "shape").alias("template")
     )
 
 
