@@ -9,6 +9,7 @@ from tillworks.errors import SummaryTooLargeError
 from tillworks.ml import tree_growth
 from tillworks.ml.base import Examples
 from tillworks.ml.layout import Layout
+from tillworks.ml.tree_nodes import BINS, Cells
 from tillworks.ml.trees import (
     Boosting,
     DecisionTree,
@@ -94,6 +95,21 @@ def test_leaf_sizes_follow_the_settings_on_thirty_thousand_rows(spark):
     assert coarse.nodes["rows"][coarse.nodes["gain"] > 0].min() == 10
 
 
+def test_bins_follow_from_every_row_of_a_large_table(spark):
+    chance, count = np.random.default_rng(4), 150_000
+    smooth, rare = chance.normal(size=count), np.zeros(count)
+    rare[:40] = np.arange(1, 41)
+    numbers = {"rare": rare, "smooth": smooth, "capped": smooth.clip(-1, 1), "flat": np.ones(count)}
+    examples = examples_of(spark, Layout(list(numbers)), **numbers, label=(smooth > 0).astype(int))
+    edges = Cells.fit(examples).edges
+    assert edges["rare"] == [n + 0.5 for n in range(40)] and edges["flat"] == []
+    for name in ("smooth", "capped"):
+        distinct = np.unique(numbers[name])
+        marks = np.quantile(numbers[name], np.arange(1, BINS) / BINS, method="lower")
+        below = np.unique(np.minimum(np.searchsorted(distinct, marks), len(distinct) - 2))
+        assert edges[name] == ((distinct[below] + distinct[below + 1]) / 2).tolist()
+
+
 def test_a_signal_on_one_rare_product_among_thousands_is_found(spark):
     chance = np.random.default_rng(3)
     product = np.where(chance.random(15_000) < 0.004, 1234, chance.integers(1, 3000, 15_000))

@@ -1,5 +1,6 @@
 """Binned features, tree nodes as arrays, and the best split of a node given its histogram."""
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -7,12 +8,15 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.numeric import constant_array, per_group
 from tillworks.ml.base import Examples
+from tillworks.operators.quantiles import as_long, order_statistics
+from tillworks.runtime import collect_summary
 
 BINS = 64
-BINNING_ROWS = 100_000
 
 # A row whose cell in ``column`` is from ``low`` to ``high`` takes side 0, any other side 1. A side
 # leads to the node ``next``, or where that is negative, ends with ``value``. ``own`` is the value
@@ -39,10 +43,9 @@ class Cells:
 
     @classmethod
     def fit(cls, examples: Examples) -> Self:
-        """Cut the numbers near the quantiles of about ``BINNING_ROWS`` rows, chosen by a hash."""
-        layout, is_chosen = examples.layout, F.pmod(F.xxhash64("id"), examples.count) < BINNING_ROWS
-        sample = examples.rows.where(is_chosen).select(*layout.numbers).toArrow()
-        edges = {name: bin_edges(sample[name].to_numpy(), BINS).tolist() for name in layout.numbers}
+        """Cut each number into at most ``BINS`` bins, going by all rows."""
+        layout = examples.layout
+        edges = bin_edges(examples.rows, layout.numbers, BINS)
         filled = {name: slots for name, slots in layout.indicators.items() if slots}
         return cls(edges, {name: (slots[0], slots[-1] + 1) for name, slots in filled.items()})
 
@@ -80,14 +83,43 @@ class Cells:
         ).astype(np.int32)
 
 
-def bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
+def bin_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
     """Cuts halfway between values that occur: between all of them, or else near the quantiles."""
-    distinct = np.unique(values)
-    below = np.arange(len(distinct) - 1)
-    if len(distinct) > bins:
-        quantiles = np.quantile(values, np.arange(1, bins) / bins, method="lower")
-        below = np.unique(np.minimum(np.searchsorted(distinct, quantiles), below[-1]))
-    return (distinct[below] + distinct[below + 1]) / 2
+    if not columns:
+        return {}
+    rows = rows.select(*(F.col(name).cast("double") for name in columns))
+    distinct = as_long(rows, columns).dropna(subset="value").distinct()
+    counts = collect_summary(distinct.groupBy("measure").count())
+    many = [name for name, count in counts if count > bins]
+    value = bin_number = F.col("value")
+    if many:
+        marks = per_group(["measure"], _quantile_marks(rows, many, bins))
+        below = F.size(F.filter(marks, lambda mark: mark < value))
+        # A quantile that is the greatest value has its cut below it instead of above.
+        below = F.when(value == F.element_at(marks, -1), bins - 1).otherwise(below)
+        bin_number = F.when(F.col("measure").isin(many), below).otherwise(value)
+    filled = distinct.groupBy("measure", bin_number).agg(F.min(value), F.max(value))
+    ranges = {name: [] for name in columns}
+    for name, _, low, high in collect_summary(filled):
+        ranges[name].append((low, high))
+    return {
+        name: [(high + low) / 2 for (_, high), (low, _) in itertools.pairwise(sorted(own))]
+        for name, own in ranges.items()
+    }
+
+
+def _quantile_marks(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[tuple, Column]:
+    """Per column, an array of the values at which ``bins`` equal shares of the rows end."""
+
+    def ranks(sizes: dict[tuple, int]) -> dict[tuple, list[int]]:
+        shares = range(1, bins + 1)
+        return {group: [n * (size - 1) // bins for n in shares] for group, size in sizes.items()}
+
+    found = order_statistics(as_long(rows, columns), ["measure"], ranks)
+    return {
+        group: constant_array([found.values[group, rank] for rank in own], "double")
+        for group, own in ranks(found.sizes).items()
+    }
 
 
 def sides(nodes: np.ndarray, at: np.ndarray, cells: np.ndarray, rows: np.ndarray) -> np.ndarray:
