@@ -52,3 +52,9 @@ def test_a_forest_that_proves_small_is_put_together_again(examples, plain):
     model = FOREST.fit(examples)
     assert model.branches is None
     assert scores(model, examples) == pytest.approx(scores(plain, examples), abs=1e-7)
+
+
+def test_importances_are_summed_over_the_stored_branches(plain, stored):
+    assert stored.slot_importances() == pytest.approx(plain.slot_importances())
+    expected = plain.cut_back(3, 6, 20).slot_importances()
+    assert stored.cut_back(3, 6, 20).slot_importances() == pytest.approx(expected)
