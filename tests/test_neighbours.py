@@ -60,6 +60,23 @@ def test_search_is_exact_with_categories(spark):
     assert found == brute_force(points[:100], points[100:], (1.0, 1.0))
 
 
+def test_a_search_in_stages_is_exact_and_indexes_fewer_points(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_ROWS_IN_ONE_STAGE", 0)
+    sizes, improved = [], neighbours.CellIndex.improved
+
+    def counted(index, *arguments):
+        sizes.append(index.size)
+        return improved(index, *arguments)
+
+    monkeypatch.setattr(neighbours.CellIndex, "improved", counted)
+    chance = np.random.default_rng(5)
+    points = np.hstack([chance.lognormal(0, 1, (1600, 2)), chance.integers(0, 4, (1600, 4))])
+    points[:3, 2:4], points[3:6, 0] = 9, 15
+    found = search(spark, points[:100], points[100:], Metric((1.0, 2.0), 4))
+    assert found == brute_force(points[:100], points[100:], (1.0, 2.0))
+    assert len(sizes) == 3 and sum(sizes) < 8 * 1500
+
+
 def test_fewer_known_points_than_neighbours(spark):
     found = search(spark, np.array([[0.0]]), np.array([[2.0], [-1.0]]), Metric((1.0,)))
     assert found == {(0.0,): [1, 0]}
