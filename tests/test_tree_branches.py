@@ -58,3 +58,39 @@ def test_importances_are_summed_over_the_stored_branches(plain, stored):
     assert stored.slot_importances() == pytest.approx(plain.slot_importances())
     expected = plain.cut_back(3, 6, 20).slot_importances()
     assert stored.cut_back(3, 6, 20).slot_importances() == pytest.approx(expected)
+
+
+def test_a_stored_forest_is_saved_and_loaded_without_being_collected(
+    spark, examples, plain, stored, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(trees, "MAX_NODES", 300)
+    stored.save(spark, str(tmp_path))
+    loaded = TreeModel.load(spark, str(tmp_path))
+    assert scores(loaded, examples) == pytest.approx(scores(plain, examples), abs=1e-7)
+
+
+def test_a_stored_forest_scores_any_number_of_rows(examples, plain, stored, monkeypatch):
+    monkeypatch.setattr("tillworks.ml.tree_branches._VISITS_PER_COPY", 300)
+    twice = replace(examples, rows=examples.rows.union(examples.rows))
+    assert scores(stored, twice) == pytest.approx(scores(plain, twice), abs=1e-7)
+    nothing = stored.score(examples.rows.where("id < 0"), "score")
+    assert nothing.columns == [*examples.rows.columns, "score"] and not nothing.collect()
+
+
+def test_rows_that_are_costly_to_make_are_made_once_for_scoring(spark, examples, stored):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch
+
+    scored = stored.score(examples.rows.mapInArrow(counted, examples.rows.schema), "score")
+    assert len(scored.toArrow()) == made.value == examples.count
+
+
+def test_a_search_tests_its_settings_on_one_stored_forest(examples, plain, stored):
+    settings = [FOREST, Forest(trees=3, depth=1), Forest(trees=5, depth=7, split_rows=40)]
+    holdout = selection.Holdout(None, examples, examples.rows)
+    found = tuning._accuracies(holdout, settings * 2, [stored] * 3 + [plain] * 3)
+    assert list(found[:3]) == list(found[3:]) and len(set(found)) == 3
