@@ -1,6 +1,7 @@
 """The neighbour join against brute force."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -77,6 +78,16 @@ def test_a_search_in_stages_is_exact_and_indexes_fewer_points(spark, monkeypatch
     assert len(sizes) == 3 and sum(sizes) < 8 * 1500
 
 
+def test_a_search_leaves_its_answers_on_disk_but_not_its_index(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier, chance = set(shared.rglob("*")), np.random.default_rng(6)
+    points = np.hstack([chance.normal(0, 3, (3000, 2)), chance.integers(0, 4, (3000, 2))])
+    found = search(spark, points[:5], points[5:], Metric((1.0, 1.0), 2))
+    assert found == brute_force(points[:5], points[5:], (1.0, 1.0))
+    left = set(shared.rglob("part-*")) - earlier
+    assert sum(path.stat().st_size for path in left) < points.nbytes / 4
+
+
 def test_fewer_known_points_than_neighbours(spark):
     found = search(spark, np.array([[0.0]]), np.array([[2.0], [-1.0]]), Metric((1.0,)))
     assert found == {(0.0,): [1, 0]}
