@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.test_trees import examples_of, scores
-from tillworks.ml import selection, tree_growth, trees, tuning
+from tillworks.ml import selection, tree_branches, tree_growth, trees, tuning
 from tillworks.ml.base import Examples
 from tillworks.ml.layout import Layout
 from tillworks.ml.tree_nodes import Cells
@@ -54,6 +54,18 @@ def test_a_forest_that_proves_small_is_put_together_again(examples, plain):
     assert scores(model, examples) == pytest.approx(scores(plain, examples), abs=1e-7)
 
 
+def test_a_task_deals_rows_to_branches_in_one_python_worker(examples, monkeypatch, capsys):
+    materialize = tree_branches.materialize
+
+    def explained(branches):
+        branches.explain()
+        return materialize(branches)
+
+    monkeypatch.setattr(tree_branches, "materialize", explained)
+    assert FOREST.fit(examples).trees == FOREST.trees
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_importances_are_summed_over_the_stored_branches(plain, stored):
     assert stored.slot_importances() == pytest.approx(plain.slot_importances())
     expected = plain.cut_back(3, 6, 20).slot_importances()
