@@ -1,6 +1,9 @@
 """What the rows carry while trees grow."""
 
 import pickle
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -38,3 +41,9 @@ def test_equal_examples_are_one_row_that_counts_for_all_of_them(spark):
     assert len(block.ids) == 5000 and len(block.labels) <= 6 * 6 * 2
     expected = leaf_means(np.column_stack([x, y]), label, 3, 300)
     assert scores(tree.fit(examples), examples) == pytest.approx(expected, abs=1e-6)
+
+
+def test_the_workers_that_sum_histograms_load_neither_spark_ml_nor_pandas():
+    command = [sys.executable, "-c", f"import sys, {tree_growth.__name__}; print(*sys.modules)"]
+    loaded = subprocess.check_output(command, cwd=Path(__file__).parents[1], text=True).split()
+    assert tree_growth.__name__ in loaded and not {"pyspark.ml", "pandas"} & set(loaded)
