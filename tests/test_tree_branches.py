@@ -89,6 +89,14 @@ def test_a_stored_forest_scores_any_number_of_rows(examples, plain, stored, monk
     assert nothing.columns == [*examples.rows.columns, "score"] and not nothing.collect()
 
 
+def test_the_scores_of_a_stored_forest_are_not_gathered_for_a_broadcast(examples, stored, capsys):
+    scored = stored.score(examples.rows, "score")
+    assert len(scored.collect()) == examples.count
+    scored.explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+
+
 def test_rows_that_are_costly_to_make_are_made_once_for_scoring(spark, examples, stored):
     made = spark.sparkContext.accumulator(0)
 
