@@ -20,6 +20,7 @@ from tests.support import (
     write_table,
 )
 from tillworks.errors import InputError, OutputError
+from tillworks.operators import joins
 from tillworks.plans import dashboard, dashboard_sql, ingest, ingest_sql
 from tillworks.sources.csv import read_tolerant_csv
 from tillworks.sources.schemas import RAW_CUSTOMERS, RAW_DETAILS, RAW_ORDERS
@@ -217,3 +218,56 @@ def test_the_dashboard_reads_what_a_merge_has_stored(spark, small, tmp_path):
     merged.drop("change").write.parquet(str(tmp_path / "plain" / "sales_history.parquet"))
     refreshed = dashboard.dashboard_refresh(spark, str(tmp_path / "merged"))
     assert_matches_sql(refreshed, dashboard_sql.DASHBOARD, str(tmp_path / "plain"))
+
+
+def write_exports(folder, lines) -> str:
+    """Store exports of one order, from its lines' ids and product codes."""
+    write_table(folder, RAW_ORDERS, [{"orderid": 1, "userid": 1}])
+    write_table(folder, RAW_CUSTOMERS, [{"userid": 1}])
+    details = [{"orderdetailid": line, "orderid": 1, "itemcode": code} for line, code in lines]
+    return write_table(folder, RAW_DETAILS, details)
+
+
+def merged_lines(spark, data, output) -> list:
+    merged = ingest.merge_export_into_history(spark, data, str(output))
+    return merged.select("orderdetailid", "itemcode", "change").collect()
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_the_first_merge_writes_each_row_once(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
+    history = [{"orderdetailid": line, "itemcode": "old"} for line in (1, 1, 2, 2, None)]
+    write_sales(tmp_path / "in", history)
+    data = write_exports(tmp_path / "in", [(2, None), (3, "new"), (3, "new")])
+    expected = [(1, "old", "kept"), (3, "new", "inserted")] * 2
+    expected += [(None, "old", "kept"), (2, None, "replaced")]
+    for written in ([6], [6, 3]):
+        assert_same_rows(merged_lines(spark, data, tmp_path / "out"), expected)
+        commits = sorted(tmp_path.glob("out/merged_sales/*/_committed.json"))
+        assert [read_json(commit)["rows"] for commit in commits] == written
+
+
+def test_a_first_merge_that_stopped_before_its_commit_is_done_again(spark, tmp_path):
+    write_sales(tmp_path / "in", [{"itemcode": "old"}] * 2)
+    merged_lines(spark, write_exports(tmp_path / "in", [(0, "new")]), tmp_path / "out")
+    max(tmp_path.glob("out/merged_sales/*/_committed.json")).unlink()
+    again = merged_lines(spark, write_exports(tmp_path / "in", [(1, "new")]), tmp_path / "out")
+    assert_same_rows(again, [(0, "old", "kept"), (1, "new", "replaced")])
+
+
+def test_an_incoming_line_without_an_id_is_inserted_and_not_doubled(spark, tmp_path):
+    write_sales(tmp_path / "in", [{"orderdetailid": None, "itemcode": "old"}])
+    data = write_exports(tmp_path / "in", [(None, "new")])
+    first, again = (merged_lines(spark, data, tmp_path / "out") for _ in range(2))
+    assert_same_rows(first, [(None, "old", "kept"), (None, "new", "inserted")])
+    assert len(again) == len(set(again))
+
+
+def test_a_merged_table_serves_as_the_history_of_another_merge(spark, tmp_path, monkeypatch):
+    write_sales(tmp_path / "in", [{"itemcode": "old"}] * 2)
+    for lines in ([], [(2, "newer")]):
+        merged_lines(spark, write_exports(tmp_path / "in", lines), tmp_path / "first")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    data = write_exports(tmp_path / "first", [(1, "newest")])
+    expected = [(0, "old", "kept"), (1, "newest", "replaced"), (2, "newer", "kept")]
+    assert_same_rows(merged_lines(spark, data, tmp_path / "second"), expected)

merge_export_into_history: write the first merge only once

Symptom: A first merge copied the whole history and stored the export beside it, then matched their line ids a second time and, for a large export, rewrote both.
Evidence: On 2.2 million history lines and 1.0 million incoming ones it read 24,395,044 rows in 20 Parquet scans and 21 exchanges, shuffled 127 MB and took 104-107 CPU seconds and 0.29-0.32 GB of disk.
Fix: Find the corrected ids once, and use them both to mark the incoming lines and to drop the replaced ones, in a single commit. A history that is not Parquet, or an export with a missing line id, is still copied first.
Effect: at 1 GB of input CPU 1527 -> 1127 s, shuffle 1.38 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 2.68 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 336 -> 269 MB; at 6 GB of input CPU 5942 -> 5080 s, shuffle 9.03 -> 8.40 GB, spill 0.81 -> 0.88 GB, read 25.81 -> 17.27 GB, longest task 35 -> 29 s, peak JVM execution memory of a task 1042 -> 1042 MB; with hot keys, at 1 GB of input CPU 1187 -> 1110 s, shuffle 1.38 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 2.62 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 302 -> 269 MB.

@@ -69,14 +69,25 @@ def build_sales(
     return enrich_lines(details, materialize(order_headers(orders, customers)), reporting_year)
 
 
-def with_change(incoming: DataFrame, history: DataFrame) -> DataFrame:
-    """Add ``change`` to a Parquet scan: replaced if the history has its line id, else inserted."""
+def corrected_ids(incoming: DataFrame, history: DataFrame) -> DataFrame:
+    """The distinct line ids that are both incoming and in the history."""
     key = list(SALES.keys)
     corrected = filter_by_keys(history.select(key), checkpoint(incoming.select(key).distinct()))
-    marked = with_key_match(incoming, checkpoint(corrected.distinct()), "change")
+    return checkpoint(corrected.distinct())
+
+
+def with_change(incoming: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Add ``change`` to a Parquet scan: replaced if its line id is ``corrected``, else inserted."""
+    marked = with_key_match(incoming, corrected, "change")
     return marked.withColumn("change", F.when(F.col("change"), "replaced").otherwise("inserted"))
 
 
+def kept_lines(history: DataFrame, corrected: DataFrame) -> DataFrame:
+    """The rows of a Parquet scan whose line id is not ``corrected``, with ``change`` as kept."""
+    marked = with_key_match(history, corrected, "change")
+    return marked.where(~F.col("change")).withColumn("change", F.lit("kept"))
+
+
 def clean_measures(details: DataFrame) -> DataFrame:
     """Each line's quantity and prices as decimals, with the number that were ``unreadable``."""
     given = added(flag(F.col(name).isNotNull()) for name in LINE_MEASURES)

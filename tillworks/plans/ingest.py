@@ -20,6 +20,7 @@ from tillworks.sources.tables import (
     ROW_KEY,
     open_exports,
     open_table,
+    parquet_path,
     read_exports,
     read_keyed_sales,
     read_sales,
@@ -65,29 +66,43 @@ def merge_export_into_history(
 ) -> DataFrame:
     """Upsert the newest exports into a stored copy of the sales table, by line id.
 
-    The first run copies the history; after that only the incoming lines are written, unless the
-    whole table is to be rewritten in ``compact`` form. Each step is committed whole, so a stopped
-    or repeated run neither loses nor doubles rows. ``change`` tells whether a row was kept from the
-    history, replaced one of its lines, or was inserted. The output folder can serve as the data
-    folder of every job that reads sales.
+    The first run stores the history with the exports merged in; after that only the incoming lines
+    are written, unless the whole table is to be rewritten in ``compact`` form. Each step is
+    committed whole, so a stopped or repeated run neither loses nor doubles rows. ``change`` tells
+    whether a row was kept from the history, replaced one of its lines, or was inserted. The output
+    folder can serve as the data folder of every job that reads sales.
     """
     exports, history = read_exports(spark, data_dir, multiline), read_sales(spark, data_dir)
     output = Output.open(spark, output_dir, data_dir)
     stored = KeyedTable(spark, output.path(MERGED_SALES), SALES.keys)
 
     def copy_history() -> None:
-        if not stored.exists():
+        if not stored.exists() and not _merges_in_one_write(spark, data_dir, exports[0]):
             stored.upsert(history.withColumn("change", F.lit("kept")))
 
     _, incoming = run_concurrently(
         spark, copy_history, lambda: materialize(sales.build_sales(*exports).select(*SALES.columns))
     )
-    stored.upsert(sales.with_change(incoming, history))
+    corrected = sales.corrected_ids(incoming, history)
+    rows = sales.with_change(incoming, corrected)
+    if not stored.exists():
+        rows = sales.kept_lines(history, corrected).unionByName(rows)
+    stored.upsert(rows)
     if compact:
         stored.compact()
     return stored.read()
 
 
+def _merges_in_one_write(spark: SparkSession, data_dir: str, details: DataFrame) -> bool:
+    """Whether the history and the exports can be stored together, with no copy made first.
+
+    Dropping corrected lines without a shuffle takes their places in Parquet files. Incoming lines
+    without an id must stay apart from the history, or merging them again would double them.
+    """
+    is_parquet = files.exists(spark, parquet_path(data_dir, SALES))
+    return is_parquet and details.where(F.isnull("orderdetailid")).isEmpty()
+
+
 def sample_whole_orders(
     spark: SparkSession,
     data_dir: str,
