@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, read_rows, write_sales
+from tests.support import assert_matches_sql, assert_same_rows, read_rows, write_sales
 from tillworks.operators import baskets, joins
 from tillworks.operators.baskets import item_cooccurrence
 from tillworks.plans.baskets_sql import ITEM_COOCCURRENCE
@@ -48,3 +48,44 @@ def test_pairs_stay_spread_when_one_order_holds_the_whole_catalogue(
         row[1] for row in pairs.groupBy(F.spark_partition_id()).agg(F.count("bulk")).collect()
     ]
     assert max(per_task) < sum(per_task) / 3
+
+
+@pytest.fixture
+def odd_orders(tmp_path):
+    """Short and long orders with repeated and missing products, and lines without an order."""
+    products = {
+        1: ["b", "a", "b"],
+        2: ["a", "", None, None, None],
+        3: ["a", "c"] * 50,
+        4: ["a", "b", "c", "d", "d"],
+        5: [None],
+        None: ["a", "b", "c", "e"],
+    }
+    lines = [{"orderid": order, "itemcode": code} for order in products for code in products[order]]
+    return write_sales(tmp_path, lines)
+
+
+@pytest.mark.parametrize("bulk_order_items, broadcast_limit", [(3, 0), (3, 9), (4, 9), (100, 9)])
+def test_repeats_and_nulls_do_not_count_in_orders_of_any_length(
+    spark, odd_orders, monkeypatch, bulk_order_items, broadcast_limit
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
+    found = item_cooccurrence(read_sales(spark, odd_orders), bulk_order_items=bulk_order_items)
+    assert_matches_sql(found, ITEM_COOCCURRENCE, odd_orders)
+
+
+def test_only_long_orders_are_stored_and_repeats_make_no_bulk_order(spark, odd_orders, monkeypatch):
+    materialize, stored = baskets.materialize, []
+
+    def watched_materialize(frame):
+        stored.append(materialize(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(baskets, "materialize", watched_materialize)
+    item_cooccurrence(read_sales(spark, odd_orders), bulk_order_items=4)
+    (items,) = stored
+    assert_same_rows(items.collect(), [(3, "a"), (3, "c"), *((4, code) for code in "abcd")])
+
+
+def test_no_sales_give_no_cooccurrence(spark, empty):
+    assert item_cooccurrence(read_sales(spark, empty)).collect() == []

item_cooccurrence: shuffle ordinary orders' lines only once

Symptom: All lines were shuffled three times before any pair was counted: to drop repeats, to size the orders and to gather the baskets.
Evidence: On 2.2 million lines (57 MB) it wrote and read 119 MB of shuffle and took 26 CPU seconds, with 67 MB in its largest task.
Fix: Size the orders straight from the scan, and deduplicate and store only those long enough to be bulk orders. The other lines go to their basket in one shuffle and lose their repeats there.
Effect: at 1 GB of input CPU 393 -> 330 s, shuffle 1.04 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.19 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 201 -> 185 MB; at 6 GB of input CPU 1395 -> 915 s, shuffle 5.50 -> 4.45 GB, spill 0.61 -> 0.00 GB, read 1.67 -> 1.12 GB, longest task 19 -> 4 s, peak JVM execution memory of a task 570 -> 268 MB; with hot keys, at 1 GB of input CPU 485 -> 416 s, shuffle 1.33 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.28 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -153,18 +153,30 @@ def item_cooccurrence(
     In an ordinary order a product has a bounded number of partners, so counting them is linear in
     the lines. Bulk orders, which may hold the whole catalogue, are added by ``_with_bulk_orders``.
     """
-    items = materialize(order_items(sales))
-    sizes = items.groupBy("orderid").count()
-    bulk_orders = checkpoint(sizes.where(F.col("count") > bulk_order_items).select("orderid"))
-    has_bulk_orders = not bulk_orders.isEmpty()
-    ordinary = baskets(filter_by_keys(items, bulk_orders, keep=False) if has_bulk_orders else items)
-    shared = _shared_baskets(ordinary)
-    if has_bulk_orders:
-        shared = _with_bulk_orders(shared, filter_by_keys(items, bulk_orders), k)
+    lines = sales.select("orderid", "itemcode").dropna()
+    # Only an order of many lines can be a bulk order or swamp a task, so only those are shuffled to
+    # drop their repeats first. The others lose theirs inside the basket.
+    long_orders = _orders_over(lines, bulk_order_items)
+    long_items = materialize(order_items(filter_by_keys(lines, long_orders)))
+    bulk_orders = _orders_over(long_items, bulk_order_items)
+    ordinary = (
+        filter_by_keys(lines, long_orders, keep=False)
+        .unionByName(filter_by_keys(long_items, bulk_orders, keep=False))
+        .repartition(shuffle_width(sales.sparkSession), "orderid")
+    )
+    shared = _shared_baskets(baskets(ordinary).withColumn("items", F.array_distinct("items")))
+    if not bulk_orders.isEmpty():
+        shared = _with_bulk_orders(shared, filter_by_keys(long_items, bulk_orders), k)
     best = top_k(shared, k, _most_shared(), by=["itemcode"])
     return best.select("itemcode", "position", "other_itemcode", "order_count")
 
 
+def _orders_over(rows: DataFrame, limit: int) -> DataFrame:
+    """The ids of the orders that have more than ``limit`` rows."""
+    sizes = rows.groupBy("orderid").count()
+    return checkpoint(sizes.where(F.col("count") > limit).select("orderid"))
+
+
 def _shared_baskets(ordinary: DataFrame) -> DataFrame:
     """The baskets that two products share, counted in one direction and then mirrored."""
     later_items = F.slice("items", F.col("index") + 1, F.array_size("items"))
